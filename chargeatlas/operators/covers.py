@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,12 +58,18 @@ class AreaIndex:
             "*",
             _wrapped(strip).alias("_strip"),
             _band(latitude).alias("_band"),
+            longitude.alias("_lon"),
+            latitude.alias("_lat"),
             (_in_strips(longitude) - strip).alias("_offset"),
             *Vector.from_degrees(longitude, latitude).aliased("_point_"),
         ).join(self.cells, ["_strip", "_band"], "left")
-        probe = _Probe(longitude, latitude, F.col("_offset"), Vector.named("_point_"))
+        return located.select(*points.columns, self._covering_labels.alias(output))
+
+    @cached_property
+    def _covering_labels(self) -> Column:
+        probe = _Probe(F.col("_lon"), F.col("_lat"), F.col("_offset"), Vector.named("_point_"))
         labels = F.transform(F.filter("_shapes", probe.is_in), lambda shape: F.array_repeat(shape.label, shape.copies))
-        return located.select(*points.columns, F.coalesce(F.flatten(labels), F.array()).alias(output))
+        return F.coalesce(F.flatten(labels), F.array())
 
 
 def _in_strips(degrees: Column) -> Column:

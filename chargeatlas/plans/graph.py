@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Iterable
+from dataclasses import replace
+from functools import cached_property, partial
 from operator import attrgetter
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +61,16 @@ WAREHOUSE_MODELS = STAGING_MODELS | {
 }
 
 
+class built_once(cached_property):
+    """A cached property that concurrent steps wait for, instead of each building it."""
+
+    def __get__(self, instance, owner=None):
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", Lock()):
+            return super().__get__(instance, owner)
+
+
 class Models:
     """Builds each model when it is first asked for, and shares it with everything that depends on it.
 
@@ -74,86 +87,97 @@ class Models:
         """The models of the Parquet tables in a folder."""
         return cls(Sources.in_folder(spark, source), settings)
 
+    def assuming(self, assumptions: Assumptions) -> Models:
+        """The same sources under other assumptions. The aggregates already built do not depend on them, and stay."""
+        models = type(self)(self.sources, replace(self.settings, assumptions=assumptions))
+        vars(models).update({name: vars(self)[name] for name in ("registrations", "openings") if name in vars(self)})
+        return models
+
     def named(self, model: str) -> DataFrame:
         """A warehouse model by its published name."""
         return attrgetter(WAREHOUSE_MODELS[model])(self)
 
-    @cached_property
+    def build(self, models: Iterable[str]) -> dict[str, DataFrame]:
+        """Several warehouse models by name, built side by side."""
+        names = list(dict.fromkeys(models))
+        return dict(zip(names, concurrently(self.sources.spark, *(partial(self.named, name) for name in names))))
+
+    @built_once
     def months(self) -> DataFrame:
         return month_dimension(self.sources.spark, self.settings.calendar)
 
-    @cached_property
+    @built_once
     def boundaries(self) -> DataFrame:
         return stage_boundaries(self.sources.boundaries)
 
-    @cached_property
+    @built_once
     def regions(self) -> DataFrame:
         return official_regions(self.boundaries)
 
-    @cached_property
+    @built_once
     def region_index(self) -> AreaIndex:
         return index_regions(self.boundaries)
 
-    @cached_property
+    @built_once
     def vehicles(self) -> DataFrame:
         return stage_vehicles(self.sources.vehicles)
 
-    @cached_property
+    @built_once
     def evs(self) -> DataFrame:
         return select_evs(self.vehicles)
 
-    @cached_property
+    @built_once
     def ev_dimension(self) -> DataFrame:
         return ev_dimension(self.evs, self.settings.assumptions)
 
-    @cached_property
+    @built_once
     def stations(self) -> DataFrame:
         return stage_stations(self.sources.stations)
 
-    @cached_property
+    @built_once
     def located_stations(self) -> DataFrame:
         return locate_stations(*concurrently(self.sources.spark, lambda: self.stations, lambda: self.region_index))
 
-    @cached_property
+    @built_once
     def station_regions(self) -> DataFrame:
         return station_regions(self.located_stations)
 
-    @cached_property
+    @built_once
     def matched_stations(self) -> DataFrame:
         return matched_only(self.station_regions)
 
-    @cached_property
+    @built_once
     def station_profiles(self) -> DataFrame:
         return operative_profiles(read_strictly(self.sources.stations).accepted)
 
-    @cached_property
+    @built_once
     def unique_stations(self) -> DataFrame:
         """One described row per station id. It needs no boundaries."""
         return describe_stations(chosen_documents(self.sources.stations))
 
-    @cached_property
+    @built_once
     def located_unique_stations(self) -> DataFrame:
         """One described row per station id, with its one region."""
         spark = self.sources.spark
         return locate_stations(*concurrently(spark, lambda: self.unique_stations, lambda: self.region_index))
 
-    @cached_property
+    @built_once
     def connectors(self) -> DataFrame:
         return unpack_connectors(self.stations)
 
-    @cached_property
+    @built_once
     def connector_statuses(self) -> DataFrame:
         return status_flags(self.connectors)
 
-    @cached_property
+    @built_once
     def connector_dimension(self) -> DataFrame:
         return connector_dimension(self.located_stations)
 
-    @cached_property
+    @built_once
     def registrations(self) -> DataFrame:
         return materialise(count_registrations(demand_facts(self.vehicles)))
 
-    @cached_property
+    @built_once
     def openings(self) -> DataFrame:
         return materialise(self.openings_under(self.settings.supply_rules))
 
@@ -161,23 +185,36 @@ class Models:
         stations = self.located_unique_stations if rules.count_once else self.located_stations
         return count_openings(supply_facts(stations, rules))
 
-    @cached_property
+    @built_once
     def capacity(self) -> DataFrame:
         return monthly_capacity(self.openings, self.settings.calendar)
 
-    @cached_property
+    @built_once
     def supply(self) -> DataFrame:
         return monthly_supply(self.capacity, self.settings.supply_rules)
 
-    @cached_property
+    @built_once
     def demand(self) -> DataFrame:
         return monthly_demand(self.registrations, month_span(self.openings), self.settings)
 
-    @cached_property
+    @built_once
     def balance(self) -> Balance:
         concurrently(self.sources.spark, lambda: self.registrations, lambda: self.supply)
         return compare_supply_and_demand(self.regions, self.demand, self.supply, self.settings.calendar)
 
-    @cached_property
+    @built_once
     def fact(self) -> DataFrame:
         return mismatch_fact(self.balance.rows, self.boundaries, self.settings.calendar)
+
+
+class SharedModels(Models):
+    """For runs that use many models: station documents are parsed and located once, and kept."""
+
+    @built_once
+    def located_stations(self) -> DataFrame:
+        stage = partial(stage_stations, self.sources.stations)
+        return materialise(locate_stations(*concurrently(self.sources.spark, stage, lambda: self.region_index)))
+
+    @built_once
+    def stations(self) -> DataFrame:
+        return self.located_stations.drop("covering", "tla_name_key")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,6 +81,7 @@ class Sources:
     def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]) -> None:
         self.spark = spark
         self._load = load
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Sources:
@@ -99,36 +99,38 @@ class Sources:
         return cls(store.spark, store.read)
 
     def table(self, name: str) -> DataFrame:
-        return conform(self._load(name), name)
+        if name not in self._opened:
+            self._opened[name] = conform(self._load(name), name)
+        return self._opened[name]
 
-    @cached_property
+    @property
     def vehicles(self) -> DataFrame:
         return self.table(VEHICLES)
 
-    @cached_property
+    @property
     def stations(self) -> DataFrame:
         return self.table(STATIONS)
 
-    @cached_property
+    @property
     def boundaries(self) -> DataFrame:
         return self.table(BOUNDARIES)
 
-    @cached_property
+    @property
     def revised_boundaries(self) -> DataFrame:
         return self.table(REVISED_BOUNDARIES)
 
-    @cached_property
+    @property
     def vehicle_changes(self) -> DataFrame:
         return self.table(VEHICLE_CHANGES)
 
-    @cached_property
+    @property
     def station_changes(self) -> DataFrame:
         return self.table(STATION_CHANGES)
 
-    @cached_property
+    @property
     def corrections(self) -> DataFrame:
         return self.table(CORRECTIONS)
 
-    @cached_property
+    @property
     def scenarios(self) -> DataFrame:
         return self.table(SCENARIOS)
