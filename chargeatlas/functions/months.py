@@ -16,6 +16,16 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
+def shift_month(month: date, months: int) -> date:
+    years, index = divmod(month.month - 1 + months, MONTHS_PER_YEAR)
+    return date(month.year + years, index + 1, 1)
+
+
+def month_of(moment: Column) -> Column:
+    """The month of a timestamp without a time zone."""
+    return F.trunc(moment.cast("date"), "month")
+
+
 def month_from_parts(year: Column, month: Column) -> Column:
     """The first day of a month. Months 0 and 13 roll over; outside the years 1 to 9999 it is null."""
     elapsed = F.try_add(F.try_multiply(year, F.lit(MONTHS_PER_YEAR)), month)
@@ -48,6 +58,10 @@ class MonthRange:
         if any(end and end.day != 1 for end in (self.first, self.last)):
             raise ValueError(f"a month is given by its first day: {self}")
 
+    @classmethod
+    def of_year(cls, year: int) -> MonthRange:
+        return cls(date(year, 1, 1), date(year, MONTHS_PER_YEAR, 1))
+
     def __len__(self) -> int:
         if self.first is None or self.last is None:
             return 0
@@ -61,10 +75,7 @@ class MonthRange:
 
     def head(self, count: int) -> MonthRange:
         """The first ``count`` months."""
-        if len(self) <= count:
-            return self
-        years, month = divmod(self.first.month + count - 2, MONTHS_PER_YEAR)
-        return MonthRange(self.first, date(self.first.year + years, month + 1, 1))
+        return self if len(self) <= count else MonthRange(self.first, shift_month(self.first, count - 1))
 
     @property
     def first_month(self) -> Column:

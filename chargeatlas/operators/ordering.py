@@ -62,10 +62,8 @@ def find_runs(
     the key, ``run_number`` (counting those runs from 1), the state, ``event_count``, and the
     ``first_event`` of the run and the ``next_event`` after it, as structs of ``order`` and ``state``.
     """
-    sliced = materialise(
-        events.repartitionByRange(key, *order).select(
-            key, F.spark_partition_id().alias("slice"), F.struct(*order, state).alias("event")
-        )
+    sliced = events.repartitionByRange(key, *order).select(
+        key, F.spark_partition_id().alias("slice"), F.struct(*order, state).alias("event")
     )
     pieces = materialise(_runs_within_slices(sliced, key, state, is_reported))
     return (

@@ -42,10 +42,10 @@ class TableStore:
         """The store at ``target``, or a new one in the shared folder if no target is given."""
         return cls(spark, target or scratch_folder(spark, "tables"))
 
-    def draft(self, table: str, rows: DataFrame) -> Version:
+    def draft(self, table: str, rows: DataFrame, **writer_options: Any) -> Version:
         """Write rows that readers cannot see until they are published."""
         folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.root}/{table}/{folder}")
+        rows.write.options(**writer_options).parquet(f"{self.root}/{table}/{folder}")
         return Version(table, [folder], rows.schema.jsonValue())
 
     def publish(self, version: Version, **notes: Any) -> DataFrame:
@@ -68,7 +68,11 @@ class TableStore:
 
     def append(self, table: str, rows: DataFrame, **notes: Any) -> DataFrame:
         """Add rows to the table, creating it if need be, and return all of its rows."""
-        added, current = self.draft(table, rows), self.current(table)
+        return self.extend(self.draft(table, rows), **notes)
+
+    def extend(self, added: Version, **notes: Any) -> DataFrame:
+        """Publish a draft beside the table's current rows instead of in their place."""
+        current = self.current(added.table)
         return self.publish(replace(current, folders=current.folders + added.folders) if current else added, **notes)
 
     def read(self, table: str) -> DataFrame:
@@ -78,8 +82,10 @@ class TableStore:
         return self.rows(version)
 
     def rows(self, version: Version) -> DataFrame:
-        folders = [f"{self.root}/{version.table}/{folder}" for folder in version.folders]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*self.paths(version))
+
+    def paths(self, version: Version) -> list[str]:
+        return [f"{self.root}/{version.table}/{folder}" for folder in version.folders]
 
     def exists(self, table: str) -> bool:
         return self._last_commit(table) > 0
