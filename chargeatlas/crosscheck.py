@@ -11,7 +11,7 @@ import re
 from functools import cache
 from pathlib import Path
 
-_TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_TABLE_LIST = re.compile(r"\b(?:FROM|JOIN)\s+(\w+(?:, \w+)*)")
 _INLINED = re.compile(r"\$\{(\w+)\}")
 
 
@@ -22,7 +22,8 @@ def _files() -> dict[str, str]:
 
 def _needed(name: str) -> list[str]:
     """The file and all that it reads, each after those it depends on."""
-    inputs = [table for table in _TABLE_NAME.findall(_files()[name]) if table in _files()]
+    tables = (table for listed in _TABLE_LIST.findall(_files()[name]) for table in listed.split(", "))
+    inputs = [table for table in tables if table in _files()]
     return list(dict.fromkeys([*(needed for table in inputs for needed in _needed(table)), name]))
 
 

@@ -18,7 +18,7 @@ from chargeatlas.functions.connectors import (
 )
 from chargeatlas.functions.text import surrogate_key
 from chargeatlas.models.stations import station_regions
-from chargeatlas.operators.joins import salted_left_join
+from chargeatlas.operators.joins import salted_join
 from chargeatlas.operators.lineage import materialise
 
 
@@ -74,7 +74,7 @@ def connector_dimension(located: DataFrame) -> DataFrame:
     )
     groups = unpack_connectors(stations, keep=["row_id"])
     placements = station_regions(stations).select("station_id", "station_global_id", "tla_name_key")
-    return salted_left_join(groups, placements, "station_id", spread_by="row_id").select(
+    return salted_join(groups, placements, "station_id", "left", spread_by="row_id").select(
         surrogate_key("connector_config_id").alias("connector_key"),
         *groups.drop("row_id").columns,
         "station_global_id",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chargeatlas.functions.sphere import EARTH_RADIUS_KM, MILLIMETRE_KM, Vector, arc_normal, distance_to_arc_km
 from chargeatlas.functions.wkt import area_away_from_north, parse_rings, ring_edges
+from chargeatlas.operators.frames import evaluated_once
 from chargeatlas.operators.joins import broadcast_if_small
 
 STRIPS_PER_DEGREE = 32
@@ -63,7 +64,7 @@ class AreaIndex:
             (_in_strips(longitude) - strip).alias("_offset"),
             *Vector.from_degrees(longitude, latitude).aliased("_point_"),
         ).join(self.cells, ["_strip", "_band"], "left")
-        return located.select(*points.columns, self._covering_labels.alias(output))
+        return located.select(*points.columns, evaluated_once(self._covering_labels).alias(output))
 
     @cached_property
     def _covering_labels(self) -> Column:

@@ -15,6 +15,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def evaluated_once(costly: Column) -> Column:
+    """The same value behind a generator, so that Spark does not copy the expression into later filters."""
+    return F.explode(F.array(costly))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Literal
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +30,11 @@ def _size_in_bytes(path: str, data_type: T.DataType, depth: int = 0) -> str:
     return f"{_SLOT_BYTES} + {content}"
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks for a join whose work far exceeds its input, which Spark would size by bytes alone."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialise the lookup side of a join, and broadcast it only if its measured size is within the limit.
 
@@ -40,22 +47,26 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return stored.hint("broadcast" if measured["size"] <= limit else "merge")
 
 
-def salted_left_join(
-    left: DataFrame, right: DataFrame, key: str, spread_by: str, rows_per_lane: int = 64, max_lanes: int = 1024
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, how: Literal["inner", "left"], spread_by: str, rows_per_lane: int = 128
 ) -> DataFrame:
-    """Left-join on a key that may repeat on both sides, spreading the product of a hot key over many tasks.
+    """Join on a key that may repeat on both sides, spreading the product of a hot key over many tasks.
 
     A key gets one lane per ``rows_per_lane`` right rows. Each left row takes one lane, chosen by its
     ``spread_by`` column, and the right rows are copied into all lanes, so the result is that of a plain
     join. ``right`` is read twice and should be materialised.
     """
+    tasks = shuffle_width(left.sparkSession)
     hot_keys = broadcast_if_small(
         right.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.least(F.ceil(F.count("*") / rows_per_lane), F.lit(max_lanes)).alias("_lanes"))
+        .agg(F.least(F.ceil(F.count("*") / rows_per_lane), F.lit(4 * tasks)).alias("_lanes"))
         .where(F.col("_lanes") > 1)
     )
     lanes = F.coalesce("_lanes", F.lit(1))
-    spread = left.join(hot_keys, key, "left").withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes))
+    # Rows without a key match nothing, so any lane will do for them.
+    lane = F.pmod(F.xxhash64(spread_by), F.when(F.isnull(key), 4 * tasks).otherwise(lanes))
+    spread = left.join(hot_keys, key, "left").withColumn("_lane", lane)
     copied = right.join(hot_keys, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return spread.drop("_lanes").join(copied.drop("_lanes").hint("merge"), [key, "_lane"], "left").drop("_lane")
+    spread, copied = (side.drop("_lanes").repartition(tasks, key, "_lane") for side in (spread, copied))
+    return spread.join(copied.hint("merge"), [key, "_lane"], how).drop("_lane")

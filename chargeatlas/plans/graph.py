@@ -161,6 +161,11 @@ class Models:
         spark = self.sources.spark
         return locate_stations(*concurrently(spark, lambda: self.unique_stations, lambda: self.region_index))
 
+    @built_once
+    def stations_in_regions(self) -> DataFrame:
+        """The unique stations that have a region, which leaves out mistyped coordinates."""
+        return self.located_unique_stations.dropna(subset="tla_name_key")
+
     @built_once
     def connectors(self) -> DataFrame:
         return unpack_connectors(self.stations)

@@ -13,7 +13,7 @@ from chargeatlas.functions.energy import kwh_or_zero
 from chargeatlas.functions.months import MonthRange
 from chargeatlas.models.balance import DEMAND_KWH, SUPPLY_KWH
 from chargeatlas.models.stations import DOCUMENT_KEYS, UNMATCHED
-from chargeatlas.operators.frames import union_all
+from chargeatlas.operators.frames import evaluated_once, union_all
 from chargeatlas.operators.joins import broadcast_if_small
 
 
@@ -46,8 +46,7 @@ def reconcile_connector_counts(stations: DataFrame) -> DataFrame:
     )
     return (
         stations.where(F.isnotnull("station_id"))
-        # A generator keeps the filter below from being pushed down, which would parse the list once per condition.
-        .select("station_id", F.col("connector_count").alias("declared_count"), F.explode(F.array(counts)).alias("counts"))
+        .select("station_id", F.col("connector_count").alias("declared_count"), evaluated_once(counts).alias("counts"))
         .select(
             "station_id",
             "declared_count",
