@@ -25,6 +25,11 @@ class Vector(NamedTuple):
         lon, lat = F.radians(lon), F.radians(lat)
         return cls(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
 
+    @classmethod
+    def canonical(cls, lon: str, lat: str) -> Vector:
+        """Like ``from_degrees``, but all spellings of one point, at longitude 180 or a pole, give equal numbers."""
+        return cls.from_degrees(F.expr(f"CASE WHEN abs({lat}) = 90 THEN 0 WHEN {lon} = -180 THEN 180 ELSE {lon} END"), lat)
+
     @classmethod
     def named(cls, prefix: str = "") -> Vector:
         """Read the columns that ``aliased`` wrote. A prefix such as ``"target."`` reads a struct's fields."""
@@ -43,6 +48,9 @@ class Vector(NamedTuple):
     def plus(self, other: Vector) -> Vector:
         return Vector(self.x + other.x, self.y + other.y, self.z + other.z)
 
+    def times(self, factor: Column | float) -> Vector:
+        return Vector(self.x * factor, self.y * factor, self.z * factor)
+
     def dot(self, other: Vector) -> Column:
         return self.x * other.x + self.y * other.y + self.z * other.z
 

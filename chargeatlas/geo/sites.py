@@ -12,7 +12,7 @@ SITE = ["point_lon", "point_lat"]
 
 def with_position(rows: DataFrame) -> DataFrame:
     """Add the site as the unit vector ``x``, ``y``, ``z``."""
-    return rows.select("*", *Vector.from_degrees(*SITE).aliased())
+    return rows.select("*", *Vector.canonical(*SITE).aliased())
 
 
 def distinct_sites(stations: DataFrame) -> DataFrame:
