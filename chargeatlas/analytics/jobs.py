@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from chargeatlas.analytics import fleet, market, planning, shortfalls, sketches, variants
 from chargeatlas.changes.feeds import is_deletion
 from chargeatlas.geo.rings import neighbouring_regions
+from chargeatlas.models.balance import balance_from_counts
 from chargeatlas.models.supply import monthly_capacity, monthly_supply
 from chargeatlas.models.vehicles import stage_vehicles
 from chargeatlas.operators.frames import union_all
 from chargeatlas.operators.lineage import concurrently, materialise
 from chargeatlas.plans.graph import Models
+from chargeatlas.quality.repairs import respell_registrations
 from chargeatlas.settings import CORRECTED_SUPPLY, Settings, SupplyRules
 from chargeatlas.sources.store import TableStore
 from chargeatlas.sources.tables import Sources
@@ -27,6 +29,20 @@ def balance_corrected(
     return variants.beside_corrected_supply(balance.rows, corrected)
 
 
+def balance_recovered_demand(
+    spark: SparkSession, source: str, max_edits: int = 3, settings: Settings | None = None
+) -> DataFrame:
+    """Show the balance beside one in which vehicles of misspelt districts count towards the region that was meant."""
+    models = Models.over(spark, source, settings)
+    balance, respelt = concurrently(
+        spark,
+        lambda: models.balance,
+        lambda: materialise(respell_registrations(models.registrations, models.regions, max_edits)),
+    )
+    recovered = balance_from_counts(models.regions, respelt, models.openings, models.settings)
+    return variants.beside_recovered_demand(balance.rows, recovered.rows)
+
+
 def scenario_balance_sweep(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Compute the whole balance under every planning scenario in one run."""
     models = Models.over(spark, source, settings)
@@ -100,6 +116,12 @@ def connector_mix(spark: SparkSession, source: str) -> DataFrame:
     return market.plug_mix(Models.over(spark, source).located_unique_stations)
 
 
+def network_growth(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
+    """Track the stations and power that open in each region and month, with running totals."""
+    models = Models.over(spark, source, settings)
+    return market.network_growth(models.located_unique_stations, models.settings.calendar)
+
+
 def approx_distinct_fleet(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Estimate the vehicles and models that each district has ever had. Each source adds to the stored summaries."""
     sources = Sources.in_folder(spark, source)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from chargeatlas.analytics.labels import UNKNOWN
 from chargeatlas.functions.connectors import OPERATIVE, STATUSES
 from chargeatlas.functions.decimals import fraction
+from chargeatlas.functions.months import MonthRange
 from chargeatlas.models.connectors import unpack_connectors
 from chargeatlas.models.stations import region_or_unmatched
+from chargeatlas.operators.monthly import running_totals
 from chargeatlas.settings import FAST_CHARGER_KW
 
 
@@ -50,3 +52,17 @@ def plug_mix(stations: DataFrame) -> DataFrame:
             plugs((status == OPERATIVE) & ~F.col("station_haschargingcost"), "free"),
         )
     )
+
+
+def network_growth(stations: DataFrame, calendar: MonthRange) -> DataFrame:
+    """The stations, fast stations and kW that open in each region and month, and their running totals."""
+    openings = (
+        stations.where(F.isnotnull("first_operational_month"))
+        .groupBy(region_or_unmatched(), F.col("first_operational_month").alias("month_date"))
+        .agg(
+            F.count("*").alias("stations"), F.count_if("is_fast").alias("fast_stations"), F.try_sum("operative_kw").alias("kw")
+        )
+    )
+    measures = ["stations", "fast_stations", "kw"]
+    totals = running_totals(openings, "tla_name_key", measures, calendar)
+    return totals.withColumnsRenamed({name: f"new_{name}" for name in measures})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeatlas.functions.energy import fleet_kwh, kwh_or_zero, output_kwh, vehicle_rates
+from chargeatlas.functions.energy import KWH, fleet_kwh, kwh_or_zero, output_kwh, vehicle_rates
 from chargeatlas.models.balance import DEMAND_KWH, GAP_KWH, RATIO, SUPPLY_KWH, Balance, gap_and_ratio
 from chargeatlas.operators.frames import named
 from chargeatlas.operators.joins import broadcast_if_small, shuffle_width
@@ -33,6 +33,13 @@ def beside_corrected_supply(balance: DataFrame, corrected_supply: DataFrame) ->
     )
 
 
+def beside_recovered_demand(balance: DataFrame, recovered: DataFrame) -> DataFrame:
+    """Each balance row with the demand that another balance finds beyond it, and the gap and ratio then."""
+    other = recovered.selectExpr(*_CELL, f"{DEMAND_KWH} AS full_kwh", f"{GAP_KWH} AS recovered_gap_kwh", f"{RATIO} AS recovered_rate")
+    added = (F.col("full_kwh") - F.col(DEMAND_KWH)).cast(KWH).alias("recovered_demand_kwh")
+    return balance.join(other, _CELL).select(*_CELL, DEMAND_KWH, RATIO, added, "recovered_gap_kwh", "recovered_rate")
+
+
 def sweep_scenarios(
     balance: Balance, demand: DataFrame, capacity: DataFrame, scenarios: DataFrame, defaults: Settings
 ) -> DataFrame:

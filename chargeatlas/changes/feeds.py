@@ -7,14 +7,16 @@ are ordered by ``changed_at``, then ``change_id``, whenever they were published.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargeatlas.functions.months import month_of
 from chargeatlas.models.vehicles import vehicle_id
+from chargeatlas.operators.frames import union_all
 from chargeatlas.operators.lineage import materialise_counted
 from chargeatlas.sources.keyed import KeyedTable
 from chargeatlas.sources.store import TableStore
@@ -55,6 +57,26 @@ def deliveries(feed: DataFrame, cuts: Sequence[date]) -> list[DataFrame]:
     ]
 
 
+def timeliness(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed and month of publication: its changes, their redelivered copies, and how late they came."""
+    change = ["change_id", "changed_at", "published_at"]
+    delay_seconds = (F.col("published_at") - F.col("changed_at")).cast("decimal(20,6)")
+    return (
+        union_all(rows.select(F.lit(name).alias("feed"), *change) for name, rows in feeds.items())
+        .groupBy("feed", *change)
+        .count()
+        .groupBy("feed", month_of(F.col("published_at")).alias("month_date"))
+        .agg(
+            F.count("*").alias("change_count"),
+            F.sum(F.col("count") - 1).alias("redelivered_copies"),
+            F.count_if(F.isnull("changed_at")).alias("undated_changes"),
+            F.count_if(is_late()).alias("late_changes"),
+            F.count_if(month_of(F.col("changed_at")) < month_of(F.col("published_at"))).alias("restating_changes"),
+            (F.max(delay_seconds).cast("double") / 3600).alias("longest_delay_hours"),
+        )
+    )
+
+
 class FeedTable:
     """A stored table that follows a change feed, whatever the order, batching or replays of its deliveries.
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargeatlas.changes.feeds import feed_position, is_deletion, start_of
+from chargeatlas.changes.feeds import feed_position, is_deletion, start_of, with_vehicle_id
 from chargeatlas.functions.decimals import fraction
 from chargeatlas.functions.energy import fleet_kwh, output_kwh, vehicle_rates
 from chargeatlas.functions.months import MonthRange, month_of
@@ -66,15 +66,35 @@ def month_end_supply(versions: DataFrame, months: MonthRange, rules: SupplyRules
     )
 
 
-def yearly_uptime(versions: DataFrame, year: int) -> DataFrame:
-    """For how much of its listed time in a year each station could charge, and its time-weighted power."""
+def _within_year(versions: DataFrame, year: int) -> DataFrame:
+    """The versions that were in force during a year, with their ``seconds`` in it."""
     start = F.greatest("valid_from", start_of(date(year, 1, 1)))
     end = F.least("valid_to", start_of(date(year + 1, 1, 1)))
+    return versions.where(start < end).withColumn("seconds", (end - start).cast("decimal(14,6)"))
+
+
+def operator_reliability(versions: DataFrame, year: int) -> DataFrame:
+    """Each operator's downtime in a year. A station counts towards whoever ran it at the time."""
+    is_down, seconds = F.col("operative_groups") == 0, F.col("seconds")
+    listed, down = F.sum(seconds), F.sum(F.when(is_down, seconds).otherwise(0))
+    return (
+        _within_year(versions, year)
+        .groupBy(F.upper("station_operator").alias("operator_name"))
+        .agg(
+            F.count_distinct("station_id").alias("station_count"),
+            F.count_distinct(F.when(is_down, F.col("station_id"))).alias("stations_with_downtime"),
+            fraction(down, F.lit(3600)).alias("down_hours"),
+            fraction(listed - down, listed).alias("uptime_share"),
+        )
+    )
+
+
+def yearly_uptime(versions: DataFrame, year: int) -> DataFrame:
+    """For how much of its listed time in a year each station could charge, and its time-weighted power."""
     seconds = F.col("seconds")
     listed, up = F.sum(seconds), F.sum(F.when(F.col("operative_groups") > 0, seconds).otherwise(0))
     return (
-        versions.where(start < end)
-        .withColumn("seconds", (end - start).cast("decimal(14,6)"))
+        _within_year(versions, year)
         .groupBy("station_id")
         .agg(
             listed.cast("double").alias("listed_seconds"),
@@ -116,3 +136,28 @@ def month_end_demand(register: DataFrame, changes: DataFrame, months: MonthRange
         .agg(F.sum("bev_count").alias("bev_count"), F.sum("phev_count").alias("phev_count"))
         .withColumn(DEMAND_KWH, fleet_kwh(F.col("bev_count"), F.col("phev_count"), vehicle_rates(assumptions.columns())))
     )
+
+
+def plug_in_moves(register: DataFrame, changes: DataFrame) -> DataFrame:
+    """How many plug-ins moved from each district to each other one, taking their demand with them.
+
+    A move is a change that keeps a vehicle's class and alters its district. A vehicle that the
+    snapshot lists several times starts from the greatest of its districts.
+    """
+    placement = F.when(~is_deletion() & ev_type().isNotNull(), F.struct("district_name", ev_type().alias("ev_type")))
+    records = stage_vehicles(
+        union_all([register, changes.where(F.isnotnull("changed_at"))]), keep=["change_id", "change_type", "changed_at"]
+    )
+    changed = broadcast_if_small(with_vehicle_id(changes).select("vehicle_id").distinct())
+    states = (
+        records.join(changed, "vehicle_id", "left_semi")
+        .groupBy("vehicle_id", "changed_at")
+        .agg(F.max(F.struct("change_id", placement.alias("state")))["state"].alias("state"))
+    )
+    return (
+        find_runs(states, "vehicle_id", ["changed_at"], "state", is_reported=F.isnotnull)
+        .where("state.ev_type = next_event.state.ev_type AND state.district_name != next_event.state.district_name")
+        .selectExpr("state.district_name AS from_district", "next_event.state.district_name AS to_district", "state.ev_type")
+        .groupBy("from_district", "to_district")
+        .agg(count_of_type(BEV).alias("bev_moves"), count_of_type(PHEV).alias("phev_moves"))
+    )

@@ -12,12 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chargeatlas.changes import history, tables
-from chargeatlas.changes.feeds import FeedTable, deliveries
+from chargeatlas.changes.feeds import FeedTable, deliveries, timeliness
 from chargeatlas.functions.months import MonthRange
 from chargeatlas.plans.graph import Models
 from chargeatlas.settings import DEFAULT_CALENDAR, Settings
 from chargeatlas.sources.store import TableStore
-from chargeatlas.sources.tables import Sources
+from chargeatlas.sources.tables import STATION_CHANGES, VEHICLE_CHANGES, Sources
 
 REPORTING_YEAR = 2024
 HALF_YEARS = (date(REPORTING_YEAR, 7, 1),)
@@ -118,3 +118,21 @@ def station_uptime(spark: SparkSession, source: str, year: int = REPORTING_YEAR)
     """Measure for how much of a year each station could charge."""
     sources = Sources.in_folder(spark, source)
     return history.yearly_uptime(history.station_versions(sources.stations, sources.station_changes, None), year)
+
+
+def operator_reliability(spark: SparkSession, source: str, year: int = REPORTING_YEAR) -> DataFrame:
+    """Compare operators by the downtime of the stations that they ran during a year."""
+    sources = Sources.in_folder(spark, source)
+    return history.operator_reliability(history.station_versions(sources.stations, sources.station_changes, None), year)
+
+
+def plug_in_migration(spark: SparkSession, source: str) -> DataFrame:
+    """Count the plug-in vehicles that moved between each pair of districts."""
+    sources = Sources.in_folder(spark, source)
+    return history.plug_in_moves(sources.vehicles, sources.vehicle_changes)
+
+
+def feed_timeliness(spark: SparkSession, source: str) -> DataFrame:
+    """Show how late and how often twice the feeds deliver, and so for how long past months keep changing."""
+    sources = Sources.in_folder(spark, source)
+    return timeliness({feed: sources.table(feed) for feed in (VEHICLE_CHANGES, STATION_CHANGES)})

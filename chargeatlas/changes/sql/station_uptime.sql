@@ -1,9 +1,4 @@
-WITH clipped AS (
-    SELECT *, epoch(least(valid_to, TIMESTAMP '2025-01-01') - greatest(valid_from, TIMESTAMP '2024-01-01')) AS seconds
-    FROM station_history
-)
 SELECT station_id, sum(seconds) AS listed_seconds, sum(if(operative_groups > 0, seconds, 0)) AS up_seconds,
        up_seconds / listed_seconds AS uptime_share, weighted_avg(operative_kw, seconds) AS mean_operative_kw
-FROM clipped
-WHERE seconds > 0
+FROM versions_in_year
 GROUP BY 1

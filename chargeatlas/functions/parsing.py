@@ -7,11 +7,14 @@ That also keeps dirty values away from the exceptions that a failing ``try_cast`
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMERAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]{1,4}+)?+"
+Converter = Callable[[Column], Column]
+
+NUMERAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+0*[0-9]{1,4})?+"
 _PADDED_NUMERAL = rf"\A *+{NUMERAL} *+\z"
 _DAY_MONTH_YEAR = r"\A *([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4}) *\z"
 
@@ -25,6 +28,11 @@ def to_decimal(text: Column, precision: int, scale: int) -> Column:
     return F.when(text.rlike(_PADDED_NUMERAL), text.try_cast(f"decimal({precision},{scale})"))
 
 
+def to_coordinate(text: Column) -> Column:
+    """Read degrees to six decimals, which is about a decimetre."""
+    return to_decimal(text, 10, 6)
+
+
 def to_whole_number(text: Column) -> Column:
     """Read a numeral as a 64-bit integer, rounding half away from zero: ``007`` and ``7.4`` are both 7."""
     direct = text.try_cast("long")

@@ -12,6 +12,11 @@ def clean(text: Column | str) -> Column:
     return F.when(trimmed != "", trimmed)
 
 
+def trimmed_upper(text: Column | str) -> Column:
+    """Trim and upper-case the text; empty text stays empty."""
+    return F.upper(F.trim(text))
+
+
 def canonical(text: Column | str) -> Column:
     """Clean and upper-case the text, so that spellings differing in case or padding compare equal."""
     return F.upper(clean(text))

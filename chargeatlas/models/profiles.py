@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +9,12 @@ from pyspark.sql import functions as F
 
 from chargeatlas.functions.connectors import total_of
 from chargeatlas.functions.decimals import WHOLE, rounded_quotient
-from chargeatlas.functions.parsing import to_boolean, to_day_first_date, to_decimal, to_double, to_whole_number
+from chargeatlas.functions.parsing import Converter, to_boolean, to_day_first_date, to_decimal, to_double, to_whole_number
 from chargeatlas.models.stations import read_documents
 from chargeatlas.operators.frames import named
 
 # Profile column: its document key and its converter. Text has none and stays untouched.
-_PROFILE: dict[str, tuple[str, Callable[[Column], Column] | None]] = {
+_PROFILE: dict[str, tuple[str, Converter | None]] = {
     "station_id": ("OBJECTID", to_whole_number),
     "station_name": ("NAME", None),
     "station_address": ("ADDRESS", None),

@@ -10,36 +10,38 @@ from pyspark.sql import functions as F
 
 from chargeatlas.functions.connectors import ConnectorGroup, connector_groups, operative_groups, total_of
 from chargeatlas.functions.documents import object_fields
-from chargeatlas.functions.parsing import to_boolean, to_day_first_date, to_decimal, to_whole_number
+from chargeatlas.functions.parsing import Converter, to_boolean, to_coordinate, to_day_first_date, to_whole_number
 from chargeatlas.functions.sphere import is_on_globe
-from chargeatlas.functions.text import clean
+from chargeatlas.functions.text import clean, trimmed_upper
 from chargeatlas.operators.covers import AreaIndex
 from chargeatlas.operators.frames import named
 from chargeatlas.settings import FAST_CHARGER_KW
 
 MATCHED, UNMATCHED = MAPPING_STATUSES = ("MATCHED", "UNMATCHED")
 
-# The keys that a station document is expected to carry.
-DOCUMENT_KEYS = (
-    "OBJECTID",
-    "GlobalID",
-    "NAME",
-    "OPERATOR",
-    "OWNER",
-    "ADDRESS",
-    "maxTimeLimit",
-    "currentType",
-    "latitude",
-    "longitude",
-    "dateFirstOperational",
-    "is24Hours",
-    "hasCarparkCost",
-    "hasTouristAttraction",
-    "hasChargingCost",
-    "carParkCount",
-    "numberOfConnectors",
-    "connectorsList",
-)
+# Each staged column, with the document key that it reads and how that value converts.
+_STAGED: dict[str, tuple[str, Converter]] = {
+    "station_id": ("OBJECTID", to_whole_number),
+    "latitude": ("latitude", to_coordinate),
+    "longitude_raw": ("longitude", to_coordinate),
+    "first_operation_date": ("dateFirstOperational", to_day_first_date),
+    "station_name": ("NAME", clean),
+    "station_operator": ("OPERATOR", clean),
+    "station_owner": ("OWNER", clean),
+    "station_address": ("ADDRESS", clean),
+    "station_is24hours": ("is24Hours", to_boolean),
+    "station_carparkcount": ("carParkCount", to_whole_number),
+    # Existing consumers read this column under its misspelt name.
+    "staion_hascarparkcost": ("hasCarparkCost", to_boolean),
+    "station_maxtimelimit": ("maxTimeLimit", clean),
+    "station_hastouristattraction": ("hasTouristAttraction", to_boolean),
+    "station_haschargingcost": ("hasChargingCost", to_boolean),
+    "station_global_id": ("GlobalID", trimmed_upper),
+    "connector_count": ("numberOfConnectors", to_whole_number),
+    "connector_list_raw": ("connectorsList", clean),
+}
+DOCUMENT_KEYS = (*(key for key, _ in _STAGED.values()), "currentType")
+TYPED_KEYS = {key: convert for key, convert in _STAGED.values() if convert not in (clean, trimmed_upper)}
 
 LongitudePatch = tuple[int, Decimal, Decimal]
 # Station id, published longitude and true longitude: this station lost its leading digit.
@@ -60,10 +62,6 @@ DIMENSION_COLUMNS = (
 )
 
 
-def to_coordinate(text: Column) -> Column:
-    return to_decimal(text, 10, 6)
-
-
 def read_documents(raw: DataFrame, keys: Sequence[str] = DOCUMENT_KEYS) -> DataFrame:
     """Add ``document``: the values of ``station_cols`` as text, or null if that is no JSON object."""
     return raw.withColumn("document", object_fields(F.col("station_cols"), keys))
@@ -83,27 +81,7 @@ def stage_stations(
 
     No row is dropped: what does not convert is null. ``keep`` may refer to the parsed ``document``.
     """
-    document = F.col("document")
-    values = {
-        "station_id": to_whole_number(document["OBJECTID"]),
-        "latitude": to_coordinate(document["latitude"]),
-        "longitude_raw": to_coordinate(document["longitude"]),
-        "first_operation_date": to_day_first_date(document["dateFirstOperational"]),
-        "station_name": clean(document["NAME"]),
-        "station_operator": clean(document["OPERATOR"]),
-        "station_owner": clean(document["OWNER"]),
-        "station_address": clean(document["ADDRESS"]),
-        "station_is24hours": to_boolean(document["is24Hours"]),
-        "station_carparkcount": to_whole_number(document["carParkCount"]),
-        # Existing consumers read this column under its misspelt name.
-        "staion_hascarparkcost": to_boolean(document["hasCarparkCost"]),
-        "station_maxtimelimit": clean(document["maxTimeLimit"]),
-        "station_hastouristattraction": to_boolean(document["hasTouristAttraction"]),
-        "station_haschargingcost": to_boolean(document["hasChargingCost"]),
-        "station_global_id": F.upper(F.trim(document["GlobalID"])),
-        "connector_count": to_whole_number(document["numberOfConnectors"]),
-        "connector_list_raw": clean(document["connectorsList"]),
-    }
+    values = {name: convert(F.col(f"document.{key}")) for name, (key, convert) in _STAGED.items()}
     longitude = F.col("longitude_raw")
     for station_id, published, true in patches:
         is_known_error = (F.col("station_id") == station_id) & (F.col("longitude_raw") == published)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeatlas.operators.frames import literal_table
-from chargeatlas.operators.joins import broadcast_if_small
+from chargeatlas.operators.joins import broadcast_if_small, shuffle_width
 from chargeatlas.operators.lineage import materialise
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
@@ -26,7 +26,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], ordinal: str, group_ordin
     # The input partition breaks ties, so that even a mass of equal rows is spread over several slices.
     sliced = materialise(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*ascending, "_origin")
+        .repartitionByRange(shuffle_width(rows.sparkSession), *ascending, "_origin")
         .sortWithinPartitions(*ascending)
         .select(
             *rows.columns,
@@ -62,7 +62,7 @@ def find_runs(
     the key, ``run_number`` (counting those runs from 1), the state, ``event_count``, and the
     ``first_event`` of the run and the ``next_event`` after it, as structs of ``order`` and ``state``.
     """
-    sliced = events.repartitionByRange(key, *order).select(
+    sliced = events.repartitionByRange(shuffle_width(events.sparkSession), key, *order).select(
         key, F.spark_partition_id().alias("slice"), F.struct(*order, state).alias("event")
     )
     pieces = materialise(_runs_within_slices(sliced, key, state, is_reported))

@@ -29,7 +29,7 @@ from chargeatlas.models.vehicles import ev_dimension, select_evs, stage_vehicles
 from chargeatlas.operators.covers import AreaIndex
 from chargeatlas.operators.lineage import concurrently, materialise
 from chargeatlas.operators.monthly import month_span
-from chargeatlas.settings import Settings, SupplyRules
+from chargeatlas.settings import Assumptions, Settings, SupplyRules
 from chargeatlas.sources.tables import Sources
 
 DIM_EV = "dim_ev"

@@ -16,7 +16,7 @@ from chargeatlas.operators.lineage import concurrently
 from chargeatlas.plans.graph import BALANCE, DIM_CONNECTOR, DIM_EV, FACT, STAGING_MODELS, WAREHOUSE_MODELS, SharedModels
 from chargeatlas.quality.checks import find_violations, offending_rows, summarise
 from chargeatlas.quality.declared import DECLARED_CHECKS
-from chargeatlas.settings import Settings
+from chargeatlas.settings import Assumptions, Settings
 from chargeatlas.sources.store import TableStore
 from chargeatlas.sources.tables import BOUNDARIES, STATIONS, VEHICLES, table_path
 
@@ -126,7 +126,6 @@ class Warehouse:
 
     def _open(self, source: str, table: str) -> int:
         """Check a source's columns before anything is written, and hash the names, sizes and times of its files."""
-        files = self.spark.read.load(table_path(source, table), "binaryFile", recursiveFileLookup=True)
-        listing = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
         self.models.sources.table(table)
-        return listing
+        files = self.spark.read.load(table_path(self.spark, source, table), "binaryFile", recursiveFileLookup=True)
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

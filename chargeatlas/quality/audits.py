@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,15 @@ from chargeatlas.functions.connectors import ConnectorGroup, connector_groups, t
 from chargeatlas.functions.documents import object_value_types
 from chargeatlas.functions.energy import kwh_or_zero
 from chargeatlas.functions.months import MonthRange
+from chargeatlas.functions.parsing import Converter, to_whole_number
+from chargeatlas.functions.text import clean
 from chargeatlas.models.balance import DEMAND_KWH, SUPPLY_KWH
-from chargeatlas.models.stations import DOCUMENT_KEYS, UNMATCHED
+from chargeatlas.models.stations import DOCUMENT_KEYS, TYPED_KEYS, UNMATCHED, read_documents
 from chargeatlas.operators.frames import evaluated_once, union_all
 from chargeatlas.operators.joins import broadcast_if_small
+from chargeatlas.operators.lineage import materialise
+from chargeatlas.operators.monthly import month_span
+from chargeatlas.sources.tables import STATIONS, VEHICLES
 
 
 def schema_drift(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -83,3 +89,42 @@ def balance_leakage(demand: DataFrame, supply: DataFrame, boundaries: DataFrame,
         .where(~F.col("is_key").eqNullSafe(True))
         .select("side", "tla_name", "month_date", "lost_kwh", reason.alias("reason"))
     )
+
+
+def month_coverage(series: Mapping[str, DataFrame]) -> DataFrame:
+    """Each series' range of ``month_date``, the range that all of them share, and the rows that fall outside it."""
+    stacked = union_all(rows.select(F.lit(name).alias("source_table"), "month_date") for name, rows in series.items())
+    counts = materialise(stacked.groupBy("source_table", "month_date").count())
+    shared = reduce(MonthRange.overlap, (month_span(counts.where(F.col("source_table") == name)) for name in series))
+    shared = shared or MonthRange(None, None)
+    month = F.col("month_date")
+    outside = {"undated_rows": month.isNull(), "earlier_rows": month < shared.first_month, "later_rows": month > shared.last_month}
+    return counts.groupBy("source_table").agg(
+        F.min(month).alias("first_month"),
+        F.max(month).alias("last_month"),
+        shared.first_month.alias("shared_first_month"),
+        shared.last_month.alias("shared_last_month"),
+        F.sum("count").alias("row_count"),
+        *(F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(name) for name, applies in outside.items()),
+    )
+
+
+def conversion_losses(register: DataFrame, documents: DataFrame) -> DataFrame:
+    """For each typed source field, the values that staging turns into null: blank ones, and unreadable ones."""
+
+    def tally(table: str, rows: DataFrame, converters: Mapping[str, Converter]) -> DataFrame:
+        def of_field(name: str, convert: Converter) -> Column:
+            unreadable = F.when(convert(F.col(name)).isNull(), clean(name))
+            return F.struct(
+                F.lit(name).alias("field_name"),
+                F.count("*").alias("row_count"),
+                F.count_if(clean(name).isNull()).alias("blank_values"),
+                F.count(unreadable).alias("unreadable_values"),
+            )
+
+        fields = rows.agg(F.array(*(of_field(name, convert) for name, convert in converters.items())).alias("fields"))
+        return fields.select(F.lit(table).alias("source_table"), F.inline("fields"))
+
+    numbers = dict.fromkeys(("objectid", "first_nz_registration_year", "first_nz_registration_month"), to_whole_number)
+    objects = read_documents(documents, list(TYPED_KEYS)).dropna(subset="document").select("document.*")
+    return union_all([tally(VEHICLES, register, numbers), tally(STATIONS, objects, TYPED_KEYS)])

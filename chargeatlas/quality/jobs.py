@@ -24,7 +24,7 @@ from chargeatlas.quality.declared import DECLARED_CHECKS, checks_of_kind
 from chargeatlas.quality.quarantine import split_register, split_stations
 from chargeatlas.settings import Settings
 from chargeatlas.sources.store import TableStore
-from chargeatlas.sources.tables import STATION_CHANGES, STATIONS, Sources
+from chargeatlas.sources.tables import STATION_CHANGES, STATIONS, VEHICLES, Sources
 
 
 def _checked_models(
@@ -118,3 +118,20 @@ def station_coordinate_repair(spark: SparkSession, source: str) -> DataFrame:
     """Propose fixes for mistyped coordinates that leave stations outside every region."""
     models = Models.over(spark, source)
     return repairs.propose_coordinates(models.located_stations, models.region_index)
+
+
+def source_month_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """Show which months the register and the station openings share, and how many rows of each lie outside them."""
+    models = Models.over(spark, source)
+    return audits.month_coverage(
+        {
+            VEHICLES: models.vehicles.withColumnRenamed("first_registration_month_date", "month_date"),
+            STATIONS: models.stations.withColumnRenamed("first_operational_month", "month_date"),
+        }
+    )
+
+
+def conversion_losses(spark: SparkSession, source: str) -> DataFrame:
+    """Count the source values that lenient staging silently turns into nulls."""
+    sources = Sources.in_folder(spark, source)
+    return audits.conversion_losses(sources.vehicles, sources.stations)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeatlas.functions.parsing import to_decimal, to_whole_number
+from chargeatlas.functions.parsing import to_coordinate, to_decimal, to_whole_number
 from chargeatlas.functions.sphere import is_on_globe
 from chargeatlas.functions.text import canonical, clean
-from chargeatlas.models.stations import to_coordinate
 from chargeatlas.models.vehicles import ev_type
 from chargeatlas.operators.covers import AreaIndex
 from chargeatlas.operators.joins import broadcast_if_small
@@ -59,13 +58,8 @@ def recover_connector_groups(stations: DataFrame) -> DataFrame:
     )
 
 
-def suggest_regions(vehicles: DataFrame, regions: DataFrame, max_edits: int = 3) -> DataFrame:
-    """For each district name that is no official key, the closest key within ``max_edits``, if any."""
-    names = (
-        vehicles.where(F.isnotnull("district_name"))
-        .groupBy("district_name")
-        .agg(F.count("*").alias("vehicle_rows"), F.count(ev_type()).alias("ev_rows"))
-    )
+def with_closest_region(names: DataFrame, regions: DataFrame, max_edits: int) -> DataFrame:
+    """Add to each distinct ``district_name`` the least of its closest keys within ``max_edits``, and their distance."""
     segments = broadcast_if_small(regions.withColumn("segment", F.explode(segment_keys(F.col("tla_name"), max_edits))))
     suggestion = F.struct("edit_distance", F.col("tla_name").alias("suggested_key"))
     return (
@@ -75,7 +69,27 @@ def suggest_regions(vehicles: DataFrame, regions: DataFrame, max_edits: int = 3)
         .groupBy(*names.columns)
         .agg(F.min(F.when(F.isnotnull("edit_distance"), suggestion)).alias("best"))
         .select(*names.columns, "best.suggested_key", "best.edit_distance")
-        .where(~F.col("edit_distance").eqNullSafe(0))
+    )
+
+
+def suggest_regions(vehicles: DataFrame, regions: DataFrame, max_edits: int) -> DataFrame:
+    """The district names that are no official key, with their vehicles and the key that was probably meant."""
+    names = (
+        vehicles.where(F.isnotnull("district_name"))
+        .groupBy("district_name")
+        .agg(F.count("*").alias("vehicle_rows"), F.count(ev_type()).alias("ev_rows"))
+    )
+    return with_closest_region(names, regions, max_edits).where(~F.col("edit_distance").eqNullSafe(0))
+
+
+def respell_registrations(registrations: DataFrame, regions: DataFrame, max_edits: int) -> DataFrame:
+    """Move the monthly counts of misspelt districts to the official region that was probably meant."""
+    names = registrations.select(F.col("tla_name").alias("district_name")).dropna().distinct()
+    suggestions = broadcast_if_small(with_closest_region(names, regions, max_edits))
+    return (
+        registrations.join(suggestions, F.expr("tla_name = district_name"), "left")
+        .groupBy(F.coalesce("suggested_key", "tla_name").alias("tla_name"), "month_date")
+        .agg(*(F.sum(name).alias(name) for name in ("vehicle_count", "bev_count", "phev_count")))
     )
 
 

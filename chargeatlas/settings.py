@@ -90,7 +90,8 @@ class SupplyRules:
         object.__setattr__(self, "hours_per_day", _parameter("hours_per_day", self.hours_per_day, 2))
 
 
-CORRECTED_SUPPLY = SupplyRules(weight_by_plugs=True, exact_power=True, match_by_key=True, count_once=True)
+SUPPLY_CORRECTIONS = ("weight_by_plugs", "exact_power", "match_by_key", "count_once")
+CORRECTED_SUPPLY = SupplyRules(**dict.fromkeys(SUPPLY_CORRECTIONS, True))
 
 
 @dataclass(frozen=True)

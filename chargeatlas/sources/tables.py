@@ -71,8 +71,11 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in SCHEMAS[table].items()))
 
 
-def table_path(folder: str, table: str) -> str:
-    return f"{folder.rstrip('/')}/{table}.parquet"
+def table_path(spark: SparkSession, folder: str, table: str) -> str:
+    """Where a source table lies: as a file loader published it in the folder, or else at ``<table>.parquet``."""
+    store = TableStore(spark, folder)
+    loaded = store.current(table)
+    return store.paths(loaded)[0] if loaded else f"{store.root}/{table}.parquet"
 
 
 class Sources:
@@ -85,19 +88,14 @@ class Sources:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Sources:
-        """Tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files."""
-        return cls(spark, lambda table: spark.read.parquet(table_path(folder, table)))
+        """Parquet tables in a folder, each a file or a folder of files."""
+        return cls(spark, lambda table: spark.read.parquet(table_path(spark, folder, table)))
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, database: str) -> Sources:
         """Tables registered in a database of the session's catalog."""
         return cls(spark, lambda table: spark.table(f"{database}.{table}"))
 
-    @classmethod
-    def in_store(cls, store: TableStore) -> Sources:
-        """Tables that the file loaders have published."""
-        return cls(store.spark, store.read)
-
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = conform(self._load(name), name)

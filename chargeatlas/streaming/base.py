@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chargeatlas.operators.frames import literal_table
+from chargeatlas.plans.graph import Models
+from chargeatlas.sources.keyed import KeyedTable
 from chargeatlas.sources.store import TableStore, Version
 from chargeatlas.sources.tables import declared_schema
 
@@ -42,13 +44,17 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 
 class StreamJob(ABC):
-    """Consumes the source table ``feed`` and keeps its result, and its checkpoint, in a store under ``name``."""
+    """Consumes the source table ``feed`` and keeps its result, and its checkpoint, in a store under ``name``.
+
+    Whatever else it needs, such as boundaries or assumptions, it takes from ``models`` and treats as static.
+    """
 
     name: str
     feed: str
 
-    def __init__(self, store: TableStore) -> None:
+    def __init__(self, store: TableStore, models: Models) -> None:
         self.store = store
+        self.models = models
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -94,6 +100,10 @@ class RevisingJob(StreamJob):
 
     output_mode = "append"
 
+    @property
+    def batch_table(self) -> str:
+        return f"{self.name}_batches"
+
     @abstractmethod
     def apply(self, batch: Version, batch_id: int) -> None:
         """Take in a batch, which has been written to the store as a draft. After a stop it may come again."""
@@ -101,10 +111,35 @@ class RevisingJob(StreamJob):
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         # Landing a batch evaluates its stateful operators exactly once, however often it is then read.
         def land(rows: DataFrame, batch_id: int) -> None:
-            self.apply(self.store.draft(f"{self.name}_batches", rows), batch_id)
+            self.apply(self.store.draft(self.batch_table, rows), batch_id)
 
         return writer.outputMode(self.output_mode).foreachBatch(land)
 
-    def has_taken(self, table: str, batch_id: int) -> bool:
-        """Whether a table that notes its ``batch`` already reflects this one."""
-        return self.store.notes(table).get("batch", -1) >= batch_id
+
+class UpsertingJob(RevisingJob):
+    """A job that replaces some rows of one keyed table per batch. The batch id is committed with them."""
+
+    keys: tuple[str, ...]
+
+    @abstractmethod
+    def first_rows(self, batch: DataFrame) -> DataFrame:
+        """The table's rows after its first batch."""
+
+    @abstractmethod
+    def revise(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that a later batch supersedes, and the rows that take their place."""
+
+    @property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.store, self.name, self.keys)
+
+    def apply(self, batch: Version, batch_id: int) -> None:
+        rows = self.store.rows(batch)
+        if not self.table.exists:
+            self.table.create(self.first_rows(rows), batch=batch_id)
+        elif self.table.notes["batch"] < batch_id:
+            superseded, replacements = self.revise(rows)
+            self.table.replace(superseded.select(*self.keys), replacements, batch=batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

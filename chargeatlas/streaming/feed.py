@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from chargeatlas.sources.store import TableStore
@@ -23,7 +26,7 @@ def replay(store: TableStore, source: str, table: str, batches: int) -> DataFram
     A folder of enough files is read where it lies. A table of fewer files is first copied into the
     store, once, as smaller files in the same order.
     """
-    rows, folder = Sources.in_folder(store.spark, source).table(table), table_path(source, table)
+    rows, folder = Sources.in_folder(store.spark, source).table(table), table_path(store.spark, source, table)
     if len(rows.inputFiles()) < max(batches, 2):
         copy = f"replayed_{table}"
         if not store.exists(copy):
@@ -31,3 +34,17 @@ def replay(store: TableStore, source: str, table: str, batches: int) -> DataFram
         rows, (folder,) = store.read(copy), store.paths(store.current(copy))
     files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MAX_FILES_PER_BATCH)
     return read_feed(store.spark, folder, table, files_per_batch)
+
+
+def without_copies(changes: DataFrame) -> DataFrame:
+    """Let each ``change_id`` through once, however late its copies arrive.
+
+    Streaming deduplication has no map-side step, so copies are first thinned out where they are read.
+    A change that is redelivered millions of times then does not land on one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["change_id"], return_index=True)[1])
+
+    return changes.mapInArrow(first_of_each, changes.schema).dropDuplicates(["change_id"])

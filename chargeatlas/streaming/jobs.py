@@ -16,47 +16,50 @@ from chargeatlas.streaming.register import LiveBalance, RegisterActivity, Vehicl
 from chargeatlas.streaming.stations import LocatedUpdates, RegionCapacity, StationBursts, StationOutages
 
 BATCHES = 3
+STREAM_JOBS = (VehicleChangeLog, LiveBalance, RegisterActivity, LocatedUpdates, RegionCapacity, StationOutages, StationBursts)
 
 
-def _catch_up(job: StreamJob, source: str, batches: int) -> DataFrame:
-    return job.catch_up(replay(job.store, source, job.feed, batches))
+def _catch_up(
+    job: type[StreamJob], spark: SparkSession, source: str, target: str | None, batches: int, settings: Settings | None = None
+) -> DataFrame:
+    store = TableStore.at(spark, target)
+    return job(store, Models.over(spark, source, settings)).catch_up(replay(store, source, job.feed, batches))
 
 
 def vehicle_change_log(spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES) -> DataFrame:
     """Ingest the register feed into a typed log that holds each usable change exactly once."""
-    return _catch_up(VehicleChangeLog(TableStore.at(spark, target)), source, batches)
+    return _catch_up(VehicleChangeLog, spark, source, target, batches)
 
 
 def live_balance(
     spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES, settings: Settings | None = None
 ) -> DataFrame:
     """Keep the balance current while register files arrive."""
-    return _catch_up(LiveBalance(TableStore.at(spark, target), Models.over(spark, source, settings)), source, batches)
+    return _catch_up(LiveBalance, spark, source, target, batches, settings)
 
 
 def register_activity(spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES) -> DataFrame:
     """Count register changes per district over sliding seven-day windows."""
-    return _catch_up(RegisterActivity(TableStore.at(spark, target)), source, batches)
+    return _catch_up(RegisterActivity, spark, source, target, batches)
 
 
 def located_station_updates(
     spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Parse station updates as they arrive, and place each in its region."""
-    regions = Models.over(spark, source).region_index
-    return _catch_up(LocatedUpdates(TableStore.at(spark, target), regions), source, batches)
+    return _catch_up(LocatedUpdates, spark, source, target, batches)
 
 
 def region_capacity(spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES) -> DataFrame:
     """Maintain the charging capacity of each region as stations open, fail, move and close."""
-    return _catch_up(RegionCapacity(TableStore.at(spark, target), Models.over(spark, source)), source, batches)
+    return _catch_up(RegionCapacity, spark, source, target, batches)
 
 
 def station_outages(spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES) -> DataFrame:
     """Detect when a station loses its last operative connector, and when it recovers."""
-    return _catch_up(StationOutages(TableStore.at(spark, target)), source, batches)
+    return _catch_up(StationOutages, spark, source, target, batches)
 
 
 def station_bursts(spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES) -> DataFrame:
     """Spot stations that send bursts of three or more changes."""
-    return _catch_up(StationBursts(TableStore.at(spark, target)), source, batches)
+    return _catch_up(StationBursts, spark, source, target, batches)

@@ -9,11 +9,10 @@ from chargeatlas.changes.feeds import is_deletion, is_late
 from chargeatlas.models.balance import balance_from_counts
 from chargeatlas.models.demand import count_registrations, demand_facts
 from chargeatlas.models.vehicles import BEV, PHEV, count_of_type, ev_type, stage_vehicles
-from chargeatlas.plans.graph import Models
-from chargeatlas.sources.keyed import KeyedTable
-from chargeatlas.sources.store import TableStore, Version
+from chargeatlas.sources.store import Version
 from chargeatlas.sources.tables import REGISTER_COLUMNS, VEHICLE_CHANGES, VEHICLES
-from chargeatlas.streaming.base import AppendingJob, RevisingJob
+from chargeatlas.streaming.base import AppendingJob, RevisingJob, UpsertingJob
+from chargeatlas.streaming.feed import without_copies
 
 
 class VehicleChangeLog(AppendingJob):
@@ -27,7 +26,7 @@ class VehicleChangeLog(AppendingJob):
         keep = ["change_id", "change_type", "changed_at", is_late().alias("is_late"), F.struct(*REGISTER_COLUMNS).alias("raw")]
         verdict = F.when(F.isnull("vehicle_id"), "no_id").when(F.isnull("changed_at"), "no_time").otherwise("accepted")
         return (
-            stage_vehicles(stream.dropDuplicates(["change_id"]), keep)
+            stage_vehicles(without_copies(stream), keep)
             .withColumn("verdict", verdict)
             .withColumn("raw", F.when(F.col("verdict") != "accepted", F.col("raw")))
         )
@@ -51,39 +50,36 @@ class LiveBalance(RevisingJob):
     feed = VEHICLES
     output_mode = "complete"
 
-    def __init__(self, store: TableStore, models: Models) -> None:
-        super().__init__(store)
-        self._regions, self._openings, self._settings = models.regions, models.openings, models.settings
-
     def transform(self, stream: DataFrame) -> DataFrame:
         return count_registrations(demand_facts(stage_vehicles(stream)))
 
     def apply(self, batch: Version, batch_id: int) -> None:
-        balance = balance_from_counts(self._regions, self.store.rows(batch), self._openings, self._settings)
+        models = self.models
+        balance = balance_from_counts(models.regions, self.store.rows(batch), models.openings, models.settings)
         self.store.write(self.name, balance.rows, batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.store.read(self.name)
 
 
-class RegisterActivity(RevisingJob):
+class RegisterActivity(UpsertingJob):
     """Register changes per district in seven-day windows of event time that start at every midnight."""
 
     name = "register_activity"
     feed = VEHICLE_CHANGES
     output_mode = "update"
-
-    def __init__(self, store: TableStore) -> None:
-        super().__init__(store)
-        self._windows = KeyedTable(store, self.name, ["district_name", "window_start"])
+    keys = ("district_name", "window_start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
+        changes = (
             stage_vehicles(stream.where(~is_deletion()), keep=["change_id", "changed_at", is_late().alias("is_late")])
             .select("change_id", "changed_at", "is_late", "district_name", ev_type().alias("ev_type"))
             .dropna(subset=["changed_at", "district_name"])
-            .dropDuplicates(["change_id"])
-            .groupBy("district_name", F.window("changed_at", "7 days", "1 day")["start"].cast("date").alias("window_start"))
+        )
+        week = F.window("changed_at", "7 days", "1 day")
+        return (
+            without_copies(changes)
+            .groupBy("district_name", week["start"].cast("date").alias("window_start"))
             .agg(
                 F.count("*").alias("change_count"),
                 count_of_type(BEV).alias("bev_changes"),
@@ -92,12 +88,8 @@ class RegisterActivity(RevisingJob):
             )
         )
 
-    def apply(self, batch: Version, batch_id: int) -> None:
-        updated = self.store.rows(batch)
-        if not self._windows.exists:
-            self._windows.create(updated, batch=batch_id)
-        elif not self.has_taken(self.name, batch_id):
-            self._windows.replace(updated.select(self._windows.keys), updated, batch=batch_id)
+    def first_rows(self, batch: DataFrame) -> DataFrame:
+        return batch
 
-    def result(self) -> DataFrame:
-        return self._windows.read()
+    def revise(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return batch, batch

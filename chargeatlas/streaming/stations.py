@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from chargeatlas.changes.feeds import feed_position, is_deletion
 from chargeatlas.changes.tables import station_table
 from chargeatlas.models.stations import chosen_documents, describe_stations, region_or_unmatched, with_station_id
-from chargeatlas.operators.covers import AreaIndex
 from chargeatlas.operators.frames import union_all
 from chargeatlas.operators.joins import broadcast_if_small
 from chargeatlas.operators.lineage import materialise
 from chargeatlas.operators.ordering import find_runs
 from chargeatlas.plans.graph import Models
-from chargeatlas.sources.keyed import KeyedTable
 from chargeatlas.sources.store import TableStore, Version
 from chargeatlas.sources.tables import STATION_CHANGES
-from chargeatlas.streaming.base import AppendingJob, RevisingJob
+from chargeatlas.streaming.base import AppendingJob, RevisingJob, UpsertingJob
+from chargeatlas.streaming.feed import without_copies
 
 
 class LocatedUpdates(AppendingJob):
@@ -26,14 +25,10 @@ class LocatedUpdates(AppendingJob):
     name = "located_station_updates"
     feed = STATION_CHANGES
 
-    def __init__(self, store: TableStore, regions: AreaIndex) -> None:
-        super().__init__(store)
-        self._regions = regions
-
     def transform(self, stream: DataFrame) -> DataFrame:
-        updates = stream.where(~is_deletion()).dropDuplicates(["change_id"])
+        updates = without_copies(stream.where(~is_deletion()))
         return (
-            describe_stations(updates, self._regions, keep=["change_id", "changed_at"])
+            describe_stations(updates, self.models.region_index, keep=["change_id", "changed_at"])
             .where(F.isnotnull("station_id"))
             .select(
                 "change_id",
@@ -55,24 +50,23 @@ class RegionCapacity(RevisingJob):
     feed = STATION_CHANGES
 
     def __init__(self, store: TableStore, models: Models) -> None:
-        super().__init__(store)
-        self._regions = models.region_index
+        super().__init__(store, models)
         self._stations = station_table(store, f"{self.name}_stations", self._describe)
-        self._stations.start_from(lambda: chosen_documents(models.sources.stations))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Merging ignores copies and older changes by itself, so the stream needs no state."""
         return stream
 
     def apply(self, batch: Version, batch_id: int) -> None:
+        self._stations.start_from(lambda: chosen_documents(self.models.sources.stations))
         self._stations.merge(self.store.rows(batch))
-        self.result()
+        self._stations.table.refresh_totals(self.name, self._total, ["tla_name_key"])
 
     def result(self) -> DataFrame:
-        return self._stations.table.refresh_totals(self.name, self._total, ["tla_name_key"])
+        return self.store.read(self.name)
 
     def _describe(self, documents: DataFrame) -> DataFrame:
-        described = describe_stations(documents, self._regions)
+        described = describe_stations(documents, self.models.region_index)
         return described.select("station_id", region_or_unmatched(), "operative_groups", "operative_kw", "is_fast")
 
     @staticmethod
@@ -85,7 +79,7 @@ class RegionCapacity(RevisingJob):
         )
 
 
-class StationOutages(RevisingJob):
+class StationOutages(UpsertingJob):
     """The periods in which a station reported no operative connector.
 
     Every report is logged. A batch reopens only the outages that end after a station's earliest new
@@ -94,61 +88,49 @@ class StationOutages(RevisingJob):
 
     name = "station_outages"
     feed = STATION_CHANGES
-
-    def __init__(self, store: TableStore) -> None:
-        super().__init__(store)
-        self._outages = KeyedTable(store, self.name, ["start_change_id"])
+    keys = ("start_change_id",)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         report = F.when(is_deletion(), "REMOVED").when(F.col("operative_groups") > 0, "RESTORED").otherwise("DOWN")
-        return (
-            describe_stations(stream, keep=["change_id", "change_type", "changed_at"])
-            .select("station_id", "changed_at", "change_id", report.alias("report"))
-            .dropna(subset=["station_id", "changed_at"])
-            .dropDuplicates(["change_id"])
-        )
+        described = describe_stations(stream, keep=["change_id", "change_type", "changed_at"])
+        reports = described.select("station_id", "changed_at", "change_id", report.alias("report"))
+        return without_copies(reports.dropna(subset=["station_id", "changed_at"]))
 
     def apply(self, batch: Version, batch_id: int) -> None:
-        if self.has_taken(self.name, batch_id):
-            return
-        if not self.has_taken(batch.table, batch_id):
+        if self.store.notes(self.batch_table).get("batch", -1) < batch_id:
             self.store.extend(batch, batch=batch_id)
-        log = self.store.read(batch.table)
-        if not self._outages.exists:
-            self._outages.create(self._derive(log), batch=batch_id)
-            return
-        arrivals = self.store.rows(batch).select("station_id", feed_position().alias("since"))
-        reopened = materialise(
-            self._outages.read()
-            .join(self._earliest(arrivals), "station_id")
-            .where(F.isnull("ended_at") | (F.col("ended_at") >= F.col("since.changed_at")))
-            .selectExpr("start_change_id", "station_id", "(started_at AS changed_at, start_change_id AS change_id) AS since")
-        )
-        reports = log.join(self._earliest(union_all([arrivals, reopened])), "station_id")
-        revised = self._derive(reports.where(feed_position() >= F.col("since")))
-        self._outages.replace(reopened.select("start_change_id"), revised, batch=batch_id)
+        super().apply(batch, batch_id)
 
-    def result(self) -> DataFrame:
-        return self._outages.read()
+    def first_rows(self, batch: DataFrame) -> DataFrame:
+        return _outages(batch)
 
-    @staticmethod
-    def _earliest(positions: DataFrame) -> DataFrame:
-        return broadcast_if_small(positions.groupBy("station_id").agg(F.min("since").alias("since")))
+    def revise(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        def earliest(positions: DataFrame) -> DataFrame:
+            return broadcast_if_small(positions.groupBy("station_id").agg(F.min(feed_position()).alias("since")))
 
-    @staticmethod
-    def _derive(reports: DataFrame) -> DataFrame:
-        runs = find_runs(reports, "station_id", ["changed_at", "change_id"], "report", lambda report: report == "DOWN")
-        return runs.select(
-            F.col("first_event.change_id").alias("start_change_id"),
-            "station_id",
-            F.col("first_event.changed_at").alias("started_at"),
-            F.col("next_event.changed_at").alias("ended_at"),
-            F.col("event_count").alias("down_reports"),
-            F.coalesce("next_event.report", F.lit("OPEN")).alias("outcome"),
+        reopened = materialise(
+            self.table.read()
+            .join(earliest(batch), "station_id")
+            .where("ended_at IS NULL OR ended_at >= since.changed_at")
         )
+        starts = reopened.selectExpr("station_id", "started_at AS changed_at", "start_change_id AS change_id")
+        reports = self.store.read(self.batch_table).join(earliest(union_all([batch, starts])), "station_id")
+        return reopened, _outages(reports.where(feed_position() >= F.col("since")))
 
 
-class StationBursts(RevisingJob):
+def _outages(reports: DataFrame) -> DataFrame:
+    runs = find_runs(reports, "station_id", ["changed_at", "change_id"], "report", lambda report: report == "DOWN")
+    return runs.select(
+        F.col("first_event.change_id").alias("start_change_id"),
+        "station_id",
+        F.col("first_event.changed_at").alias("started_at"),
+        F.col("next_event.changed_at").alias("ended_at"),
+        F.col("event_count").alias("down_reports"),
+        F.coalesce("next_event.report", F.lit("OPEN")).alias("outcome"),
+    )
+
+
+class StationBursts(UpsertingJob):
     """Bursts of changes, each less than an hour after the one before: a sign of faulty equipment.
 
     Short bursts are stored too, because a late change may join them into one that counts. Changes in
@@ -158,50 +140,48 @@ class StationBursts(RevisingJob):
 
     name = "station_bursts"
     feed = STATION_CHANGES
-
-    def __init__(self, store: TableStore, min_changes: int = 3) -> None:
-        super().__init__(store)
-        self._min_changes = min_changes
-        self._bursts = KeyedTable(store, self.name, ["station_id", "first_changed_at"])
+    keys = ("station_id", "first_changed_at")
+    min_changes = 3
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_station_id(stream).select("station_id", "changed_at", "change_id").dropna().dropDuplicates(["change_id"])
+        return without_copies(with_station_id(stream).select("station_id", "changed_at", "change_id").dropna())
 
-    def apply(self, batch: Version, batch_id: int) -> None:
-        if self.has_taken(self.name, batch_id):
-            return
-        changes = self.store.rows(batch)
-        hours = changes.groupBy("station_id", F.col("changed_at").cast("date").alias("day"), F.hour("changed_at")).agg(
-            F.min("changed_at").alias("first_changed_at"),
-            F.max("changed_at").alias("last_changed_at"),
-            F.count("*").alias("change_count"),
-        )
-        if not self._bursts.exists:
-            self._bursts.create(self._merge(hours), batch=batch_id)
-            return
-        spans = changes.groupBy("station_id").agg(F.min("changed_at").alias("since"), F.max("changed_at").alias("until"))
+    def first_rows(self, batch: DataFrame) -> DataFrame:
+        return _bursts(_clock_hours(batch))
+
+    def revise(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        spans = batch.groupBy("station_id").agg(F.min("changed_at").alias("since"), F.max("changed_at").alias("until"))
         touched = materialise(
-            self._bursts.read()
+            self.table.read()
             .join(broadcast_if_small(spans), "station_id")
             .where("last_changed_at + INTERVAL 1 HOUR > since AND first_changed_at - INTERVAL 1 HOUR < until")
         )
-        self._bursts.replace(touched.select(self._bursts.keys), self._merge(union_all([hours, touched])), batch=batch_id)
+        return touched, _bursts(union_all([_clock_hours(batch), touched]))
 
     def result(self) -> DataFrame:
-        return self._bursts.read().where(F.col("change_count") >= self._min_changes)
-
-    @staticmethod
-    def _merge(periods: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("station_id").orderBy("first_changed_at", "last_changed_at")
-        reached = F.max("last_changed_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            periods.withColumn("follows_a_pause", F.col("first_changed_at") >= reached + F.expr("INTERVAL 1 HOUR"))
-            .withColumn("burst", F.count_if("follows_a_pause").over(in_order))
-            .groupBy("station_id", "burst")
-            .agg(
-                F.min("first_changed_at").alias("first_changed_at"),
-                F.max("last_changed_at").alias("last_changed_at"),
-                F.sum("change_count").alias("change_count"),
-            )
-            .drop("burst")
+        return super().result().where(F.col("change_count") >= self.min_changes)
+
+
+def _clock_hours(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("station_id", F.col("changed_at").cast("date").alias("day"), F.hour("changed_at")).agg(
+        F.min("changed_at").alias("first_changed_at"),
+        F.max("changed_at").alias("last_changed_at"),
+        F.count("*").alias("change_count"),
+    )
+
+
+def _bursts(periods: DataFrame) -> DataFrame:
+    """Join a station's periods that overlap or lie less than an hour apart."""
+    in_order = Window.partitionBy("station_id").orderBy("first_changed_at", "last_changed_at")
+    reached = F.max("last_changed_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        periods.withColumn("follows_a_pause", F.col("first_changed_at") >= reached + F.expr("INTERVAL 1 HOUR"))
+        .withColumn("burst", F.count_if("follows_a_pause").over(in_order))
+        .groupBy("station_id", "burst")
+        .agg(
+            F.min("first_changed_at").alias("first_changed_at"),
+            F.max("last_changed_at").alias("last_changed_at"),
+            F.sum("change_count").alias("change_count"),
         )
+        .drop("burst")
+    )

@@ -9,14 +9,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chargeatlas.sources.tables import SCHEMAS, table_path
+from chargeatlas.sources.tables import SCHEMAS
 
 
 def run_sql(query: str, source: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            if Path(path := table_path(source, table)).exists():
-                connection.read_parquet(path).create_view(table)
+            if (path := Path(source, f"{table}.parquet")).exists():
+                connection.read_parquet(str(path)).create_view(table)
         return connection.sql(query).to_arrow_table()
 
 
