@@ -49,7 +49,9 @@ def plug_in_shares(vehicles: DataFrame, regions: DataFrame, calendar: MonthRange
 def top_models(evs: DataFrame, top: int) -> DataFrame:
     """The most registered models per region and vehicle class, with their share of that fleet."""
     fleet = ["tla_name", "ev_type"]
-    counts = materialise(with_canonical_model(evs).groupBy(*fleet, *MODEL).agg(F.count("*").alias("vehicle_count"))).dropna()
+    counts = materialise(
+        with_canonical_model(evs).groupBy(*fleet, *MODEL).agg(F.count("*").alias("vehicle_count"))
+    ).dropna()
     rank = F.row_number().over(Window.partitionBy(fleet).orderBy(F.desc("vehicle_count"), *MODEL))
     sizes = counts.groupBy(fleet).agg(F.sum("vehicle_count").alias("fleet_size"))
     return (

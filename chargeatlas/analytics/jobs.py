@@ -24,7 +24,9 @@ def balance_corrected(
 ) -> DataFrame:
     """Show the balance beside one whose supply is free of the known distortions, or of some of them."""
     models = Models.over(spark, source, settings)
-    balance, openings = concurrently(spark, lambda: models.balance, lambda: materialise(models.openings_under(corrections)))
+    balance, openings = concurrently(
+        spark, lambda: models.balance, lambda: materialise(models.openings_under(corrections))
+    )
     corrected = monthly_supply(monthly_capacity(openings, balance.months), corrections)
     return variants.beside_corrected_supply(balance.rows, corrected)
 
@@ -46,7 +48,9 @@ def balance_recovered_demand(
 def scenario_balance_sweep(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Compute the whole balance under every planning scenario in one run."""
     models = Models.over(spark, source, settings)
-    return variants.sweep_scenarios(models.balance, models.demand, models.capacity, models.sources.scenarios, models.settings)
+    return variants.sweep_scenarios(
+        models.balance, models.demand, models.capacity, models.sources.scenarios, models.settings
+    )
 
 
 def balance_rollup(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:

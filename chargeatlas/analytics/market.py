@@ -22,7 +22,9 @@ def operator_shares(stations: DataFrame) -> DataFrame:
     """
     region = Window.partitionBy("tla_name_key")
     return (
-        stations.groupBy(region_or_unmatched(), F.coalesce(F.upper("station_operator"), F.lit(UNKNOWN)).alias("operator_name"))
+        stations.groupBy(
+            region_or_unmatched(), F.coalesce(F.upper("station_operator"), F.lit(UNKNOWN)).alias("operator_name")
+        )
         .agg(F.count("*").alias("station_count"), F.try_sum("operative_kw").alias("operative_kw"))
         .withColumn("kw_share", fraction(F.col("operative_kw"), F.try_sum("operative_kw").over(region)))
         .withColumn("share_rank", F.rank().over(region.orderBy(F.desc("operative_kw"))).cast("long"))
@@ -60,7 +62,9 @@ def network_growth(stations: DataFrame, calendar: MonthRange) -> DataFrame:
         stations.where(F.isnotnull("first_operational_month"))
         .groupBy(region_or_unmatched(), F.col("first_operational_month").alias("month_date"))
         .agg(
-            F.count("*").alias("stations"), F.count_if("is_fast").alias("fast_stations"), F.try_sum("operative_kw").alias("kw")
+            F.count("*").alias("stations"), F.count_if("is_fast").alias(
+                "fast_stations"
+            ), F.try_sum("operative_kw").alias("kw")
         )
     )
     measures = ["stations", "fast_stations", "kw"]

@@ -97,7 +97,9 @@ def pool_with_neighbours(balance: DataFrame, neighbours: DataFrame) -> DataFrame
     """Each region's supply and demand summed with its neighbours', and whether that lifts its own shortfall."""
     amounts = ["month_date", DEMAND_KWH, SUPPLY_KWH]
     own = balance.select("tla_name", *amounts, (F.col(GAP_KWH) < 0).alias("is_short"))
-    adjoining = balance.join(broadcast_if_small(neighbours), "tla_name").select(F.col("neighbour").alias("tla_name"), *amounts)
+    adjoining = balance.join(broadcast_if_small(neighbours), "tla_name").select(
+        F.col("neighbour").alias("tla_name"), *amounts
+    )
     demand, supply = _total(DEMAND_KWH), _total(SUPPLY_KWH)
     return (
         union_all([own, adjoining])

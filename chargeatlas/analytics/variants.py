@@ -35,7 +35,9 @@ def beside_corrected_supply(balance: DataFrame, corrected_supply: DataFrame) ->
 
 def beside_recovered_demand(balance: DataFrame, recovered: DataFrame) -> DataFrame:
     """Each balance row with the demand that another balance finds beyond it, and the gap and ratio then."""
-    other = recovered.selectExpr(*_CELL, f"{DEMAND_KWH} AS full_kwh", f"{GAP_KWH} AS recovered_gap_kwh", f"{RATIO} AS recovered_rate")
+    other = recovered.selectExpr(
+        *_CELL, f"{DEMAND_KWH} AS full_kwh", f"{GAP_KWH} AS recovered_gap_kwh", f"{RATIO} AS recovered_rate"
+    )
     added = (F.col("full_kwh") - F.col(DEMAND_KWH)).cast(KWH).alias("recovered_demand_kwh")
     return balance.join(other, _CELL).select(*_CELL, DEMAND_KWH, RATIO, added, "recovered_gap_kwh", "recovered_rate")
 

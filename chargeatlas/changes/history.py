@@ -105,7 +105,9 @@ def yearly_uptime(versions: DataFrame, year: int) -> DataFrame:
     )
 
 
-def month_end_demand(register: DataFrame, changes: DataFrame, months: MonthRange, assumptions: Assumptions) -> DataFrame:
+def month_end_demand(
+    register: DataFrame, changes: DataFrame, months: MonthRange, assumptions: Assumptions
+) -> DataFrame:
     """The plug-in fleet and its demand per region at each month's end, net of deregistrations and moves."""
     counted = ["district_name", "first_registration_month_date", "ev_type"]
     month = month_of(F.col("changed_at"))
@@ -134,7 +136,9 @@ def month_end_demand(register: DataFrame, changes: DataFrame, months: MonthRange
         .withColumn("month_date", F.explode(months.months(F.col("since"), F.col("until"))))
         .groupBy("tla_name", "month_date")
         .agg(F.sum("bev_count").alias("bev_count"), F.sum("phev_count").alias("phev_count"))
-        .withColumn(DEMAND_KWH, fleet_kwh(F.col("bev_count"), F.col("phev_count"), vehicle_rates(assumptions.columns())))
+        .withColumn(
+            DEMAND_KWH, fleet_kwh(F.col("bev_count"), F.col("phev_count"), vehicle_rates(assumptions.columns()))
+        )
     )
 
 
@@ -157,7 +161,9 @@ def plug_in_moves(register: DataFrame, changes: DataFrame) -> DataFrame:
     return (
         find_runs(states, "vehicle_id", ["changed_at"], "state", is_reported=F.isnotnull)
         .where("state.ev_type = next_event.state.ev_type AND state.district_name != next_event.state.district_name")
-        .selectExpr("state.district_name AS from_district", "next_event.state.district_name AS to_district", "state.ev_type")
+        .selectExpr(
+            "state.district_name AS from_district", "next_event.state.district_name AS to_district", "state.ev_type"
+        )
         .groupBy("from_district", "to_district")
         .agg(count_of_type(BEV).alias("bev_moves"), count_of_type(PHEV).alias("phev_moves"))
     )

@@ -18,7 +18,14 @@ from chargeatlas.plans.graph import Models
 from chargeatlas.plans.jobs import build_warehouse, publish_checked_tables, resume_warehouse
 from chargeatlas.quality.jobs import check_report
 from chargeatlas.session import build_session
-from chargeatlas.settings import ASSUMPTION_SCALES, DEFAULT_CALENDAR, SUPPLY_CORRECTIONS, Assumptions, Settings, SupplyRules
+from chargeatlas.settings import (
+    ASSUMPTION_SCALES,
+    DEFAULT_CALENDAR,
+    SUPPLY_CORRECTIONS,
+    Assumptions,
+    Settings,
+    SupplyRules,
+)
 from chargeatlas.sources.files import load_csv, load_station_lines
 from chargeatlas.sources.store import TableStore
 from chargeatlas.sources.tables import SCHEMAS, STATIONS, SourceError

@@ -31,3 +31,7 @@ def statement(name: str) -> str:
     """One self-contained query for the named result."""
     steps = ",\n".join(f"{needed} AS (\n{_files()[needed]})" for needed in _needed(name))
     return _INLINED.sub(lambda match: f"({statement(match[1])})", f"WITH {steps}\nSELECT * FROM {name}")
+
+
+def has_statement(name: str) -> bool:
+    return name in _files()

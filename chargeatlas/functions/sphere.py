@@ -28,7 +28,9 @@ class Vector(NamedTuple):
     @classmethod
     def canonical(cls, lon: str, lat: str) -> Vector:
         """Like ``from_degrees``, but all spellings of one point, at longitude 180 or a pole, give equal numbers."""
-        return cls.from_degrees(F.expr(f"CASE WHEN abs({lat}) = 90 THEN 0 WHEN {lon} = -180 THEN 180 ELSE {lon} END"), lat)
+        return cls.from_degrees(
+            F.expr(f"CASE WHEN abs({lat}) = 90 THEN 0 WHEN {lon} = -180 THEN 180 ELSE {lon} END"), lat
+        )
 
     @classmethod
     def named(cls, prefix: str = "") -> Vector:

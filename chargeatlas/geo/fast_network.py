@@ -34,9 +34,13 @@ def nearest_fast(stations: DataFrame) -> DataFrame:
         F.when(F.expr("NOT own_id <=> target.station_id"), km_of_chord(chord_between("", "target."))),
         F.struct("target.station_id", "target.operative_kw"),
     )
-    answer = F.expr("(choice.station_id AS nearest_station_id, distance_km, choice.operative_kw AS nearest_operative_kw)")
+    answer = F.expr(
+        "(choice.station_id AS nearest_station_id, distance_km, choice.operative_kw AS nearest_operative_kw)"
+    )
     by_site = answers.groupBy(SITE).agg(
-        F.max(F.when(F.isnull("own_id"), answer)).alias("usual"), F.max(F.when(F.isnotnull("own_id"), answer)).alias("other")
+        F.max(F.when(F.isnull("own_id"), answer)).alias("usual"), F.max(
+            F.when(F.isnotnull("own_id"), answer)
+        ).alias("other")
     )
     return (
         placed.join(broadcast_if_small(by_site), SITE, "left")
@@ -58,7 +62,9 @@ def charging_legs(stations: DataFrame, range_km: float) -> DataFrame:
     origin = F.lit(found["origin"]).cast("long")
     sites = materialise(
         with_position(
-            placed.groupBy(SITE).agg(F.max("is_fast").alias("has_fast"), F.max(F.col("station_id") == origin).alias("has_origin"))
+            placed.groupBy(SITE).agg(
+                F.max("is_fast").alias("has_fast"), F.max(F.col("station_id") == origin).alias("has_origin")
+            )
         )
     )
     reached = sites.limit(0).select(*SITE, F.lit(0).alias("legs"))
@@ -88,7 +94,9 @@ def upgrade_order(stations: DataFrame, picks: int, shortlist_size: int = 256) ->
     """
     placed = materialise(stations.select("station_id", "tla_name_key", *SITE, "is_fast"))
     # Stations of one site tie, and ties go to the smallest id, so a site's later ids are never reached.
-    slow = materialise(first_at_each_site(placed.where("NOT is_fast"), picks).select("station_id", "tla_name_key", *AXES))
+    slow = materialise(
+        first_at_each_site(placed.where("NOT is_fast"), picks).select("station_id", "tla_name_key", *AXES)
+    )
     fast = materialise(distinct_sites(placed.where("is_fast")).select(*AXES))
     gaps = nearest(slow, fast, km_of_chord(chord_between("", "target.")), F.lit(0))
     gaps = gaps.drop("choice").withColumnRenamed("distance_km", "gap_km")
@@ -107,7 +115,9 @@ def upgrade_order(stations: DataFrame, picks: int, shortlist_size: int = 256) ->
         if len(chosen) < picks:
             gaps = _narrowed(gaps, settled)
     records = ({"pick_number": number, **pick} for number, pick in enumerate(chosen, 1))
-    return literal_table(stations.sparkSession, records, "pick_number long, station_id long, tla_name_key string, gap_km double")
+    return literal_table(
+        stations.sparkSession, records, "pick_number long, station_id long, tla_name_key string, gap_km double"
+    )
 
 
 def _settle(shortlist: list[Candidate], unlisted_km: float, wanted: int) -> list[Candidate]:
@@ -117,7 +127,9 @@ def _settle(shortlist: list[Candidate], unlisted_km: float, wanted: int) -> list
         tied_km = max(candidate["gap_km"] for candidate in shortlist) - MILLIMETRE_KM
         if tied_km <= unlisted_km:
             break
-        pick = min((candidate for candidate in shortlist if candidate["gap_km"] >= tied_km), key=lambda c: c["station_id"])
+        pick = min(
+            (candidate for candidate in shortlist if candidate["gap_km"] >= tied_km), key=lambda c: c["station_id"]
+        )
         settled.append(pick)
         shortlist = [
             {**candidate, "gap_km": min(candidate["gap_km"], _km_between(candidate, pick))}

@@ -66,7 +66,9 @@ def site_clusters(stations: DataFrame, link_metres: float = 500) -> DataFrame:
     link = chord_of_km(link_metres / 1000)
     side = link / math.sqrt(3)
     members = materialise(
-        with_position(stations.dropna(subset=SITE)).select("station_id", "operative_kw", *AXES, cell_of(side).alias("cell"))
+        with_position(stations.dropna(subset=SITE)).select(
+            "station_id", "operative_kw", *AXES, cell_of(side).alias("cell")
+        )
     )
     cells = materialise(
         members.groupBy("cell").agg(
@@ -93,7 +95,9 @@ def _cell_links(members: DataFrame, cells: DataFrame, link_km: float) -> DataFra
     pairs = materialise(
         near.join(home, "block")
         .where(F.expr("one.cell < other.cell") & (apart - radii <= link))
-        .select(F.col("one.cell").alias("a"), F.col("other.cell").alias("b"), (apart + radii <= link).alias("is_certain"))
+        .select(
+            F.col("one.cell").alias("a"), F.col("other.cell").alias("b"), (apart + radii <= link).alias("is_certain")
+        )
     )
     sides = pairs.where("NOT is_certain").select("a", "b", F.explode(F.array("a", "b")).alias("cell"))
     doubtful = materialise(members.select("cell", *AXES).distinct().join(broadcast_if_small(sides), "cell"))

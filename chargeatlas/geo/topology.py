@@ -24,7 +24,7 @@ from chargeatlas.operators.lineage import concurrently, materialise
 
 
 def audit(editions: Mapping[str, DataFrame]) -> DataFrame:
-    """The findings in each edition of staged boundaries, with the regions involved, their extent and a place to look."""
+    """The findings in each edition of staged boundaries, with their regions, extent and a place to look."""
     identity = F.xxhash64("tla_code", "tla_name_key", "boundary_year", "boundary_wkt")
     shapes = union_all(rows.withColumn("edition", F.lit(name)) for name, rows in editions.items()).withColumn(
         "shape", F.struct(F.coalesce("tla_name_key", "tla_name", "tla_code").alias("region"), identity.alias("id"))
@@ -36,7 +36,9 @@ def audit(editions: Mapping[str, DataFrame]) -> DataFrame:
     )
     met = materialise(borders.meetings(edges, side))
     network = materialise(borders.with_sides(borders.arcs(edges, met), index))
-    invalid = shapes.where("NOT is_valid_tla_geography").selectExpr("edition", "'INVALID_SHAPE' AS finding", "array(shape) AS shapes")
+    invalid = shapes.where("NOT is_valid_tla_geography").selectExpr(
+        "edition", "'INVALID_SHAPE' AS finding", "array(shape) AS shapes"
+    )
     place = Vector.named("place.")
     return union_all([_overlaps(network), _gaps(network), _self_crossings(edges, met), invalid]).select(
         "edition",
@@ -59,9 +61,8 @@ def _self_crossings(edges: DataFrame, met: DataFrame) -> DataFrame:
     for name in "ab":
         owners = edges.selectExpr(f"(edition, ring, edge_number) AS edge_{name}", f"shapes AS shapes_{name}")
         crossings = crossings.join(owners, F.expr(f"edge_{name} = ({name}.edition, {name}.ring, {name}.edge_number)"))
-    return crossings.selectExpr("a.edition", "point", "explode(array_intersect(shapes_a, shapes_b)) AS shape").selectExpr(
-        "edition", "'SELF_CROSSING' AS finding", "array(shape) AS shapes", "point AS place"
-    )
+    in_one_shape = crossings.selectExpr("a.edition", "point", "explode(array_intersect(shapes_a, shapes_b)) AS shape")
+    return in_one_shape.selectExpr("edition", "'SELF_CROSSING' AS finding", "array(shape) AS shapes", "point AS place")
 
 
 def _overlaps(network: DataFrame) -> DataFrame:
@@ -74,7 +75,9 @@ def _overlaps(network: DataFrame) -> DataFrame:
         return F.flatten(F.transform(side, with_later_ones))
 
     outlines = (
-        network.select("*", F.lit(sign).alias("sign"), F.explode(F.array_except(pairs(inside), pairs(outside))).alias("shapes"))
+        network.select(
+            "*", F.lit(sign).alias("sign"), F.explode(F.array_except(pairs(inside), pairs(outside))).alias("shapes")
+        )
         for inside, outside, sign in (("right", "left", 1), ("left", "right", -1))
     )
     return (
@@ -118,6 +121,8 @@ def _turns(shores: DataFrame) -> DataFrame:
     )
     vertex, heading = Vector.named("vertex."), Vector.named("towards.").minus(Vector.named("vertex."))
     east = Vector(-vertex.y, vertex.x, F.lit(0.0))
-    around = Window.partitionBy("edition", "vertex").orderBy(F.atan2(heading.dot(vertex.cross(east)), heading.dot(east)))
+    around = Window.partitionBy("edition", "vertex").orderBy(
+        F.atan2(heading.dot(vertex.cross(east)), heading.dot(east))
+    )
     following = F.coalesce(F.lead("arc").over(around), F.first("arc").over(around))
     return tips.select("arrives", F.col("arc").alias("a"), following.alias("b")).where("arrives")

@@ -38,7 +38,9 @@ def adoption_curves(vehicles: DataFrame, regions: DataFrame, calendar: MonthRang
         .join(broadcast_if_small(regions), "tla_name", "left_semi")
         .select("tla_name", (month_index(month) - month_index(calendar.last_month)).alias("month"), "vehicles", "evs")
         .groupBy("tla_name")
-        .applyInPandas(_fit_region, "tla_name string, vehicle_count long, ev_count long, intercept double, slope double")
+        .applyInPandas(
+            _fit_region, "tla_name string, vehicle_count long, ev_count long, intercept double, slope double"
+        )
     )
 
     def share(months: int) -> Column:

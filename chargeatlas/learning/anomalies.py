@@ -32,7 +32,9 @@ def score_stations(stations: DataFrame, changes: DataFrame) -> DataFrame:
     highest of the four; a station that lies in no region is always up for review.
     """
     measured = materialise(_measure(stations, changes))
-    quartiles = F.struct(*(F.percentile_approx(F.log1p(measure), [0.25, 0.5, 0.75]).alias(name) for name, measure in _SIGNALS.items()))
+    quartiles = F.struct(
+        *(F.percentile_approx(F.log1p(measure), [0.25, 0.5, 0.75]).alias(name) for name, measure in _SIGNALS.items())
+    )
 
     def score(name: str) -> Column:
         low, median, high = (F.col(f"peers.{name}")[index] for index in range(3))

@@ -43,7 +43,9 @@ def impute_power(stations: DataFrame) -> Imputation:
         lambda: _validate(rated.where(held_out), rated.where(~held_out)),
     )
     filled = F.coalesce("power_kw", "predicted_kw").alias("filled_kw")
-    return Imputation(predicted.select("station_id", "connector_group_number", "power_kw", "predicted_kw", filled), validation)
+    return Imputation(
+        predicted.select("station_id", "connector_group_number", "power_kw", "predicted_kw", filled), validation
+    )
 
 
 def _predict(groups: DataFrame, rated: DataFrame, levels: tuple[tuple[str, ...], ...], output: str) -> DataFrame:

@@ -14,7 +14,9 @@ from chargeatlas.settings import Settings
 from chargeatlas.sources.store import TableStore
 
 
-def ev_adoption_curve(spark: SparkSession, source: str, months_ahead: int = 24, settings: Settings | None = None) -> DataFrame:
+def ev_adoption_curve(
+    spark: SparkSession, source: str, months_ahead: int = 24, settings: Settings | None = None
+) -> DataFrame:
     """Fit an S-curve to each region's plug-in share of registrations, and project it ahead."""
     models = Models.over(spark, source, settings)
     return adoption_curves(models.vehicles, models.regions, models.settings.calendar, months_ahead)

@@ -18,7 +18,9 @@ def with_peer_statistic(
     All peers together are the last resort. Nulls are equal. One pass computes every level.
     """
     groups = [
-        F.xxhash64(F.lit(number), *(F.isnull(name) for name in level), *level) for number, level in enumerate([*levels, []])
+        F.xxhash64(
+            F.lit(number), *(F.isnull(name) for name in level), *level
+        ) for number, level in enumerate([*levels, []])
     ]
     known = broadcast_if_small(
         peers.withColumn("_group", F.explode(F.array(*groups)))

@@ -27,7 +27,9 @@ def service_zones(stations: DataFrame, count: int, seed: int = 1) -> DataFrame:
     """
     placed, station_count = materialise_counted(with_position(stations.select("station_id", *SITE)).drop(*SITE))
     if not station_count:
-        return literal_table(stations.sparkSession, [], "station_id long, zone_id long, centre_lon double, centre_lat double")
+        return literal_table(
+            stations.sparkSession, [], "station_id long, zone_id long, centre_lon double, centre_lat double"
+        )
     features = placed.select(array_to_vector(F.array(*AXES)).alias("features"))
     fitted = KMeans(k=max(count, 2), seed=seed, maxIter=10).fit(features).clusterCenters()
     centres = [_direction(centre) for centre in fitted[:count]]
@@ -72,6 +74,10 @@ def _summarise(assigned: DataFrame) -> list[Row]:
 def _improve(centres: list[np.ndarray], zones: list[Row], count: int) -> list[np.ndarray] | None:
     """Move each centre to its zone's mean and found missing zones at the farthest stations; none if all is well."""
     moved = [_direction(np.array(zone.total)) for zone in zones]
-    founded = [np.array(zone.farthest.position) for zone in zones if zone.farthest.cost > _ON_CENTRE][: count - len(zones)]
-    gain = sum(np.linalg.norm(zone.total) * np.sum((mean - centres[zone.zone]) ** 2) for zone, mean in zip(zones, moved))
+    founded = [
+        np.array(zone.farthest.position) for zone in zones if zone.farthest.cost > _ON_CENTRE
+    ][: count - len(zones)]
+    gain = sum(
+        np.linalg.norm(zone.total) * np.sum((mean - centres[zone.zone]) ** 2) for zone, mean in zip(zones, moved)
+    )
     return moved + founded if founded or gain > _MIN_GAIN * sum(zone.cost for zone in zones) else None

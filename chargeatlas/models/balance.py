@@ -35,7 +35,9 @@ def gap_and_ratio(supply_kwh: Column, demand_kwh: Column) -> dict[str, Column]:
     return {GAP_KWH: (supply_kwh - demand_kwh).try_cast(KWH), RATIO: supply_ratio(supply_kwh, demand_kwh)}
 
 
-def compare_supply_and_demand(regions: DataFrame, demand: DataFrame, supply: DataFrame, calendar: MonthRange) -> Balance:
+def compare_supply_and_demand(
+    regions: DataFrame, demand: DataFrame, supply: DataFrame, calendar: MonthRange
+) -> Balance:
     """Align both sides on the official regions, over the months that both cover.
 
     The sides and a grid of the regions are stacked and summed, which takes one shuffle and no join.
@@ -71,7 +73,9 @@ def compare_supply_and_demand(regions: DataFrame, demand: DataFrame, supply: Dat
     return Balance(rows, months)
 
 
-def balance_from_counts(regions: DataFrame, registrations: DataFrame, openings: DataFrame, settings: Settings) -> Balance:
+def balance_from_counts(
+    regions: DataFrame, registrations: DataFrame, openings: DataFrame, settings: Settings
+) -> Balance:
     """The balance from the two small stored aggregates alone, as incremental and streaming jobs keep them."""
     demand = monthly_demand(registrations, month_span(openings), settings)
     supply = monthly_supply(monthly_capacity(openings, settings.calendar), settings.supply_rules)

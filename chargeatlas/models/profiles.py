@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.connectors import total_of
 from chargeatlas.functions.decimals import WHOLE, rounded_quotient
-from chargeatlas.functions.parsing import Converter, to_boolean, to_day_first_date, to_decimal, to_double, to_whole_number
+from chargeatlas.functions.parsing import (
+    Converter,
+    to_boolean,
+    to_day_first_date,
+    to_decimal,
+    to_double,
+    to_whole_number,
+)
 from chargeatlas.models.stations import read_documents
 from chargeatlas.operators.frames import named
 
@@ -58,7 +65,9 @@ def read_strictly(raw: DataFrame) -> StrictReading:
             faults.append(F.when(document[key].isNotNull() & F.isnull(name), f"unreadable_{name}"))
     judged = read_documents(raw).select("*", *named(values)).withColumn("reason", F.concat_ws(",", *faults))
     is_clean = F.col("reason") == ""
-    return StrictReading(judged.where(is_clean).select(*_PROFILE), judged.where(~is_clean).select("station_cols", "reason"))
+    return StrictReading(
+        judged.where(is_clean).select(*_PROFILE), judged.where(~is_clean).select("station_cols", "reason")
+    )
 
 
 def operative_profiles(accepted: DataFrame) -> DataFrame:

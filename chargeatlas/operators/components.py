@@ -50,4 +50,6 @@ def _leaders(edges: DataFrame, salt: int) -> DataFrame:
 
 def _relabelled(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     joined = rows.join(leaders, F.expr(f"{column} = _node"), "left")
-    return joined.selectExpr(*(f"coalesce(_leader, {name}) AS {name}" if name == column else name for name in rows.columns))
+    return joined.selectExpr(
+        *(f"coalesce(_leader, {name}) AS {name}" if name == column else name for name in rows.columns)
+    )

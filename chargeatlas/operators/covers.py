@@ -179,7 +179,9 @@ class _Probe:
             polygon = outline.enclosing_polygon
             return F.exists(verdicts, lambda ring: ring.is_hole & ring.enclosing_polygon.eqNullSafe(polygon))
 
-        return F.exists(verdicts, lambda ring: ring.is_touched | (ring.enclosing_polygon.isNotNull() & ~in_a_hole_of(ring)))
+        return F.exists(
+            verdicts, lambda ring: ring.is_touched | (ring.enclosing_polygon.isNotNull() & ~in_a_hole_of(ring))
+        )
 
     def _is_south_of(self, edge: Column) -> Column:
         return (self.position.dot(Vector.of(edge)) < 0) & _spans(edge, self.lon)

@@ -45,7 +45,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], ordinal: str, group_ordin
     records = [{"_slice": number, "_offset": start} for (number, _), start in zip(sizes, starts)]
     offsets = F.broadcast(literal_table(rows.sparkSession, records, "_slice int, _offset long"))
     number = F.col("_offset") + F.col("_position")
-    group_starts = broadcast_if_small(parts.join(offsets, "_slice").groupBy("_group").agg(F.min(number).alias("_start")))
+    group_starts = broadcast_if_small(
+        parts.join(offsets, "_slice").groupBy("_group").agg(F.min(number).alias("_start"))
+    )
     return (
         sliced.join(offsets, "_slice")
         .join(group_starts, F.col(order[0]).eqNullSafe(F.col("_group")))
@@ -116,7 +118,9 @@ def _slice_links(pieces: DataFrame, key: str, state: str, is_reported: Callable[
         .select(
             key,
             "slice",
-            (F.sum("runs").over(in_order) - F.col("runs") - F.count_if("is_continued").over(in_order)).alias("runs_before"),
+            (
+                F.sum("runs").over(in_order) - F.col("runs") - F.count_if("is_continued").over(in_order)
+            ).alias("runs_before"),
             "first_of_next_slice",
         )
         .where((F.col("runs_before") != 0) | F.col("first_of_next_slice").isNotNull())

@@ -125,7 +125,9 @@ class _Search:
         """Replace each pair by the pairs of its cells' occupied parts. A part's centre lies in its parent."""
         for name, rows in (("target", self.targets), ("point", self.points)):
             parts = self._summaries(rows, side / _SPLIT_PER_AXIS)
-            crowded = crowded.join(parts.select(self._cell(side).alias(f"{name}_cell"), _as_summary(name)), f"{name}_cell")
+            crowded = crowded.join(
+                parts.select(self._cell(side).alias(f"{name}_cell"), _as_summary(name)), f"{name}_cell"
+            )
         return crowded
 
     def _judge(self, pairs: DataFrame, side: float) -> DataFrame:

@@ -50,7 +50,9 @@ def resume_warehouse(spark: SparkSession, source: str, target: str, settings: Se
     return warehouse.run_record()
 
 
-def build_in_two_runs(spark: SparkSession, source: str, target: str | None = None, stop_after: str = DIM_EV) -> DataFrame:
+def build_in_two_runs(
+    spark: SparkSession, source: str, target: str | None = None, stop_after: str = DIM_EV
+) -> DataFrame:
     """Build up to one table, stop, and let a second run finish from nothing but the stored record."""
     store = TableStore.at(spark, target)
     Warehouse(spark, source, store).finish(STORED_TABLES[: STORED_TABLES.index(stop_after) + 1])
@@ -65,7 +67,9 @@ def publish_checked_tables(
 
 
 def rebuild_under_scenario(
-    spark: SparkSession, source: str, target: str | None = None, overrides: Mapping[str, object] = HOME_CHARGING_SCENARIO
+    spark: SparkSession, source: str, target: str | None = None, overrides: Mapping[
+        str, object
+    ] = HOME_CHARGING_SCENARIO
 ) -> DataFrame:
     """Rebuild the tables that depend on the assumptions under other values, and summarise each region.
 

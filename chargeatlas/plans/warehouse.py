@@ -67,8 +67,11 @@ class Warehouse:
         The rows that fail a check are stored as ``<table>_failures``.
         """
         verdicts = concurrently(self.spark, *(partial(self._check_and_publish, table) for table in STORED_TABLES))
-        schema = "model_name string, row_count long, checks_run long, checks_failed long, failures long, published boolean"
-        return literal_table(self.spark, verdicts, schema)
+        return literal_table(
+            self.spark,
+            verdicts,
+            "model_name string, row_count long, checks_run long, checks_failed long, failures long, published boolean",
+        )
 
     def publish_views(self) -> dict[str, DataFrame]:
         """Make all models queryable in this session. The fact is a view over the stored balance."""

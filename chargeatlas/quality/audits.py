@@ -69,7 +69,9 @@ def balance_leakage(demand: DataFrame, supply: DataFrame, boundaries: DataFrame,
     """The demand and supply of the balance's months that reach no official region, and why."""
 
     def side(name: str, rows: DataFrame, amount: str) -> DataFrame:
-        return rows.select(F.lit(name).alias("side"), "tla_name", "month_date", kwh_or_zero(F.col(amount)).alias("lost_kwh"))
+        return rows.select(
+            F.lit(name).alias("side"), "tla_name", "month_date", kwh_or_zero(F.col(amount)).alias("lost_kwh")
+        )
 
     known_names = broadcast_if_small(
         boundaries.where(F.isnotnull("tla_name_key"))
@@ -98,7 +100,11 @@ def month_coverage(series: Mapping[str, DataFrame]) -> DataFrame:
     shared = reduce(MonthRange.overlap, (month_span(counts.where(F.col("source_table") == name)) for name in series))
     shared = shared or MonthRange(None, None)
     month = F.col("month_date")
-    outside = {"undated_rows": month.isNull(), "earlier_rows": month < shared.first_month, "later_rows": month > shared.last_month}
+    outside = {
+        "undated_rows": month.isNull(),
+        "earlier_rows": month < shared.first_month,
+        "later_rows": month > shared.last_month,
+    }
     return counts.groupBy("source_table").agg(
         F.min(month).alias("first_month"),
         F.max(month).alias("last_month"),

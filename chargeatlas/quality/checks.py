@@ -60,8 +60,12 @@ def _suspects(models: Mapping[str, DataFrame], checks: Sequence[Check], with_row
     def of_model(model: str) -> DataFrame:
         rows = models[model]
         entries = [check.suspect(number) for number, check in enumerate(checks) if check.model == model]
-        whole_row = [F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("row")] if with_rows else []
-        return rows.withColumn("_entry", F.explode(F.array(*entries))).dropna(subset="_entry").select("_entry.*", *whole_row)
+        whole_row = [
+            F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("row")
+        ] if with_rows else []
+        return rows.withColumn(
+            "_entry", F.explode(F.array(*entries))
+        ).dropna(subset="_entry").select("_entry.*", *whole_row)
 
     return union_all(map(of_model, dict.fromkeys(check.model for check in checks)))
 
@@ -72,7 +76,9 @@ def find_violations(models: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     The parent values of a relationship are stacked with the child's, so finding orphans needs no join.
     """
     parents = [
-        models[check.parent[0]].selectExpr(f"{number} AS check", f"string({check.parent[1]}) AS value", "true AS is_parent")
+        models[check.parent[0]].selectExpr(
+            f"{number} AS check", f"string({check.parent[1]}) AS value", "true AS is_parent"
+        )
         for number, check in enumerate(checks)
         if check.parent
     ]

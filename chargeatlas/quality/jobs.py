@@ -39,7 +39,9 @@ def _offending_values(spark: SparkSession, source: str, kind: str, value_column:
     return violations.select("model_name", "column_name", F.col("value").alias(value_column), "row_count")
 
 
-def check_report(spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None) -> DataFrame:
+def check_report(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
+) -> DataFrame:
     """Run every declared check and store the number of failures of each."""
     violations = find_violations(_checked_models(spark, source, DECLARED_CHECKS, settings), DECLARED_CHECKS)
     return TableStore.at(spark, target).write("check_report", summarise(violations, DECLARED_CHECKS))

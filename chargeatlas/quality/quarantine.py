@@ -42,7 +42,9 @@ def _reasons(faults: Mapping[str, Column]) -> Column:
 def split_register(register: DataFrame, regions: DataFrame) -> Split:
     """Reject vehicles with a bad or repeated id, a bad month, an unknown region or no motive power."""
     staged = stage_vehicles(register, keep=[F.struct(*register.columns).alias("raw")])
-    official = broadcast_if_small(regions.select(F.col("tla_name").alias("district_name"), F.lit(True).alias("is_official")))
+    official = broadcast_if_small(
+        regions.select(F.col("tla_name").alias("district_name"), F.lit(True).alias("is_official"))
+    )
     faults = {
         "bad_id": F.isnull("vehicle_id"),
         "repeated_id": F.col("is_repeated"),
@@ -56,7 +58,9 @@ def split_register(register: DataFrame, regions: DataFrame) -> Split:
         .withColumn("reasons", _reasons(faults))
     )
     is_sound = F.col("reasons") == ""
-    return Split(judged.where(is_sound).select(staged.drop("raw").columns), judged.where(~is_sound).select("raw.*", "reasons"))
+    return Split(
+        judged.where(is_sound).select(staged.drop("raw").columns), judged.where(~is_sound).select("raw.*", "reasons")
+    )
 
 
 def split_stations(documents: DataFrame) -> Split:

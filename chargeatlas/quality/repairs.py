@@ -29,7 +29,9 @@ def apply_corrections(stations: DataFrame, corrections: DataFrame) -> DataFrame:
         .groupBy("corrected_id", "field_name", "old_value")
         .agg(F.max("correction_id").alias("correction_id"), F.max_by("new_value", "correction_id").alias("new_value"))
     )
-    patched = stations.select("station_id", F.col("latitude").alias("latitude_raw"), "longitude_raw", "latitude", "longitude")
+    patched = stations.select(
+        "station_id", F.col("latitude").alias("latitude_raw"), "longitude_raw", "latitude", "longitude"
+    )
     for field in ("latitude", "longitude"):
         applies = (F.col("station_id") == F.col("corrected_id")) & (F.col(f"{field}_raw") == F.col("old_value"))
         patched = (

@@ -75,7 +75,9 @@ class KeyedTable:
         kept = union_all([self._live_rows(), latest.select("marker.*")])
         self.store.write(self.name, kept, **{**self.notes, "compacted_at": self.notes["revision"]})
 
-    def refresh_totals(self, name: str, summarise: Callable[[DataFrame], DataFrame], groups: Sequence[str]) -> DataFrame:
+    def refresh_totals(
+        self, name: str, summarise: Callable[[DataFrame], DataFrame], groups: Sequence[str]
+    ) -> DataFrame:
         """Keep table ``name`` equal to ``summarise`` of this table, by adding new and subtracting replaced rows.
 
         The summary's measures must add up across keys. It records the revision that it reflects, so
@@ -109,7 +111,10 @@ class KeyedTable:
         marks = broadcast_if_small(
             self._marks()
             .groupBy(*(f"_marked_{key}" for key in self.keys))
-            .agg(F.max("_marked_at").alias("_last"), F.expr(f"max(if(_marked_at <= {seen}, _marked_at, 0)) AS _last_seen"))
+            .agg(
+                F.max("_marked_at").alias("_last"),
+                F.expr(f"max(if(_marked_at <= {seen}, _marked_at, 0)) AS _last_seen"),
+            )
             .where(F.col("_last") > seen)
         )
         appeared = f"_revision > {seen} AND _revision >= coalesce(_last, 0)"

@@ -70,7 +70,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job. Without an interval such as ``"1 minute"`` it stops once it has caught up."""
-        writer = self.transform(stream).writeStream.option("checkpointLocation", f"{self.store.root}/_streams/{self.name}")
+        writer = self.transform(stream).writeStream.option(
+            "checkpointLocation", f"{self.store.root}/_streams/{self.name}"
+        )
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         writer = self.sink(writer)
         with _defaults(self.store.spark, _STATE_ON_DISK):

@@ -16,23 +16,33 @@ from chargeatlas.streaming.register import LiveBalance, RegisterActivity, Vehicl
 from chargeatlas.streaming.stations import LocatedUpdates, RegionCapacity, StationBursts, StationOutages
 
 BATCHES = 3
-STREAM_JOBS = (VehicleChangeLog, LiveBalance, RegisterActivity, LocatedUpdates, RegionCapacity, StationOutages, StationBursts)
+STREAM_JOBS = (
+    VehicleChangeLog, LiveBalance, RegisterActivity, LocatedUpdates, RegionCapacity, StationOutages, StationBursts
+)
 
 
 def _catch_up(
-    job: type[StreamJob], spark: SparkSession, source: str, target: str | None, batches: int, settings: Settings | None = None
+    job: type[
+        StreamJob
+    ], spark: SparkSession, source: str, target: str | None, batches: int, settings: Settings | None = None
 ) -> DataFrame:
     store = TableStore.at(spark, target)
     return job(store, Models.over(spark, source, settings)).catch_up(replay(store, source, job.feed, batches))
 
 
-def vehicle_change_log(spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES) -> DataFrame:
+def vehicle_change_log(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Ingest the register feed into a typed log that holds each usable change exactly once."""
     return _catch_up(VehicleChangeLog, spark, source, target, batches)
 
 
 def live_balance(
-    spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES, settings: Settings | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    batches: int = BATCHES,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """Keep the balance current while register files arrive."""
     return _catch_up(LiveBalance, spark, source, target, batches, settings)

@@ -23,7 +23,13 @@ class VehicleChangeLog(AppendingJob):
     partition_by = ("verdict",)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        keep = ["change_id", "change_type", "changed_at", is_late().alias("is_late"), F.struct(*REGISTER_COLUMNS).alias("raw")]
+        keep = [
+            "change_id",
+            "change_type",
+            "changed_at",
+            is_late().alias("is_late"),
+            F.struct(*REGISTER_COLUMNS).alias("raw"),
+        ]
         verdict = F.when(F.isnull("vehicle_id"), "no_id").when(F.isnull("changed_at"), "no_time").otherwise("accepted")
         return (
             stage_vehicles(without_copies(stream), keep)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -34,7 +36,9 @@ def _agree(left: object, right: object) -> bool:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted or all(map(_agree, found, wanted)), f"{found} instead of {wanted}"
@@ -42,3 +46,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(result: DataFrame, query: str, source: str) -> None:
     assert_same_rows(result.toArrow(), run_sql(query, source))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
