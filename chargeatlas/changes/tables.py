@@ -62,7 +62,7 @@ def current_connector_dimension(store: TableStore, regions: AreaIndex) -> FeedTa
     """The connector dimension. A change replaces its station's whole set of groups."""
 
     def derive(records: DataFrame) -> DataFrame:
-        return connector_dimension(locate_stations(stage_stations(records), regions))
+        return connector_dimension(locate_stations(stage_stations(records, details=["station_global_id"]), regions))
 
     return station_table(store, f"current_{DIM_CONNECTOR}", derive)
 
@@ -103,7 +103,7 @@ class CurrentBalance:
         return chosen_documents(documents) if self._models.settings.supply_rules.count_once else documents
 
     def _supply_facts(self, documents: DataFrame) -> DataFrame:
-        located = locate_stations(stage_stations(documents), self._models.region_index)
+        located = locate_stations(stage_stations(documents, details=()), self._models.region_index)
         return supply_facts(located, self._models.settings.supply_rules)
 
 

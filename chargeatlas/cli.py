@@ -16,6 +16,7 @@ from chargeatlas.functions.months import MonthRange
 from chargeatlas.models.profiles import RejectedDocumentsError
 from chargeatlas.plans.graph import Models
 from chargeatlas.plans.jobs import build_warehouse, publish_checked_tables, resume_warehouse
+from chargeatlas.plans.warehouse import Warehouse
 from chargeatlas.quality.jobs import check_report
 from chargeatlas.session import build_session
 from chargeatlas.settings import (
@@ -76,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     mode = add(_build, common).add_mutually_exclusive_group()
     mode.add_argument("--resume", action="store_true", help="keep the tables that an earlier run finished")
     mode.add_argument("--checked", action="store_true", help="publish only the tables that pass their checks")
+    add(_sql, common).add_argument("query")
     run = add(_run, common)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--option", **pairs, help="another parameter of the job, as JSON")
@@ -141,6 +143,14 @@ def _check(options: argparse.Namespace) -> int:
     return CHECKS_FAILED if failed.count() else SUCCESS
 
 
+def _sql(options: argparse.Namespace) -> int:
+    """query the tables and views of a built warehouse"""
+    settings, spark = _settings(options), _session()
+    Warehouse(spark, options.source, TableStore(spark, options.target), settings).publish_views()
+    _show(spark.sql(options.query))
+    return SUCCESS
+
+
 def _run(options: argparse.Namespace) -> int:
     """run one job and store its result as <job>_result"""
     job, settings = all_jobs()[options.job], _settings(options)

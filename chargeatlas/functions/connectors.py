@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.parsing import to_decimal, to_whole_number
-from chargeatlas.functions.text import canonical, clean, without_label
+from chargeatlas.functions.text import canonical, clean, trimmed_upper, without_label
 
 OPERATIVE, INOPERATIVE, UNKNOWN = STATUSES = ("OPERATIVE", "INOPERATIVE", "UNKNOWN")
 _GROUP_SEPARATOR = r"\},\{"
@@ -53,7 +53,12 @@ class ConnectorGroup:
 
     @property
     def status(self) -> Column:
-        return canonical(without_label(F.get(self.fields, 3), "status:"))
+        return canonical(self._status_text)
+
+    @property
+    def is_operative(self) -> Column:
+        """Nearly all groups spell their status the usual way, which needs no normalising."""
+        return (F.get(self.fields, 3) == " Status: Operative") | (trimmed_upper(self._status_text) == OPERATIVE)
 
     @property
     def plug_count(self) -> Column:
@@ -63,6 +68,10 @@ class ConnectorGroup:
     def _power_text(self) -> Column:
         return without_label(F.get(self.fields, 1), "kw")
 
+    @property
+    def _status_text(self) -> Column:
+        return without_label(F.get(self.fields, 3), "status:")
+
 
 def connector_groups(connector_list: Column | str) -> Column:
     """The fields of every group in a list, for summaries that stay within the station's row; never null."""
@@ -71,7 +80,7 @@ def connector_groups(connector_list: Column | str) -> Column:
 
 
 def operative_groups(groups: Column) -> Column:
-    return F.filter(groups, lambda fields: ConnectorGroup(fields).status == OPERATIVE)
+    return F.filter(groups, lambda fields: ConnectorGroup(fields).is_operative)
 
 
 def total_of(values: Column, sql_type: str = "long") -> Column:

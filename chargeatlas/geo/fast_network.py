@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import math
+from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargeatlas.functions.decimals import WHOLE
 from chargeatlas.functions.sphere import AXES, EARTH_RADIUS_KM, MILLIMETRE_KM, Vector, km_of_chord
 from chargeatlas.geo.sites import SITE, distinct_sites, first_at_each_site, with_position
 from chargeatlas.operators.frames import literal_table, union_all
-from chargeatlas.operators.grid import chord_between
 from chargeatlas.operators.joins import broadcast_if_small
-from chargeatlas.operators.lineage import materialise, materialise_measured
+from chargeatlas.operators.lineage import materialise, materialise_all, materialise_counted, materialise_measured
 from chargeatlas.operators.proximity import nearest, within_reach
 
 Candidate = dict[str, Any]
@@ -26,65 +27,58 @@ def nearest_fast(stations: DataFrame) -> DataFrame:
     So the search needs one or two rows per site, and the two smallest fast ids of each as targets.
     """
     placed = materialise(stations.dropna(subset=SITE).select("station_id", *SITE, "is_fast", "operative_kw"))
-    targets = materialise(first_at_each_site(placed.where("is_fast"), 2))
+    sites, targets = materialise_all(distinct_sites(placed), first_at_each_site(placed.where("is_fast"), 2))
     firsts = targets.where("place = 1").select(*SITE, *AXES, F.col("station_id").alias("own_id"))
     answers = nearest(
-        union_all([materialise(distinct_sites(placed)), firsts]),
+        union_all([sites, firsts]),
         targets.select("station_id", "operative_kw", *AXES),
-        F.when(F.expr("NOT own_id <=> target.station_id"), km_of_chord(chord_between("", "target."))),
-        F.struct("target.station_id", "target.operative_kw"),
-    )
-    answer = F.expr(
-        "(choice.station_id AS nearest_station_id, distance_km, choice.operative_kw AS nearest_operative_kw)"
+        is_excluded=F.expr("own_id <=> target.station_id"),
     )
+    answer = "(target.station_id AS nearest_station_id, distance_km, target.operative_kw AS nearest_operative_kw)"
     by_site = answers.groupBy(SITE).agg(
-        F.max(F.when(F.isnull("own_id"), answer)).alias("usual"), F.max(
-            F.when(F.isnotnull("own_id"), answer)
-        ).alias("other")
+        F.expr(f"max({answer}) FILTER (WHERE own_id IS NULL) AS usual"),
+        F.expr(f"max({answer}) FILTER (WHERE own_id IS NOT NULL) AS for_the_first"),
     )
     return (
         placed.join(broadcast_if_small(by_site), SITE, "left")
-        .selectExpr("station_id", "if(usual.nearest_station_id = station_id, other, usual) AS answer")
+        .selectExpr("station_id", "if(usual.nearest_station_id = station_id, for_the_first, usual) AS answer")
         .select("station_id", "answer.*")
     )
 
 
 def charging_legs(stations: DataFrame, range_km: float) -> DataFrame:
-    """The fewest legs from the strongest fast station to each station, recharging only at fast stations.
-
-    A breadth-first search over sites: each step asks which unreached sites are within range of the
-    fast sites reached last, without ever listing the legs themselves.
-    """
+    """The fewest legs from the strongest fast station to each station, recharging only at fast stations."""
+    weakness = -F.col("operative_kw").cast(WHOLE)
     placed, found = materialise_measured(
         stations.select("station_id", *SITE, "is_fast", "operative_kw"),
-        origin=F.expr("min(if(is_fast, (-operative_kw AS weakness, station_id), NULL)).station_id"),
+        origin=F.min_by("station_id", F.when(F.col("is_fast"), F.struct(weakness, "station_id"))),
     )
     origin = F.lit(found["origin"]).cast("long")
-    sites = materialise(
-        with_position(
-            placed.groupBy(SITE).agg(
-                F.max("is_fast").alias("has_fast"), F.max(F.col("station_id") == origin).alias("has_origin")
-            )
-        )
-    )
-    reached = sites.limit(0).select(*SITE, F.lit(0).alias("legs"))
-    frontier, legs, can_go_on = sites.where("has_origin"), 0, found["origin"] is not None
-    while can_go_on:
-        legs += 1
-        arrived, counts = materialise_measured(
-            within_reach(sites, frontier.select(*AXES), range_km), fast=F.count_if("has_fast")
-        )
-        sites, left = materialise_measured(sites.join(arrived, SITE, "left_anti"), sites=F.count("*"))
-        reached = reached.unionByName(arrived.select(*SITE, F.lit(legs).alias("legs")))
-        frontier, can_go_on = arrived.where("has_fast"), counts["fast"] and left["sites"]
-    return placed.join(broadcast_if_small(reached), SITE, "left").select(
+    is_origin = F.col("station_id") == origin
+    sites = placed.groupBy(SITE).agg(F.max("is_fast").alias("has_fast"), F.max(is_origin).alias("has_origin"))
+    return placed.join(broadcast_if_small(_legs_to_sites(with_position(sites), range_km)), SITE, "left").select(
         "station_id",
         "is_fast",
         origin.alias("origin_station_id"),
-        F.when(F.col("station_id") == origin, 0).otherwise(F.col("legs")).cast("long").alias("legs"),
+        F.when(is_origin, 0).otherwise(F.col("legs")).cast("long").alias("legs"),
     )
 
 
+def _legs_to_sites(sites: DataFrame, range_km: float) -> DataFrame:
+    """A breadth-first search that never lists the legs: it asks which sites the last fast ones reached can reach."""
+    unreached, remaining = materialise_counted(sites)
+    frontier, waves = unreached.where("has_origin"), []
+    while True:
+        arrived, counts = materialise_measured(
+            within_reach(unreached, frontier.select(*AXES), range_km), sites=F.count("*"), fast=F.count_if("has_fast")
+        )
+        waves.append(arrived.select(*SITE, F.lit(len(waves) + 1).alias("legs")))
+        remaining -= counts["sites"]
+        if not remaining or not counts["fast"]:
+            return union_all(waves)
+        frontier, unreached = arrived.where("has_fast"), materialise(unreached.join(arrived, SITE, "left_anti"))
+
+
 def upgrade_order(stations: DataFrame, picks: int, shortlist_size: int = 256) -> DataFrame:
     """Repeatedly pick the station farthest from any fast one, counting earlier picks as fast.
 
@@ -94,30 +88,31 @@ def upgrade_order(stations: DataFrame, picks: int, shortlist_size: int = 256) ->
     """
     placed = materialise(stations.select("station_id", "tla_name_key", *SITE, "is_fast"))
     # Stations of one site tie, and ties go to the smallest id, so a site's later ids are never reached.
-    slow = materialise(
-        first_at_each_site(placed.where("NOT is_fast"), picks).select("station_id", "tla_name_key", *AXES)
-    )
-    fast = materialise(distinct_sites(placed.where("is_fast")).select(*AXES))
-    gaps = nearest(slow, fast, km_of_chord(chord_between("", "target.")), F.lit(0))
-    gaps = gaps.drop("choice").withColumnRenamed("distance_km", "gap_km")
+    slow = first_at_each_site(placed.where("NOT is_fast"), picks).select("station_id", "tla_name_key", *AXES)
+    fast = distinct_sites(placed.where("is_fast")).select(*AXES)
+    gaps = nearest(*materialise_all(slow, fast)).drop("target").withColumnRenamed("distance_km", "gap_km")
     chosen: list[Candidate] = []
-    while len(chosen) < picks:
+    while True:
         gaps = materialise(gaps)
-        shortlist = [row.asDict() for row in gaps.orderBy(F.desc("gap_km")).take(shortlist_size)]
-        if not shortlist:
-            break
-        unlisted_km = shortlist[-1]["gap_km"] if len(shortlist) == shortlist_size else -math.inf
-        settled = _settle(shortlist, unlisted_km, picks - len(chosen))
-        if not settled:
-            tied = gaps.where(F.col("gap_km") >= shortlist[0]["gap_km"] - MILLIMETRE_KM)
-            settled = [tied.orderBy("station_id").first().asDict()]
+        settled = _next_picks(gaps, picks - len(chosen), shortlist_size)
         chosen += settled
-        if len(chosen) < picks:
-            gaps = _narrowed(gaps, settled)
+        if not settled or len(chosen) == picks:
+            break
+        gaps = _narrowed(gaps, settled)
     records = ({"pick_number": number, **pick} for number, pick in enumerate(chosen, 1))
-    return literal_table(
-        stations.sparkSession, records, "pick_number long, station_id long, tla_name_key string, gap_km double"
-    )
+    schema = "pick_number long, station_id long, tla_name_key string, gap_km double"
+    return literal_table(stations.sparkSession, records, schema)
+
+
+def _next_picks(gaps: DataFrame, wanted: int, shortlist_size: int) -> list[Candidate]:
+    """At least one pick, unless no candidate is left."""
+    shortlist = [row.asDict() for row in gaps.orderBy(F.desc("gap_km")).take(shortlist_size)]
+    if len(shortlist) < shortlist_size:
+        return _settle(shortlist, -math.inf, wanted)
+    if settled := _settle(shortlist, shortlist[-1]["gap_km"], wanted):
+        return settled
+    tied_beyond_the_list = gaps.where(F.col("gap_km") >= shortlist[0]["gap_km"] - MILLIMETRE_KM)
+    return [tied_beyond_the_list.orderBy("station_id").first().asDict()]
 
 
 def _settle(shortlist: list[Candidate], unlisted_km: float, wanted: int) -> list[Candidate]:
@@ -127,9 +122,8 @@ def _settle(shortlist: list[Candidate], unlisted_km: float, wanted: int) -> list
         tied_km = max(candidate["gap_km"] for candidate in shortlist) - MILLIMETRE_KM
         if tied_km <= unlisted_km:
             break
-        pick = min(
-            (candidate for candidate in shortlist if candidate["gap_km"] >= tied_km), key=lambda c: c["station_id"]
-        )
+        tied = (candidate for candidate in shortlist if candidate["gap_km"] >= tied_km)
+        pick = min(tied, key=itemgetter("station_id"))
         settled.append(pick)
         shortlist = [
             {**candidate, "gap_km": min(candidate["gap_km"], _km_between(candidate, pick))}

@@ -57,7 +57,7 @@ def _measure(stations: DataFrame, changes: DataFrame) -> DataFrame:
             "station_id", "upper(station_operator) AS operator_name", "tla_name_key", "operative_kw", *AXES
         )
     )
-    usable = stage_stations(changes.where(F.isnotnull("changed_at")), keep=["change_id"])
+    usable = stage_stations(changes.where(F.isnotnull("changed_at")), keep=["change_id"], details=())
     reports = with_position(usable).select("station_id", "change_id", *AXES).distinct()
     activity = (
         union_all([reports, placed.select("station_id", *AXES)])

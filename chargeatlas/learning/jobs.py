@@ -9,6 +9,7 @@ from chargeatlas.learning.anomalies import score_stations
 from chargeatlas.learning.connector_power import impute_power
 from chargeatlas.learning.motive_power import impute_motive_power
 from chargeatlas.learning.zones import service_zones
+from chargeatlas.operators.frames import on_all_cores
 from chargeatlas.plans.graph import Models
 from chargeatlas.settings import Settings
 from chargeatlas.sources.store import TableStore
@@ -24,7 +25,7 @@ def ev_adoption_curve(
 
 def motive_power_imputation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Learn which vehicles are plug-ins, and store the error on held-out rows as ``motive_power_validation``."""
-    imputation = impute_motive_power(Models.over(spark, source).vehicles)
+    imputation = impute_motive_power(on_all_cores(Models.over(spark, source).vehicles))
     return imputation.report(TableStore.at(spark, target), "motive_power_validation")
 
 

@@ -6,18 +6,17 @@ into a fixed number of buckets, so the model stays small enough to broadcast how
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeatlas.functions.text import canonical
+from chargeatlas.functions.text import trimmed_upper
 from chargeatlas.learning.validation import Imputation, is_held_out
 from chargeatlas.models.vehicles import EV_TYPES, ev_type
-from chargeatlas.operators.frames import evaluated_once
+from chargeatlas.operators.frames import named
 from chargeatlas.operators.joins import broadcast_if_small
-from chargeatlas.operators.lineage import materialise
+from chargeatlas.operators.lineage import concurrently, materialise
 
 OTHER = "OTHER"
 CLASSES = (*EV_TYPES, OTHER)
@@ -29,53 +28,58 @@ _PRIOR_ROWS = 0.5
 def impute_motive_power(vehicles: DataFrame) -> Imputation:
     """Give every staged vehicle the probability of each class, from its model, type, usage, district and year."""
     features = {
-        "model": [canonical("vehicle_make"), canonical("vehicle_model")],
-        "model family": [F.substring_index(canonical("vehicle_model"), " ", 1)],
-        "type": [canonical("vehicle_type")],
-        "usage": [canonical("vehicle_usage")],
+        "model": [trimmed_upper("vehicle_make"), trimmed_upper("vehicle_model")],
+        "model_family": [F.substring_index(trimmed_upper("vehicle_model"), " ", 1)],
+        "role": [trimmed_upper("vehicle_type"), trimmed_upper("vehicle_usage")],
         "district": [F.col("district_name")],
         "year": [F.year("first_registration_month_date")],
     }
-    buckets = F.array(*(F.pmod(F.xxhash64(F.lit(name), *parts), F.lit(_BUCKETS)) for name, parts in features.items()))
+    buckets = {name: F.pmod(F.xxhash64(F.lit(name), *parts), F.lit(_BUCKETS)) for name, parts in features.items()}
     known_class = F.when(F.isnotnull("motive_power"), F.coalesce(ev_type(), F.lit(OTHER)))
-    rows = vehicles.select("vehicle_id", known_class.alias("known_class"), evaluated_once(buckets).alias("buckets"))
-    labelled = rows.where(F.isnotnull("known_class")).withColumn("held_out", is_held_out("vehicle_id", "buckets"))
+    rows = vehicles.select("vehicle_id", known_class.alias("known_class"), *named(buckets))
+    labelled = rows.where(F.isnotnull("known_class")).withColumn("held_out", is_held_out("vehicle_id"))
     counts = materialise(
-        labelled.select("known_class", "held_out", F.explode("buckets").alias("bucket"))
-        .groupBy("bucket", "held_out")
-        .agg(*(F.count_if(F.col("known_class") == label).alias(label) for label in CLASSES))
+        labelled.unpivot(["known_class", "held_out"], list(features), "feature", "bucket")
+        .groupBy("bucket", "held_out", "known_class")
+        .count()
+    )
+    predictions, tested = concurrently(
+        vehicles.sparkSession,
+        lambda: _classify(rows, counts, features),
+        lambda: _classify(labelled.where("held_out"), counts.where("NOT held_out"), features),
     )
-    tested = _classify(labelled.where("held_out"), counts.where("NOT held_out"), len(features))
     commonest = F.greatest(*(F.count_if(F.col("known_class") == label) for label in CLASSES))
     validation = tested.agg(
         F.count("*").alias("held_out_rows"),
         F.expr("avg(int(predicted_class != known_class)) AS error_rate"),
         (1 - F.try_divide(commonest, F.count("*"))).alias("baseline_error_rate"),
     )
-    return Imputation(_classify(rows, counts, len(features)), validation)
+    return Imputation(predictions, validation)
 
 
-def _classify(rows: DataFrame, counts: DataFrame, feature_count: int) -> DataFrame:
-    totals = counts.agg(*(F.zeroifnull(F.sum(label)) for label in CLASSES)).first()
-    sizes = {label: total / feature_count + 1 for label, total in zip(CLASSES, totals)}
+def _classify(rows: DataFrame, counts: DataFrame, features: Collection[str]) -> DataFrame:
+    """Multiply each class's size by the likelihood of each feature value in it. An unseen value says nothing."""
+    totals = dict(counts.groupBy("known_class").sum("count").collect())
+    sizes = {label: totals.get(label, 0) / len(features) + 1 for label in CLASSES}
+    prior = _PRIOR_ROWS / sum(sizes.values())
     likelihoods = broadcast_if_small(
-        counts.groupBy("bucket").agg(
-            *((F.sum(label) / size + _PRIOR_ROWS / sum(sizes.values())).alias(label) for label, size in sizes.items())
-        )
+        counts.groupBy("bucket")
+        .pivot("known_class", list(CLASSES))
+        .sum("count")
+        .withColumns({label: F.zeroifnull(label) / size + prior for label, size in sizes.items()})
     )
     scores = {label: f"score_{label}" for label in CLASSES}
     scored = rows.withColumns({scores[label]: F.lit(size) for label, size in sizes.items()})
-    for feature in range(feature_count):
+    for feature in features:
         scored = (
-            scored.join(likelihoods, F.expr(f"buckets[{feature}] = bucket"), "left")
+            scored.join(likelihoods, F.expr(f"{feature} = bucket"), "left")
             .withColumns({score: F.expr(f"{score} * coalesce({label}, 1)") for label, score in scores.items()})
             .drop("bucket", *CLASSES)
         )
-    total = reduce(add, map(F.col, scores.values()))
     best = F.greatest(*(F.expr(f"({score} AS score, '{label}' AS label)") for label, score in scores.items()))
     return scored.select(
         "vehicle_id",
         "known_class",
         best["label"].alias("predicted_class"),
-        *((F.col(score) / total).alias(f"p_{label.lower()}") for label, score in scores.items()),
+        *(F.expr(f"{score} / ({' + '.join(scores.values())}) AS p_{label.lower()}") for label, score in scores.items()),
     )

@@ -15,9 +15,9 @@ HELD_OUT_SHARE = 0.2
 logger = logging.getLogger(__name__)
 
 
-def is_held_out(*identity: Column | str) -> Column:
-    """A stable split by hash, which keeps the copies of a row on the same side."""
-    return F.xxhash64(*identity) < int((HELD_OUT_SHARE - 0.5) * 2**64)
+def is_held_out(identity: str) -> Column:
+    """A stable split by hash, which keeps all rows of one id on the same side."""
+    return F.xxhash64(identity) < int((HELD_OUT_SHARE - 0.5) * 2**64)
 
 
 class Imputation(NamedTuple):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +40,8 @@ _STAGED: dict[str, tuple[str, Converter]] = {
     "connector_count": ("numberOfConnectors", to_whole_number),
     "connector_list_raw": ("connectorsList", clean),
 }
+_ESSENTIAL = ("station_id", "latitude", "longitude_raw", "first_operation_date", "connector_list_raw")
+_DESCRIBED = ("station_name", "station_operator", "station_is24hours", "station_haschargingcost")
 DOCUMENT_KEYS = (*(key for key, _ in _STAGED.values()), "currentType")
 TYPED_KEYS = {key: convert for key, convert in _STAGED.values() if convert not in (clean, trimmed_upper)}
 
@@ -75,20 +77,26 @@ def with_station_id(raw: DataFrame) -> DataFrame:
 
 
 def stage_stations(
-    raw: DataFrame, keep: Sequence[str | Column] = (), patches: Sequence[LongitudePatch] = KNOWN_LONGITUDE_ERRORS
+    raw: DataFrame,
+    keep: Sequence[str | Column] = (),
+    details: Collection[str] = tuple(_STAGED),
+    patches: Sequence[LongitudePatch] = KNOWN_LONGITUDE_ERRORS,
 ) -> DataFrame:
     """Extract typed columns leniently, patch known longitudes, and add the opening month and point.
 
-    No row is dropped: what does not convert is null. ``keep`` may refer to the parsed ``document``.
+    No row is dropped: what does not convert is null. ``keep`` may refer to the parsed ``document``. The
+    id, coordinates, date and connector list are always read; a job saves time by naming the other
+    ``details`` that it needs.
     """
-    values = {name: convert(F.col(f"document.{key}")) for name, (key, convert) in _STAGED.items()}
+    wanted = {name: reading for name, reading in _STAGED.items() if name in _ESSENTIAL or name in details}
+    values = {name: convert(F.col(f"document.{key}")) for name, (key, convert) in wanted.items()}
     longitude = F.col("longitude_raw")
     for station_id, published, true in patches:
         is_known_error = (F.col("station_id") == station_id) & (F.col("longitude_raw") == published)
         longitude = F.when(is_known_error, F.lit(true).cast("decimal(10,6)")).otherwise(longitude)
     has_point = is_on_globe(F.col("longitude"), F.col("latitude"))
     return (
-        read_documents(raw)
+        read_documents(raw, [key for key, _ in wanted.values()])
         .select(*keep, *named(values))
         .withColumns({"longitude": longitude, "first_operational_month": F.trunc("first_operation_date", "month")})
         .withColumns(
@@ -125,7 +133,7 @@ def matched_only(placements: DataFrame) -> DataFrame:
 
 
 def chosen_documents(raw: DataFrame) -> DataFrame:
-    """One document per station id: the greatest text, so that the choice does not depend on row order."""
+    """The raw documents that ``one_per_station`` would keep."""
     identified = with_station_id(raw).where(F.col("station_id").isNotNull())
     return identified.groupBy("station_id").agg(F.max("station_cols").alias("station_cols")).drop("station_id")
 
@@ -151,7 +159,18 @@ def describe_stations(raw: DataFrame, regions: AreaIndex | None = None, keep: Se
 
     ``longitude`` and ``latitude`` are null here unless they form a point.
     """
-    described = with_power_summary(stage_stations(raw, keep)).withColumns(
-        {name: F.when(F.col("point_lon").isNotNull(), F.col(name)) for name in ("longitude", "latitude")}
+    described = with_power_summary(stage_stations(raw, keep, _DESCRIBED)).withColumns(
+        {name: F.when(F.isnotnull("point_lon"), F.col(name)) for name in ("longitude", "latitude")}
     )
     return locate_stations(described, regions) if regions else described
+
+
+def one_per_station(described: DataFrame) -> DataFrame:
+    """Keep the row of each station id's greatest ``station_cols``, a choice that does not depend on row order."""
+    values = [name for name in described.columns if name not in ("station_id", "station_cols")]
+    return (
+        described.where(F.isnotnull("station_id"))
+        .groupBy("station_id")
+        .agg(F.max_by(F.struct(values), "station_cols").alias("chosen"))
+        .select("station_id", "chosen.*")
+    )

@@ -36,7 +36,7 @@ def supply_facts(located: DataFrame, rules: SupplyRules) -> DataFrame:
     def power(fields: Column) -> Column:
         group = ConnectorGroup(fields)
         kw = (group.exact_power_kw if rules.exact_power else group.power_kw).cast(KW)
-        return (kw * F.coalesce(group.plug_count, F.lit(1))).try_cast(KW) if rules.weight_by_plugs else kw
+        return F.try_multiply(kw, F.coalesce(group.plug_count, F.lit(1))).try_cast(KW) if rules.weight_by_plugs else kw
 
     covering = F.col("covering")
     if rules.count_once:

@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from chargeatlas.functions.sphere import EARTH_RADIUS_KM, MILLIMETRE_KM, Vector,
 from chargeatlas.functions.wkt import area_away_from_north, parse_rings, ring_edges
 from chargeatlas.operators.frames import evaluated_once
 from chargeatlas.operators.joins import broadcast_if_small
+from chargeatlas.operators.lineage import concurrently
 
 STRIPS_PER_DEGREE = 32
 BAND_DEGREES = 4
@@ -33,6 +33,7 @@ class AreaIndex:
     """Areas prepared for any number of batch or streaming lookups: one row per strip and latitude band."""
 
     cells: DataFrame
+    covering_labels: Column
 
     @classmethod
     def build(cls, areas: DataFrame, wkt: str, labels: Sequence[str]) -> AreaIndex:
@@ -45,7 +46,8 @@ class AreaIndex:
             .agg(F.count("*").cast("int").alias("copies"))
             .select(F.xxhash64(wkt).alias("shape"), "label", "copies", F.inline(parse_rings(F.col(wkt))))
         )
-        return cls(broadcast_if_small(_gather_cells(_edges_by_strip(rings).repartition(cores, "_strip"))))
+        cells = _gather_cells(_edges_by_strip(rings).repartition(cores, "_strip"))
+        return cls(*concurrently(areas.sparkSession, lambda: broadcast_if_small(cells), _covering_labels))
 
     def with_covering(self, points: DataFrame, lon: str, lat: str, output: str = "covering") -> DataFrame:
         """Add to each row the array of labels of the areas that cover its point, repeated areas included.
@@ -64,13 +66,13 @@ class AreaIndex:
             (_in_strips(longitude) - strip).alias("_offset"),
             *Vector.from_degrees(longitude, latitude).aliased("_point_"),
         ).join(self.cells, ["_strip", "_band"], "left")
-        return located.select(*points.columns, evaluated_once(self._covering_labels).alias(output))
+        return located.select(*points.columns, evaluated_once(self.covering_labels).alias(output))
 
-    @cached_property
-    def _covering_labels(self) -> Column:
-        probe = _Probe(F.col("_lon"), F.col("_lat"), F.col("_offset"), Vector.named("_point_"))
-        labels = F.transform(F.filter("_shapes", probe.is_in), lambda shape: F.array_repeat(shape.label, shape.copies))
-        return F.coalesce(F.flatten(labels), F.array())
+
+def _covering_labels() -> Column:
+    probe = _Probe(F.col("_lon"), F.col("_lat"), F.col("_offset"), Vector.named("_point_"))
+    labels = F.transform(F.filter("_shapes", probe.is_in), lambda shape: F.array_repeat(shape.label, shape.copies))
+    return F.coalesce(F.flatten(labels), F.array())
 
 
 def _in_strips(degrees: Column) -> Column:
@@ -106,11 +108,12 @@ def _edges_by_strip(rings: DataFrame) -> DataFrame:
         *("west", "west_lat", "east", "east_lat"),
         *Vector.named().direction().aliased(),
     )
+    is_wide = F.expr("array_max(lons) - array_min(lons) >= 180")
     # An arc bulges towards a pole by less than half of its width in longitude.
     bulge = width / 2 + _MARGIN_DEGREES
     return (
         rings.withColumn("edges", ring_edges(F.col("lons"), F.col("lats")))
-        .select("*", (area_away_from_north(F.col("edges")) > 2 * math.pi).alias("holds_north"))
+        .withColumn("holds_north", is_wide & (area_away_from_north(F.col("edges")) > 2 * math.pi))
         .select(*_SHAPE, *_RING, F.inline_outer("edges"))
         .selectExpr(*_SHAPE, *_RING, "180 - abs(180 - abs(lon2 - lon1)) AS width", f"inline(array({eastwards}))")
         .select("*", *normal.aliased(), F.explode(F.sequence(F.floor(start), F.floor(end))).alias("strip"))

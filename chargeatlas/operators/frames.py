@@ -20,6 +20,12 @@ def evaluated_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that is too small to occupy every core before costly work on it. A large one is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,11 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialise independent DataFrames side by side."""
+    return concurrently(frames[0].sparkSession, *(partial(materialise, rows) for rows in frames))
+
+
 def materialise_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialise the rows and evaluate aggregates over them in the same pass."""
     observation = Observation()

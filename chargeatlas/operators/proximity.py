@@ -6,6 +6,7 @@ still crowded (Gray and Moore, "N-body problems in statistical learning", NIPS 2
 rows themselves joined, so a dense town costs no more per point than open country, and nothing is capped.
 
 Rows carry their position as unit-vector columns ``x``, ``y`` and ``z``. Callers collapse equal positions.
+Both inputs are read once per grid level and should be materialised.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chargeatlas.functions.sphere import EARTH_RADIUS_KM, MILLIMETRE_KM, chord_of_km
+from chargeatlas.functions.sphere import AXES, EARTH_RADIUS_KM, MILLIMETRE_KM, chord_of_km, km_of_chord
 from chargeatlas.operators.frames import union_all
 from chargeatlas.operators.grid import SMALLEST_SIDE, bounding_ball, cell_of, chord_between, with_cells_near
 from chargeatlas.operators.joins import shuffle_width
@@ -31,44 +32,61 @@ _SLACK = 2 * MILLIMETRE_KM / EARTH_RADIUS_KM
 
 @dataclass(frozen=True)
 class Effort:
-    """A point cell is joined row by row once its candidates, or their product with its points, are this few."""
+    """When a cell may be joined row by row: it has few ``points``, and few candidates or ``comparisons`` in all."""
 
     candidates_per_point: int = 256
-    comparisons_per_cell: int = 200_000
+    comparisons: int = 200_000
+    points: int = 10_000
+
+
+USUAL_EFFORT = Effort()
 
 
 def nearest(
-    points: DataFrame, targets: DataFrame, distance_km: Column, choice: Column, effort: Effort = Effort()
+    points: DataFrame,
+    targets: DataFrame,
+    distance_km: Column | None = None,
+    is_excluded: Column | None = None,
+    effort: Effort = USUAL_EFFORT,
 ) -> DataFrame:
-    """Add to each distinct point row its least ``distance_km``, and the least ``choice`` within a millimetre of it.
+    """Add to each distinct point row its least ``distance_km``, and the least ``target`` within a millimetre of it.
 
-    Both expressions see a target's columns under ``target``. A target that has an extent gives it in a
-    ``radius`` column. A null distance rules a target out, which may happen to at most one target of a
-    point, at the point's own position. Both inputs are read repeatedly and should be materialised.
+    Targets are ordered by their columns. Those with an extent give it in a ``radius`` column and need
+    their own ``distance_km``, which sees their columns under ``target``. ``is_excluded`` may rule out
+    one target per point, at the point's own position.
     """
-    located, candidates = _Search(points, targets, (), None, effort).run()
-    identity = ["_cell", *points.columns]
-    is_tied = distance_km <= F.col("distance_km") + MILLIMETRE_KM
+    search = _Search(points, targets, (), None, effort)
+    located, candidates = search.run()
+    identity = [*search.cell_columns, *points.columns]
+    apart, extent = chord_between("", "target."), F.col("target.radius") if "radius" in targets.columns else F.lit(0)
+    is_eligible = F.lit(True) if is_excluded is None else ~is_excluded
+    # Straight-line bounds are cheap and leave only a few targets per point for the true distance.
     return (
-        located.join(candidates, "_cell")
+        located.join(candidates, search.cell_columns)
+        .where(is_eligible)
         .groupBy(identity)
-        .agg(F.min(distance_km).alias("distance_km"))
-        .join(candidates, "_cell")
-        .where(is_tied)
+        .agg(F.min(apart + extent).alias("_at_most"))
+        .join(candidates, search.cell_columns)
+        .where(is_eligible & (apart - extent <= F.col("_at_most") + _SLACK))
+        .withColumn("_km", km_of_chord(apart) if distance_km is None else distance_km)
+        .withColumn("distance_km", F.min("_km").over(Window.partitionBy(identity)))
+        .where(F.col("_km") <= F.col("distance_km") + MILLIMETRE_KM)
         .groupBy(*identity, "distance_km")
-        .agg(F.min(choice).alias("choice"))
-        .drop("_cell")
+        .agg(F.min("target").alias("target"))
+        .drop(*search.cell_columns)
     )
 
 
 def within_reach(
-    points: DataFrame, targets: DataFrame, reach_km: float, groups: Sequence[str] = (), effort: Effort = Effort()
+    points: DataFrame, targets: DataFrame, reach_km: float, groups: Sequence[str] = (), effort: Effort = USUAL_EFFORT
 ) -> DataFrame:
     """The point rows that have a target of the same ``groups`` at most ``reach_km`` away."""
-    reach = chord_of_km(reach_km)
-    located, candidates = _Search(points, targets, tuple(groups), reach, effort).run()
-    is_reached = F.expr("_cell = _paired_cell") & (F.isnull("target") | (chord_between("", "target.") <= reach))
-    return located.join(candidates.withColumnRenamed("_cell", "_paired_cell"), is_reached, "left_semi").drop("_cell")
+    search = _Search(points, targets, tuple(groups), chord_of_km(reach_km), effort)
+    located, candidates = search.run()
+    same_cell = F.expr(" AND ".join(f"point.{name} = candidate.{name}" for name in search.cell_columns))
+    is_reached = F.isnull("target") | (chord_between("", "target.") <= search.reach)
+    reached = located.alias("point").join(candidates.alias("candidate"), same_cell & is_reached, "left_semi")
+    return reached.select(points.columns)
 
 
 @dataclass(frozen=True, eq=False)
@@ -81,8 +99,12 @@ class _Search:
     reach: float | None
     effort: Effort
 
+    @property
+    def cell_columns(self) -> list[str]:
+        return ["_level", "_number", *self.groups]
+
     def run(self) -> tuple[DataFrame, DataFrame]:
-        """The points and their candidate targets, partitioned alike by ``_cell``.
+        """The points and their candidate targets, partitioned alike by ``cell_columns``.
 
         A null target says that all of the cell's points are within reach.
         """
@@ -90,9 +112,9 @@ class _Search:
         pairs, settled, sides = self._first_pairs(side), [], []
         while True:
             judged, counts = materialise_measured(
-                self._judge(pairs, side), crowded=F.count_if("is_crowded"), settled=F.count_if(~F.col("is_crowded"))
+                self._judge(pairs, side), crowded=F.count_if("is_crowded"), pairs=F.count("*")
             )
-            if counts["settled"] or not counts["crowded"]:
+            if counts["crowded"] < counts["pairs"] or not counts["pairs"]:
                 settled.append(judged.where("NOT is_crowded"))
                 sides.append(side)
             if not counts["crowded"]:
@@ -101,7 +123,7 @@ class _Search:
             side /= _SPLIT_PER_AXIS
 
     def _cell(self, side: float) -> Column:
-        return F.struct(F.lit(round(-math.log2(side))).alias("level"), cell_of(side).alias("number"), *self.groups)
+        return F.struct(F.lit(round(-math.log2(side))).alias("_level"), cell_of(side).alias("_number"), *self.groups)
 
     def _summaries(self, rows: DataFrame, side: float) -> DataFrame:
         extent = "radius" if "radius" in rows.columns else "0"
@@ -124,55 +146,63 @@ class _Search:
     def _split(self, crowded: DataFrame, side: float) -> DataFrame:
         """Replace each pair by the pairs of its cells' occupied parts. A part's centre lies in its parent."""
         for name, rows in (("target", self.targets), ("point", self.points)):
-            parts = self._summaries(rows, side / _SPLIT_PER_AXIS)
-            crowded = crowded.join(
-                parts.select(self._cell(side).alias(f"{name}_cell"), _as_summary(name)), f"{name}_cell"
-            )
+            parent = self._cell(side).alias(f"{name}_cell")
+            parts = self._summaries(rows, side / _SPLIT_PER_AXIS).select(parent, _as_summary(name))
+            crowded = crowded.join(parts, f"{name}_cell")
         return crowded
 
     def _judge(self, pairs: DataFrame, side: float) -> DataFrame:
         """Drop the pairs that cannot matter, and flag the point cells that are still too crowded to join."""
-        apart, radii = chord_between("point.", "target."), F.expr(f"point.radius + target.radius + {_SLACK!r}D")
-        bounded = pairs.select(
-            F.col("point.cell").alias("point_cell"),
-            F.col("target.cell").alias("target_cell"),
-            F.col("point.size").alias("points"),
-            F.col("target.size").alias("targets"),
-            (apart - radii).alias("at_least"),
-            (apart + radii).alias("at_most"),
+        apart, radii = chord_between("point.", "target."), F.expr("point.radius + target.radius") + _SLACK
+        bounded = pairs.withColumns({"at_least": apart - radii, "at_most": apart + radii}).selectExpr(
+            "point.cell AS point_cell",
+            "target.cell AS target_cell",
+            "point.size AS points",
+            "target.size AS targets",
+            "at_least",
+            "at_most",
         )
-        per_cell = Window.partitionBy("point_cell")
-        if self.reach is None:
-            # A lone target among the points themselves may be the one that is ruled out, so it bounds nothing.
-            best = F.min(F.expr("if(targets > 1 OR at_least > 0, at_most, 2)")).over(per_cell)
-            kept = bounded.withColumn("best", best).where("at_least <= best")
-        else:
-            covering = F.min(F.when(F.col("at_most") <= self.reach, F.col("target_cell.number"))).over(per_cell)
-            kept = (
-                bounded.where(F.col("at_least") <= self.reach)
-                .withColumn("covering", covering)
-                .where("covering IS NULL OR covering = target_cell.number")
-                .withColumn("target_cell", F.expr("if(covering IS NULL, target_cell, NULL)"))
-            )
-        candidates = F.sum("targets").over(per_cell)
-        is_crowded = (
-            F.isnotnull("target_cell")
-            & (candidates > self.effort.candidates_per_point)
-            & (candidates > self.effort.comparisons_per_cell / F.col("points"))
-            & F.lit(side / _SPLIT_PER_AXIS >= SMALLEST_SIDE)
+        kept = self._possibly_nearest(bounded) if self.reach is None else self._possibly_in_reach(bounded)
+        points, candidates = F.col("points"), F.sum("targets").over(_per_point_cell())
+        is_costly = (candidates > self.effort.candidates_per_point) & (candidates > self.effort.comparisons / points)
+        is_crowded = F.lit(side / _SPLIT_PER_AXIS >= SMALLEST_SIDE) & (
+            (points > self.effort.points) | (is_costly & ~F.col("is_covered"))
+        )
+        return kept.withColumn("is_crowded", is_crowded).selectExpr(
+            "point_cell", "if(is_covered AND NOT is_crowded, NULL, target_cell) AS target_cell", "is_crowded"
+        )
+
+    @staticmethod
+    def _possibly_nearest(bounded: DataFrame) -> DataFrame:
+        # A lone target among the points themselves may be the one that is ruled out, so it bounds nothing.
+        best = F.min(F.expr("if(targets > 1 OR at_least > 0, at_most, 2)")).over(_per_point_cell())
+        return bounded.withColumns({"best": best, "is_covered": F.lit(False)}).where("at_least <= best")
+
+    def _possibly_in_reach(self, bounded: DataFrame) -> DataFrame:
+        """One target cell that is wholly within reach covers a point cell, which then needs no others."""
+        covering = F.min(F.when(F.col("at_most") <= self.reach, F.col("target_cell._number"))).over(_per_point_cell())
+        return (
+            bounded.where(F.col("at_least") <= self.reach)
+            .withColumn("covering", covering)
+            .where("covering IS NULL OR covering = target_cell._number")
+            .withColumn("is_covered", F.isnotnull("covering"))
         )
-        return kept.select("point_cell", "target_cell", is_crowded.alias("is_crowded"))
 
     def _rows_of(self, settled: DataFrame, sides: Sequence[float]) -> tuple[DataFrame, DataFrame]:
-        cells = F.explode(F.array(*map(self._cell, sides)))
-        targets = self.targets.select(cells.alias("target_cell"), F.struct(*self.targets.columns).alias("target"))
+        cells = F.array(*map(self._cell, sides))
+        targets = self.targets.select(F.explode(cells).alias("target_cell"), F.struct("*").alias("target"))
         candidates = union_all([settled.join(targets, "target_cell"), settled.where("target_cell IS NULL")])
+        ungrouped = [name for name in self.points.columns if name not in self.groups]
         tasks = shuffle_width(settled.sparkSession)
         return (
-            self.points.withColumn("_cell", cells).repartition(tasks, "_cell"),
-            candidates.selectExpr("point_cell AS _cell", "target").repartition(tasks, "_cell").hint("merge"),
+            self.points.select(*ungrouped, F.inline(cells)).repartition(tasks, *self.cell_columns),
+            candidates.select("point_cell.*", "target").repartition(tasks, *self.cell_columns).hint("merge"),
         )
 
 
+def _per_point_cell() -> WindowSpec:
+    return Window.partitionBy("point_cell")
+
+
 def _as_summary(name: str) -> Column:
-    return F.struct("cell", "x", "y", "z", "radius", "size").alias(name)
+    return F.struct("cell", *AXES, "radius", "size").alias(name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from functools import cached_property, partial
 from operator import attrgetter
@@ -17,10 +17,10 @@ from chargeatlas.models.connectors import connector_dimension, status_flags, unp
 from chargeatlas.models.demand import count_registrations, demand_facts, monthly_demand
 from chargeatlas.models.profiles import operative_profiles, read_strictly
 from chargeatlas.models.stations import (
-    chosen_documents,
     describe_stations,
     locate_stations,
     matched_only,
+    one_per_station,
     stage_stations,
     station_regions,
 )
@@ -136,7 +136,8 @@ class Models:
 
     @built_once
     def located_stations(self) -> DataFrame:
-        return locate_stations(*concurrently(self.sources.spark, lambda: self.stations, lambda: self.region_index))
+        """Every station row, with the columns that the located models need, and the boundaries that cover it."""
+        return self._locate(lambda: stage_stations(self.sources.stations, details=["station_global_id"]))
 
     @built_once
     def station_regions(self) -> DataFrame:
@@ -153,13 +154,12 @@ class Models:
     @built_once
     def unique_stations(self) -> DataFrame:
         """One described row per station id. It needs no boundaries."""
-        return describe_stations(chosen_documents(self.sources.stations))
+        return one_per_station(self._described_stations)
 
     @built_once
     def located_unique_stations(self) -> DataFrame:
         """One described row per station id, with its one region."""
-        spark = self.sources.spark
-        return locate_stations(*concurrently(spark, lambda: self.unique_stations, lambda: self.region_index))
+        return one_per_station(self._locate(lambda: self._described_stations))
 
     @built_once
     def stations_in_regions(self) -> DataFrame:
@@ -211,14 +211,20 @@ class Models:
     def fact(self) -> DataFrame:
         return mismatch_fact(self.balance.rows, self.boundaries, self.settings.calendar)
 
+    @built_once
+    def _described_stations(self) -> DataFrame:
+        return describe_stations(self.sources.stations, keep=["station_cols"])
+
+    def _locate(self, plan_stations: Callable[[], DataFrame]) -> DataFrame:
+        return locate_stations(*concurrently(self.sources.spark, plan_stations, lambda: self.region_index))
+
 
 class SharedModels(Models):
     """For runs that use many models: station documents are parsed and located once, and kept."""
 
     @built_once
     def located_stations(self) -> DataFrame:
-        stage = partial(stage_stations, self.sources.stations)
-        return materialise(locate_stations(*concurrently(self.sources.spark, stage, lambda: self.region_index)))
+        return materialise(self._locate(lambda: stage_stations(self.sources.stations)))
 
     @built_once
     def stations(self) -> DataFrame:

@@ -24,11 +24,6 @@ STORED_TABLES = (DIM_EV, DIM_CONNECTOR, BALANCE)
 VIEWS = tuple(model for model in WAREHOUSE_MODELS if model not in STORED_TABLES)
 
 
-def view_name(model: str) -> str:
-    """The name to query a model by. Session views have no schema, so a prefix groups the staging models."""
-    return f"stage_{model}" if model in STAGING_MODELS else model
-
-
 class Warehouse:
     """One run that builds the models of the tables in ``source`` into ``store``.
 
@@ -74,12 +69,17 @@ class Warehouse:
         )
 
     def publish_views(self) -> dict[str, DataFrame]:
-        """Make all models queryable in this session. The fact is a view over the stored balance."""
+        """Make all models queryable by name in this session. The fact is a view over the stored balance.
+
+        Session views have no schema, so the staging models are grouped by a second name, ``stage_<model>``.
+        """
         published = {table: self.store.read(table) for table in STORED_TABLES}
         published |= self.models.build(view for view in VIEWS if view != FACT)
         published[FACT] = mismatch_fact(published[BALANCE], self.models.boundaries, self.models.settings.calendar)
         for model, rows in published.items():
-            rows.createOrReplaceTempView(view_name(model))
+            rows.createOrReplaceTempView(model)
+        for model in STAGING_MODELS:
+            published[model].createOrReplaceTempView(f"stage_{model}")
         return published
 
     def run_record(self) -> DataFrame:

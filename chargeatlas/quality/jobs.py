@@ -84,7 +84,7 @@ def station_quarantine(spark: SparkSession, source: str, target: str | None = No
 def station_schema_drift(spark: SparkSession, source: str) -> DataFrame:
     """Discover which keys and value types the station snapshot and its feed really carry."""
     sources = Sources.in_folder(spark, source)
-    return audits.schema_drift({table: sources.table(table) for table in (STATIONS, STATION_CHANGES)})
+    return audits.schema_drift({STATIONS: sources.stations, STATION_CHANGES: sources.station_changes})
 
 
 def connector_count_reconciliation(spark: SparkSession, source: str) -> DataFrame:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.documents import object_fields
 from chargeatlas.operators.frames import union_all
 from chargeatlas.sources.store import TableStore
-from chargeatlas.sources.tables import STATIONS, declared_schema
+from chargeatlas.sources.tables import SCHEMAS, STATIONS, SourceError, declared_schema
 
 UNREADABLE_LINES = "unreadable_station_lines"
 
@@ -48,7 +50,13 @@ def read_csv(spark: SparkSession, folder: str, table: str, line_separator: str =
 
 def load_csv(store: TableStore, folder: str, table: str, line_separator: str = "\n") -> DataFrame:
     """Replace a source table by the records of a folder of CSV files. A refused file leaves it as it was."""
-    return store.write(table, read_csv(store.spark, folder, table, line_separator))
+    try:
+        return store.write(table, read_csv(store.spark, folder, table, line_separator))
+    except (Py4JJavaError, PySparkException) as error:
+        # Each task checks the header of its own file, and Spark has no error class for that failure.
+        if "CSV header" not in str(error):
+            raise
+        raise SourceError(f"a file in {folder} lacks the header {','.join(SCHEMAS[table])}") from error
 
 
 def load_station_lines(store: TableStore, folder: str) -> DataFrame:
@@ -58,10 +66,6 @@ def load_station_lines(store: TableStore, folder: str) -> DataFrame:
     """
     lines = store.spark.read.text(folder).toDF("station_cols")
     parsed = lines.withColumn("document", object_fields(F.col("station_cols"), ["OBJECTID"]))
-    stored = [
-        store.write(table, parsed.where(F.isnotnull("document") == is_object).select("station_cols")).withColumn(
-            "is_object", F.lit(is_object)
-        )
-        for table, is_object in ((UNREADABLE_LINES, False), (STATIONS, True))
-    ]
-    return union_all(stored)
+    others = store.write(UNREADABLE_LINES, parsed.where(F.isnull("document")).drop("document"))
+    objects = store.write(STATIONS, parsed.where(F.isnotnull("document")).drop("document"))
+    return union_all([objects.withColumn("is_object", F.lit(True)), others.withColumn("is_object", F.lit(False))])

@@ -1,7 +1,7 @@
 """Parquet tables that readers see either whole or not at all.
 
 Rows always go to a new folder. They become part of a table when a small numbered commit file that
-names the folder is renamed into place. A run that stops leaves at most an unreferenced folder, and
+names the folder is renamed into place. A run that stops leaves at most an unused folder, and
 nothing is ever overwritten or deleted, so a table can be rebuilt from its own former version.
 """
 
@@ -105,6 +105,13 @@ class TableStore:
         finally:
             stream.close()
 
+    def unused_paths(self, table: str) -> list[str]:
+        """The folders of former versions and unpublished drafts, for whoever decides how long to keep them."""
+        current = self.current(table)
+        in_use = {"_commits", *(current.folders if current else ())}
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(f"{self.root}/{table}")))
+        return [f"{self.root}/{table}/{name}" for name in sorted(set(names) - in_use)]
+
     def _last_commit(self, table: str) -> int:
         commits = self._files.globStatus(self._path(f"{self.root}/{table}/_commits/*.json"))
         return int(commits[len(commits) - 1].getPath().getName().removesuffix(".json")) if commits else 0

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargeatlas.operators.frames import on_all_cores
 from chargeatlas.settings import ASSUMPTION_SCALES, PARAMETER_DIGITS
 from chargeatlas.sources.store import TableStore
 
@@ -105,9 +107,9 @@ class Sources:
     def vehicles(self) -> DataFrame:
         return self.table(VEHICLES)
 
-    @property
+    @cached_property
     def stations(self) -> DataFrame:
-        return self.table(STATIONS)
+        return on_all_cores(self.table(STATIONS))
 
     @property
     def boundaries(self) -> DataFrame:
@@ -121,9 +123,9 @@ class Sources:
     def vehicle_changes(self) -> DataFrame:
         return self.table(VEHICLE_CHANGES)
 
-    @property
+    @cached_property
     def station_changes(self) -> DataFrame:
-        return self.table(STATION_CHANGES)
+        return on_all_cores(self.table(STATION_CHANGES))
 
     @property
     def corrections(self) -> DataFrame:

@@ -89,6 +89,7 @@ class StationOutages(UpsertingJob):
     name = "station_outages"
     feed = STATION_CHANGES
     keys = ("start_change_id",)
+    max_log_folders = 256
 
     def transform(self, stream: DataFrame) -> DataFrame:
         report = F.when(is_deletion(), "REMOVED").when(F.col("operative_groups") > 0, "RESTORED").otherwise("DOWN")
@@ -97,7 +98,10 @@ class StationOutages(UpsertingJob):
         return without_copies(reports.dropna(subset=["station_id", "changed_at"]))
 
     def apply(self, batch: Version, batch_id: int) -> None:
-        if self.store.notes(self.batch_table).get("batch", -1) < batch_id:
+        log = self.store.current(self.batch_table)
+        if log and len(log.folders) >= self.max_log_folders:
+            self.store.write(log.table, self.store.rows(log), **log.notes)
+        if not log or log.notes["batch"] < batch_id:
             self.store.extend(batch, batch=batch_id)
         super().apply(batch, batch_id)
 

@@ -7,12 +7,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from chargeatlas.functions.sphere import km_of_chord
 from chargeatlas.geo import fast_network, jobs, neighbours
 from chargeatlas.geo.sites import with_position
-from chargeatlas.operators.grid import chord_between
 from chargeatlas.operators.proximity import Effort, nearest, within_reach
 from tests import brute_force
 from tests.builders import boundary, box, frame, ring, station, tuples, vehicle, write_source
@@ -63,11 +60,11 @@ def test_searches_stay_exact_when_they_must_refine_crowded_cells(stations):
     points, targets = (
         with_position(stations.where(kind)).select("station_id", "x", "y", "z") for kind in ("NOT is_fast", "is_fast")
     )
-    thorough = Effort(candidates_per_point=75, comparisons_per_cell=1)
+    thorough = Effort(candidates_per_point=75, comparisons=1)
     gaps = {number: KM[number, IS_FAST].min() for number in np.flatnonzero(~IS_FAST)}
-    found = nearest(points, targets, km_of_chord(chord_between("", "target.")), F.lit(0), thorough)
+    found = nearest(points, targets, effort=thorough)
     assert dict(tuples(found, "station_id", "distance_km")) == pytest.approx(gaps, abs=1e-8)
-    reached = within_reach(points, targets, 0.4, effort=Effort(1, 1))
+    reached = within_reach(points, targets, 0.4, effort=Effort(1, 1, points=20))
     assert tuples(reached, "station_id") == [(number,) for number, gap in gaps.items() if gap <= 0.4]
 
 

@@ -12,6 +12,7 @@ from chargeatlas.models.profiles import RejectedDocumentsError
 from chargeatlas.models.supply import monthly_capacity
 from chargeatlas.plans.graph import Models
 from chargeatlas.settings import DEFAULT_CALENDAR, SupplyRules
+from chargeatlas.sources.tables import BOUNDARIES, STATIONS
 from tests.builders import boundary, box, group, station, tuples, vehicle, write_source
 from tests.comparison import physical_plan
 
@@ -76,12 +77,19 @@ def test_the_register_is_pruned_and_aggregated_before_its_only_shuffle(models):
     assert plan.count(") Exchange") == 1 and "partial_count" in plan
 
 
-def test_stations_are_parsed_once_and_located_without_a_shuffle_or_python(models):
-    plan = physical_plan(models.matched_stations)
+def test_stations_are_parsed_once_and_located_without_a_shuffle_or_python(spark, models, store):
+    store.write(STATIONS, models.sources.stations.repartition(4))
+    store.write(BOUNDARIES, models.sources.boundaries)
+    plan = physical_plan(Models.over(spark, store.root).matched_stations)
     assert plan.count("from_json") == 1
     assert not any(step in plan for step in (") Exchange", "Python", "NestedLoop", "Cartesian"))
 
 
+def test_a_single_small_file_of_stations_is_spread_over_the_cores_first(models):
+    plan = physical_plan(models.matched_stations)
+    assert plan.count("from_json") == plan.count(") Exchange") == plan.count("RoundRobinPartitioning") == 1
+
+
 def test_supply_multiplies_repeated_ids_and_is_null_only_while_nothing_is_rated(spark, tmp_path):
     regions = [boundary(name, box(west, 0, west + 1, 1)) for west, name in enumerate(["Twice", "Moved", "Unrated"])]
     stations = [

@@ -22,8 +22,6 @@ from chargeatlas.sources.tables import (
 )
 from tests.builders import frame, tuples
 
-TASK_FAILURE = (Py4JJavaError, PySparkException)
-
 
 def test_csv_round_trip_alters_no_value(spark, store, tmp_path):
     draw = random.Random(10)
@@ -66,7 +64,7 @@ def test_a_file_that_lacks_a_column_is_refused_and_the_table_stays(store, tmp_pa
     (download / "a.csv").write_bytes(",".join(SCHEMAS[BOUNDARIES]).upper().encode() + b'\r\n001,,"", 2023,"a,b"\r\n')
     load_csv(store, str(download), BOUNDARIES, line_separator="\r\n")
     (download / "b.csv").write_bytes(b"tla_code,tla_name\r\n002,Beta\r\n")
-    with pytest.raises(TASK_FAILURE):
+    with pytest.raises(SourceError, match="header"):
         load_csv(store, str(download), BOUNDARIES, line_separator="\r\n")
     assert tuples(store.read(BOUNDARIES)) == [("001", None, "", " 2023", "a,b")]
 
@@ -92,9 +90,10 @@ def test_catalog_tables_are_conformed_and_a_missing_column_stops_the_job(spark):
 
 def test_a_failed_write_is_never_visible(spark, store):
     store.write("numbers", spark.range(3), run=1)
-    with pytest.raises(TASK_FAILURE):
+    with pytest.raises((Py4JJavaError, PySparkException)):
         store.write("numbers", spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()), run=2)
     assert (store.read("numbers").count(), store.notes("numbers")) == (3, {"run": 1})
+    assert len(store.unused_paths("numbers")) == 1
 
 
 def test_a_keyed_table_and_its_totals_follow_every_load_through_compaction(spark, store):
