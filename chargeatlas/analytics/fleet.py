@@ -28,9 +28,11 @@ def plug_in_shares(vehicles: DataFrame, regions: DataFrame, calendar: MonthRange
     earlier = MONTHS_PER_YEAR - 1
     months = MonthRange(shift_month(calendar.first, -earlier), calendar.last)
     trailing_year = Window.partitionBy("tla_name").orderBy("month_date").rowsBetween(-earlier, Window.currentRow)
-    counts = vehicles.groupBy(
-        F.col("district_name").alias("tla_name"), F.col("first_registration_month_date").alias("month_date")
-    ).agg(F.count("*").alias("registrations"), F.count(ev_type()).alias("ev_registrations"))
+    counts = (
+        vehicles.withColumnsRenamed({"district_name": "tla_name", "first_registration_month_date": "month_date"})
+        .groupBy("tla_name", "month_date")
+        .agg(F.count("*").alias("registrations"), F.count(ev_type()).alias("ev_registrations"))
+    )
     return (
         for_each_month(regions, months)
         .join(materialise(counts), ["tla_name", "month_date"], "left")
@@ -49,9 +51,8 @@ def plug_in_shares(vehicles: DataFrame, regions: DataFrame, calendar: MonthRange
 def top_models(evs: DataFrame, top: int) -> DataFrame:
     """The most registered models per region and vehicle class, with their share of that fleet."""
     fleet = ["tla_name", "ev_type"]
-    counts = materialise(
-        with_canonical_model(evs).groupBy(*fleet, *MODEL).agg(F.count("*").alias("vehicle_count"))
-    ).dropna()
+    by_model = with_canonical_model(evs).groupBy(*fleet, *MODEL).agg(F.count("*").alias("vehicle_count"))
+    counts = materialise(by_model).dropna()
     rank = F.row_number().over(Window.partitionBy(fleet).orderBy(F.desc("vehicle_count"), *MODEL))
     sizes = counts.groupBy(fleet).agg(F.sum("vehicle_count").alias("fleet_size"))
     return (

@@ -62,9 +62,9 @@ def network_growth(stations: DataFrame, calendar: MonthRange) -> DataFrame:
         stations.where(F.isnotnull("first_operational_month"))
         .groupBy(region_or_unmatched(), F.col("first_operational_month").alias("month_date"))
         .agg(
-            F.count("*").alias("stations"), F.count_if("is_fast").alias(
-                "fast_stations"
-            ), F.try_sum("operative_kw").alias("kw")
+            F.count("*").alias("stations"),
+            F.count_if("is_fast").alias("fast_stations"),
+            F.try_sum("operative_kw").alias("kw"),
         )
     )
     measures = ["stations", "fast_stations", "kw"]

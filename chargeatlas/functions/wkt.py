@@ -16,8 +16,8 @@ def _list_of(item: str) -> str:
 
 _POLYGON = _list_of(_list_of(rf"{NUMERAL}\s++{NUMERAL}"))
 _WELL_FORMED = rf"(?i)\A\s*+(?:POLYGON\s*+{_POLYGON}|MULTIPOLYGON\s*+{_list_of(_POLYGON)})\s*+\z"
-_BETWEEN_POLYGONS = r"(?<=\))\s*+\)\s*+,"
-_RING = r"\(([^()]++)\)"
+_END_OF_POLYGON = r"\)\s*+\)"
+_RING = r"\(\s*+([^()]++)"
 _VERTEX = r"([^\s,]++)\s++([^\s,]++)"
 
 
@@ -47,7 +47,7 @@ def parse_rings(wkt: Column) -> Column:
     Ring 1 of a polygon is its outline and the others are holes. The result is null unless the text is
     well formed and every ring is closed, has at least four vertices and stays on the globe.
     """
-    polygons = F.split(F.when(wkt.rlike(_WELL_FORMED), wkt), _BETWEEN_POLYGONS)
+    polygons = F.split(F.when(wkt.rlike(_WELL_FORMED), wkt), _END_OF_POLYGON)
     rings = F.flatten(F.transform(polygons, _rings_of_polygon))
     return F.get(F.filter(F.array(rings), lambda parsed: F.forall(parsed, _is_usable)), 0)
 

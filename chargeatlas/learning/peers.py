@@ -17,11 +17,7 @@ def with_peer_statistic(
 
     All peers together are the last resort. Nulls are equal. One pass computes every level.
     """
-    groups = [
-        F.xxhash64(
-            F.lit(number), *(F.isnull(name) for name in level), *level
-        ) for number, level in enumerate([*levels, []])
-    ]
+    groups = [_group_id(number, level) for number, level in enumerate([*levels, []])]
     known = broadcast_if_small(
         peers.withColumn("_group", F.explode(F.array(*groups)))
         .groupBy("_group")
@@ -34,3 +30,8 @@ def with_peer_statistic(
         matched = rows.join(known, group == F.col("_group"), "left")
         rows = matched.withColumn(output, F.coalesce(output, "_statistic")).drop("_group", "_statistic")
     return rows
+
+
+def _group_id(number: int, level: Sequence[str]) -> Column:
+    """Hashing skips nulls, so their places are hashed too."""
+    return F.xxhash64(F.lit(number), *map(F.isnull, level), *level)

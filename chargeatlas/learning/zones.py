@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import starmap
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -57,14 +59,19 @@ def _direction(vector: np.ndarray) -> np.ndarray:
 
 
 def _nearest(centres: list[np.ndarray]) -> Column:
-    costs = (" + ".join(f"power({axis} - {value:.17e}, 2)" for axis, value in zip(AXES, centre)) for centre in centres)
-    return F.array_min(F.array(*(F.expr(f"({cost} AS cost, {zone} AS zone)") for zone, cost in enumerate(costs))))
+    """The least squared distance to a centre as ``cost``, and that centre's number as ``zone``."""
+
+    def option(zone: int, centre: np.ndarray) -> Column:
+        steps = (f"({axis} - {value:.17e})" for axis, value in zip(AXES, centre))
+        return F.expr(f"({' + '.join(f'{step} * {step}' for step in steps)} AS cost, {zone} AS zone)")
+
+    return F.array_min(F.array(*starmap(option, enumerate(centres))))
 
 
 def _summarise(assigned: DataFrame) -> list[Row]:
     summaries = assigned.groupBy("zone").agg(
         F.min("station_id").alias("zone_id"),
-        F.sum(F.col("cost") + _ON_CENTRE / _MIN_GAIN).alias("cost"),
+        F.sum("cost").alias("cost"),
         F.array(*map(F.sum, AXES)).alias("total"),
         F.max(F.struct("cost", F.array(*AXES).alias("position"))).alias("farthest"),
     )
@@ -74,10 +81,8 @@ def _summarise(assigned: DataFrame) -> list[Row]:
 def _improve(centres: list[np.ndarray], zones: list[Row], count: int) -> list[np.ndarray] | None:
     """Move each centre to its zone's mean and found missing zones at the farthest stations; none if all is well."""
     moved = [_direction(np.array(zone.total)) for zone in zones]
-    founded = [
-        np.array(zone.farthest.position) for zone in zones if zone.farthest.cost > _ON_CENTRE
-    ][: count - len(zones)]
-    gain = sum(
-        np.linalg.norm(zone.total) * np.sum((mean - centres[zone.zone]) ** 2) for zone, mean in zip(zones, moved)
-    )
-    return moved + founded if founded or gain > _MIN_GAIN * sum(zone.cost for zone in zones) else None
+    strays = [np.array(zone.farthest.position) for zone in zones if zone.farthest.cost > _ON_CENTRE]
+    if strays and len(zones) < count:
+        return (moved + strays)[:count]
+    gains = (np.linalg.norm(zone.total) * np.sum((mean - centres[zone.zone]) ** 2) for zone, mean in zip(zones, moved))
+    return moved if strays and sum(gains) > _MIN_GAIN * sum(zone.cost for zone in zones) else None

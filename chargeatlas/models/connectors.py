@@ -32,9 +32,7 @@ def unpack_connectors(stations: DataFrame, keep: Sequence[str] = ()) -> DataFram
         .withColumn("connector_raw", group_text(F.col("piece")))
         .withColumn("fields", group_fields(F.col("connector_raw")))
         .select(
-            F.concat(
-                F.col("station_id").cast("string"), F.lit("-"), number.cast("string")
-            ).alias("connector_config_id"),
+            F.concat("station_id", F.lit("-"), number).alias("connector_config_id"),
             *station,
             number.alias("connector_group_number"),
             "connector_raw",

@@ -43,9 +43,9 @@ def count_registrations(facts: DataFrame) -> DataFrame:
     Other vehicles are counted under a null region, because they still set the register's range of months.
     """
     return facts.groupBy("tla_name", "month_date").agg(
-        F.count("*").alias(
-            "vehicle_count"
-        ), count_of_type(BEV).alias("bev_count"), count_of_type(PHEV).alias("phev_count")
+        F.count("*").alias("vehicle_count"),
+        count_of_type(BEV).alias("bev_count"),
+        count_of_type(PHEV).alias("phev_count"),
     )
 
 

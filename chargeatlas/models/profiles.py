@@ -63,10 +63,10 @@ def read_strictly(raw: DataFrame) -> StrictReading:
         values[name] = convert(document[key]) if convert else document[key]
         if convert:
             faults.append(F.when(document[key].isNotNull() & F.isnull(name), f"unreadable_{name}"))
-    judged = read_documents(raw).select("*", *named(values)).withColumn("reason", F.concat_ws(",", *faults))
+    assessed = read_documents(raw).select("*", *named(values)).withColumn("reason", F.concat_ws(",", *faults))
     is_clean = F.col("reason") == ""
     return StrictReading(
-        judged.where(is_clean).select(*_PROFILE), judged.where(~is_clean).select("station_cols", "reason")
+        assessed.where(is_clean).select(*_PROFILE), assessed.where(~is_clean).select("station_cols", "reason")
     )
 
 

@@ -8,7 +8,7 @@ equi-joined to one index row each: they are neither multiplied nor, while the in
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +24,7 @@ STRIPS_PER_DEGREE = 32
 BAND_DEGREES = 4
 # An edge counts as slightly wider than it is, for the points that touch it from the side.
 _MARGIN_DEGREES = 1e-4
-_SHAPE = ("shape", "label", "copies")
-_RING = ("polygon_number", "ring_number", "holds_north")
+_RING = ("area", "polygon_number", "ring_number", "holds_north")
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,7 +43,7 @@ class AreaIndex:
             areas.repartition(cores, wkt)
             .groupBy(wkt, F.struct(*labels).alias("label"))
             .agg(F.count("*").cast("int").alias("copies"))
-            .select(F.xxhash64(wkt).alias("shape"), "label", "copies", F.inline(parse_rings(F.col(wkt))))
+            .select(F.struct(F.xxhash64(wkt), "label", "copies").alias("area"), F.inline(parse_rings(F.col(wkt))))
         )
         cells = _gather_cells(_edges_by_strip(rings).repartition(cores, "_strip"))
         return cls(*concurrently(areas.sparkSession, lambda: broadcast_if_small(cells), _covering_labels))
@@ -69,12 +68,6 @@ class AreaIndex:
         return located.select(*points.columns, evaluated_once(self.covering_labels).alias(output))
 
 
-def _covering_labels() -> Column:
-    probe = _Probe(F.col("_lon"), F.col("_lat"), F.col("_offset"), Vector.named("_point_"))
-    labels = F.transform(F.filter("_shapes", probe.is_in), lambda shape: F.array_repeat(shape.label, shape.copies))
-    return F.coalesce(F.flatten(labels), F.array())
-
-
 def _in_strips(degrees: Column) -> Column:
     return degrees * STRIPS_PER_DEGREE
 
@@ -94,7 +87,11 @@ def _spans(edge: Column, lon: Column) -> Column:
 
 
 def _edges_by_strip(rings: DataFrame) -> DataFrame:
-    """One row per edge and strip that it passes through, with the edge turned to run eastwards."""
+    """One row per edge and strip that it passes through.
+
+    The ``edge`` runs eastwards. It holds its ends, its unit normal ``x``, ``y``, ``z``, and the part of
+    the strip's width that it occupies, from 0 at the western side to 1 at the eastern.
+    """
     eastwards = """
         if((lon2 >= lon1) != (abs(lon2 - lon1) > 180),
            struct(lon1 AS west, lat1 AS west_lat, lon2 AS east, lat2 AS east_lat),
@@ -114,12 +111,11 @@ def _edges_by_strip(rings: DataFrame) -> DataFrame:
     return (
         rings.withColumn("edges", ring_edges(F.col("lons"), F.col("lats")))
         .withColumn("holds_north", is_wide & (area_away_from_north(F.col("edges")) > 2 * math.pi))
-        .select(*_SHAPE, *_RING, F.inline_outer("edges"))
-        .selectExpr(*_SHAPE, *_RING, "180 - abs(180 - abs(lon2 - lon1)) AS width", f"inline(array({eastwards}))")
+        .select(*_RING, F.inline_outer("edges"))
+        .selectExpr(*_RING, "180 - abs(180 - abs(lon2 - lon1)) AS width", f"inline(array({eastwards}))")
         .select("*", *normal.aliased(), F.explode(F.sequence(F.floor(start), F.floor(end))).alias("strip"))
         .select(
             _wrapped(strip).alias("_strip"),
-            *_SHAPE,
             *_RING,
             (F.least("west_lat", "east_lat") - bulge).alias("south"),
             (F.greatest("west_lat", "east_lat") + bulge).alias("north"),
@@ -129,68 +125,64 @@ def _edges_by_strip(rings: DataFrame) -> DataFrame:
 
 
 def _gather_cells(edges: DataFrame) -> DataFrame:
-    """Nest edges into rings, rings into shapes and shapes into cells; partitioning by strip serves all three."""
+    """Nest edges into rings, and rings into the cells that they may cover; partitioning by strip serves both."""
     meridian = F.pmod((F.col("_strip") + 0.5) / STRIPS_PER_DEGREE + 180, F.lit(360)) - 180
     holds_north = F.col("holds_north")
     holds_south = (F.count_if(_spans(F.col("edge"), meridian)) % 2 == 1) != holds_north
-    rings = edges.groupBy("_strip", *_SHAPE, *_RING).agg(
-        F.when(holds_south, -90.0).otherwise(F.min("south")).alias("south"),
-        F.when(holds_north, 90.0).otherwise(F.max("north")).alias("north"),
-        F.collect_list("edge").alias("edges"),
-    )
-    shapes = rings.groupBy("_strip", *_SHAPE).agg(
-        F.min("south").alias("south"),
-        F.max("north").alias("north"),
-        F.collect_list(F.struct(*_RING, "edges")).alias("rings"),
-    )
     return (
-        shapes.withColumn("_band", F.explode(F.sequence(_band(F.col("south")), _band(F.col("north")))))
+        edges.groupBy("_strip", *_RING)
+        .agg(
+            F.when(holds_south, -90.0).otherwise(F.min("south")).alias("south"),
+            F.when(holds_north, 90.0).otherwise(F.max("north")).alias("north"),
+            F.collect_list("edge").alias("edges"),
+        )
+        .withColumn("_band", F.explode(F.sequence(_band(F.col("south")), _band(F.col("north")))))
         .groupBy("_strip", "_band")
-        .agg(F.collect_list(F.struct("label", "copies", "south", "north", "rings")).alias("_shapes"))
+        .agg(F.collect_list(F.struct(*_RING, "south", "north", "edges")).alias("_rings"))
     )
 
 
-@dataclass(frozen=True, eq=False)
-class _Probe:
-    """A point, and the tests of it against the shapes in its index cell."""
+def _covering_labels() -> Column:
+    """The labels of the areas that cover a point, from the ``_rings`` of its cell."""
+    lat = F.col("_lat")
+    rings = F.filter("_rings", lambda ring: (lat >= ring.south) & (lat <= ring.north))
+
+    def labels(verdicts: Column) -> Column:
+        def is_in_a_hole(polygon: Column) -> Column:
+            return F.exists(verdicts, lambda other: other.is_hole & other.encloses & (other.polygon == polygon))
 
-    lon: Column
-    lat: Column
-    offset_in_strip: Column
-    position: Vector
+        covers = F.filter(verdicts, lambda ring: ring.is_touched | (ring.encloses & ~is_in_a_hole(ring.polygon)))
+        areas = F.array_distinct(covers.polygon.area)
+        return F.flatten(F.transform(areas, lambda area: F.array_repeat(area.label, area.copies)))
 
-    def is_in(self, shape: Column) -> Column:
-        verdicts = F.transform(F.transform(shape.rings, self._near_meridian), self._verdict)
-        return (self.lat >= shape.south) & (self.lat <= shape.north) & F.exists(F.array(verdicts), self._is_covered)
+    return F.coalesce(_let(F.transform(rings, _verdict), labels), F.array())
 
-    def _near_meridian(self, ring: Column) -> Column:
-        offset = self.offset_in_strip
-        near = F.filter(ring.edges, lambda edge: (edge.from_offset <= offset) & (offset <= edge.to_offset))
-        return ring.withField("edges", near)
 
-    def _verdict(self, ring: Column) -> Column:
-        encloses = (F.size(F.filter(ring.edges, self._is_south_of)) % 2 == 1) != ring.holds_north
+def _verdict(ring: Column) -> Column:
+    """Whether a ring encloses or touches the point. Only its edges near the point's meridian are examined."""
+    lon, offset, point = F.col("_lon"), F.col("_offset"), Vector.named("_point_")
+
+    def lies_north(edge: Column) -> Column:
+        return (point.dot(Vector.of(edge)) < 0) & _spans(edge, lon)
+
+    def touches(edge: Column) -> Column:
+        normal = Vector.of(edge)
+        start, end = Vector.from_degrees(edge.west, edge.west_lat), Vector.from_degrees(edge.east, edge.east_lat)
+        is_on_circle = F.abs(point.dot(normal)) <= MILLIMETRE_KM / EARTH_RADIUS_KM
+        return is_on_circle & (distance_to_arc_km(point, start, end, normal) <= MILLIMETRE_KM)
+
+    def from_edges(edges: Column) -> Column:
         return F.struct(
-            F.when(encloses, ring.polygon_number).alias("enclosing_polygon"),
+            F.struct(ring.area.alias("area"), ring.polygon_number.alias("number")).alias("polygon"),
             (ring.ring_number > 1).alias("is_hole"),
-            F.exists(ring.edges, self._touches).alias("is_touched"),
+            ((F.size(F.filter(edges, lies_north)) % 2 == 1) != ring.holds_north).alias("encloses"),
+            F.exists(edges, touches).alias("is_touched"),
         )
 
-    @staticmethod
-    def _is_covered(verdicts: Column) -> Column:
-        def in_a_hole_of(outline: Column) -> Column:
-            polygon = outline.enclosing_polygon
-            return F.exists(verdicts, lambda ring: ring.is_hole & ring.enclosing_polygon.eqNullSafe(polygon))
+    near = F.filter(ring.edges, lambda edge: (edge.from_offset <= offset) & (offset <= edge.to_offset))
+    return _let(near, from_edges)
 
-        return F.exists(
-            verdicts, lambda ring: ring.is_touched | (ring.enclosing_polygon.isNotNull() & ~in_a_hole_of(ring))
-        )
-
-    def _is_south_of(self, edge: Column) -> Column:
-        return (self.position.dot(Vector.of(edge)) < 0) & _spans(edge, self.lon)
 
-    def _touches(self, edge: Column) -> Column:
-        normal = Vector.of(edge)
-        start, end = Vector.from_degrees(edge.west, edge.west_lat), Vector.from_degrees(edge.east, edge.east_lat)
-        is_on_circle = F.abs(self.position.dot(normal)) <= MILLIMETRE_KM / EARTH_RADIUS_KM
-        return is_on_circle & (distance_to_arc_km(self.position, start, end, normal) <= MILLIMETRE_KM)
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]

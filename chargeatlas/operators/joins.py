@@ -32,7 +32,7 @@ def _size_in_bytes(path: str, data_type: T.DataType, depth: int = 0) -> str:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks for a shuffle whose work far exceeds its bytes, by which Spark would size it."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

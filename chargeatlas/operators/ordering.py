@@ -107,6 +107,7 @@ def _slice_links(pieces: DataFrame, key: str, state: str, is_reported: Callable[
     in_order = Window.partitionBy(key).orderBy("slice")
     opening, previous = F.col("opening")[state], F.lag("closing").over(in_order)
     is_continued = previous.isNotNull() & opening.eqNullSafe(previous[state]) & is_reported(opening)
+    runs_before = F.sum("runs").over(in_order) - F.col("runs") - F.count_if("is_continued").over(in_order)
     return (
         pieces.groupBy(key, "slice")
         .agg(
@@ -115,13 +116,6 @@ def _slice_links(pieces: DataFrame, key: str, state: str, is_reported: Callable[
             F.max("run_number").alias("runs"),
         )
         .select("*", is_continued.alias("is_continued"), F.lead("opening").over(in_order).alias("first_of_next_slice"))
-        .select(
-            key,
-            "slice",
-            (
-                F.sum("runs").over(in_order) - F.col("runs") - F.count_if("is_continued").over(in_order)
-            ).alias("runs_before"),
-            "first_of_next_slice",
-        )
+        .select(key, "slice", runs_before.alias("runs_before"), "first_of_next_slice")
         .where((F.col("runs_before") != 0) | F.col("first_of_next_slice").isNotNull())
     )

@@ -111,15 +111,15 @@ class _Search:
         side = self._first_side()
         pairs, settled, sides = self._first_pairs(side), [], []
         while True:
-            judged, counts = materialise_measured(
-                self._judge(pairs, side), crowded=F.count_if("is_crowded"), pairs=F.count("*")
+            assessed, counts = materialise_measured(
+                self._assess(pairs, side), crowded=F.count_if("is_crowded"), pairs=F.count("*")
             )
             if counts["crowded"] < counts["pairs"] or not counts["pairs"]:
-                settled.append(judged.where("NOT is_crowded"))
+                settled.append(assessed.where("NOT is_crowded"))
                 sides.append(side)
             if not counts["crowded"]:
                 return self._rows_of(union_all(settled), sides)
-            pairs = self._split(judged.where("is_crowded"), side)
+            pairs = self._split(assessed.where("is_crowded"), side)
             side /= _SPLIT_PER_AXIS
 
     def _cell(self, side: float) -> Column:
@@ -151,7 +151,7 @@ class _Search:
             crowded = crowded.join(parts, f"{name}_cell")
         return crowded
 
-    def _judge(self, pairs: DataFrame, side: float) -> DataFrame:
+    def _assess(self, pairs: DataFrame, side: float) -> DataFrame:
         """Drop the pairs that cannot matter, and flag the point cells that are still too crowded to join."""
         apart, radii = chord_between("point.", "target."), F.expr("point.radius + target.radius") + _SLACK
         bounded = pairs.withColumns({"at_least": apart - radii, "at_most": apart + radii}).selectExpr(

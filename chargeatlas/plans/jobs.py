@@ -67,9 +67,10 @@ def publish_checked_tables(
 
 
 def rebuild_under_scenario(
-    spark: SparkSession, source: str, target: str | None = None, overrides: Mapping[
-        str, object
-    ] = HOME_CHARGING_SCENARIO
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    overrides: Mapping[str, object] = HOME_CHARGING_SCENARIO,
 ) -> DataFrame:
     """Rebuild the tables that depend on the assumptions under other values, and summarise each region.
 

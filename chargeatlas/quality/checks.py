@@ -54,18 +54,15 @@ def _labels(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     return literal_table(spark, records, "check int, model_name string, column_name string, check_name string")
 
 
-def _suspects(models: Mapping[str, DataFrame], checks: Sequence[Check], with_rows: bool = False) -> DataFrame:
-    """One ``(check, value)`` row for each model row and each check that it may break."""
+def _suspects(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """One ``(check, value, row)`` for each model row and each check that it may break."""
 
     def of_model(model: str) -> DataFrame:
         rows = models[model]
         entries = [check.suspect(number) for number, check in enumerate(checks) if check.model == model]
-        whole_row = [
-            F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("row")
-        ] if with_rows else []
-        return rows.withColumn(
-            "_entry", F.explode(F.array(*entries))
-        ).dropna(subset="_entry").select("_entry.*", *whole_row)
+        as_json = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+        suspected = rows.withColumn("_entry", F.explode(F.array(*entries))).where(F.isnotnull("_entry"))
+        return suspected.select("_entry.*", as_json.alias("row"))
 
     return union_all(map(of_model, dict.fromkeys(check.model for check in checks)))
 
@@ -82,7 +79,7 @@ def find_violations(models: Mapping[str, DataFrame], checks: Sequence[Check]) ->
         for number, check in enumerate(checks)
         if check.parent
     ]
-    suspects = _suspects(models, checks).withColumn("is_parent", F.lit(False))
+    suspects = _suspects(models, checks).selectExpr("check", "value", "false AS is_parent")
     return materialise(
         union_all([suspects, *parents])
         .groupBy("check", "value")
@@ -109,9 +106,9 @@ def offending_rows(
 ) -> DataFrame:
     """Every model row that breaks a check, as JSON beside the check's names.
 
-    Uniqueness and relationships cannot be judged from one row, so they need the checks' ``violations``.
+    Uniqueness and relationships cannot be told from one row, so they need the checks' ``violations``.
     """
-    suspects = _suspects(models, checks, with_rows=True)
+    suspects = _suspects(models, checks)
     if any(check.kind in (UNIQUE, RELATIONSHIPS) for check in checks):
         found = find_violations(models, checks) if violations is None else violations
         broken = broadcast_if_small(found.select(F.col("check").alias("_check"), F.col("value").alias("_value")))

@@ -52,14 +52,15 @@ def split_register(register: DataFrame, regions: DataFrame) -> Split:
         "unknown_region": F.isnull("is_official"),
         "no_motive_power": F.isnull("motive_power"),
     }
-    judged = (
+    assessed = (
         staged.join(_repeated(staged, "vehicle_id", "is_repeated"), "vehicle_id", "left")
         .join(official, "district_name", "left")
         .withColumn("reasons", _reasons(faults))
     )
     is_sound = F.col("reasons") == ""
     return Split(
-        judged.where(is_sound).select(staged.drop("raw").columns), judged.where(~is_sound).select("raw.*", "reasons")
+        assessed.where(is_sound).select(staged.drop("raw").columns),
+        assessed.where(~is_sound).select("raw.*", "reasons"),
     )
 
 
@@ -74,13 +75,13 @@ def split_stations(documents: DataFrame) -> Split:
         "no_point": F.isnull("point_lon"),
         "bad_date": F.isnull("first_operation_date"),
     }
-    judged = (
+    assessed = (
         staged.join(_repeated(staged, "station_id", "has_repeated_id"), "station_id", "left")
         .join(_repeated(staged, "station_global_id", "has_repeated_global_id"), "station_global_id", "left")
         .withColumn("reasons", F.when(F.col("is_object"), _reasons(faults)).otherwise("not_an_object"))
     )
     is_sound = F.col("reasons") == ""
     return Split(
-        judged.where(is_sound).select(staged.drop("station_cols", "is_object").columns),
-        judged.where(~is_sound).select("station_id", "station_cols", "reasons"),
+        assessed.where(is_sound).select(staged.drop("station_cols", "is_object").columns),
+        assessed.where(~is_sound).select("station_id", "station_cols", "reasons"),
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chargeatlas.operators.frames import literal_table
+from chargeatlas.operators.joins import shuffle_width
 from chargeatlas.plans.graph import Models
 from chargeatlas.sources.keyed import KeyedTable
 from chargeatlas.sources.store import TableStore, Version
@@ -75,7 +76,8 @@ class StreamJob(ABC):
         )
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         writer = self.sink(writer)
-        with _defaults(self.store.spark, _STATE_ON_DISK):
+        spark = self.store.spark
+        with _defaults(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -22,9 +22,12 @@ STREAM_JOBS = (
 
 
 def _catch_up(
-    job: type[
-        StreamJob
-    ], spark: SparkSession, source: str, target: str | None, batches: int, settings: Settings | None = None
+    job: type[StreamJob],
+    spark: SparkSession,
+    source: str,
+    target: str | None,
+    batches: int,
+    settings: Settings | None = None,
 ) -> DataFrame:
     store = TableStore.at(spark, target)
     return job(store, Models.over(spark, source, settings)).catch_up(replay(store, source, job.feed, batches))

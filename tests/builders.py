@@ -30,9 +30,12 @@ def group(kw: object = 50, status: str = "Operative", count: object = 1, current
 
 
 def station(
-    number: object, lon: object = 174.5, lat: object = -40.5, opened: object = "1/1/2020", groups: Sequence[str] = (
-        group(),
-    ), **keys: object
+    number: object,
+    lon: object = 174.5,
+    lat: object = -40.5,
+    opened: object = "1/1/2020",
+    groups: Sequence[str] = (group(),),
+    **keys: object,
 ) -> dict[str, str]:
     document = {
         "OBJECTID": number,
@@ -73,13 +76,8 @@ def box(west: float, south: float, east: float, north: float) -> str:
 
 def boundary(name: str | None, *rings: str, **columns: str | None) -> dict[str, str | None]:
     wkt = f"POLYGON({', '.join(rings)})"
-    return {
-        "tla_code": name,
-        "tla_name": name,
-        "tla_name_ascii": name,
-        "boundary_year": "2023",
-        "boundary_wkt": wkt,
-    } | columns
+    names = dict.fromkeys(["tla_code", "tla_name", "tla_name_ascii"], name)
+    return {**names, "boundary_year": "2023", "boundary_wkt": wkt, **columns}
 
 
 def change(

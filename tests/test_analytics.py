@@ -45,9 +45,8 @@ def test_the_budget_is_shared_as_if_one_charger_at_a_time(spark, regions, budget
     balance = balance_of(
         spark, [(name, month, *amounts) for name, amounts in regions.items() for month in (OCTOBER, NOVEMBER)]
     )
-    assert dict(
-        tuples(planning.allocate_chargers(balance, budget, SupplyRules()), "tla_name", "chargers_added")
-    ) == added
+    allocation = planning.allocate_chargers(balance, budget, SupplyRules())
+    assert dict(tuples(allocation, "tla_name", "chargers_added")) == added
 
 
 def test_a_forecast_keeps_constants_never_falls_below_zero_and_needs_two_months(spark):
@@ -122,7 +121,7 @@ def test_frequent_models_stand_out_from_a_tail_longer_than_the_sketch(spark):
         frame(spark, rows, "ev_type string, vehicle_make string, vehicle_model string"), 0.01
     )
     assert tuples(found) == [
-        (
-            "BEV", *model, pytest.approx(count, abs=200), 100_000
-        ) for model, count in sorted(leaders.items()) if count >= 1000
+        ("BEV", *model, pytest.approx(count, abs=200), 100_000)
+        for model, count in sorted(leaders.items())
+        if count >= 1000
     ]

@@ -20,11 +20,9 @@ def source(tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "job", [
-        jobs.balance_incremental_refresh,
-        jobs.station_history,
-        jobs.demand_as_of_month,
-    ], ids=lambda job: job.__name__
+    "job",
+    [jobs.balance_incremental_refresh, jobs.station_history, jobs.demand_as_of_month],
+    ids=lambda job: job.__name__,
 )
 def test_tangled_feeds(spark, source, job):
     assert_matches_sql(job(spark, source), statement(job.__name__), source)

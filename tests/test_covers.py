@@ -83,9 +83,8 @@ def winds_around(outline, point):
     vertices, (position,) = unit_vectors(outline), unit_vectors([point])
     following = np.roll(vertices, -1, axis=0)
     turns = np.arctan2(
-        np.cross(vertices, following) @ position, (
-            vertices * following
-        ).sum(axis=1) - (vertices @ position) * (following @ position)
+        np.cross(vertices, following) @ position,
+        (vertices * following).sum(axis=1) - (vertices @ position) * (following @ position),
     )
     return abs(turns.sum()) > math.pi
 

@@ -84,9 +84,8 @@ def test_months_roll_over_within_the_calendar(spark):
 def test_month_ranges_behave_like_sets_of_months(ends, count):
     first, last, other_first, other_last = (shift_month(date(2019, 11, 1), end) for end in ends)
     shared = set(range(ends[0], ends[1] + 1)) & set(range(ends[2], ends[3] + 1))
-    assert len(
-        MonthRange(first, last).overlap(MonthRange(other_first, other_last)).head(count)
-    ) == min(len(shared), count)
+    overlap = MonthRange(first, last).overlap(MonthRange(other_first, other_last))
+    assert len(overlap.head(count)) == min(len(shared), count)
 
 
 def test_polygon_text_is_valid_only_if_every_ring_is(spark):

@@ -27,14 +27,12 @@ def scattered_points():
 
     def around(lon, lat, spread, count):
         return [
-            (
-                round((draw.gauss(lon, spread) + 180) % 360 - 180, 6), round(draw.gauss(lat, spread), 6)
-            ) for _ in range(count)
+            (round((draw.gauss(lon, spread) + 180) % 360 - 180, 6), round(draw.gauss(lat, spread), 6))
+            for _ in range(count)
         ]
 
-    points = around(175, -41, 3, 150) + around(
-        180, -45, 0.012, 120
-    ) + around(170, -40, 0.0004, 80) + [(170.0, -40.0)] * 150
+    points = around(175, -41, 3, 150) + around(180, -45, 0.012, 120) + around(170, -40, 0.0004, 80)
+    points += [(170.0, -40.0)] * 150
     points += [(180.0, -30.0), (-180.0, -30.0), (0.0, 0.0), (10.0, 90.0), (50.0, 90.0)]
     points += [(160 + step * 0.004, 0.0) for step in range(25)]
     draw.shuffle(points)

@@ -90,9 +90,8 @@ def test_zones_across_longitude_180_are_compact_and_settled(spark):
     def least_cost(members):
         return 2 * len(members) - 2 * np.linalg.norm(members.sum(axis=0))
 
-    assert zones.zone_id.nunique() == 20 and (
-        zones.groupby("zone_id").station_id.transform("min") == zones.zone_id
-    ).all()
+    assert zones.zone_id.nunique() == 20
+    assert (zones.groupby("zone_id").station_id.transform("min") == zones.zone_id).all()
     assert costs == pytest.approx(((positions[:, None] - np.unique(centres, axis=0)) ** 2).sum(axis=2).min(axis=1))
     assert sum(least_cost(positions[zones.zone_id == zone]) for zone in set(zones.zone_id)) >= 0.99 * costs.sum()
     assert costs.sum() <= 0.08 * least_cost(positions)

@@ -165,9 +165,8 @@ def test_strict_profiles_quarantine_what_does_not_convert(spark, tmp_path, store
     ]
     source = write_source(tmp_path, charging_station=documents)
     profiles = jobs.strict_station_profiles(spark, source, store.root)
-    assert tuples(
-        profiles, "station_id", "avg_kw_for_operative", "operative_connector_count"
-    ) == [(1, Decimal("28.5"), 6)]
+    shown = ("station_id", "avg_kw_for_operative", "operative_connector_count")
+    assert tuples(profiles, *shown) == [(1, Decimal("28.5"), 6)]
     assert tuples(store.read("rejected_station_profiles"), "reason") == [
         ("not_an_object",),
         ("unreadable_first_operational_date,unreadable_is_24_hours",),

@@ -111,7 +111,6 @@ def test_spelling_keys_miss_no_pair_within_the_limit(spark):
     for limit in (2, 3):
         probes = rows.select(F.col("word").alias("a"), F.explode(probe_keys(F.col("word"), limit)).alias("key"))
         filed = rows.select(F.col("word").alias("b"), F.explode(segment_keys(F.col("word"), limit)).alias("key"))
-        found = probes.join(filed, "key").select(
-            "a", "b", edit_distance("a", "b", limit).alias("edits")
-        ).dropna().distinct()
+        candidates = probes.join(filed, "key").select("a", "b", edit_distance("a", "b", limit).alias("edits"))
+        found = candidates.dropna().distinct()
         assert tuples(found) == [pair for pair in distances if pair[2] <= limit]

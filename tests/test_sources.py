@@ -78,9 +78,8 @@ def test_lines_that_are_no_json_object_are_quarantined(store, tmp_path):
 
 
 def test_catalog_tables_are_conformed_and_a_missing_column_stops_the_job(spark):
-    spark.sql(
-        """SELECT parse_json('{"OBJECTID": 1}') AS STATION_COLS, 1 AS extra"""
-    ).createGlobalTempView("charging_station")
+    variants = spark.sql("""SELECT parse_json('{"OBJECTID": 1}') AS STATION_COLS, 1 AS extra""")
+    variants.createGlobalTempView("charging_station")
     spark.sql("SELECT '1' AS objectid").createGlobalTempView(VEHICLES)
     sources = Sources.in_catalog(spark, "global_temp")
     assert tuples(sources.stations) == [('{"OBJECTID":1}',)]
