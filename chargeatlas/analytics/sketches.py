@@ -11,6 +11,7 @@ from chargeatlas.analytics.fleet import MODEL, with_canonical_model
 from chargeatlas.analytics.labels import ALL
 from chargeatlas.models.stations import region_or_unmatched
 from chargeatlas.operators.frames import union_all
+from chargeatlas.session import HASH_MORE_GROUPS, default_settings
 from chargeatlas.sources.store import TableStore
 
 FLEET_SUMMARIES = "fleet_summaries"
@@ -58,7 +59,8 @@ def add_load(store: TableStore, vehicles: DataFrame, load: str) -> DataFrame:
     summaries = summarise_fleet(vehicles)
     if loads:
         summaries = merge_summaries(union_all([store.read(FLEET_SUMMARIES), summaries]))
-    return store.write(FLEET_SUMMARIES, summaries, loads=[*loads, load])
+    with default_settings(store.spark, HASH_MORE_GROUPS):
+        return store.write(FLEET_SUMMARIES, summaries, loads=[*loads, load])
 
 
 def estimate_fleet(summaries: DataFrame) -> DataFrame:

@@ -82,21 +82,27 @@ class FeedTable:
 
     ``identify`` adds the ``key`` column to raw records. ``derive`` turns raw records, with their
     ``change_id``, into table rows. The position of each id's deciding change is stored even after a
-    deletion, so an older change that arrives late is recognised and ignored.
+    deletion, so an older change that arrives late is recognised and ignored. ``settings`` are those that
+    ``derive`` depends on: rows derived under different ones must not mix.
     """
 
-    def __init__(self, store: TableStore, name: str, key: str, identify: Transform, derive: Transform) -> None:
+    def __init__(
+        self, store: TableStore, name: str, key: str, identify: Transform, derive: Transform, settings: object = None
+    ) -> None:
         self.table = KeyedTable(store, name, [key])
         self._key = key
         self._identify = identify
         self._derive = derive
+        self._settings = repr(settings)
+        if (stored := self.table.notes.get("settings", self._settings)) != self._settings:
+            raise ValueError(f"{name} was built under {stored}; use a new target for other settings")
 
     def start_from(self, snapshot: Callable[[], DataFrame]) -> None:
         """Store the snapshot's rows. If the table exists already, the snapshot is not even opened."""
         if not self.table.exists:
             rows = self._derive(snapshot().withColumn("change_id", F.lit(None).cast("long")))
             position = F.lit(None).cast("struct<changed_at:timestamp_ntz,change_id:long>")
-            self.table.create(rows.withColumn("_position", position))
+            self.table.create(rows.withColumn("_position", position), settings=self._settings)
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply the changes that are newer than what the table reflects. If there are none, nothing is written."""

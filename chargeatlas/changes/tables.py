@@ -23,12 +23,12 @@ from chargeatlas.sources.store import TableStore
 from chargeatlas.sources.tables import REGISTER_COLUMNS
 
 
-def vehicle_table(store: TableStore, name: str, derive: Transform) -> FeedTable:
-    return FeedTable(store, name, "vehicle_id", with_vehicle_id, derive)
+def vehicle_table(store: TableStore, name: str, derive: Transform, settings: object = None) -> FeedTable:
+    return FeedTable(store, name, "vehicle_id", with_vehicle_id, derive, settings)
 
 
-def station_table(store: TableStore, name: str, derive: Transform) -> FeedTable:
-    return FeedTable(store, name, "station_id", with_station_id, derive)
+def station_table(store: TableStore, name: str, derive: Transform, settings: object = None) -> FeedTable:
+    return FeedTable(store, name, "station_id", with_station_id, derive, settings)
 
 
 def current_register(store: TableStore) -> FeedTable:
@@ -55,7 +55,7 @@ def current_ev_dimension(store: TableStore, assumptions: Assumptions) -> FeedTab
     def derive(records: DataFrame) -> DataFrame:
         return ev_dimension(select_evs(stage_vehicles(records)), assumptions)
 
-    return vehicle_table(store, f"current_{DIM_EV}", derive)
+    return vehicle_table(store, f"current_{DIM_EV}", derive, assumptions)
 
 
 def current_connector_dimension(store: TableStore, regions: AreaIndex) -> FeedTable:
@@ -77,7 +77,7 @@ class CurrentBalance:
     def __init__(self, store: TableStore, models: Models) -> None:
         self._models = models
         self._vehicles = vehicle_table(store, "current_demand_facts", lambda rows: demand_facts(stage_vehicles(rows)))
-        self._stations = station_table(store, "current_supply_facts", self._supply_facts)
+        self._stations = station_table(store, "current_supply_facts", self._supply_facts, models.settings.supply_rules)
         self._balance = KeyedTable(store, f"current_{BALANCE}", ["rate_sk"])
 
     def start(self) -> None:

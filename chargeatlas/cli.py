@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("chargeatlas").setLevel(logging.INFO)
     try:
         return options.command(options)
-    except (UsageError, SourceError, RejectedDocumentsError) as error:
+    except (UsageError, SourceError, RejectedDocumentsError, FileNotFoundError) as error:
         parser.error(str(error))
 
 

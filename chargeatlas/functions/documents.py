@@ -35,22 +35,24 @@ def object_fields(document: Column, keys: Iterable[str]) -> Column:
     return F.explode_outer(_parse_object(document, f"struct<{fields}>"))
 
 
-def object_value_types(document: Column) -> Column:
-    """Generate one row per well-formed object: its top-level ``(json_key, json_type)`` pairs in written order."""
+def object_entries(document: Column) -> Column:
+    """Generate one row per well-formed object: its top-level entries, for ``entry_key`` and ``entry_type``."""
     # Every string gets a leading "s", so that a quoted number still differs from a number once both are text.
     marked = F.regexp_replace(document, _JSON_STRING, '"s$1"')
+    return F.explode(F.transform(_parse_object(marked, "map<string,string>"), lambda values: F.map_entries(values)))
 
-    def describe(entry: Column) -> Column:
-        first = F.substring(entry["value"], 1, 1)
-        json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == "s", "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("json_key"), json_type.alias("json_type"))
-
-    objects = _parse_object(marked, "map<string,string>")
-    return F.explode(F.transform(objects, lambda values: F.transform(F.map_entries(values), describe)))
+
+def entry_key(entry: Column) -> Column:
+    return F.substr(entry["key"], F.lit(2))
+
+
+def entry_type(entry: Column) -> Column:
+    first = F.substring(entry["value"], 1, 1)
+    return (
+        F.when(first == "s", "string")
+        .when(first.isNull(), "null")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )

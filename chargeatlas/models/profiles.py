@@ -19,6 +19,7 @@ from chargeatlas.functions.parsing import (
 )
 from chargeatlas.models.stations import read_documents
 from chargeatlas.operators.frames import named
+from chargeatlas.operators.lineage import materialise
 
 # Profile column: its document key and its converter. Text has none and stays untouched.
 _PROFILE: dict[str, tuple[str, Converter | None]] = {
@@ -63,8 +64,13 @@ def read_strictly(raw: DataFrame) -> StrictReading:
         values[name] = convert(document[key]) if convert else document[key]
         if convert:
             faults.append(F.when(document[key].isNotNull() & F.isnull(name), f"unreadable_{name}"))
-    assessed = read_documents(raw).select("*", *named(values)).withColumn("reason", F.concat_ws(",", *faults))
     is_clean = F.col("reason") == ""
+    assessed = materialise(
+        read_documents(raw)
+        .select("*", *named(values))
+        .withColumn("reason", F.concat_ws(",", *faults))
+        .select(*_PROFILE, "reason", F.when(~is_clean, F.col("station_cols")).alias("station_cols"))
+    )
     return StrictReading(
         assessed.where(is_clean).select(*_PROFILE), assessed.where(~is_clean).select("station_cols", "reason")
     )

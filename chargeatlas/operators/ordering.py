@@ -24,9 +24,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], ordinal: str, group_ordin
     """Number all rows from zero, ascending with nulls last, and again within each value of the first column."""
     ascending = [F.asc_nulls_last(name) for name in order]
     # The input partition breaks ties, so that even a mass of equal rows is spread over several slices.
+    unsorted = materialise(rows.withColumn("_origin", F.spark_partition_id()))
     sliced = materialise(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(shuffle_width(rows.sparkSession), *ascending, "_origin")
+        unsorted.repartitionByRange(shuffle_width(rows.sparkSession), *ascending, "_origin")
         .sortWithinPartitions(*ascending)
         .select(
             *rows.columns,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Sequence
 from copy import copy
 from functools import partial
@@ -23,6 +24,8 @@ from chargeatlas.sources.tables import BOUNDARIES, STATIONS, VEHICLES, table_pat
 STORED_TABLES = (DIM_EV, DIM_CONNECTOR, BALANCE)
 VIEWS = tuple(model for model in WAREHOUSE_MODELS if model not in STORED_TABLES)
 
+logger = logging.getLogger(__name__)
+
 
 class Warehouse:
     """One run that builds the models of the tables in ``source`` into ``store``.
@@ -53,9 +56,13 @@ class Warehouse:
     def finish(self, tables: Sequence[str] = STORED_TABLES) -> None:
         """Build, in order, the tables that are missing or were built from other sources or settings."""
         for table in tables:
-            if self.store.notes(table).get("fingerprint") != self._fingerprint(table):
+            if not self.is_finished(table):
                 self._write(table)
 
+    def is_finished(self, table: str) -> bool:
+        """Whether the stored table was built from this run's sources and settings."""
+        return self.store.notes(table).get("fingerprint") == self._fingerprint(table)
+
     def publish_checked(self) -> DataFrame:
         """Build each table out of sight, and publish it only if it passes its own declared checks.
 
@@ -74,6 +81,8 @@ class Warehouse:
         Session views have no schema, so the staging models are grouped by a second name, ``stage_<model>``.
         """
         published = {table: self.store.read(table) for table in STORED_TABLES}
+        if outdated := [table for table in STORED_TABLES if not self.is_finished(table)]:
+            logger.warning("%s were built from other sources or settings than the views", outdated)
         published |= self.models.build(view for view in VIEWS if view != FACT)
         published[FACT] = mismatch_fact(published[BALANCE], self.models.boundaries, self.models.settings.calendar)
         for model, rows in published.items():

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.connectors import ConnectorGroup, connector_groups, total_of
-from chargeatlas.functions.documents import object_value_types
+from chargeatlas.functions.documents import entry_key, entry_type, object_entries
 from chargeatlas.functions.energy import kwh_or_zero
 from chargeatlas.functions.months import MonthRange
 from chargeatlas.functions.parsing import Converter, to_whole_number
@@ -25,16 +25,17 @@ from chargeatlas.sources.tables import STATIONS, VEHICLES
 
 def schema_drift(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count the documents of each table by top-level key and JSON type. A repeated key counts by its last value."""
-    entries, keys = F.col("entries"), F.col("entries.json_key")
+    entries, keys = F.col("entries"), F.col("entries.key")
 
     def is_last_of_key(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["json_key"])
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
 
     has_repeats = F.size(F.array_distinct(keys)) < F.size(entries)
     return (
         union_all(rows.select(F.lit(name).alias("source_table"), "station_cols") for name, rows in tables.items())
-        .select("source_table", object_value_types(F.col("station_cols")).alias("entries"))
-        .select("source_table", F.inline(F.when(has_repeats, F.filter(entries, is_last_of_key)).otherwise(entries)))
+        .select("source_table", object_entries(F.col("station_cols")).alias("entries"))
+        .withColumn("entry", F.explode(F.when(has_repeats, F.filter(entries, is_last_of_key)).otherwise(entries)))
+        .withColumns({"json_key": entry_key(F.col("entry")), "json_type": entry_type(F.col("entry"))})
         .groupBy("source_table", "json_key", "json_type")
         .agg(F.count("*").alias("document_count"))
         .withColumn("is_expected", F.col("json_key").isin(*DOCUMENT_KEYS))

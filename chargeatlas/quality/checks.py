@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +38,20 @@ class Check:
         """The models that the check reads."""
         return [self.model, self.parent[0]] if self.parent else [self.model]
 
-    def suspect(self, number: int) -> Column:
-        """``(check, value)`` for a row that may break the rule; null for one that cannot."""
-        value = self.expression or self.column
-        if self.kind == NOT_NULL:
-            return F.expr(f"if({value} IS NULL, struct({number} AS check, string(NULL) AS value), NULL)")
-        entry = F.expr(f"if({value} IS NULL, NULL, struct({number} AS check, string({value}) AS value))")
-        return F.when(~F.expr(value).isin(*self.allowed), entry) if self.kind == ACCEPTED_VALUES else entry
+    @property
+    def needs_other_rows(self) -> bool:
+        """Whether a row alone cannot show that it breaks the rule."""
+        return self.kind in (UNIQUE, RELATIONSHIPS)
+
+    @property
+    def value(self) -> str:
+        return self.expression or self.column
+
+    def is_suspect(self) -> Column:
+        """Whether a row may break the rule."""
+        if self.kind == ACCEPTED_VALUES:
+            return ~F.expr(self.value).isin(*self.allowed)
+        return F.expr(f"{self.value} IS NULL" if self.kind == NOT_NULL else f"{self.value} IS NOT NULL")
 
 
 def _labels(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
@@ -58,10 +67,18 @@ def _suspects(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
     """One ``(check, value, row)`` for each model row and each check that it may break."""
 
     def of_model(model: str) -> DataFrame:
+        entries = {
+            check: F.when(check.is_suspect(), F.expr(f"({number} AS check, string({check.value}) AS value)"))
+            for number, check in enumerate(checks)
+            if check.model == model
+        }
+        breaches = (check.is_suspect() for check in entries if not check.needs_other_rows)
+        always = [entry for check, entry in entries.items() if check.needs_other_rows]
+        # Most rows pass all the checks that look at them alone, and are then listed for the others only.
+        listed = F.when(reduce(or_, breaches, F.lit(False)), F.array(*entries.values())).otherwise(F.array(*always))
         rows = models[model]
-        entries = [check.suspect(number) for number, check in enumerate(checks) if check.model == model]
         as_json = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
-        suspected = rows.withColumn("_entry", F.explode(F.array(*entries))).where(F.isnotnull("_entry"))
+        suspected = rows.withColumn("_entry", F.explode(listed)).where(F.isnotnull("_entry"))
         return suspected.select("_entry.*", as_json.alias("row"))
 
     return union_all(map(of_model, dict.fromkeys(check.model for check in checks)))
@@ -109,26 +126,22 @@ def offending_rows(
     Uniqueness and relationships cannot be told from one row, so they need the checks' ``violations``.
     """
     suspects = _suspects(models, checks)
-    if any(check.kind in (UNIQUE, RELATIONSHIPS) for check in checks):
+    if any(check.needs_other_rows for check in checks):
         found = find_violations(models, checks) if violations is None else violations
         broken = broadcast_if_small(found.select(F.col("check").alias("_check"), F.col("value").alias("_value")))
         suspects = suspects.join(broken, F.expr("check = _check AND value <=> _value"), "left_semi")
     return suspects.join(F.broadcast(_labels(suspects.sparkSession, checks)), "check").select(*CHECK_LABELS, "row")
 
 
-def count_missing(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """For each checked column, the rows of its model and those among them where it is null."""
-
-    def of_model(model: str) -> DataFrame:
-        counts = ", ".join(
-            f"'{check.column}', count_if({check.expression or check.column} IS NULL)"
-            for check in checks
-            if check.model == model
-        )
-        return models[model].selectExpr(f"'{model}' AS model_name", "count(*) AS row_count", f"map({counts}) AS nulls")
-
+def count_offenders(models: Mapping[str, DataFrame], checks: Sequence[Check], offenders: DataFrame) -> DataFrame:
+    """For each check, the number of rows in its model and the number of them among the ``offending_rows``."""
+    sizes = union_all(
+        rows.agg(F.lit(model).alias("model_name"), F.count("*").alias("row_count")) for model, rows in models.items()
+    )
+    failures = offenders.groupBy(*CHECK_LABELS).count()
     return (
-        union_all(map(of_model, dict.fromkeys(check.model for check in checks)))
-        .select("*", F.explode("nulls").alias("column_name", "failures"))
-        .select("model_name", "column_name", "row_count", "failures")
+        _labels(offenders.sparkSession, checks)
+        .join(sizes, "model_name")
+        .join(failures, CHECK_LABELS, "left")
+        .select(*CHECK_LABELS, "row_count", F.zeroifnull("count").alias("failures"))
     )

@@ -15,7 +15,7 @@ from chargeatlas.quality.checks import (
     RELATIONSHIPS,
     UNIQUE,
     Check,
-    count_missing,
+    count_offenders,
     find_violations,
     offending_rows,
     summarise,
@@ -51,8 +51,8 @@ def missing_values(spark: SparkSession, source: str, target: str | None = None)
     """Count the nulls in every required column, and store the rows that have them."""
     checks = checks_of_kind(NOT_NULL)
     models = _checked_models(spark, source, checks)
-    TableStore.at(spark, target).write("rows_with_missing_values", offending_rows(models, checks))
-    return count_missing(models, checks)
+    offenders = TableStore.at(spark, target).write("rows_with_missing_values", offending_rows(models, checks))
+    return count_offenders(models, checks, offenders).drop("check_name")
 
 
 def repeated_keys(spark: SparkSession, source: str) -> DataFrame:

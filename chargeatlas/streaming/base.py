@@ -7,16 +7,14 @@ remembers each ``change_id`` therefore grows with the feed, and is kept on disk
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chargeatlas.operators.frames import literal_table
 from chargeatlas.operators.joins import shuffle_width
 from chargeatlas.plans.graph import Models
+from chargeatlas.session import default_settings
 from chargeatlas.sources.keyed import KeyedTable
 from chargeatlas.sources.store import TableStore, Version
 from chargeatlas.sources.tables import declared_schema
@@ -27,21 +25,6 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_STARTING = Lock()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as a query needs to copy them."""
-    with _STARTING:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
 
 
 class StreamJob(ABC):
@@ -77,7 +60,7 @@ class StreamJob(ABC):
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         writer = self.sink(writer)
         spark = self.store.spark
-        with _defaults(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}):
+        with default_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -24,13 +24,13 @@ def replay(store: TableStore, source: str, table: str, batches: int) -> DataFram
     """Stream a whole stored table in about that many batches, for a backfill.
 
     A folder of enough files is read where it lies. A table of fewer files is first copied into the
-    store, once, as smaller files in the same order.
+    store as smaller files in the same order, and a resumed run goes on with that copy.
     """
     rows, folder = Sources.in_folder(store.spark, source).table(table), table_path(store.spark, source, table)
-    if len(rows.inputFiles()) < max(batches, 2):
-        copy = f"replayed_{table}"
-        if not store.exists(copy):
-            store.publish(store.draft(copy, rows, maxRecordsPerFile=math.ceil(rows.count() / batches)))
+    copy = f"replayed_{table}"
+    if len(rows.inputFiles()) < max(batches, 2) and not store.exists(copy):
+        store.publish(store.draft(copy, rows, maxRecordsPerFile=math.ceil(rows.count() / batches)))
+    if store.exists(copy):
         rows, (folder,) = store.read(copy), store.paths(store.current(copy))
     files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MAX_FILES_PER_BATCH)
     return read_feed(store.spark, folder, table, files_per_batch)

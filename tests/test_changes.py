@@ -8,6 +8,7 @@ from chargeatlas.changes import jobs, tables
 from chargeatlas.changes.feeds import deliveries
 from chargeatlas.crosscheck import statement
 from chargeatlas.plans.graph import Models
+from chargeatlas.settings import Assumptions
 from chargeatlas.sources.tables import BOUNDARIES, Sources
 from tests import random_feeds, worked_example
 from tests.builders import change, station, tuples, vehicle, write_source
@@ -69,3 +70,9 @@ def test_a_refresh_needs_no_snapshot_and_removes_months_that_fall_out_of_range(s
         (date(2020, 2, 1), 0),
         (date(2020, 3, 1), 22 * 8 * 31),
     ]
+
+
+def test_a_dimension_is_not_continued_under_other_assumptions(spark, example, store):
+    tables.current_ev_dimension(store, Assumptions()).start_from(lambda: Sources.in_folder(spark, example).vehicles)
+    with pytest.raises(ValueError, match="new target"):
+        tables.current_ev_dimension(store, Assumptions(bev_battery_capacity_kwh=75))

@@ -17,7 +17,7 @@ def versions(store):
     return {table: store.current(table) for table in STORED_TABLES}
 
 
-def test_a_build_publishes_every_model_and_a_scenario_replaces_only_what_it_affects(spark, example, store):
+def test_a_build_publishes_every_model_and_a_scenario_replaces_only_what_it_affects(spark, example, store, caplog):
     counts = {model: (kind, rows) for model, kind, rows in tuples(jobs.build_warehouse(spark, example, store.root))}
     assert len(counts) == 17
     assert {model: rows for model, (kind, rows) in counts.items() if kind == "table"} == {
@@ -37,6 +37,9 @@ def test_a_build_publishes_every_model_and_a_scenario_replaces_only_what_it_affe
     ]
     assert [table for table in STORED_TABLES if store.current(table) == before[table]] == [DIM_CONNECTOR]
 
+    assert main(["sql", "--source", example, "--target", store.root, "SELECT * FROM dim_month"]) == 0
+    assert "built from other sources or settings" in caplog.text
+
 
 def test_a_stopped_build_resumes_without_redoing_finished_tables(spark, tmp_path, store, monkeypatch):
     source = write_source(tmp_path, **worked_example.TABLES)
