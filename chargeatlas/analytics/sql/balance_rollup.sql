@@ -7,7 +7,9 @@ WITH totals AS (
     GROUP BY 1, 2
 )
 SELECT this.*, this.supply_kwh / nullif(this.demand_kwh, 0) AS supply_ratio,
-       this.demand_kwh / this.region_months / nullif(earlier.demand_kwh / earlier.region_months, 0) AS demand_growth_factor,
-       this.supply_kwh / this.region_months / nullif(earlier.supply_kwh / earlier.region_months, 0) AS supply_growth_factor
+       this.demand_kwh / this.region_months / nullif(earlier.demand_kwh / earlier.region_months, 0)
+           AS demand_growth_factor,
+       this.supply_kwh / this.region_months / nullif(earlier.supply_kwh / earlier.region_months, 0)
+           AS supply_growth_factor
 FROM totals AS this
 LEFT JOIN totals AS earlier ON earlier.tla_name = this.tla_name AND earlier.year_number = this.year_number - 1

@@ -3,7 +3,8 @@ WITH recent AS (
     FROM regional_balance
     QUALIFY dense_rank() OVER (ORDER BY month_date DESC) <= 24
 ), fits AS (
-    SELECT tla_name, covar_pop(estimated_ev_demand_kwh, t) / var_pop(t) AS slope, avg(estimated_ev_demand_kwh) AS mean_kwh,
+    SELECT tla_name, covar_pop(estimated_ev_demand_kwh, t) / var_pop(t) AS slope,
+           avg(estimated_ev_demand_kwh) AS mean_kwh,
            max(t) - avg(t) AS lead_months, max(month_date) AS last_month,
            arg_max(monthly_theoretical_output_kwh / day(last_day(month_date)), t) AS daily_kwh
     FROM recent

@@ -12,7 +12,8 @@ SELECT centre AS tla_name, month_date, count(*) - 1 AS neighbour_count,
        sum(estimated_ev_demand_kwh)::DECIMAL(24, 2) AS pooled_demand_kwh,
        sum(monthly_theoretical_output_kwh)::DECIMAL(24, 2) AS pooled_supply_kwh,
        pooled_supply_kwh / nullif(pooled_demand_kwh, 0) AS pooled_ratio,
-       bool_or(centre = pools.tla_name AND supply_demand_gap_kwh < 0) AND pooled_supply_kwh >= pooled_demand_kwh AS is_relieved
+       bool_or(centre = pools.tla_name AND supply_demand_gap_kwh < 0) AND pooled_supply_kwh >= pooled_demand_kwh
+           AS is_relieved
 FROM pools
 JOIN regional_balance USING (tla_name)
 GROUP BY centre, month_date

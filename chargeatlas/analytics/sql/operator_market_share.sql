@@ -1,5 +1,6 @@
 WITH operators AS (
-    SELECT ifnull(tla_name_key, 'UNMATCHED') AS tla_name_key, ifnull(upper(station_operator), 'unknown') AS operator_name,
+    SELECT ifnull(tla_name_key, 'UNMATCHED') AS tla_name_key,
+           ifnull(upper(station_operator), 'unknown') AS operator_name,
            count(*) AS station_count, sum(operative_kw)::BIGINT AS operative_kw
     FROM chosen_stations
     GROUP BY 1, 2

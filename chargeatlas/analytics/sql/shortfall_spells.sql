@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, count(*) FILTER (supply_demand_gap_kwh >= 0) OVER (PARTITION BY tla_name ORDER BY month_date) AS good_months,
+    SELECT *, count(*) FILTER (supply_demand_gap_kwh >= 0) OVER (PARTITION BY tla_name ORDER BY month_date)
+               AS good_months,
            max(month_date) OVER () AS last_month
     FROM regional_balance
 )

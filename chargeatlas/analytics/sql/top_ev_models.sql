@@ -6,7 +6,8 @@ WITH counts AS (
     GROUP BY ALL
 )
 SELECT tla_name, ev_type, row_number() OVER (fleet ORDER BY vehicle_count DESC, make, model) AS model_rank,
-       make AS vehicle_make, model AS vehicle_model, vehicle_count, vehicle_count / sum(vehicle_count) OVER fleet AS fleet_share
+       make AS vehicle_make, model AS vehicle_model, vehicle_count,
+       vehicle_count / sum(vehicle_count) OVER fleet AS fleet_share
 FROM counts
 WINDOW fleet AS (PARTITION BY tla_name, ev_type)
 QUALIFY model_rank <= 5

@@ -1,7 +1,8 @@
 WITH states AS (
     SELECT station_id, changed_at,
            CASE WHEN change_type IS DISTINCT FROM 'DELETE'
-                THEN struct_pack(station_operator, tla_name_key, first_operational_month, operative_groups, operative_kw)
+                THEN struct_pack(station_operator, tla_name_key, first_operational_month, operative_groups,
+                                 operative_kw)
            END AS state
     FROM (FROM chosen_stations UNION ALL BY NAME FROM usable_station_changes)
     QUALIFY row_number() OVER (PARTITION BY station_id, changed_at ORDER BY change_id DESC) = 1

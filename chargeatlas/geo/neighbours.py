@@ -65,11 +65,8 @@ def site_clusters(stations: DataFrame, link_metres: float = 500) -> DataFrame:
     """
     link = chord_of_km(link_metres / 1000)
     side = link / math.sqrt(3)
-    members = materialise(
-        with_position(stations.dropna(subset=SITE)).select(
-            "station_id", "operative_kw", *AXES, cell_of(side).alias("cell")
-        )
-    )
+    placed = with_position(stations.dropna(subset=SITE))
+    members = materialise(placed.select("station_id", "operative_kw", *AXES, cell_of(side).alias("cell")))
     cells = materialise(
         members.groupBy("cell").agg(
             *bounding_ball(), F.min("station_id").alias("first_id"), F.try_sum("operative_kw").alias("operative_kw")

@@ -5,7 +5,8 @@ WITH RECURSIVE network AS (
 ), hops AS MATERIALIZED (
     SELECT from_id, to_id
     FROM station_distances
-    WHERE km <= 400 AND from_id IN (SELECT station_id FROM network WHERE is_fast) AND to_id IN (SELECT station_id FROM network)
+    WHERE km <= 400 AND from_id IN (SELECT station_id FROM network WHERE is_fast)
+        AND to_id IN (SELECT station_id FROM network)
 ), visited(station_id, legs) USING KEY (station_id) AS (
     SELECT station_id, 0::BIGINT FROM origin
     UNION ALL

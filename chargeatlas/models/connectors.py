@@ -72,11 +72,8 @@ def connector_dimension(located: DataFrame) -> DataFrame:
     stations = materialise(
         located.select(*needed, "connector_list_raw", "covering", F.monotonically_increasing_id().alias("row_id"))
     )
-    groups = unpack_connectors(stations, keep=["row_id"])
+    key = surrogate_key("connector_config_id").alias("connector_key")
+    groups = unpack_connectors(stations, keep=["row_id"]).select(key, "*")
     placements = station_regions(stations).select("station_id", "station_global_id", "tla_name_key")
-    return salted_join(groups, placements, "station_id", "left", spread_by="row_id").select(
-        surrogate_key("connector_config_id").alias("connector_key"),
-        *groups.drop("row_id").columns,
-        "station_global_id",
-        "tla_name_key",
-    )
+    paired = salted_join(groups, placements, "station_id", "left", spread_by="row_id")
+    return paired.select(*groups.columns, "station_global_id", "tla_name_key").drop("row_id")

@@ -11,6 +11,8 @@ WITH polygon_rows AS (
     FROM ring_rows
 )
 SELECT *,
-       array_value(cos(radians(p[2])) * cos(radians(p[1])), cos(radians(p[2])) * sin(radians(p[1])), sin(radians(p[2]))) AS a,
-       array_value(cos(radians(q[2])) * cos(radians(q[1])), cos(radians(q[2])) * sin(radians(q[1])), sin(radians(q[2]))) AS b
+       array_value(cos(radians(p[2])) * cos(radians(p[1])), cos(radians(p[2])) * sin(radians(p[1])),
+                   sin(radians(p[2]))) AS a,
+       array_value(cos(radians(q[2])) * cos(radians(q[1])), cos(radians(q[2])) * sin(radians(q[1])),
+                   sin(radians(q[2]))) AS b
 FROM edge_rows

@@ -11,7 +11,8 @@ WITH lists AS (
     FROM covered_station_points
     GROUP BY ALL
 )
-SELECT d.* REPLACE (if(d.point_lon IS NULL, NULL, longitude) AS longitude, if(d.point_lon IS NULL, NULL, latitude) AS latitude),
+SELECT d.* REPLACE (if(d.point_lon IS NULL, NULL, longitude) AS longitude,
+                    if(d.point_lon IS NULL, NULL, latitude) AS latitude),
        tla_name_key, coalesce(covering_boundaries, 0) AS covering_boundaries, coalesce(group_count, 0) AS group_count,
        coalesce(operative_groups, 0) AS operative_groups, coalesce(operative_kw, 0)::BIGINT AS operative_kw,
        coalesce(is_fast, false) AS is_fast

@@ -1,12 +1,15 @@
 -- Every boundary row with a row number and its polygons, read by rewriting the text as nested JSON lists.
 WITH rewritten AS (
-    SELECT *, row_number() OVER (ORDER BY tla_code, tla_name, tla_name_ascii, boundary_year, boundary_wkt) AS boundary_row,
+    SELECT *, row_number() OVER (ORDER BY tla_code, tla_name, tla_name_ascii, boundary_year, boundary_wkt)
+               AS boundary_row,
            upper(regexp_extract(boundary_wkt, '^\s*(\w+)\s*\(', 1)) AS kind,
-           translate(regexp_replace(regexp_replace(boundary_wkt, '^\s*\w+', ''), '([-\d.]+)\s+([-\d.]+)', '[\1,\2]', 'g'),
+           translate(regexp_replace(regexp_replace(boundary_wkt, '^\s*\w+', ''), '([-\d.]+)\s+([-\d.]+)', '[\1,\2]',
+                                    'g'),
                      '()', '[]') AS body
     FROM tla_boundaries_raw
 ), parsed AS (
-    SELECT *, TRY_CAST(TRY_CAST(CASE kind WHEN 'POLYGON' THEN '[' || body || ']' WHEN 'MULTIPOLYGON' THEN body END AS JSON)
+    SELECT *, TRY_CAST(TRY_CAST(CASE kind WHEN 'POLYGON' THEN '[' || body || ']' WHEN 'MULTIPOLYGON' THEN body END
+                                AS JSON)
                        AS DOUBLE[][][][]) AS polygons
     FROM rewritten
 )

@@ -23,7 +23,8 @@ WITH probes AS (
 )
 SELECT point_lon, point_lat, boundary_row, polygon_number, ring_number,
        abs(sum(atan2(array_dot_product(v, n),
-                     array_dot_product(a, b) - array_dot_product(a, v) * array_dot_product(b, v)))) > pi() AS winds_around,
+                     array_dot_product(a, b) - array_dot_product(a, v) * array_dot_product(b, v)))) > pi()
+                         AS winds_around,
        6371.0088 * min(CASE WHEN array_dot_product(v, ahead_of_a) > 0 AND array_dot_product(v, behind_b) > 0
                             THEN asin(abs(array_dot_product(v, n)) / sqrt(array_dot_product(n, n)))
                             ELSE 2 * asin(least(array_distance(v, a), array_distance(v, b)) / 2) END) AS distance_km

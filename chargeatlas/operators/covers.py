@@ -22,6 +22,7 @@ from chargeatlas.operators.lineage import concurrently
 
 STRIPS_PER_DEGREE = 32
 BAND_DEGREES = 4
+_STRIP_COUNT = 360 * STRIPS_PER_DEGREE
 # An edge counts as slightly wider than it is, for the points that touch it from the side.
 _MARGIN_DEGREES = 1e-4
 _RING = ("area", "polygon_number", "ring_number", "holds_north")
@@ -73,7 +74,7 @@ def _in_strips(degrees: Column) -> Column:
 
 
 def _wrapped(strip: Column) -> Column:
-    return F.pmod(strip, F.lit(360 * STRIPS_PER_DEGREE))
+    return F.pmod(strip, F.lit(_STRIP_COUNT))
 
 
 def _band(lat: Column) -> Column:
@@ -106,14 +107,17 @@ def _edges_by_strip(rings: DataFrame) -> DataFrame:
         *Vector.named().direction().aliased(),
     )
     is_wide = F.expr("array_max(lons) - array_min(lons) >= 180")
+    # A ring around both poles also covers the strips that it never enters, so one edge stands for it in all.
+    filed_until = F.when(F.expr("holds_north AND position = 0"), F.floor(start) + _STRIP_COUNT - 1).otherwise(end)
     # An arc bulges towards a pole by less than half of its width in longitude.
     bulge = width / 2 + _MARGIN_DEGREES
     return (
         rings.withColumn("edges", ring_edges(F.col("lons"), F.col("lats")))
         .withColumn("holds_north", is_wide & (area_away_from_north(F.col("edges")) > 2 * math.pi))
-        .select(*_RING, F.inline_outer("edges"))
-        .selectExpr(*_RING, "180 - abs(180 - abs(lon2 - lon1)) AS width", f"inline(array({eastwards}))")
-        .select("*", *normal.aliased(), F.explode(F.sequence(F.floor(start), F.floor(end))).alias("strip"))
+        .select(*_RING, F.posexplode_outer("edges").alias("position", "written"))
+        .select(*_RING, "position", "written.*")
+        .selectExpr("*", "180 - abs(180 - abs(lon2 - lon1)) AS width", f"inline(array({eastwards}))")
+        .select("*", *normal.aliased(), F.explode(F.sequence(F.floor(start), F.floor(filed_until))).alias("strip"))
         .select(
             _wrapped(strip).alias("_strip"),
             *_RING,

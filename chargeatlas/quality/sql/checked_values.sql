@@ -6,7 +6,8 @@ WITH model_rows AS (
     UNION ALL SELECT 'charging_station_10', to_json(t) FROM strict_station_profiles AS t
     UNION ALL SELECT 'int_ev_select', to_json(t) FROM plug_in_vehicles AS t
     UNION ALL SELECT 'int_month_spine',
-                     to_json({month_date: month_date, month_end_date: last_day(month_date), year_number: year(month_date),
+                     to_json({month_date: month_date, month_end_date: last_day(month_date),
+                              year_number: year(month_date),
                               month_key: strftime(month_date, '%Y%m'), month_number: month(month_date)})
               FROM calendar_months
     UNION ALL SELECT 'int_charging_connectors_disassembly', to_json(t) FROM connector_groups AS t

@@ -1,7 +1,8 @@
 WITH braced AS (
     SELECT station_id, regexp_extract_all(connector_list_raw, '\{([^{}]*)\}', 1) AS contents FROM parsed_documents
 ), numbered AS (
-    SELECT station_id, generate_subscripts(contents, 1) AS connector_group_number, unnest(contents) AS content FROM braced
+    SELECT station_id, generate_subscripts(contents, 1) AS connector_group_number, unnest(contents) AS content
+    FROM braced
 )
 SELECT station_id, connector_group_number,
        nullif(upper(trim(split_part(content, ',', 1), ' ')), '') AS current_type,

@@ -1,4 +1,5 @@
-SELECT 'int_charging_stations_tla' AS model_name, 'tla_code' AS column_name, tla_code AS orphan_value, count(*) AS row_count
+SELECT 'int_charging_stations_tla' AS model_name, 'tla_code' AS column_name, tla_code AS orphan_value,
+       count(*) AS row_count
 FROM matched_stations ANTI JOIN parsed_boundaries USING (tla_code)
 GROUP BY ALL
 UNION ALL

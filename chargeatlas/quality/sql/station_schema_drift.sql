@@ -11,7 +11,8 @@ SELECT source_table, json_key,
        CASE WHEN found_type = 'VARCHAR' THEN 'string' WHEN found_type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
             ELSE lower(found_type) END AS json_type,
        count(*) AS document_count,
-       json_key IN ('OBJECTID', 'GlobalID', 'NAME', 'OPERATOR', 'OWNER', 'ADDRESS', 'maxTimeLimit', 'currentType', 'latitude',
+       json_key IN ('OBJECTID', 'GlobalID', 'NAME', 'OPERATOR', 'OWNER', 'ADDRESS', 'maxTimeLimit', 'currentType',
+                    'latitude',
                     'longitude', 'dateFirstOperational', 'is24Hours', 'hasCarparkCost', 'hasTouristAttraction',
                     'hasChargingCost', 'carParkCount', 'numberOfConnectors', 'connectorsList') AS is_expected
 FROM entries

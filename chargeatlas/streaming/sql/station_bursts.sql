@@ -1,5 +1,6 @@
 WITH pauses AS (
-    SELECT station_id, changed_at, changed_at - lag(changed_at) OVER (PARTITION BY station_id ORDER BY recency DESC) AS pause
+    SELECT station_id, changed_at, changed_at - lag(changed_at) OVER (PARTITION BY station_id ORDER BY recency DESC)
+               AS pause
     FROM usable_station_changes
 ), numbered AS (
     SELECT *, count(*) FILTER (pause >= INTERVAL 1 HOUR) OVER (PARTITION BY station_id ORDER BY changed_at) AS burst

@@ -66,16 +66,7 @@ def test_a_forecast_keeps_constants_never_falls_below_zero_and_needs_two_months(
 
 def test_distinct_counts_are_within_five_percent(spark, tables):
     source = str(tables / "sf0.01")
-    exact = run_sql(
-        f"""
-        WITH motor_vehicle_raw AS (
-            FROM main.motor_vehicle_raw UNION ALL BY NAME FROM motor_vehicle_changes WHERE change_type <> 'DELETE')
-        SELECT name, count(*) AS row_count, count(DISTINCT vehicle_id) AS vehicles,
-               count(DISTINCT upper(nullif(trim(make, ' '), '') || chr(1) || nullif(trim(model, ' '), ''))) AS models
-        FROM ({statement("parsed_vehicles")}), unnest([district_name, 'all']) AS names(name)
-        WHERE name IS NOT NULL GROUP BY name ORDER BY name""",
-        source,
-    )
+    exact = run_sql(statement("exact_distinct_fleet"), source).sort_by("name")
     assert tuples(jobs.approx_distinct_fleet(spark, source)) == [
         (name, rows, pytest.approx(vehicles, rel=0.05, abs=2), pytest.approx(models, rel=0.05, abs=2))
         for name, rows, vehicles, models in zip(*exact.to_pydict().values())

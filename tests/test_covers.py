@@ -79,6 +79,13 @@ def test_point(covers, place):
     assert covers[place] == COVERS[place][1]
 
 
+def test_a_ring_around_most_of_the_globe_covers_the_rest(spark):
+    longitudes = range(-170, 171, 10)
+    belt = ring(*((lon, -60) for lon in longitudes), *((lon, 60) for lon in reversed(longitudes)))
+    found = covering_names(spark, [("rest", f"POLYGON({belt})")], [(0, 0), (0, 70), (0, -70), (175, 0), (-180, 0)])
+    assert found == [[], *[["rest"]] * 4]
+
+
 def winds_around(outline, point):
     vertices, (position,) = unit_vectors(outline), unit_vectors([point])
     following = np.roll(vertices, -1, axis=0)

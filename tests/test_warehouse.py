@@ -1,6 +1,7 @@
 """Building, resuming and publishing the warehouse, through the library and the command line."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -112,3 +113,10 @@ def test_an_unusable_request_is_refused_before_anything_is_written(example, tmp_
     with pytest.raises(SystemExit, match="2"):
         main([*request_, "--source", example, "--target", str(tmp_path)])
     assert not any(tmp_path.iterdir())
+
+
+def test_the_list_command_and_the_readme_describe_every_job(capsys):
+    assert main(["list"]) == 0
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
+    assert listed and not [name for name, purpose in listed if f"- `{name}`: {purpose}" not in readme]
