@@ -53,6 +53,7 @@ def top_models(evs: DataFrame, top: int) -> DataFrame:
     fleet = ["tla_name", "ev_type"]
     by_model = with_canonical_model(evs).groupBy(*fleet, *MODEL).agg(F.count("*").alias("vehicle_count"))
     counts = materialise(by_model).dropna()
+    # The totals come from a join and not a window, so that Spark can cut the ranking to the top before it shuffles.
     rank = F.row_number().over(Window.partitionBy(fleet).orderBy(F.desc("vehicle_count"), *MODEL))
     sizes = counts.groupBy(fleet).agg(F.sum("vehicle_count").alias("fleet_size"))
     return (

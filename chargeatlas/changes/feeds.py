@@ -39,10 +39,12 @@ def feed_position() -> Column:
 
 
 def start_of(day: date) -> Column:
+    """A day's midnight, as a timestamp without a time zone."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
 def with_vehicle_id(register: DataFrame) -> DataFrame:
+    """Add the ``vehicle_id`` of raw register rows, so that ``007`` and ``7.0`` are one vehicle."""
     return register.select(vehicle_id().alias("vehicle_id"), "*")
 
 

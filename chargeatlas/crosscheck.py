@@ -34,4 +34,5 @@ def statement(name: str) -> str:
 
 
 def has_statement(name: str) -> bool:
+    """Whether SQL exists for the named result."""
     return name in _files()

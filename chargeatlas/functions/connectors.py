@@ -25,6 +25,7 @@ def group_text(piece: Column) -> Column:
 
 
 def group_fields(text: Column) -> Column:
+    """Cut a group at every comma. A comma inside a field shifts the later ones."""
     return F.split(text, ",")
 
 
@@ -80,6 +81,7 @@ def connector_groups(connector_list: Column | str) -> Column:
 
 
 def operative_groups(groups: Column) -> Column:
+    """Those of the ``connector_groups`` that can charge."""
     return F.filter(groups, lambda fields: ConnectorGroup(fields).is_operative)
 
 

@@ -43,10 +43,12 @@ def object_entries(document: Column) -> Column:
 
 
 def entry_key(entry: Column) -> Column:
+    """The unescaped key of one of the ``object_entries``."""
     return F.substr(entry["key"], F.lit(2))
 
 
 def entry_type(entry: Column) -> Column:
+    """The JSON type of the value of one of the ``object_entries``."""
     first = F.substring(entry["value"], 1, 1)
     return (
         F.when(first == "s", "string")

@@ -60,6 +60,7 @@ def output_kwh(power_kw: Column, hours_per_day: Column | Decimal, month: Column
 
 
 def kwh_or_zero(amount: Column) -> Column:
+    """An amount rounded to two decimals, with a missing one as zero."""
     return F.coalesce(amount.try_cast(KWH), F.lit(0))
 
 

@@ -17,6 +17,7 @@ def date_literal(day: date | None) -> Column:
 
 
 def shift_month(month: date, months: int) -> date:
+    """The month that many months later, or earlier if negative."""
     years, index = divmod(month.month - 1 + months, MONTHS_PER_YEAR)
     return date(month.year + years, index + 1, 1)
 

@@ -91,6 +91,7 @@ def chord_of_km(km: float) -> float:
 
 
 def km_of_chord(chord: Column) -> Column:
+    """The distance on the Earth between points that are ``chord`` apart in a straight line on the unit sphere."""
     return F.asin(F.when(chord > 2, 1.0).otherwise(chord / 2)) * (2 * EARTH_RADIUS_KM)
 
 

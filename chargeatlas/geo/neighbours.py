@@ -86,6 +86,7 @@ def _cell_links(members: DataFrame, cells: DataFrame, link_km: float) -> DataFra
     """The pairs of cells ``(a, b)`` that hold two linked stations. Bounds decide most; the rest are searched."""
     link = chord_of_km(link_km)
     ball = F.struct("cell", *AXES, "radius")
+    # A cell is at most one link across, so the centres of linked cells are at most two links apart.
     near = with_cells_near(cells, 2 * link, 4 * link, "block").select("block", ball.alias("one"))
     home = cells.select(cell_of(4 * link).alias("block"), ball.alias("other"))
     apart, radii = chord_between("one.", "other."), F.expr("one.radius + other.radius")

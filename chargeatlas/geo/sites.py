@@ -16,6 +16,7 @@ def with_position(rows: DataFrame) -> DataFrame:
 
 
 def distinct_sites(stations: DataFrame) -> DataFrame:
+    """Each site once, with its position."""
     return with_position(stations.select(SITE).distinct())
 
 

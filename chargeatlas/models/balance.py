@@ -32,6 +32,7 @@ class Balance(NamedTuple):
 
 
 def gap_and_ratio(supply_kwh: Column, demand_kwh: Column) -> dict[str, Column]:
+    """The two measures of a balance row, by column name. A negative gap is a shortfall."""
     return {GAP_KWH: (supply_kwh - demand_kwh).try_cast(KWH), RATIO: supply_ratio(supply_kwh, demand_kwh)}
 
 

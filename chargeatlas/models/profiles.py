@@ -52,6 +52,8 @@ class RejectedDocumentsError(ValueError):
 
 
 class StrictReading(NamedTuple):
+    """The typed rows of the documents that convert in full, and the other documents with a reason."""
+
     accepted: DataFrame
     rejected: DataFrame
 

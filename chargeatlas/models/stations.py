@@ -115,6 +115,7 @@ def locate_stations(stations: DataFrame, regions: AreaIndex) -> DataFrame:
 
 
 def region_or_unmatched() -> Column:
+    """A station's region key for reports, which keep the stations without one under their own label."""
     return F.coalesce("tla_name_key", F.lit(UNMATCHED)).alias("tla_name_key")
 
 

@@ -33,6 +33,7 @@ def count_of_type(label: str) -> Column:
 
 
 def by_ev_type(for_bev: Column, for_phev: Column) -> Column:
+    """Choose a value by the row's ``ev_type``."""
     return F.when(F.col("ev_type") == PHEV, for_phev).otherwise(for_bev)
 
 

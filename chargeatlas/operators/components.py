@@ -20,6 +20,7 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame, output: str =
     labelled = nodes.withColumn(output, F.col(node))
     edges, remaining = materialise_counted(_simplified(edges))
     while remaining:
+        # The number of edges falls in every pass, so it gives each pass its own hash function.
         leaders = _leaders(edges, salt=remaining)
         labelled = _relabelled(labelled, output, leaders)
         edges, remaining = materialise_counted(_simplified(_relabelled(_relabelled(edges, "a", leaders), "b", leaders)))

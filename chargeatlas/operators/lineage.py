@@ -33,6 +33,7 @@ def materialise_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
 
 
 def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialise the rows and count them in the same pass."""
     stored, measured = materialise_measured(rows, rows_stored=F.count("*"))
     return stored, measured["rows_stored"]
 

@@ -130,12 +130,14 @@ class _Search:
         return rows.groupBy(self._cell(side).alias("cell"), *self.groups).agg(*bounding_ball(extent))
 
     def _first_side(self) -> float:
+        """A power of two, so that cells nest, and small enough for a neighbouring cell to be wholly within reach."""
         if self.reach is None:
             return _COARSEST_SIDE
         wanted = min(max(self.reach / 3, SMALLEST_SIDE), _COARSEST_SIDE)
         return 2.0 ** math.floor(math.log2(wanted))
 
     def _first_pairs(self, side: float) -> DataFrame:
+        """Pair the occupied cells whose members may be within reach of one another."""
         between_centres = min((2 if self.reach is None else self.reach) + math.sqrt(3) * side, 2)
         block = 2 * between_centres
         near = with_cells_near(self._summaries(self.points, side), between_centres, block, "block")
@@ -189,6 +191,7 @@ class _Search:
         )
 
     def _rows_of(self, settled: DataFrame, sides: Sequence[float]) -> tuple[DataFrame, DataFrame]:
+        """Go from the settled cell pairs, of whichever level, back to the rows in them."""
         cells = F.array(*map(self._cell, sides))
         targets = self.targets.select(F.explode(cells).alias("target_cell"), F.struct("*").alias("target"))
         candidates = union_all([settled.join(targets, "target_cell"), settled.where("target_cell IS NULL")])

@@ -16,6 +16,8 @@ from chargeatlas.sources.store import TableStore
 
 
 class Split(NamedTuple):
+    """Every row of a source, on exactly one of two sides."""
+
     accepted: DataFrame
     rejected: DataFrame
 

@@ -45,7 +45,7 @@ class KeyedTable:
             self.compact()
         revision = self.notes["revision"] + 1
         load = union_all([_tagged(rows, revision, is_marker=False), _tagged(markers, revision, is_marker=True)])
-        self.store.append(self.name, load, **{**self.notes, **notes, "revision": revision})
+        self.store.append(self.name, load, **(self.notes | notes | {"revision": revision}))
 
     def synchronise(self, wanted: DataFrame) -> None:
         """Make a table of unique keys equal to ``wanted``, writing only the rows that differ."""
@@ -73,7 +73,7 @@ class KeyedTable:
         markers = self.markers()
         latest = markers.groupBy(self.keys).agg(F.max_by(F.struct(*markers.columns), "_revision").alias("marker"))
         kept = union_all([self._live_rows(), latest.select("marker.*")])
-        self.store.write(self.name, kept, **{**self.notes, "compacted_at": self.notes["revision"]})
+        self.store.write(self.name, kept, **(self.notes | {"compacted_at": self.notes["revision"]}))
 
     def refresh_totals(
         self, name: str, summarise: Callable[[DataFrame], DataFrame], groups: Sequence[str]

@@ -26,14 +26,18 @@ def replay(store: TableStore, source: str, table: str, batches: int) -> DataFram
     A folder of enough files is read where it lies. A table of fewer files is first copied into the
     store as smaller files in the same order, and a resumed run goes on with that copy.
     """
-    rows, folder = Sources.in_folder(store.spark, source).table(table), table_path(store.spark, source, table)
     copy = f"replayed_{table}"
-    if len(rows.inputFiles()) < max(batches, 2) and not store.exists(copy):
+    if not store.exists(copy):
+        rows = Sources.in_folder(store.spark, source).table(table)
+        if (file_count := len(rows.inputFiles())) >= max(batches, 2):
+            return _in_batches(store.spark, table_path(store.spark, source, table), table, file_count / batches)
         store.publish(store.draft(copy, rows, maxRecordsPerFile=math.ceil(rows.count() / batches)))
-    if store.exists(copy):
-        rows, (folder,) = store.read(copy), store.paths(store.current(copy))
-    files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MAX_FILES_PER_BATCH)
-    return read_feed(store.spark, folder, table, files_per_batch)
+    (folder,) = store.paths(store.current(copy))
+    return _in_batches(store.spark, folder, table, len(store.read(copy).inputFiles()) / batches)
+
+
+def _in_batches(spark: SparkSession, folder: str, table: str, files_per_batch: float) -> DataFrame:
+    return read_feed(spark, folder, table, min(math.ceil(files_per_batch), MAX_FILES_PER_BATCH))
 
 
 def without_copies(changes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from chargeatlas.session import shared_folder
+from chargeatlas.session import scratch_folder, shared_folder
 from chargeatlas.sources.files import UNREADABLE_LINES, load_csv, load_station_lines, write_csv
 from chargeatlas.sources.keyed import KeyedTable
 from chargeatlas.sources.tables import (
@@ -122,3 +122,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_scratch_tables_go_to_the_folder_that_the_session_names():
+    session = Mock(**{"conf.get.return_value": "hdfs:///shared/", "sparkContext.getCheckpointDir.return_value": None})
+    assert scratch_folder(session, "tables").startswith("hdfs:///shared/tables-")
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")

@@ -11,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 from chargeatlas.crosscheck import statement
 from chargeatlas.plans.graph import Models
 from chargeatlas.sources.store import TableStore
+from chargeatlas.sources.tables import STATION_CHANGES, Sources
 from chargeatlas.streaming.base import RevisingJob
 from chargeatlas.streaming.feed import read_feed
-from chargeatlas.streaming.jobs import STREAM_JOBS
+from chargeatlas.streaming.jobs import STREAM_JOBS, station_bursts
 from chargeatlas.streaming.register import LiveBalance, VehicleChangeLog
+from chargeatlas.streaming.stations import StationBursts, StationOutages
 from tests import random_feeds
 from tests.builders import source_table, write_source
 from tests.comparison import assert_matches_sql
@@ -56,7 +58,9 @@ def source(tmp_path_factory):
 @pytest.fixture(scope="module")
 def finished(spark, source, tmp_path_factory):
     models = Models.over(spark, source)
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patched, ThreadPoolExecutor(4) as pool:
+        # So that the outage log is compacted within three batches.
+        patched.setattr(StationOutages, "max_log_folders", 2)
         return {
             job: pool.submit(run_with_a_stop, job, models, tmp_path_factory.mktemp(job.name)) for job in STREAM_JOBS
         }
@@ -72,3 +76,14 @@ def test_every_change_is_either_logged_or_quarantined_once(finished):
     log = finished[VehicleChangeLog].result()
     seen = [row.change_id for rows in (log.result(), log.quarantine()) for row in rows.collect()]
     assert sorted(seen) == sorted({change["change_id"] for change in random_feeds.TABLES[log.feed]})
+
+
+@pytest.mark.parametrize("file_count", [1, 6])
+def test_a_backfill_runs_in_batches_and_a_second_run_adds_nothing(spark, source, tmp_path, store, file_count):
+    feed = Sources.in_folder(spark, source).table(STATION_CHANGES)
+    feed.repartition(file_count).write.parquet(str(tmp_path / f"{STATION_CHANGES}.parquet"))
+    for _ in range(2):
+        bursts = station_bursts(spark, str(tmp_path), store.root, batches=2)
+        assert store.notes(StationBursts.name)["batch"] == 1
+    assert store.exists(f"replayed_{STATION_CHANGES}") == (file_count == 1)
+    assert_matches_sql(bursts, statement("station_bursts"), source)
