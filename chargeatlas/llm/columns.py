@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 WHITESPACE = r"[\x20\x09-\x0D]+"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
+_COPY_BATCH = 65536
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -16,6 +18,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def literal(value: object, sql_type: str) -> Column:
+    """A nested constant, passed to Spark in one piece."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
 def split_words(text: Column, separators: str = WHITESPACE) -> Column:
     """The non-empty pieces between separators. A null text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separators), "")
@@ -43,3 +50,9 @@ def boxed(docs: DataFrame, **columns: Column) -> DataFrame:
 def one_row_per_key(rows: DataFrame, key: str, is_repeated: Column) -> DataFrame:
     """Drop the further rows of each key, shuffling only those that are known to be repeated."""
     return rows.where(~is_repeated).unionByName(rows.where(is_repeated).dropDuplicates([key]))
+
+
+def numbered_copies(rows: DataFrame, count: Column, number: str) -> DataFrame:
+    """Repeat each row ``count`` times, numbered from 0. Copies are made in batches, so no array grows with it."""
+    batches = rows.where(count > 0).withColumn(number, F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPY_BATCH))))
+    return batches.withColumn(number, F.explode(F.sequence(number, F.least(F.col(number) + _COPY_BATCH, count) - 1)))
