@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeatlas.llm import decontamination, line_chunks, quality, substrings
+from chargeatlas.llm import decontamination, licenses, line_chunks, mixing, near_duplicates, quality, substrings
 from chargeatlas.llm.columns import split_words
+from chargeatlas.llm.language import LanguageIdentifier
 from chargeatlas.llm.positional_index import PositionalIndex
+from chargeatlas.llm.warc import WarcArchive
 from chargeatlas.session import scratch_folder
 
 
@@ -16,6 +18,42 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/{table}.parquet")
 
 
+def archived_pages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Archive the pages as dictionary-compressed WARC files in ``target``, and list what reading them back finds."""
+    archive = WarcArchive.write(read_table(spark, source, "pages"), target or scratch_folder(spark, "warc"))
+    return archive.inventory().selectExpr(
+        "page_id", "payload_bytes", "payload_sha1 AS payload_digest", "record_type", "refers_to"
+    )
+
+
+def document_licenses(spark: SparkSession, source: str) -> DataFrame:
+    """Name the licences whose text or notice each document carries."""
+    found = licenses.scan_licenses(read_table(spark, source, "documents"))
+    return found.withColumn("licenses", F.array_join("licenses", ","))
+
+
+def training_order(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document its places in an order that evens out the sources and keeps their weights throughout."""
+    return mixing.mix_sources(read_table(spark, source, "documents").select("doc_id", "source", "text")).drop("text")
+
+
+def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Put each document in the class of its exact and near copies."""
+    return near_duplicates.duplicate_classes(read_table(spark, source, "documents"))
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict that of every document."""
+    docs = read_table(spark, source, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    return (
+        LanguageIdentifier.train(docs.where(~held_out))
+        .identify(docs)
+        .withColumn("held_out", held_out)
+        .selectExpr("doc_id", "held_out", "best_lang AS lang_pred", "probability AS score", "cross_entropy", "rejected")
+    )
+
+
 def benchmark_overlap(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Index the documents into ``target``, and count the words of each that lie in a passage of the benchmark."""
     index = PositionalIndex.build(read_table(spark, source, "documents"), target or scratch_folder(spark, "postings"))
