@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeatlas.operators.joins import broadcast_if_small
-from chargeatlas.operators.lineage import materialise_counted
+from chargeatlas.operators.lineage import materialise_table
 
 _POINTER_HOPS = 3
 
@@ -18,12 +18,12 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame, output: str =
     The graph shrinks by a constant factor per pass, so even one long chain takes logarithmically many.
     """
     labelled = nodes.withColumn(output, F.col(node))
-    edges, remaining = materialise_counted(_simplified(edges))
-    while remaining:
+    edges = materialise_table(_simplified(edges))
+    while remaining := edges.count():
         # The number of edges falls in every pass, so it gives each pass its own hash function.
         leaders = _leaders(edges, salt=remaining)
         labelled = _relabelled(labelled, output, leaders)
-        edges, remaining = materialise_counted(_simplified(_relabelled(_relabelled(edges, "a", leaders), "b", leaders)))
+        edges = materialise_table(_simplified(_relabelled(_relabelled(edges, "a", leaders), "b", leaders)))
     return labelled
 
 

@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chargeatlas.session import shared_folder
+from chargeatlas.session import scratch_folder, shared_folder
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -20,6 +20,17 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise_table(rows: DataFrame) -> DataFrame:
+    """Write the rows as Parquet in the shared folder and continue from there.
+
+    Unlike a checkpoint, a table can be read column by column, and Spark knows its true size. A checkpoint
+    keeps the estimate of its plan, which joins multiply: in a loop, that number soon has millions of digits.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialise_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialise independent DataFrames side by side."""
     return concurrently(frames[0].sparkSession, *(partial(materialise, rows) for rows in frames))
