@@ -11,14 +11,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chargeatlas.sources.tables import SCHEMAS
-
 
 def run_sql(query: str, source: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            if (path := Path(source, f"{table}.parquet")).exists():
-                connection.read_parquet(str(path)).create_view(table)
+        for path in Path(source).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(query).to_arrow_table()
 
 
