@@ -1,9 +1,9 @@
 """Finding licence texts and notices by their Dice coefficient with templates, in built-in functions only.
 
-A licence may be a whole file or one line of a page, so the text, its paragraphs, its lines and its sentences
-are all compared. Two exact bounds spare nearly all of that work. For a coefficient of at least t, the smaller
-set of bigrams must have ``t / (2 - t)`` of the size of the larger, which prunes the templates for a passage.
-And a passage can lack only so many of a template's bigrams, so it must contain one of a few long words.
+A licence may be a whole file, a block in it or one line of a page, so the text, its runs of paragraphs, its lines
+and its sentences are all compared. Two exact bounds spare nearly all of that work. For a coefficient of at least
+t, the smaller set of bigrams must have ``t / (2 - t)`` of the size of the larger, which prunes the templates for
+a passage. And a passage can lack only so many of a template's bigrams, so it must contain one of its long words.
 Each row is scanned where it is read; nothing is shuffled.
 """
 
@@ -21,9 +21,10 @@ from chargeatlas.operators.frames import evaluated_once, literal_table
 
 THRESHOLD = 0.8
 MAX_CATALOGUE_CHARACTERS = 4_000_000
+_CATALOGUE = "array<struct<license: string, bigrams: array<string>>>"
 _ROUNDING = 1e-9
 _SEPARATORS = r"[^\p{L}\p{N}]+"
-_PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"(?<=[.!?])\s+")
+_PARAGRAPH_BREAK, _SENTENCE_BREAK = r"\n(?:[^\p{L}\p{N}\n]*+\n)++", r"(?<=[.!?])\s+"
 # What differs between copies of one licence: the holder's copyright statement, and the markers of list items.
 _VARIABLE_PARTS = r"(?:copyright|\(c\)|©)[ (c)©]{0,8}\d{4}[^\n.]*|(?m:^)[ \t*#/]*+(?:\d{1,2}|[a-z])[.)](?=[ \t])"
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "licences": "licenses", "https": "http", "v": "version"}
@@ -46,11 +47,12 @@ def scan_licenses(
     records = ({"license": name, "text": wording} for name, wording in templates)
     catalogue = (
         literal_table(docs.sparkSession, records, "license string, text string")
-        .select("license", word_bigrams(F.col("text")).alias("bigrams"))
+        .select("license", word_bigrams(F.col("text")), F.size(F.split("text", _PARAGRAPH_BREAK)))
+        .toDF("license", "bigrams", "paragraphs")
         .collect()
     )
     size_ratio = threshold / (2 - threshold) - _ROUNDING
-    known = literal([row.asDict() for row in catalogue if row.bigrams], "array<struct<license string, bigrams array<string>>>")
+    known = literal([row.asDict() for row in catalogue if row.bigrams], _CATALOGUE)
     telltales = _telltale_words(catalogue, size_ratio)
 
     def has_telltale(text: Column) -> Column:
@@ -60,10 +62,10 @@ def scan_licenses(
         return let(word_bigrams(passage), lambda bigrams: _best_template(passage, bigrams, known, size_ratio))
 
     text = F.col("text")
-    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, gap) for gap in _PASSAGE_BREAKS)))
+    passages = _passages(text, max((row.paragraphs for row in catalogue), default=1))
     suspects = F.when(has_telltale(text), F.filter(passages, has_telltale)).otherwise(F.array())
     matches = F.filter(F.transform(suspects, best_match), lambda match: match["dice"] >= threshold - _ROUNDING)
-    return docs.select("doc_id", "text").select("doc_id", evaluated_once(matches).alias("matches")).select(
+    return docs.select("doc_id", evaluated_once(matches).alias("matches")).select(
         "doc_id",
         F.sort_array(F.array_distinct("matches.license")).alias("licenses"),
         *(F.array_min("matches")[field].alias(field) for field in ("license", "dice", "passage")),
@@ -81,6 +83,18 @@ def word_bigrams(text: Column) -> Column:
     return F.array_distinct(let(F.transform(written, lambda word: F.coalesce(spellings[word], word)), pairs))
 
 
+def _passages(text: Column, most_paragraphs: int) -> Column:
+    def runs(paragraphs: Column) -> Column:
+        def runs_from(first: Column) -> Column:
+            further = indexes(F.least(F.size(paragraphs) - first, F.lit(most_paragraphs)))
+            return F.transform(further, lambda count: F.array_join(F.slice(paragraphs, first + 1, count + 1), "\n\n"))
+
+        return F.flatten(F.transform(indexes(F.size(paragraphs)), runs_from))
+
+    blocks = let(F.split(text, _PARAGRAPH_BREAK), runs)
+    return F.array_distinct(F.concat(F.array(text), blocks, F.split(text, "\n"), F.split(text, _SENTENCE_BREAK)))
+
+
 def _best_template(passage: Column, bigrams: Column, templates: Column, size_ratio: float) -> Column:
     """The closest of the templates whose size allows a match, in a struct that sorts best first."""
 
