@@ -31,7 +31,7 @@ _CANDIDATE = re.compile(
     r"""
       (?P<private_key>-----BEGIN[A-Z ]{1,20}PRIVATE\ KEY-----[A-Za-z0-9+/=\s]{16,}+)
     | ://[^\s:/@]{1,64}:(?P<url_password>[^\s/@]{4,}+)(?=@)
-    | [:=][ \t]{0,8}["'`]?(?!//)(?P<assigned>[^\s"'`,;]{6,}+)
+    | [:=][ \t]{0,8}["'`]?(?![a-z+]{0,20}:?//)(?P<assigned>[^\s"'`,;]{6,}+)
     | (?<![\w+/-])(?P<token>[A-Za-z0-9_+/-]{16,}+(?:\.[A-Za-z0-9_-]{16,}+)*+={0,2})
     """,
     re.VERBOSE,
