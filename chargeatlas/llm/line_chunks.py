@@ -34,7 +34,7 @@ class Chunking:
             raise ValueError("window and radius are at least one line")
 
     def chunks(self, text: Column) -> Column:
-        """The chunks of a text, each an array of its lines."""
+        """The chunks of a text, each an array of its lines; null for a null text."""
 
         def cut(lines: Column, ends: Column) -> Column:
             def chunk(end: Column, i: Column) -> Column:
@@ -47,7 +47,7 @@ class Chunking:
             rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), self._rolling_hashes)
             return let(let(rolling, self._chunk_ends), lambda ends: cut(lines, ends))
 
-        return let(F.split(text, "\n"), of_lines)
+        return F.when(text.isNotNull(), let(F.split(text, "\n"), of_lines))
 
     def _rolling_hashes(self, hashes: Column) -> Column:
         """A cyclic polynomial: the hashes of the last lines, each rotated by its age, combined by exclusive or."""
