@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,34 +12,47 @@ _JSON_WHITESPACE = " \t\r\n"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def _parse_object(document: Column, object_type: str) -> Column:
-    """Parse into an array that holds the object, or nothing if the text is not exactly one JSON object.
+def _next_numeral(depth: int = 4) -> str:
+    """A pattern for the text from one of an object's own bare numerals up to the next, and for that numeral."""
+    string = nested = r'"(?:[^"\\]++|\\.)*+"'
+    for _ in range(depth):
+        nested = rf'{string}|[\[{{](?:[^"\[\]{{}}]++|{nested})*+[\]}}]'
+    numeral = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+    return rf'\G((?:\A\s*+\{{)?+(?:[^-"0-9\[{{]++|{nested}|[\[{{])*+)({numeral})(?=\s*+[,\]}}])'
 
-    ``from_json`` ignores whatever follows the first value. Parsing ``[document,null]`` makes it read
-    to the end: only a complete document lets it reach the closing null.
+
+def _parse_object(document: Column, object_type: str, seal_key: str, rewritten: Column) -> Column:
+    """Parse the ``rewritten`` document into an array that holds it, or nothing if it is not exactly one JSON object.
+
+    ``from_json`` ignores whatever follows the first value. Parsing ``[document,seal]`` makes it read to the
+    end. The seal holds a hash of the document, which therefore cannot close the frame with a seal of its own.
     """
     is_closed = F.when(document.endswith("}"), True).otherwise(F.rtrim(document, F.lit(_JSON_WHITESPACE)).endswith("}"))
-    framed = F.when(is_closed, F.concat(F.lit("["), document, F.lit(",null]")))
+    seal = F.xxhash64(document).cast("string")
+    framed = F.when(is_closed, F.concat(F.lit("["), rewritten, F.lit(f',{{"{seal_key}":"'), seal, F.lit('"}]')))
     parsed = F.from_json(framed, f"array<{object_type}>", _STANDARD_JSON)
-    complete = F.filter(F.array(parsed), lambda items: (F.size(items) == 2) & F.get(items, 1).isNull())
+    complete = F.filter(F.array(parsed), lambda items: (F.size(items) == 2) & (F.get(items, 1)[seal_key] == seal))
     return F.slice(F.flatten(complete), 1, 1)
 
 
-def object_fields(document: Column, keys: Iterable[str]) -> Column:
+def object_fields(document: Column, keys: Sequence[str]) -> Column:
     """Read top-level values as a struct of text, which is null for anything but a well-formed object.
 
-    Keys are case-sensitive and the last repeat wins. The result is a generator of exactly one row:
-    Spark does not push filters through it, so the document is parsed once however it is used later.
+    Keys are case-sensitive and the last repeat wins. Bare numerals are quoted first, because Spark would pass
+    them through a double. The result is a generator of exactly one row: Spark does not push filters through
+    it, so the document is parsed once however it is used later.
     """
     fields = ",".join(f"`{key}`:string" for key in keys)
-    return F.explode_outer(_parse_object(document, f"struct<{fields}>"))
+    all_quoted = F.regexp_replace(document, _next_numeral(), '$1"$2"')
+    return F.explode_outer(_parse_object(document, f"struct<{fields}>", keys[0], all_quoted))
 
 
 def object_entries(document: Column) -> Column:
     """Generate one row per well-formed object: its top-level entries, for ``entry_key`` and ``entry_type``."""
     # Every string gets a leading "s", so that a quoted number still differs from a number once both are text.
     marked = F.regexp_replace(document, _JSON_STRING, '"s$1"')
-    return F.explode(F.transform(_parse_object(marked, "map<string,string>"), lambda values: F.map_entries(values)))
+    parsed = _parse_object(document, "map<string,string>", "seal", marked)
+    return F.explode(F.transform(parsed, lambda values: F.map_entries(values)))
 
 
 def entry_key(entry: Column) -> Column:

@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 Converter = Callable[[Column], Column]
 
-NUMERAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+0*[0-9]{1,4})?+"
+_MANTISSA = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+NUMERAL = rf"{_MANTISSA}(?:[eE][+-]?+[0-9]++)?+"
+# A cast to decimal writes the exponent out, so it gets only short ones. With a longer one a value is zero or too large.
+ORDINARY_NUMERAL = rf"\A *+{_MANTISSA}(?:[eE][+-]?+0*[0-9]{{1,4}})?+ *+\z"
+NUMERAL_OF_ZERO = rf"\A *+(?:{_MANTISSA}[eE]-0*+[0-9]{{5,}}+|[+-]?+(?:0++\.?+0*+|\.0++)[eE][+-]?+[0-9]++) *+\z"
 _PADDED_NUMERAL = rf"\A *+{NUMERAL} *+\z"
 _DAY_MONTH_YEAR = r"\A *([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4}) *\z"
 
@@ -25,7 +29,9 @@ FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
 def to_decimal(text: Column, precision: int, scale: int) -> Column:
     """Read a numeral, rounding half away from zero; null if it does not fit."""
-    return F.when(text.rlike(_PADDED_NUMERAL), text.try_cast(f"decimal({precision},{scale})"))
+    decimal = f"decimal({precision},{scale})"
+    zero = F.when(text.rlike(NUMERAL_OF_ZERO), F.lit(0).cast(decimal))
+    return F.coalesce(F.when(text.rlike(ORDINARY_NUMERAL), text.try_cast(decimal)), zero)
 
 
 def to_coordinate(text: Column) -> Column:

@@ -23,6 +23,9 @@ READINGS = {
     to_whole_number: {
         **dict.fromkeys(["12", " 12 ", "0012", "12.0", "+12", "1.2e1", "11.5", "12."], 12),
         **dict.fromkeys(["", " ", None, "#12", "\t12", "12\n", "1 2", "１２", "12d", "1e400", "NaN", "-", "."]),
+        **dict.fromkeys(["1e-10000", "0e50", "-0.0E+123456789012", "5e-99999999999"], 0),
+        "1e10000": None,
+        "1e-00000": 1,
         "-6.5": -7,
         ".4": 0,
         "9223372036854775807": 2**63 - 1,
@@ -58,7 +61,12 @@ def test_values_convert_or_become_null(spark, reader):
 
 def test_only_one_complete_json_object_is_read(spark):
     objects = {'{"a":1}': "1", ' {"a":"x"}\r\n': "x", '{"a":1,"a":2}': "2", '{"a":1,"a":null}': None, '{"A":1}': None}
+    objects |= {'{"b":[1,{"c":2}],"d":"3,\\"","a":1.50}': "1.50", '{"a" : -0E+2 }': "-0E+2", '{"a":[1,2]}': "[1,2]"}
+    objects |= {'{"b":[[[[[[[0.5]]]]]]],"a":0.10}': "0.10"}
     others = [
+        '{"a":7},null] junk }',
+        '{"a":7},{"a":"1"}] junk }',
+        *('{"a":01}', '{"a":1.}', '{"a":-}', "{1:2}"),
         '{"a":1} x',
         '{"a":1}{"a":2}',
         '{"a":1},{"a":2}',
