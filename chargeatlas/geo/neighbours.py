@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.sphere import AXES, chord_of_km, km_of_chord
@@ -15,14 +15,14 @@ from chargeatlas.operators.grid import bounding_ball, cell_of, chord_between, wi
 from chargeatlas.operators.joins import broadcast_if_small, salted_join
 from chargeatlas.operators.lineage import materialise
 from chargeatlas.operators.proximity import within_reach
-from chargeatlas.operators.spelling import edit_distance, probe_keys, segment_keys
+from chargeatlas.operators.spelling import edit_distance, split_crowded_keys
 
 
 def duplicate_pairs(stations: DataFrame, max_metres: float = 50, max_edits: int = 2, crowd: int = 64) -> DataFrame:
     """The pairs of stations that are both close together and nearly equal in name.
 
-    Candidates share a grid cell. In a cell with more than ``crowd`` stations they must also share a
-    segment of their names, which every true pair does, so a crowd at one point is not compared pairwise.
+    Candidates share a grid cell. In a cell with more than ``crowd`` names they must also share
+    segments of those names, which every true pair does, so a crowd at one point is not compared pairwise.
     """
     reach = chord_of_km(max_metres / 1000)
     side = 4 * reach
@@ -31,16 +31,12 @@ def duplicate_pairs(stations: DataFrame, max_metres: float = 50, max_edits: int
             "station_id", "upper(station_name) AS name", "upper(station_operator) AS operator", *AXES
         )
     )
-    at_home = named.withColumn("cell", cell_of(side))
-    crowded = broadcast_if_small(at_home.groupBy("cell").count().where(F.col("count") > crowd))
 
-    def keyed(rows: DataFrame, name_keys: Column, alias: str) -> DataFrame:
-        keys = F.when(F.isnotnull("count"), name_keys).otherwise(F.array(F.lit(0)))
-        spread = rows.join(crowded, "cell", "left").withColumn("name_key", F.explode(keys))
-        return spread.select(F.xxhash64("cell", "name_key").alias("key"), F.struct(*named.columns).alias(alias))
+    def keyed(rows: DataFrame, alias: str) -> DataFrame:
+        return rows.select("key", F.col("name").alias("rest"), F.struct(*named.columns).alias(alias))
 
-    probes = keyed(with_cells_near(named, reach, side, "cell"), probe_keys(F.col("name"), max_edits), "a")
-    filed = keyed(at_home, segment_keys(F.col("name"), max_edits), "b")
+    nearby, at_home = with_cells_near(named, reach, side, "key"), named.withColumn("key", cell_of(side))
+    probes, filed = split_crowded_keys(keyed(nearby, "a"), keyed(at_home, "b"), max_edits, crowd)
     apart = chord_between("a.", "b.")
     return (
         salted_join(probes, filed, "key", "inner", spread_by="a.station_id")

@@ -20,19 +20,31 @@ from pyspark.sql import functions as F
 
 from chargeatlas.functions.sphere import AXES, EARTH_RADIUS_KM, MILLIMETRE_KM, chord_of_km, km_of_chord
 from chargeatlas.operators.frames import union_all
-from chargeatlas.operators.grid import SMALLEST_SIDE, bounding_ball, cell_of, chord_between, with_cells_near
+from chargeatlas.operators.grid import (
+    SMALLEST_SIDE,
+    bounding_ball,
+    cell_of,
+    chord_between,
+    fine_cell_of,
+    with_cells_near,
+)
 from chargeatlas.operators.joins import shuffle_width
 from chargeatlas.operators.lineage import materialise_measured
 
 # About 400 km. The globe has fewer than 5,000 such cells, which bounds the first pairing for any input.
 _COARSEST_SIDE = 1 / 16
+# About 1.5 mm: far below the resolution of coordinates, and close to the distance within which targets tie.
+_FINEST_SIDE = 2.0**-32
 _SPLIT_PER_AXIS = 4
 _SLACK = 2 * MILLIMETRE_KM / EARTH_RADIUS_KM
 
 
 @dataclass(frozen=True)
 class Effort:
-    """When a cell may be joined row by row: it has few ``points``, and few candidates or ``comparisons`` in all."""
+    """When a cell may be joined row by row: it has few ``points``, and few candidates or ``comparisons`` in all.
+
+    The allowance of comparisons spares ordinary towns another level. It ends where a cell is the size of a car park.
+    """
 
     candidates_per_point: int = 256
     comparisons: int = 200_000
@@ -101,7 +113,7 @@ class _Search:
 
     @property
     def cell_columns(self) -> list[str]:
-        return ["_level", "_number", *self.groups]
+        return ["_level", "_number", "_part", *self.groups]
 
     def run(self) -> tuple[DataFrame, DataFrame]:
         """The points and their candidate targets, partitioned alike by ``cell_columns``.
@@ -123,7 +135,7 @@ class _Search:
             side /= _SPLIT_PER_AXIS
 
     def _cell(self, side: float) -> Column:
-        return F.struct(F.lit(round(-math.log2(side))).alias("_level"), cell_of(side).alias("_number"), *self.groups)
+        return F.struct(F.lit(round(-math.log2(side))).alias("_level"), *fine_cell_of(side), *self.groups)
 
     def _summaries(self, rows: DataFrame, side: float) -> DataFrame:
         extent = "radius" if "radius" in rows.columns else "0"
@@ -143,7 +155,11 @@ class _Search:
         near = with_cells_near(self._summaries(self.points, side), between_centres, block, "block")
         home = self._summaries(self.targets, side).withColumn("block", cell_of(block))
         keys = ["block", *self.groups]
-        return near.select(*keys, _as_summary("point")).join(home.select(*keys, _as_summary("target")), keys)
+        points, targets = near.select(*keys, _as_summary("point")), home.select(*keys, _as_summary("target"))
+        if self.reach is None:
+            # All cells are then in one block. The globe bounds their number, so each task gets all target cells.
+            points, targets = points.repartition(shuffle_width(points.sparkSession), "point.cell"), F.broadcast(targets)
+        return points.join(targets, keys)
 
     def _split(self, crowded: DataFrame, side: float) -> DataFrame:
         """Replace each pair by the pairs of its cells' occupied parts. A part's centre lies in its parent."""
@@ -166,8 +182,9 @@ class _Search:
         )
         kept = self._possibly_nearest(bounded) if self.reach is None else self._possibly_in_reach(bounded)
         points, candidates = F.col("points"), F.sum("targets").over(_per_point_cell())
-        is_costly = (candidates > self.effort.candidates_per_point) & (candidates > self.effort.comparisons / points)
-        is_crowded = F.lit(side / _SPLIT_PER_AXIS >= SMALLEST_SIDE) & (
+        allowance = self.effort.comparisons if side > SMALLEST_SIDE else 0
+        is_costly = (candidates > self.effort.candidates_per_point) & (candidates > allowance / points)
+        is_crowded = F.lit(side / _SPLIT_PER_AXIS >= _FINEST_SIDE) & (
             (points > self.effort.points) | (is_costly & ~F.col("is_covered"))
         )
         return kept.withColumn("is_crowded", is_crowded).selectExpr(
@@ -182,11 +199,11 @@ class _Search:
 
     def _possibly_in_reach(self, bounded: DataFrame) -> DataFrame:
         """One target cell that is wholly within reach covers a point cell, which then needs no others."""
-        covering = F.min(F.when(F.col("at_most") <= self.reach, F.col("target_cell._number"))).over(_per_point_cell())
+        covering = F.min(F.when(F.col("at_most") <= self.reach, F.col("target_cell"))).over(_per_point_cell())
         return (
             bounded.where(F.col("at_least") <= self.reach)
             .withColumn("covering", covering)
-            .where("covering IS NULL OR covering = target_cell._number")
+            .where("covering IS NULL OR covering = target_cell")
             .withColumn("is_covered", F.isnotnull("covering"))
         )
 

@@ -7,35 +7,81 @@ always share a key between ``segment_keys`` of one and ``probe_keys`` of the oth
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargeatlas.operators.frames import union_all
+from chargeatlas.operators.joins import broadcast_if_small
+from chargeatlas.operators.lineage import materialise_all
 
-def _keys(text: Column, limit: int, cuts: list[tuple[int, int, int]]) -> Column:
-    def key(cut: Column) -> Column:
+# How much longer the text is than the one it may match, the number of a segment, and how far that has moved.
+Cuts = list[tuple[int, int, int]]
+
+
+def _own_cuts(limit: int) -> Cuts:
+    return [(0, segment, 0) for segment in range(limit + 1)]
+
+
+def _probing_cuts(limit: int) -> Cuts:
+    return [
+        (growth, segment, shift)
+        for growth in range(-limit, limit + 1)
+        for segment in range(limit + 1)
+        for shift in range(-segment, segment + 1)
+        if abs(growth - shift) <= limit - segment
+    ]
+
+
+def _segments(text: Column, limit: int, cuts: Cuts) -> Column:
+    """For each cut, the key of its ``segment`` and the ``rest`` of the text."""
+
+    def segment(cut: Column) -> Column:
         length = F.length(text) - cut.growth
-        start, end = (F.floor(length * number / (limit + 1)).cast("int") for number in (cut.segment, cut.segment + 1))
-        return F.xxhash64(length, cut.segment, F.substring(text, start + cut.shift + 1, end - start))
+        start, end = (
+            F.floor(length * number / (limit + 1)).cast("int") + cut.shift for number in (cut.segment, cut.segment + 1)
+        )
+        key = F.xxhash64(length, cut.segment, F.substring(text, start + 1, end - start))
+        return F.struct(key.alias("segment"), F.concat(F.left(text, start), F.substr(text, end + 1)).alias("rest"))
 
     table = F.expr(f"array({', '.join(map(str, cuts))})").cast("array<struct<growth:int,segment:int,shift:int>>")
-    return F.array_distinct(F.transform(table, key))
+    return F.transform(table, segment)
 
 
 def segment_keys(text: Column, limit: int) -> Column:
     """One key for each of the text's ``limit + 1`` segments."""
-    return _keys(text, limit, [(0, segment, 0) for segment in range(limit + 1)])
+    return F.array_distinct(_segments(text, limit, _own_cuts(limit))["segment"])
 
 
 def probe_keys(text: Column, limit: int) -> Column:
     """The key of every segment that could have survived from a text at most ``limit`` edits away."""
-    cuts = [
-        (growth, segment, shift)
-        for growth in range(-limit, limit + 1)
-        for segment in range(limit + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(growth - shift) <= limit - segment
-    ]
-    return _keys(text, limit, cuts)
+    return F.array_distinct(_segments(text, limit, _probing_cuts(limit))["segment"])
+
+
+def split_crowded_keys(probes: DataFrame, filed: DataFrame, limit: int, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """Refine the join column ``key`` until no key has more than ``crowd`` different filed texts in ``rest``.
+
+    Rows that had one key and texts within ``limit`` edits still share a key afterwards. A crowded key is split by
+    segments. What is left of two texts without their surviving segment is no further apart than they were, so a
+    segment that is itself crowded, such as a common prefix, is split again by the segments of the rest.
+    """
+
+    def split(rows: DataFrame, cuts: Cuts) -> DataFrame:
+        cut = rows.withColumn("_cut", F.explode(F.array_distinct(_segments(F.col("rest"), limit, cuts))))
+        return cut.withColumns({"key": F.xxhash64("key", "_cut.segment"), "rest": F.col("_cut.rest")}).drop("_cut")
+
+    all_probes, settled = [probes], []
+    while True:
+        # Texts no longer than the limit are all within it, so nothing would be gained by splitting them.
+        sizes = filed.where(F.length("rest") > limit).groupBy("key").agg(F.count_distinct("rest").alias("texts"))
+        crowded = broadcast_if_small(sizes.where(F.col("texts") > crowd).select("key"))
+        if crowded.isEmpty():
+            return union_all(all_probes).drop("rest"), union_all([*settled, filed]).drop("rest")
+        settled.append(filed.join(crowded, "key", "left_anti"))
+        probes, filed = materialise_all(
+            split(probes.join(crowded, "key", "left_semi"), _probing_cuts(limit)),
+            split(filed.join(crowded, "key", "left_semi"), _own_cuts(limit)),
+        )
+        all_probes.append(probes)
 
 
 def edit_distance(left: Column | str, right: Column | str, limit: int) -> Column:

@@ -10,6 +10,7 @@ import pytest
 
 from chargeatlas.geo import fast_network, jobs, neighbours
 from chargeatlas.geo.sites import with_position
+from chargeatlas.operators import proximity
 from chargeatlas.operators.proximity import Effort, nearest, within_reach
 from tests import brute_force
 from tests.builders import boundary, box, frame, ring, station, tuples, vehicle, write_source
@@ -86,6 +87,61 @@ def test_duplicates_in_and_around_a_crowd(stations):
     assert tuples(neighbours.duplicate_pairs(stations), "station_id_a", "station_id_b", "name_distance") == expected
 
 
+def crowd_of(spark, count):
+    """Distinct points within fifteen metres, whose made-up names differ only in their endings."""
+    draw = random.Random(count)
+    points = [(174 + spot % 130 / 1e6, -41 + spot // 130 / 1e6) for spot in draw.sample(range(130 * 130), count)]
+    names = [f"Public Charging Station {''.join(draw.choices('abcdefghijklmnopqrstuvwxyz', k=9))}" for _ in points]
+    rows = [(number, *point, number % 2 == 0, 50, names[number], None, "R") for number, point in enumerate(points)]
+    return rows, frame(spark, rows, SCHEMA).repartition(4)
+
+
+def pairs_per_key(left, right, keys):
+    sizes = (side.groupBy(keys).count().toDF(*keys, name) for side, name in ((left, "left"), (right, "right")))
+    return [row.left * row.right for row in next(sizes).join(next(sizes), keys).collect()]
+
+
+def test_a_crowd_of_distinct_points_is_searched_exactly_and_not_pairwise(spark, monkeypatch):
+    run, work = proximity._Search.run, []
+
+    def measured(search):
+        sides = run(search)
+        work.append(pairs_per_key(*sides, search.cell_columns))
+        return sides
+
+    monkeypatch.setattr(proximity._Search, "run", measured)
+    fast_network.nearest_fast(crowd_of(spark, 8000)[1])
+    rows, crowd = crowd_of(spark, 2000)
+    km = brute_force.distances_km(*[[row[1:3] for row in rows]] * 2) + np.diag([np.inf] * len(rows))
+    gaps = km[:, ::2].min(axis=1)
+    assert [row[2] for row in tuples(fast_network.nearest_fast(crowd))] == pytest.approx(gaps, abs=1e-8)
+    assert fast_network.upgrade_order(crowd, 1).first().gap_km == pytest.approx(gaps[1::2].max(), abs=MILLIMETRE_KM)
+    assert sum(work[0]) < 8 * sum(work[1])
+    assert all(max(pairs) < sum(pairs) / 10 for pairs in work)
+
+
+def test_a_crowd_with_a_common_prefix_is_matched_exactly_and_not_pairwise(spark, monkeypatch):
+    join, work = neighbours.salted_join, []
+
+    def measured(probes, filed, *arguments, **options):
+        work.append(pairs_per_key(probes, filed, ["key"]))
+        return join(probes, filed, *arguments, **options)
+
+    monkeypatch.setattr(neighbours, "salted_join", measured)
+    neighbours.duplicate_pairs(crowd_of(spark, 1200)[1])
+    rows, _ = crowd_of(spark, 300)
+    for place, (number, *fields, name, _, region) in enumerate(rows[:30]):
+        rows.append((1000 + number, *fields, f"{name[:place]}{name[place + 1 : -2]}#{name[-2:]}", None, region))
+    crowd = frame(spark, rows, SCHEMA)
+    expected = spark.sql(
+        "SELECT a.station_id, b.station_id FROM {crowd} a, {crowd} b"
+        " WHERE a.station_id < b.station_id AND levenshtein(a.station_name, b.station_name) <= 2",
+        crowd=crowd,
+    )
+    assert tuples(neighbours.duplicate_pairs(crowd), "station_id_a", "station_id_b") == tuples(expected)
+    assert expected.count() == 30 and sum(work[0]) < 6 * sum(work[1]) and max(work[0]) < sum(work[0]) / 10
+
+
 def test_clusters_follow_chains_of_links(stations):
     clusters = brute_force.components(range(len(POINTS)), np.argwhere(KM <= 0.5))
     expected = [(number, min(ids), len(ids), sum(member % 50 for member in ids)) for ids in clusters for number in ids]
