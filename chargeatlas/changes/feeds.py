@@ -19,7 +19,6 @@ from chargeatlas.models.vehicles import vehicle_id
 from chargeatlas.operators.frames import union_all
 from chargeatlas.operators.lineage import materialise_counted
 from chargeatlas.sources.keyed import KeyedTable
-from chargeatlas.sources.store import TableStore
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -88,16 +87,14 @@ class FeedTable:
     ``derive`` depends on: rows derived under different ones must not mix.
     """
 
-    def __init__(
-        self, store: TableStore, name: str, key: str, identify: Transform, derive: Transform, settings: object = None
-    ) -> None:
-        self.table = KeyedTable(store, name, [key])
-        self._key = key
+    def __init__(self, table: KeyedTable, identify: Transform, derive: Transform, settings: object = None) -> None:
+        self.table = table
+        (self._key,) = table.keys
         self._identify = identify
         self._derive = derive
         self._settings = repr(settings)
         if (stored := self.table.notes.get("settings", self._settings)) != self._settings:
-            raise ValueError(f"{name} was built under {stored}; use a new target for other settings")
+            raise ValueError(f"{table.name} was built under {stored}; use a new target for other settings")
 
     def start_from(self, snapshot: Callable[[], DataFrame]) -> None:
         """Store the snapshot's rows. If the table exists already, the snapshot is not even opened."""
@@ -116,7 +113,8 @@ class FeedTable:
             .select(self._key, "change.*")
             .withColumn("_position", feed_position())
         )
-        applied = self.table.markers().selectExpr(f"{self._key} AS _applied_id", "_position AS _applied")
+        markers = self.table.markers().where(self.table.keys_of(self._identify(delivery)))
+        applied = markers.selectExpr(f"{self._key} AS _applied_id", "_position AS _applied")
         deciding, count = materialise_counted(
             latest.join(applied, F.expr(f"{self._key} = _applied_id AND _position <= _applied"), "left_anti")
         )

@@ -25,12 +25,12 @@ from chargeatlas.sources.tables import REGISTER_COLUMNS
 
 def vehicle_table(store: TableStore, name: str, derive: Transform, settings: object = None) -> FeedTable:
     """A table derived from register rows that follows the register's feed."""
-    return FeedTable(store, name, "vehicle_id", with_vehicle_id, derive, settings)
+    return FeedTable(KeyedTable(store, name, ["vehicle_id"]), with_vehicle_id, derive, settings)
 
 
 def station_table(store: TableStore, name: str, derive: Transform, settings: object = None) -> FeedTable:
     """A table derived from station documents that follows the stations' feed."""
-    return FeedTable(store, name, "station_id", with_station_id, derive, settings)
+    return FeedTable(KeyedTable(store, name, ["station_id"], sorted_by="station_id"), with_station_id, derive, settings)
 
 
 def current_register(store: TableStore) -> FeedTable:

@@ -14,18 +14,33 @@ from chargeatlas.operators.lineage import materialise, materialise_counted
 from chargeatlas.sources.store import TableStore
 
 
+_LISTED_KEYS = 1000
+
+
+def among(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for at least the rows' values of ``key``, in a form that a Parquet scan can skip by."""
+    values = [value for (value,) in rows.select(key).dropna().distinct().limit(_LISTED_KEYS + 1).collect()]
+    if len(values) <= _LISTED_KEYS:
+        return F.col(key).isin(values)
+    return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+
+
 class KeyedTable:
     """Each load appends a revision: a marker for every key that it replaces, and those keys' new rows.
 
     Reading hides the rows that a later marker has replaced. A load therefore writes only what changed,
     and takes effect in one commit. After ``max_revisions`` loads the hidden rows are compacted away.
+    Files are sorted by the key column ``sorted_by``, if one is given, so that a read of a few of its values skips the rest.
     """
 
-    def __init__(self, store: TableStore, name: str, keys: Sequence[str], max_revisions: int = 32) -> None:
+    def __init__(
+        self, store: TableStore, name: str, keys: Sequence[str], max_revisions: int = 32, sorted_by: str | None = None
+    ) -> None:
         self.store = store
         self.name = name
         self.keys = list(keys)
         self.max_revisions = max_revisions
+        self.sorted_by = sorted_by
 
     @property
     def exists(self) -> bool:
@@ -37,7 +52,8 @@ class KeyedTable:
 
     def create(self, rows: DataFrame, **notes: Any) -> None:
         """Store the first rows. They may repeat keys or lack them."""
-        self.store.write(self.name, _tagged(rows, 0, is_marker=False), revision=0, compacted_at=0, **notes)
+        first = self._in_order(_tagged(rows, 0, is_marker=False))
+        self.store.write(self.name, first, revision=0, compacted_at=0, **notes)
 
     def replace(self, markers: DataFrame, rows: DataFrame, **notes: Any) -> None:
         """Remove all rows of the keys in ``markers``, one row each, and add ``rows``."""
@@ -45,7 +61,7 @@ class KeyedTable:
             self.compact()
         revision = self.notes["revision"] + 1
         load = union_all([_tagged(rows, revision, is_marker=False), _tagged(markers, revision, is_marker=True)])
-        self.store.append(self.name, load, **(self.notes | notes | {"revision": revision}))
+        self.store.append(self.name, self._in_order(load), **(self.notes | notes | {"revision": revision}))
 
     def synchronise(self, wanted: DataFrame) -> None:
         """Make a table of unique keys equal to ``wanted``, writing only the rows that differ."""
@@ -61,8 +77,9 @@ class KeyedTable:
         if count:
             self.replace(differences.select(self.keys).distinct(), differences.where("_sign > 0").drop("_sign"))
 
-    def read(self) -> DataFrame:
-        return self._live_rows().drop("_revision", "_is_marker")
+    def read(self, keys: Column | str = "true") -> DataFrame:
+        """The current rows, or only those that meet a condition on the key columns."""
+        return self._live_rows(keys).drop("_revision", "_is_marker")
 
     def markers(self) -> DataFrame:
         """The markers of past loads, with whatever other columns of the table they were given."""
@@ -73,7 +90,7 @@ class KeyedTable:
         markers = self.markers()
         latest = markers.groupBy(self.keys).agg(F.max_by(F.struct(*markers.columns), "_revision").alias("marker"))
         kept = union_all([self._live_rows(), latest.select("marker.*")])
-        self.store.write(self.name, kept, **(self.notes | {"compacted_at": self.notes["revision"]}))
+        self.store.write(self.name, self._in_order(kept), **(self.notes | {"compacted_at": self.notes["revision"]}))
 
     def refresh_totals(
         self, name: str, summarise: Callable[[DataFrame], DataFrame], groups: Sequence[str]
@@ -99,17 +116,25 @@ class KeyedTable:
         )
         return self.store.write(name, updated, revision=revision)
 
-    def _live_rows(self) -> DataFrame:
-        rows, notes = self.store.read(self.name).where("NOT _is_marker"), self.notes
+    def keys_of(self, rows: DataFrame) -> Column:
+        """A condition that narrows a scan of this table to the keys of some rows, as far as its order allows."""
+        return among(rows, self.sorted_by) if self.sorted_by else F.lit(True)
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+
+    def _live_rows(self, keys: Column | str = "true") -> DataFrame:
+        rows, notes = self.store.read(self.name).where(keys).where("NOT _is_marker"), self.notes
         if notes["revision"] == notes["compacted_at"]:
             return rows
-        marks = broadcast_if_small(self._marks().where(F.col("_marked_at") > notes["compacted_at"]))
+        marks = broadcast_if_small(self._marks(keys).where(F.col("_marked_at") > notes["compacted_at"]))
         return rows.join(marks, self._is_marked() & F.expr("_marked_at > _revision"), "left_anti")
 
     def _changes_since(self, seen: int) -> tuple[DataFrame, DataFrame]:
         """The rows that have appeared, and those that have gone, since a revision."""
+        keys = self.keys_of(self.store.read(self.name).where(F.col("_revision") > seen))
         marks = broadcast_if_small(
-            self._marks()
+            self._marks(keys)
             .groupBy(*(f"_marked_{key}" for key in self.keys))
             .agg(
                 F.max("_marked_at").alias("_last"),
@@ -119,12 +144,13 @@ class KeyedTable:
         )
         appeared = f"_revision > {seen} AND _revision >= coalesce(_last, 0)"
         gone = f"_revision BETWEEN _last_seen AND {seen}"
-        rows = self.store.read(self.name).where("NOT _is_marker")
+        rows = self.store.read(self.name).where(keys).where("NOT _is_marker")
         changed = materialise(rows.join(marks, self._is_marked(), "left").where(f"({appeared}) OR ({gone})"))
         return changed.where(appeared), changed.where(gone)
 
-    def _marks(self) -> DataFrame:
-        return self.markers().selectExpr(*(f"{key} AS _marked_{key}" for key in self.keys), "_revision AS _marked_at")
+    def _marks(self, keys: Column | str) -> DataFrame:
+        markers = self.markers().where(keys)
+        return markers.selectExpr(*(f"{key} AS _marked_{key}" for key in self.keys), "_revision AS _marked_at")
 
     def _is_marked(self) -> Column:
         return F.expr(" AND ".join(f"{key} = _marked_{key}" for key in self.keys))

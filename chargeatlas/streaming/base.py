@@ -83,9 +83,10 @@ class AppendingJob(StreamJob):
 
 
 class RevisingJob(StreamJob):
-    """A job that revises stored tables after each batch."""
+    """A job that revises stored tables after each batch. Its files are ``sorted_by`` the column that it looks up."""
 
     output_mode = "append"
+    sorted_by: str | None = None
 
     @property
     def batch_table(self) -> str:
@@ -98,6 +99,7 @@ class RevisingJob(StreamJob):
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         # Landing a batch evaluates its stateful operators exactly once, however often it is then read.
         def land(rows: DataFrame, batch_id: int) -> None:
+            rows = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
             self.apply(self.store.draft(self.batch_table, rows), batch_id)
 
         return writer.outputMode(self.output_mode).foreachBatch(land)
@@ -118,7 +120,7 @@ class UpsertingJob(RevisingJob):
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.store, self.name, self.keys)
+        return KeyedTable(self.store, self.name, self.keys, sorted_by=self.sorted_by)
 
     def apply(self, batch: Version, batch_id: int) -> None:
         rows = self.store.rows(batch)

@@ -26,9 +26,8 @@ class LocatedUpdates(AppendingJob):
     feed = STATION_CHANGES
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        updates = without_copies(stream.where(~is_deletion()))
-        return (
-            describe_stations(updates, self.models.region_index, keep=["change_id", "changed_at"])
+        return without_copies(
+            describe_stations(stream.where(~is_deletion()), self.models.region_index, keep=["change_id", "changed_at"])
             .where(F.isnotnull("station_id"))
             .select(
                 "change_id",
@@ -88,7 +87,8 @@ class StationOutages(UpsertingJob):
 
     name = "station_outages"
     feed = STATION_CHANGES
-    keys = ("start_change_id",)
+    keys = ("station_id", "start_change_id")
+    sorted_by = "station_id"
     max_log_folders = 256
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ class StationOutages(UpsertingJob):
     def apply(self, batch: Version, batch_id: int) -> None:
         log = self.store.current(self.batch_table)
         if log and len(log.folders) >= self.max_log_folders:
-            self.store.write(log.table, self.store.rows(log), **log.notes)
+            self.store.write(log.table, self.store.rows(log).sortWithinPartitions(self.sorted_by), **log.notes)
         if not log or log.notes["batch"] < batch_id:
             self.store.extend(batch, batch=batch_id)
         super().apply(batch, batch_id)
@@ -112,13 +112,15 @@ class StationOutages(UpsertingJob):
         def earliest(positions: DataFrame) -> DataFrame:
             return broadcast_if_small(positions.groupBy("station_id").agg(F.min(feed_position()).alias("since")))
 
+        stations = self.table.keys_of(batch)
         reopened = materialise(
-            self.table.read()
+            self.table.read(stations)
             .join(earliest(batch), "station_id")
             .where("ended_at IS NULL OR ended_at >= since.changed_at")
         )
         starts = reopened.selectExpr("station_id", "started_at AS changed_at", "start_change_id AS change_id")
-        reports = self.store.read(self.batch_table).join(earliest(union_all([batch, starts])), "station_id")
+        log = self.store.read(self.batch_table).where(stations)
+        reports = log.join(earliest(union_all([batch, starts])), "station_id")
         return reopened, _outages(reports.where(feed_position() >= F.col("since")))
 
 
@@ -145,6 +147,7 @@ class StationBursts(UpsertingJob):
     name = "station_bursts"
     feed = STATION_CHANGES
     keys = ("station_id", "first_changed_at")
+    sorted_by = "station_id"
     min_changes = 3
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -156,7 +159,7 @@ class StationBursts(UpsertingJob):
     def revise(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         spans = batch.groupBy("station_id").agg(F.min("changed_at").alias("since"), F.max("changed_at").alias("until"))
         touched = materialise(
-            self.table.read()
+            self.table.read(self.table.keys_of(batch))
             .join(broadcast_if_small(spans), "station_id")
             .where("last_changed_at + INTERVAL 1 HOUR > since AND first_changed_at - INTERVAL 1 HOUR < until")
         )
