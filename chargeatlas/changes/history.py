@@ -145,8 +145,9 @@ def month_end_demand(
 def plug_in_moves(register: DataFrame, changes: DataFrame) -> DataFrame:
     """How many plug-ins moved from each district to each other one, taking their demand with them.
 
-    A move is a change that keeps a vehicle's class and alters its district. A vehicle that the
-    snapshot lists several times starts from the greatest of its districts.
+    A move is a change of district between two records of a plug-in, and counts under the class in which it arrives.
+    ``vehicle_count`` counts a vehicle once however often it made the move. A vehicle that the snapshot lists
+    several times starts from the greatest of its districts.
     """
     placement = F.when(~is_deletion() & ev_type().isNotNull(), F.struct("district_name", ev_type().alias("ev_type")))
     records = stage_vehicles(
@@ -160,10 +161,12 @@ def plug_in_moves(register: DataFrame, changes: DataFrame) -> DataFrame:
     )
     return (
         find_runs(states, "vehicle_id", ["changed_at"], "state", is_reported=F.isnotnull)
-        .where("state.ev_type = next_event.state.ev_type AND state.district_name != next_event.state.district_name")
-        .selectExpr(
-            "state.district_name AS from_district", "next_event.state.district_name AS to_district", "state.ev_type"
+        .selectExpr("vehicle_id", "state.district_name AS from_district", "next_event.state.*")
+        .where("from_district != district_name")
+        .groupBy("from_district", F.col("district_name").alias("to_district"))
+        .agg(
+            F.count_distinct("vehicle_id").alias("vehicle_count"),
+            count_of_type(BEV).alias("bev_moves"),
+            count_of_type(PHEV).alias("phev_moves"),
         )
-        .groupBy("from_district", "to_district")
-        .agg(count_of_type(BEV).alias("bev_moves"), count_of_type(PHEV).alias("phev_moves"))
     )

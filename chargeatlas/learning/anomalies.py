@@ -25,11 +25,12 @@ REVIEW_THRESHOLD = 3.5
 
 
 def score_stations(stations: DataFrame, changes: DataFrame) -> DataFrame:
-    """Score how far each station exceeds its peers in power, remoteness, number of changes and distance moved.
+    """Score how far each station departs from its peers in power, remoteness, number of changes and distance moved.
 
     Peers share the operator and the region, or one of them where there are too few. A score is the
-    logarithm's excess over the peers' median, in robust standard deviations. The overall score is the
-    highest of the four; a station that lies in no region is always up for review.
+    logarithm's excess over the peers' median, in robust standard deviations. Power also scores by falling
+    short of it, unless the station is simply out of service. The overall score is the highest of the four;
+    a station that lies in no region is always up for review.
     """
     measured = materialise(_measure(stations, changes))
     quartiles = F.struct(
@@ -39,7 +40,9 @@ def score_stations(stations: DataFrame, changes: DataFrame) -> DataFrame:
     def score(name: str) -> Column:
         low, median, high = (F.col(f"peers.{name}")[index] for index in range(3))
         spread = F.greatest((high - low) / _QUARTILE_RANGE_IN_DEVIATIONS, F.lit(_MIN_SPREAD))
-        return F.greatest((F.log1p(_SIGNALS[name]) - median) / spread, F.lit(0.0))
+        excess = (F.log1p(_SIGNALS[name]) - median) / spread
+        shortfall = F.when(F.col("operative_kw") > 0, -excess) if name == "power" else F.lit(None)
+        return F.greatest(excess, shortfall, F.lit(0.0))
 
     highest = F.greatest(*(F.expr(f"({name}_score AS score, '{name}' AS signal)") for name in _SIGNALS))
     reason = F.when(highest["score"] > REVIEW_THRESHOLD, highest["signal"]).when(F.isnull("tla_name_key"), "no_region")

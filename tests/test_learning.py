@@ -108,6 +108,7 @@ def test_planted_anomalies_are_the_only_stations_up_for_review(spark, tmp_path):
         station(number, *draw.normal(5, 0.05, 2).round(5), groups=[group(20 + number % 9)]) for number in range(200)
     ]
     odd = [station(200, 5, 5, groups=[group(5000)]), station(201, 9.5, 9.5), station(202, 5, 95)]
+    odd += [station(203, 5, 5, groups=[group(2)]), station(204, 5, 5, groups=[group(22, "Inoperative")])]
     changes = [change(number, f"2024-03-01 10:{number:02}", usual[0]) for number in range(50)]
     source = write_source(
         tmp_path,
@@ -120,4 +121,4 @@ def test_planted_anomalies_are_the_only_stations_up_for_review(spark, tmp_path):
         ],
     )
     flagged = jobs.station_anomaly_scores(spark, source).select("station_id", "review_reason").dropna()
-    assert tuples(flagged) == [(0, "churn"), (1, "movement"), (200, "power"), (201, "position"), (202, "no_region")]
+    assert dict(tuples(flagged)) == {0: "churn", 1: "movement", 200: "power", 201: "position", 202: "no_region", 203: "power"}
