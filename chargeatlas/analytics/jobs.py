@@ -5,18 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chargeatlas.analytics import fleet, market, planning, shortfalls, sketches, variants
-from chargeatlas.changes.feeds import is_deletion
 from chargeatlas.geo.rings import neighbouring_regions
 from chargeatlas.models.balance import balance_from_counts
 from chargeatlas.models.supply import monthly_capacity, monthly_supply
-from chargeatlas.models.vehicles import stage_vehicles
-from chargeatlas.operators.frames import union_all
 from chargeatlas.operators.lineage import concurrently, materialise
 from chargeatlas.plans.graph import Models
 from chargeatlas.quality.repairs import respell_registrations
 from chargeatlas.settings import CORRECTED_SUPPLY, Settings, SupplyRules
 from chargeatlas.sources.store import TableStore
-from chargeatlas.sources.tables import Sources
 
 
 def balance_corrected(
@@ -127,10 +123,8 @@ def network_growth(spark: SparkSession, source: str, settings: Settings | None =
 
 
 def approx_distinct_fleet(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Estimate the vehicles and models that each district has ever had. Each source adds to the stored summaries."""
-    sources = Sources.in_folder(spark, source)
-    vehicles = stage_vehicles(union_all([sources.vehicles, sources.vehicle_changes.where(~is_deletion())]))
-    return sketches.estimate_fleet(sketches.add_load(TableStore.at(spark, target), vehicles, load=source))
+    """Estimate the vehicles and models that each district has ever had. New files add to the stored summaries."""
+    return sketches.estimate_fleet(sketches.add_source(TableStore.at(spark, target), source))
 
 
 def approx_power_quantiles(spark: SparkSession, source: str) -> DataFrame:

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from chargeatlas.analytics.fleet import MODEL, with_canonical_model
 from chargeatlas.analytics.labels import ALL
+from chargeatlas.changes.feeds import is_deletion
 from chargeatlas.models.stations import region_or_unmatched
+from chargeatlas.models.vehicles import stage_vehicles
 from chargeatlas.operators.frames import union_all
 from chargeatlas.session import HASH_MORE_GROUPS, default_settings
+from chargeatlas.sources.listing import files_by_stamp, read_files
 from chargeatlas.sources.store import TableStore
+from chargeatlas.sources.tables import VEHICLE_CHANGES, VEHICLES
 
 FLEET_SUMMARIES = "fleet_summaries"
 PERCENTILES = (10, 50, 90, 99)
@@ -42,25 +46,39 @@ def summarise_fleet(vehicles: DataFrame) -> DataFrame:
     )
 
 
-def merge_summaries(summaries: DataFrame) -> DataFrame:
-    """Combine the summaries of each district into one."""
-    return summaries.groupBy("district_name").agg(
+def merge_summaries(summaries: DataFrame, *keys: str) -> DataFrame:
+    """Combine the summaries of each district, and of any further ``keys``, into one."""
+    return summaries.groupBy("district_name", *keys).agg(
         F.sum("row_count").alias("row_count"),
         F.hll_union_agg("vehicles").alias("vehicles"),
         F.hll_union_agg("models").alias("models"),
     )
 
 
-def add_load(store: TableStore, vehicles: DataFrame, load: str) -> DataFrame:
-    """Merge a named load of staged rows into the stored summaries. A load that is already in changes nothing."""
-    loads = store.notes(FLEET_SUMMARIES).get("loads", [])
-    if load in loads:
-        return store.read(FLEET_SUMMARIES)
-    summaries = summarise_fleet(vehicles)
-    if loads:
-        summaries = merge_summaries(union_all([store.read(FLEET_SUMMARIES), summaries]))
-    with default_settings(store.spark, HASH_MORE_GROUPS):
-        return store.write(FLEET_SUMMARIES, summaries, loads=[*loads, load])
+def add_source(store: TableStore, source: str) -> DataFrame:
+    """Merge the unseen files of a source's register and feed into the stored summaries, and return those of all.
+
+    A sketch cannot forget, so each source has its own. If one of its files was rewritten or removed, it starts afresh.
+    """
+    spark, origin = store.spark, TableStore(store.spark, source).location
+    listings = {table: files_by_stamp(spark, source, table) for table in (VEHICLES, VEHICLE_CHANGES)}
+    stamps = {stamp for files in listings.values() for stamp in files}
+    taken_in = store.notes(FLEET_SUMMARIES).get("stamps", {})
+    seen = set(taken_in.get(origin, ()))
+    if origin not in taken_in or seen != stamps:
+        is_intact = seen <= stamps
+        register, changes = (
+            read_files(spark, (path for stamp, path in files.items() if not (is_intact and stamp in seen)), table)
+            for table, files in listings.items()
+        )
+        vehicles = stage_vehicles(union_all([register, changes.where(~is_deletion())]))
+        summaries = summarise_fleet(vehicles).withColumn("source", F.lit(origin))
+        if taken_in:
+            valid = store.read(FLEET_SUMMARIES).where((F.col("source") != origin) | is_intact)
+            summaries = merge_summaries(union_all([valid, summaries]), "source")
+        with default_settings(spark, HASH_MORE_GROUPS):
+            store.write(FLEET_SUMMARIES, summaries, stamps=taken_in | {origin: sorted(stamps)})
+    return merge_summaries(store.read(FLEET_SUMMARIES))
 
 
 def estimate_fleet(summaries: DataFrame) -> DataFrame:

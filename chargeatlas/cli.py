@@ -64,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--hours-per-day", default=SupplyRules.hours_per_day, help="hours that a charger runs")
     common.add_argument("--first-month", type=_month, default=DEFAULT_CALENDAR.first, metavar="YYYY-MM")
     common.add_argument("--last-month", type=_month, default=DEFAULT_CALENDAR.last, metavar="YYYY-MM")
+    common.add_argument("--max-demand-months", type=int, default=Settings.max_demand_months, metavar="N")
 
     parser = argparse.ArgumentParser(prog="chargeatlas", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -109,7 +110,7 @@ def _settings(options: argparse.Namespace) -> Settings:
         assumptions = Assumptions.from_overrides(dict(options.assume))
     except ValueError as error:
         raise UsageError(error) from error
-    return Settings(assumptions, rules, MonthRange(options.first_month, options.last_month))
+    return Settings(assumptions, rules, MonthRange(options.first_month, options.last_month), options.max_demand_months)
 
 
 def _session() -> SparkSession:

@@ -42,11 +42,11 @@ class ConnectorGroup:
     @property
     def power_kw(self) -> Column:
         """The rating rounded to whole kW."""
-        return to_decimal(self._power_text, 19, 0).try_cast("long")
+        return to_decimal(self.power_text, 19, 0).try_cast("long")
 
     @property
     def exact_power_kw(self) -> Column:
-        return to_decimal(self._power_text, 21, 2)
+        return to_decimal(self.power_text, 21, 2)
 
     @property
     def connector_type(self) -> Column:
@@ -54,23 +54,27 @@ class ConnectorGroup:
 
     @property
     def status(self) -> Column:
-        return canonical(self._status_text)
+        return canonical(self.status_text)
 
     @property
     def is_operative(self) -> Column:
         """Nearly all groups spell their status the usual way, which needs no normalising."""
-        return (F.get(self.fields, 3) == " Status: Operative") | (trimmed_upper(self._status_text) == OPERATIVE)
+        return (F.get(self.fields, 3) == " Status: Operative") | (trimmed_upper(self.status_text) == OPERATIVE)
 
     @property
     def plug_count(self) -> Column:
-        return to_whole_number(F.trim(without_label(F.get(self.fields, 4), "count:")))
+        return to_whole_number(F.trim(self.count_text))
 
     @property
-    def _power_text(self) -> Column:
+    def count_text(self) -> Column:
+        return without_label(F.get(self.fields, 4), "count:")
+
+    @property
+    def power_text(self) -> Column:
         return without_label(F.get(self.fields, 1), "kw")
 
     @property
-    def _status_text(self) -> Column:
+    def status_text(self) -> Column:
         return without_label(F.get(self.fields, 3), "status:")
 
 

@@ -13,7 +13,6 @@ from chargeatlas.functions.text import surrogate_key
 from chargeatlas.models.demand import monthly_demand
 from chargeatlas.models.supply import monthly_capacity, monthly_supply
 from chargeatlas.operators.frames import named, union_all
-from chargeatlas.operators.joins import broadcast_if_small
 from chargeatlas.operators.lineage import materialise_measured
 from chargeatlas.operators.monthly import for_each_month, month_span
 from chargeatlas.settings import Settings
@@ -78,24 +77,19 @@ def balance_from_counts(
     regions: DataFrame, registrations: DataFrame, openings: DataFrame, settings: Settings
 ) -> Balance:
     """The balance from the two small stored aggregates alone, as incremental and streaming jobs keep them."""
-    demand = monthly_demand(registrations, month_span(openings), settings)
+    demand = monthly_demand(registrations, month_span(registrations).overlap(month_span(openings)), settings)
     supply = monthly_supply(monthly_capacity(openings, settings.calendar), settings.supply_rules)
     return compare_supply_and_demand(regions, demand, supply, settings.calendar)
 
 
-def mismatch_fact(balance: DataFrame, boundaries: DataFrame, calendar: MonthRange) -> DataFrame:
-    """The ratio of each balance row beside every boundary row of its region, best supplied first."""
-    names = boundaries.select(F.col("tla_name_key").alias("tla_name"), F.col("tla_name").alias("tla_display_name"))
-    month = F.col("month_date")
-    return (
-        balance.join(broadcast_if_small(names), "tla_name", "left")
-        .select(
-            "rate_sk",
-            "tla_name",
-            "month_date",
-            RATIO,
-            "tla_display_name",
-            F.when(calendar.contains(month), month).alias("calendar_month_date"),
-        )
-        .orderBy(F.desc_nulls_last(RATIO), "tla_name", "month_date")
-    )
+def mismatch_fact_sql(balance: str, boundaries: str, calendar: MonthRange) -> str:
+    """The ratio of each balance row beside every boundary row of its region, best supplied first.
+
+    It is SQL over two named relations, so that a catalog can hold it as a view.
+    """
+    is_in_calendar = f"month_date BETWEEN DATE '{calendar.first}' AND DATE '{calendar.last}'" if calendar else "false"
+    return f"""
+        SELECT rate_sk, balance.tla_name, month_date, {RATIO}, boundary.tla_name AS tla_display_name,
+            CASE WHEN {is_in_calendar} THEN month_date END AS calendar_month_date
+        FROM {balance} AS balance LEFT JOIN {boundaries} AS boundary ON boundary.tla_name_key = balance.tla_name
+        ORDER BY {RATIO} DESC NULLS LAST, balance.tla_name, month_date"""

@@ -17,8 +17,7 @@ from chargeatlas.functions.connectors import (
     list_pieces,
 )
 from chargeatlas.functions.text import surrogate_key
-from chargeatlas.models.stations import station_regions
-from chargeatlas.operators.joins import salted_join
+from chargeatlas.operators.joins import broadcast_if_small, salted_join
 from chargeatlas.operators.lineage import materialise
 
 
@@ -62,18 +61,27 @@ def status_flags(connectors: DataFrame) -> DataFrame:
     )
 
 
-def connector_dimension(located: DataFrame) -> DataFrame:
+def connector_dimension(located: DataFrame, is_stored: bool = False) -> DataFrame:
     """Pair each group with every placement of its station id, and give it a surrogate key.
 
-    Documents that share an id pair with one another, so an often repeated id multiplies its rows.
-    The join is salted to spread that product, using a row id that the checkpoint keeps stable.
+    A station with an id of its own has its placements in its own row. Only documents that share an id are joined:
+    they pair with one another, and that product is spread by salting. ``located`` is read several times, so it is
+    materialised unless it ``is_stored`` already.
     """
-    needed = ["station_id", "station_global_id", "point_lon", "point_lat", "first_operational_month"]
-    stations = materialise(
-        located.select(*needed, "connector_list_raw", "covering", F.monotonically_increasing_id().alias("row_id"))
-    )
-    key = surrogate_key("connector_config_id").alias("connector_key")
-    groups = unpack_connectors(stations, keep=["row_id"]).select(key, "*")
-    placements = station_regions(stations).select("station_id", "station_global_id", "tla_name_key")
-    paired = salted_join(groups, placements, "station_id", "left", spread_by="row_id")
-    return paired.select(*groups.columns, "station_global_id", "tla_name_key").drop("row_id")
+    needed = ["station_id", "station_global_id", "first_operational_month", "connector_list_raw"]
+    stations = located.select(*needed, F.col("covering.tla_name_key").alias("regions"))
+    stations = stations if is_stored else materialise(stations)
+    shared_ids = broadcast_if_small(stations.groupBy("station_id").count().where("count > 1").select("station_id"))
+    region = F.explode_outer("regions").alias("tla_name_key")
+
+    # A station without an id matches no placement, not even its own.
+    placement = {name: F.when(F.isnotnull("station_id"), F.col(name)) for name in ("station_global_id", "regions")}
+    alone = stations.join(shared_ids, "station_id", "left_anti").withColumns(placement)
+    direct = unpack_connectors(alone, keep=list(placement)).select("*", region).drop("regions")
+
+    sharing = stations.join(shared_ids, "station_id", "left_semi")
+    sharing = materialise(sharing.withColumn("row_id", F.monotonically_increasing_id()))
+    placements = sharing.select("station_id", "station_global_id", region)
+    paired = salted_join(unpack_connectors(sharing, ["row_id"]), placements, "station_id", "inner", spread_by="row_id")
+    rows = direct.unionByName(paired.drop("row_id"))
+    return rows.select(surrogate_key("connector_config_id").alias("connector_key"), "*")

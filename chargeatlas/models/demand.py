@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.energy import battery_side_kwh, fleet_kwh, vehicle_rates
 from chargeatlas.functions.months import MonthRange
 from chargeatlas.models.vehicles import BEV, PHEV, by_ev_type, capacity_factor, count_of_type, ev_type
-from chargeatlas.operators.monthly import month_span, running_totals
+from chargeatlas.operators.monthly import running_totals
 from chargeatlas.settings import Assumptions, Settings
 
+logger = logging.getLogger(__name__)
+
 
 def vehicle_demand(evs: DataFrame, assumptions: Assumptions) -> DataFrame:
     """The monthly kWh of each plug-in vehicle with a region and month, at the battery and at the charger."""
@@ -49,13 +53,20 @@ def count_registrations(facts: DataFrame) -> DataFrame:
     )
 
 
-def monthly_demand(registrations: DataFrame, station_months: MonthRange, settings: Settings) -> DataFrame:
+def monthly_demand(registrations: DataFrame, shared_months: MonthRange, settings: Settings) -> DataFrame:
     """New and cumulative plug-ins and their kWh for every region and month.
 
-    The months are those that both the register and the station openings span. ``registrations``
-    comes from ``count_registrations``; it is read twice and should be materialised.
+    ``registrations`` comes from ``count_registrations``. ``shared_months`` are those that both the register and
+    the station openings span; the settings limit their number, with a warning if that cuts any off.
     """
-    months = month_span(registrations).overlap(station_months).head(settings.max_demand_months)
+    months = shared_months.head(settings.max_demand_months)
+    if months != shared_months:
+        logger.warning(
+            "Demand stops at %s although the sources share %d months, up to %s. Raise max_demand_months to cover them.",
+            months.last,
+            len(shared_months),
+            shared_months.last,
+        )
     assumed = settings.assumptions.columns()
     rates = vehicle_rates(assumed)
     steps = registrations.dropna(subset=["tla_name", "month_date"])

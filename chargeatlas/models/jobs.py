@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargeatlas.models.balance import mismatch_fact
 from chargeatlas.models.demand import monthly_demand, vehicle_demand
 from chargeatlas.models.profiles import RejectedDocumentsError, operative_profiles, read_strictly
 from chargeatlas.models.stations import DIMENSION_COLUMNS
@@ -15,12 +14,17 @@ from chargeatlas.models.supply import connector_months
 from chargeatlas.operators.lineage import concurrently
 from chargeatlas.operators.monthly import month_span
 from chargeatlas.operators.ordering import number_rows
+from chargeatlas.plans.catalog import DEFAULT_SCHEMA, Schema, publish_table
 from chargeatlas.plans.graph import BALANCE, DIM_CONNECTOR, DIM_EV, FACT, Models
 from chargeatlas.settings import Settings
 from chargeatlas.sources.store import TableStore
 from chargeatlas.sources.tables import Sources
 
 
+def _publish(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
+    return publish_table(store, store.draft(table, rows))
+
+
 def stg_vehicle_register(spark: SparkSession, source: str) -> DataFrame:
     """Type and normalise the vehicle register, and derive each registration month."""
     return Models.over(spark, source).vehicles
@@ -84,7 +88,8 @@ def regional_demand(spark: SparkSession, source: str, settings: Settings | None
     registrations, station_months = concurrently(
         spark, lambda: models.registrations, lambda: month_span(models.stations, "first_operational_month")
     )
-    return monthly_demand(registrations, station_months, models.settings).orderBy("tla_name", "month_date")
+    months = models.register_months.overlap(station_months)
+    return monthly_demand(registrations, months, models.settings).orderBy("tla_name", "month_date")
 
 
 def regional_balance(
@@ -92,28 +97,34 @@ def regional_balance(
 ) -> DataFrame:
     """Store demand, supply, their gap and their ratio per official region and month."""
     balance = Models.over(spark, source, settings).balance
-    return TableStore.at(spark, target).write(BALANCE, balance.rows).orderBy("tla_name", "month_date")
+    return _publish(TableStore.at(spark, target), BALANCE, balance.rows).orderBy("tla_name", "month_date")
 
 
 def fct_mismatch(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings | None = None,
+    schema: str = DEFAULT_SCHEMA,
 ) -> DataFrame:
     """The main job: store the balance and publish its ratios, best supplied first, as a view over it."""
-    models = Models.over(spark, source, settings)
-    balance = TableStore.at(spark, target).write(BALANCE, models.balance.rows)
-    fact = mismatch_fact(balance, models.boundaries, models.settings.calendar)
-    fact.createOrReplaceTempView(FACT)
-    return fact
+    models, names = Models.over(spark, source, settings), Schema(TableStore.at(spark, target), schema)
+    concurrently(
+        spark,
+        lambda: _publish(names.store, BALANCE, models.balance.rows),
+        lambda: names.store.write("region_names", models.boundaries.select("tla_name_key", "tla_name")),
+    )
+    return names.register([BALANCE], names.fact(f"({names.snapshot('region_names')})", models.settings))[FACT]
 
 
 def dim_ev(spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None) -> DataFrame:
     """Store the dimension of plug-in vehicles with their assumed battery capacity."""
-    return TableStore.at(spark, target).write(DIM_EV, Models.over(spark, source, settings).ev_dimension)
+    return _publish(TableStore.at(spark, target), DIM_EV, Models.over(spark, source, settings).ev_dimension)
 
 
 def dim_connector(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the dimension of connector groups with their surrogate key and region."""
-    return TableStore.at(spark, target).write(DIM_CONNECTOR, Models.over(spark, source).connector_dimension)
+    return _publish(TableStore.at(spark, target), DIM_CONNECTOR, Models.over(spark, source).connector_dimension)
 
 
 def dim_charging_station(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from chargeatlas.functions.parsing import (
     to_whole_number,
 )
 from chargeatlas.models.stations import read_documents
-from chargeatlas.operators.frames import named
+from chargeatlas.operators.frames import evaluated_once, named
 from chargeatlas.operators.lineage import materialise
 
 # Profile column: its document key and its converter. Text has none and stays untouched.
@@ -58,21 +58,28 @@ class StrictReading(NamedTuple):
     rejected: DataFrame
 
 
-def read_strictly(raw: DataFrame) -> StrictReading:
-    """Split documents into typed rows and rejected ``(station_cols, reason)`` rows."""
+def _assessed(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The typed values of each parsed ``document``, and the ``reason`` to reject it, which is empty if there is none."""
     document = F.col("document")
     values, faults = {}, [F.when(document.isNull(), "not_an_object")]
     for name, (key, convert) in _PROFILE.items():
         values[name] = convert(document[key]) if convert else document[key]
         if convert:
             faults.append(F.when(document[key].isNotNull() & F.isnull(name), f"unreadable_{name}"))
+    typed = parsed.select("document", *keep, *named(values))
+    return typed.withColumn("reason", evaluated_once(F.concat_ws(",", *faults)))
+
+
+def accepted_profiles(parsed: DataFrame) -> DataFrame:
+    """The typed rows of those already parsed documents that convert in full."""
+    return _assessed(parsed).where("reason = ''").select(*_PROFILE)
+
+
+def read_strictly(raw: DataFrame) -> StrictReading:
+    """Split documents into typed rows and rejected ``(station_cols, reason)`` rows."""
     is_clean = F.col("reason") == ""
-    assessed = materialise(
-        read_documents(raw)
-        .select("*", *named(values))
-        .withColumn("reason", F.concat_ws(",", *faults))
-        .select(*_PROFILE, "reason", F.when(~is_clean, F.col("station_cols")).alias("station_cols"))
-    )
+    rejected_text = F.when(~is_clean, F.col("station_cols")).alias("station_cols")
+    assessed = materialise(_assessed(read_documents(raw), "station_cols").select(*_PROFILE, "reason", rejected_text))
     return StrictReading(
         assessed.where(is_clean).select(*_PROFILE), assessed.where(~is_clean).select("station_cols", "reason")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.connectors import ConnectorGroup, connector_groups, operative_groups, total_of
@@ -86,7 +86,7 @@ def stage_stations(
 
     No row is dropped: what does not convert is null. ``keep`` may refer to the parsed ``document``. The
     id, coordinates, date and connector list are always read; a job saves time by naming the other
-    ``details`` that it needs.
+    ``details`` that it needs. Rows that come from ``read_documents`` are not parsed again.
     """
     wanted = {name: reading for name, reading in _STAGED.items() if name in _ESSENTIAL or name in details}
     values = {name: convert(F.col(f"document.{key}")) for name, (key, convert) in wanted.items()}
@@ -94,10 +94,10 @@ def stage_stations(
     for station_id, published, true in patches:
         is_known_error = (F.col("station_id") == station_id) & (F.col("longitude_raw") == published)
         longitude = F.when(is_known_error, F.lit(true).cast("decimal(10,6)")).otherwise(longitude)
+    parsed = raw if "document" in raw.columns else read_documents(raw, [key for key, _ in wanted.values()])
     has_point = is_on_globe(F.col("longitude"), F.col("latitude"))
     return (
-        read_documents(raw, [key for key, _ in wanted.values()])
-        .select(*keep, *named(values))
+        parsed.select(*keep, *named(values))
         .withColumns({"longitude": longitude, "first_operational_month": F.trunc("first_operation_date", "month")})
         .withColumns(
             {
@@ -168,10 +168,7 @@ def describe_stations(raw: DataFrame, regions: AreaIndex | None = None, keep: Se
 
 def one_per_station(described: DataFrame) -> DataFrame:
     """Keep the row of each station id's greatest ``station_cols``, a choice that does not depend on row order."""
-    values = [name for name in described.columns if name not in ("station_id", "station_cols")]
-    return (
-        described.where(F.isnotnull("station_id"))
-        .groupBy("station_id")
-        .agg(F.max_by(F.struct(values), "station_cols").alias("chosen"))
-        .select("station_id", "chosen.*")
-    )
+    # Spark applies this limit before it shuffles, and drops the columns that nothing reads afterwards.
+    place = F.row_number().over(Window.partitionBy("station_id").orderBy(F.desc("station_cols")))
+    ranked = described.where(F.isnotnull("station_id")).withColumn("_place", place)
+    return ranked.where("_place = 1").drop("_place", "station_cols")

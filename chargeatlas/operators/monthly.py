@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.months import MonthRange
+from chargeatlas.operators.lineage import materialise_measured
 
 
 def generate_months(spark: SparkSession, months: MonthRange) -> DataFrame:
@@ -20,6 +21,12 @@ def month_span(rows: DataFrame, month: str = "month_date") -> MonthRange:
     return MonthRange(*rows.agg(F.min(month), F.max(month)).first())
 
 
+def materialise_with_span(rows: DataFrame) -> tuple[DataFrame, MonthRange]:
+    """Materialise monthly rows, and find their ``month_span`` in the same pass."""
+    stored, ends = materialise_measured(rows, first=F.min("month_date"), last=F.max("month_date"))
+    return stored, MonthRange(**ends)
+
+
 def for_each_month(rows: DataFrame, months: MonthRange) -> DataFrame:
     """Repeat each row for every month of the range, as ``month_date``, without a join."""
     return rows.withColumn("month_date", F.explode(months.months()))

@@ -9,26 +9,29 @@ from operator import attrgetter
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chargeatlas.models.balance import Balance, compare_supply_and_demand, mismatch_fact
+from chargeatlas.functions.months import MonthRange
+from chargeatlas.models.balance import Balance, compare_supply_and_demand, mismatch_fact_sql
 from chargeatlas.models.boundaries import index_regions, official_regions, stage_boundaries
 from chargeatlas.models.calendar import month_dimension
 from chargeatlas.models.connectors import connector_dimension, status_flags, unpack_connectors
 from chargeatlas.models.demand import count_registrations, demand_facts, monthly_demand
-from chargeatlas.models.profiles import operative_profiles, read_strictly
+from chargeatlas.models.profiles import accepted_profiles, operative_profiles
 from chargeatlas.models.stations import (
     describe_stations,
     locate_stations,
     matched_only,
     one_per_station,
+    read_documents,
     stage_stations,
     station_regions,
 )
 from chargeatlas.models.supply import count_openings, monthly_capacity, monthly_supply, supply_facts
 from chargeatlas.models.vehicles import ev_dimension, select_evs, stage_vehicles
 from chargeatlas.operators.covers import AreaIndex
-from chargeatlas.operators.lineage import concurrently, materialise
-from chargeatlas.operators.monthly import month_span
+from chargeatlas.operators.lineage import concurrently, materialise_table
+from chargeatlas.operators.monthly import materialise_with_span
 from chargeatlas.settings import Assumptions, Settings, SupplyRules
 from chargeatlas.sources.tables import Sources
 
@@ -90,7 +93,8 @@ class Models:
     def assuming(self, assumptions: Assumptions) -> Models:
         """The same sources under other assumptions. The aggregates already built do not depend on them, and stay."""
         models = type(self)(self.sources, replace(self.settings, assumptions=assumptions))
-        vars(models).update({name: vars(self)[name] for name in ("registrations", "openings") if name in vars(self)})
+        lasting = ("_registrations", "_openings", "_parsed_stations", "region_index")
+        vars(models).update({name: vars(self)[name] for name in lasting if name in vars(self)})
         return models
 
     def named(self, model: str) -> DataFrame:
@@ -149,7 +153,7 @@ class Models:
 
     @built_once
     def station_profiles(self) -> DataFrame:
-        return operative_profiles(read_strictly(self.sources.stations).accepted)
+        return operative_profiles(accepted_profiles(self._parsed_stations))
 
     @built_once
     def unique_stations(self) -> DataFrame:
@@ -178,13 +182,17 @@ class Models:
     def connector_dimension(self) -> DataFrame:
         return connector_dimension(self.located_stations)
 
-    @built_once
+    @property
     def registrations(self) -> DataFrame:
-        return materialise(count_registrations(demand_facts(self.vehicles)))
+        return self._registrations[0]
 
-    @built_once
+    @property
+    def register_months(self) -> MonthRange:
+        return self._registrations[1]
+
+    @property
     def openings(self) -> DataFrame:
-        return materialise(self.openings_under(self.settings.supply_rules))
+        return self._openings[0]
 
     def openings_under(self, rules: SupplyRules) -> DataFrame:
         stations = self.located_unique_stations if rules.count_once else self.located_stations
@@ -200,7 +208,7 @@ class Models:
 
     @built_once
     def demand(self) -> DataFrame:
-        return monthly_demand(self.registrations, month_span(self.openings), self.settings)
+        return monthly_demand(self.registrations, self.register_months.overlap(self._openings[1]), self.settings)
 
     @built_once
     def balance(self) -> Balance:
@@ -209,7 +217,20 @@ class Models:
 
     @built_once
     def fact(self) -> DataFrame:
-        return mismatch_fact(self.balance.rows, self.boundaries, self.settings.calendar)
+        query = mismatch_fact_sql("{balance}", "{boundaries}", self.settings.calendar)
+        return self.sources.spark.sql(query, balance=self.balance.rows, boundaries=self.boundaries)
+
+    @built_once
+    def _registrations(self) -> tuple[DataFrame, MonthRange]:
+        return materialise_with_span(count_registrations(demand_facts(self.vehicles)))
+
+    @built_once
+    def _openings(self) -> tuple[DataFrame, MonthRange]:
+        return materialise_with_span(self.openings_under(self.settings.supply_rules))
+
+    @built_once
+    def _parsed_stations(self) -> DataFrame:
+        return read_documents(self.sources.stations)
 
     @built_once
     def _described_stations(self) -> DataFrame:
@@ -220,12 +241,31 @@ class Models:
 
 
 class SharedModels(Models):
-    """For runs that use many models: station documents are parsed and located once, and kept."""
+    """For runs that use many models: station documents are parsed and located once, into a table."""
+
+    @built_once
+    def _parsed_stations(self) -> DataFrame:
+        parsed = read_documents(self.sources.stations)
+        return materialise_table(self._locate(lambda: stage_stations(parsed, keep=["document"])))
 
     @built_once
     def located_stations(self) -> DataFrame:
-        return materialise(self._locate(lambda: stage_stations(self.sources.stations)))
+        return self._parsed_stations.drop("document")
+
+    @built_once
+    def connector_dimension(self) -> DataFrame:
+        return connector_dimension(self.located_stations, is_stored=True)
 
     @built_once
     def stations(self) -> DataFrame:
         return self.located_stations.drop("covering", "tla_name_key")
+
+
+class CheckedModels(SharedModels):
+    """For counting the failures of checks: the register too is read once, without the free text that none looks at."""
+
+    @built_once
+    def vehicles(self) -> DataFrame:
+        free_text = ("vehicle_make", "vehicle_model", "vehicle_type", "vehicle_usage")
+        typed = materialise_table(stage_vehicles(self.sources.vehicles).drop(*free_text))
+        return typed.withColumns(dict.fromkeys(free_text, F.lit(None).cast("string")))

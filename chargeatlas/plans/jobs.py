@@ -11,6 +11,7 @@ from chargeatlas.functions.energy import kwh_or_zero
 from chargeatlas.models.balance import DEMAND_KWH, RATIO
 from chargeatlas.operators.frames import union_all
 from chargeatlas.operators.monthly import month_span
+from chargeatlas.plans.catalog import DEFAULT_SCHEMA
 from chargeatlas.plans.graph import BALANCE, DIM_EV
 from chargeatlas.plans.warehouse import STORED_TABLES, Warehouse
 from chargeatlas.settings import Assumptions, Settings
@@ -28,7 +29,11 @@ HOME_CHARGING_SCENARIO = {
 
 
 def build_warehouse(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings | None = None,
+    schema: str = DEFAULT_SCHEMA,
 ) -> DataFrame:
     """Rebuild all seventeen models, as three stored tables and fourteen views, and count their rows."""
     warehouse = Warehouse(spark, source, TableStore.at(spark, target), settings)
@@ -39,7 +44,7 @@ def build_warehouse(
             F.lit("table" if model in STORED_TABLES else "view").alias("stored_as"),
             F.count("*").alias("row_count"),
         )
-        for model, rows in warehouse.publish_views().items()
+        for model, rows in warehouse.publish_views(schema).items()
     )
 
 
@@ -80,7 +85,7 @@ def rebuild_under_scenario(
     store = TableStore.at(spark, target)
     warehouse = Warehouse(spark, source, store)
     warehouse.finish([table for table in STORED_TABLES if not store.exists(table)])
-    warehouse.next_run(scenario).finish()
+    warehouse.next_run(scenario).apply_assumptions()
     return _latest_by_region(store.read(BALANCE), store.read(DIM_EV))
 
 

@@ -11,18 +11,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeatlas.models.balance import mismatch_fact
+from chargeatlas.models.register_views import plug_ins_sql, staged_vehicles_sql
 from chargeatlas.operators.frames import literal_table, union_all
 from chargeatlas.operators.lineage import concurrently
-from chargeatlas.plans.graph import BALANCE, DIM_CONNECTOR, DIM_EV, FACT, STAGING_MODELS, WAREHOUSE_MODELS, SharedModels
+from chargeatlas.plans.catalog import DEFAULT_SCHEMA, Schema, publish_table, select_files
+from chargeatlas.plans.graph import BALANCE, DIM_CONNECTOR, DIM_EV, FACT, WAREHOUSE_MODELS, SharedModels
 from chargeatlas.quality.checks import find_violations, offending_rows, summarise
 from chargeatlas.quality.declared import DECLARED_CHECKS
 from chargeatlas.settings import Assumptions, Settings
+from chargeatlas.sources.listing import file_listing
 from chargeatlas.sources.store import TableStore
-from chargeatlas.sources.tables import BOUNDARIES, STATIONS, VEHICLES, table_path
+from chargeatlas.sources.tables import BOUNDARIES, REGISTER_COLUMNS, STATIONS, VEHICLES, table_paths
 
 STORED_TABLES = (DIM_EV, DIM_CONNECTOR, BALANCE)
-VIEWS = tuple(model for model in WAREHOUSE_MODELS if model not in STORED_TABLES)
+DEMAND = "int_ev_tla_monthly"
+_REGISTER, _PLUG_INS, _BOUNDARIES = "stg_vehicle_register", "int_ev_select", "stg_tla_boundaries"
+_SNAPSHOTS = tuple(model for model in WAREHOUSE_MODELS if model not in (*STORED_TABLES, _REGISTER, _PLUG_INS, FACT))
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +40,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, source: str, store: TableStore, settings: Settings | None = None) -> None:
         self.spark = spark
+        self.source = source
         self.store = store
         self.models = SharedModels.over(spark, source, settings)
         self.run = 1 + max(store.notes(table).get("run", 0) for table in STORED_TABLES)
@@ -50,8 +55,8 @@ class Warehouse:
         return following
 
     def rebuild(self) -> None:
-        """Replace every stored table in full."""
-        concurrently(self.spark, *(partial(self._write, table) for table in STORED_TABLES))
+        """Replace every stored table, and every snapshot behind a view, in full."""
+        concurrently(self.spark, *(partial(self._write, table) for table in STORED_TABLES + _SNAPSHOTS))
 
     def finish(self, tables: Sequence[str] = STORED_TABLES) -> None:
         """Build, in order, the tables that are missing or were built from other sources or settings."""
@@ -75,21 +80,31 @@ class Warehouse:
             "model_name string, row_count long, checks_run long, checks_failed long, failures long, published boolean",
         )
 
-    def publish_views(self) -> dict[str, DataFrame]:
-        """Make all models queryable by name in this session. The fact is a view over the stored balance.
-
-        Session views have no schema, so the staging models are grouped by a second name, ``stage_<model>``.
-        """
-        published = {table: self.store.read(table) for table in STORED_TABLES}
+    def publish_views(self, schema: str = DEFAULT_SCHEMA) -> dict[str, DataFrame]:
+        """Give all models lasting names in the session's catalog, and return them as read by those names."""
+        if missing := [table for table in STORED_TABLES if not self.store.exists(table)]:
+            raise FileNotFoundError(f"{missing} have not been published in {self.store.root}")
         if outdated := [table for table in STORED_TABLES if not self.is_finished(table)]:
             logger.warning("%s were built from other sources or settings than the views", outdated)
-        published |= self.models.build(view for view in VIEWS if view != FACT)
-        published[FACT] = mismatch_fact(published[BALANCE], self.models.boundaries, self.models.settings.calendar)
-        for model, rows in published.items():
-            rows.createOrReplaceTempView(model)
-        for model in STAGING_MODELS:
-            published[model].createOrReplaceTempView(f"stage_{model}")
-        return published
+        concurrently(self.spark, *(partial(self.finish, [model]) for model in _SNAPSHOTS))
+        names = Schema(self.store, schema)
+        columns = ", ".join(f"string({name}) AS {name}" for name in REGISTER_COLUMNS)
+        register = select_files(table_paths(self.spark, self.source, VEHICLES), columns)
+        views = {
+            **{model: names.snapshot(model) for model in _SNAPSHOTS},
+            _REGISTER: staged_vehicles_sql(f"({register})"),
+            _PLUG_INS: plug_ins_sql(names.name_of(_REGISTER)),
+            **names.fact(names.name_of(_BOUNDARIES), self.models.settings),
+        }
+        return names.register(STORED_TABLES, views)
+
+    def apply_assumptions(self) -> None:
+        """Rebuild only what depends on the assumptions: two tables and, where it is published, the demand view."""
+        self.finish([DIM_EV, BALANCE])
+        if self.store.exists(DEMAND):
+            self.finish([DEMAND])
+            for names in Schema.showing(self.store, DIM_EV):
+                names.register([], {DEMAND: names.snapshot(DEMAND)})
 
     def run_record(self) -> DataFrame:
         """For each stored table, the run that finished it and its number of rows."""
@@ -103,7 +118,8 @@ class Warehouse:
         )
 
     def _write(self, table: str) -> None:
-        self.store.write(table, self.models.named(table), **self._record(table))
+        publish = partial(publish_table, self.store) if table in STORED_TABLES else self.store.publish
+        publish(self.store.draft(table, self.models.named(table)), **self._record(table))
 
     def _record(self, table: str) -> dict[str, object]:
         return {"run": self.run, "fingerprint": self._fingerprint(table)}
@@ -116,7 +132,7 @@ class Warehouse:
         failures = [row["failures"] for row in summarise(violations, checks).collect()]
         self.store.write(f"{table}_failures", offending_rows(candidate, checks, violations))
         if not any(failures):
-            self.store.publish(draft, **self._record(table))
+            publish_table(self.store, draft, **self._record(table))
         return {
             "model_name": table,
             "row_count": candidate[table].count(),
@@ -130,14 +146,14 @@ class Warehouse:
         vehicles, stations, boundaries = self._listings
         settings = self.models.settings
         inputs = {
+            **dict.fromkeys(_SNAPSHOTS, (stations, boundaries, settings.calendar, settings.supply_rules)),
+            **dict.fromkeys((BALANCE, DEMAND), (vehicles, stations, boundaries, settings)),
             DIM_EV: (vehicles, settings.assumptions),
             DIM_CONNECTOR: (stations, boundaries),
-            BALANCE: (vehicles, stations, boundaries, settings),
         }
         return hashlib.sha256(repr(inputs[table]).encode()).hexdigest()
 
     def _open(self, source: str, table: str) -> int:
         """Check a source's columns before anything is written, and hash the names, sizes and times of its files."""
         self.models.sources.table(table)
-        files = self.spark.read.load(table_path(self.spark, source, table), "binaryFile", recursiveFileLookup=True)
-        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+        return file_listing(self.spark, source, table).agg(F.bit_xor("stamp")).first()[0]

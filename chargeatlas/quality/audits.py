@@ -20,7 +20,7 @@ from chargeatlas.operators.frames import evaluated_once, union_all
 from chargeatlas.operators.joins import broadcast_if_small
 from chargeatlas.operators.lineage import materialise
 from chargeatlas.operators.monthly import month_span
-from chargeatlas.sources.tables import STATIONS, VEHICLES
+from chargeatlas.sources.tables import BOUNDARIES, STATIONS, VEHICLES
 
 
 def schema_drift(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -116,22 +116,46 @@ def month_coverage(series: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def conversion_losses(register: DataFrame, documents: DataFrame) -> DataFrame:
-    """For each typed source field, the values that staging turns into null: blank ones, and unreadable ones."""
+def conversion_losses(register: DataFrame, documents: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """For each typed source field, and each field of a connector group, why staging has nulls there.
+
+    A value is blank, unreadable, or lost with a document that is no JSON object. The three add up to the nulls.
+    """
+
+    def tally(table: str, rows: DataFrame, converters: Mapping[str, Converter], prefix: str = "") -> DataFrame:
+        is_broken = F.col("is_broken") if "is_broken" in rows.columns else F.lit(False)
 
-    def tally(table: str, rows: DataFrame, converters: Mapping[str, Converter]) -> DataFrame:
         def of_field(name: str, convert: Converter) -> Column:
-            unreadable = F.when(convert(F.col(name)).isNull(), clean(name))
             return F.struct(
-                F.lit(name).alias("field_name"),
+                F.lit(prefix + name).alias("field_name"),
                 F.count("*").alias("row_count"),
-                F.count_if(clean(name).isNull()).alias("blank_values"),
-                F.count(unreadable).alias("unreadable_values"),
+                F.count_if(clean(name).isNull() & ~is_broken).alias("blank_values"),
+                F.count(F.when(convert(F.col(name)).isNull(), clean(name))).alias("unreadable_values"),
+                F.count_if(is_broken).alias("broken_documents"),
             )
 
         fields = rows.agg(F.array(*(of_field(name, convert) for name, convert in converters.items())).alias("fields"))
         return fields.select(F.lit(table).alias("source_table"), F.inline("fields"))
 
     numbers = dict.fromkeys(("objectid", "first_nz_registration_year", "first_nz_registration_month"), to_whole_number)
-    objects = read_documents(documents, list(TYPED_KEYS)).dropna(subset="document").select("document.*")
-    return union_all([tally(VEHICLES, register, numbers), tally(STATIONS, objects, TYPED_KEYS)])
+    parsed = read_documents(documents, [*TYPED_KEYS, "connectorsList"])
+    stations = materialise(parsed.select("document.*", F.isnull("document").alias("is_broken")))
+    group = ConnectorGroup(F.col("fields"))
+    in_groups = {
+        "current_type": (group.current_type, clean),
+        "power_kw": (group.power_text, to_whole_number),
+        "connector_type": (group.connector_type, clean),
+        "connector_status": (group.status_text, clean),
+        "connector_count": (group.count_text, to_whole_number),
+    }
+    groups = stations.select(F.explode(connector_groups(clean("connectorsList"))).alias("fields")).select(
+        *(text.alias(name) for name, (text, _) in in_groups.items())
+    )
+    return union_all(
+        [
+            tally(VEHICLES, register, numbers),
+            tally(STATIONS, stations, TYPED_KEYS),
+            tally(STATIONS, groups, {name: convert for name, (_, convert) in in_groups.items()}, "connectorsList."),
+            tally(BOUNDARIES, boundaries, {"boundary_year": to_whole_number}),
+        ]
+    )

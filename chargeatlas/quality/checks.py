@@ -16,6 +16,7 @@ from chargeatlas.operators.lineage import materialise
 
 NOT_NULL, UNIQUE, ACCEPTED_VALUES, RELATIONSHIPS = "not_null", "unique", "accepted_values", "relationships"
 CHECK_LABELS = ["model_name", "column_name", "check_name"]
+_AS_TEXT = "coalesce(value, string(id))"
 
 
 @dataclass(frozen=True)
@@ -64,16 +65,20 @@ def _labels(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
 
 
 def _suspects(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One ``(check, value, row)`` for each model row and each check that it may break."""
+    """One ``(check, value, id, row)`` for each model row and each check that it may break.
+
+    The checked value is text, except that a whole number which must be unique stays the number ``id``.
+    """
+
+    def entry(number: int, check: Check) -> Column:
+        is_id = check.kind == UNIQUE and (check.value, "bigint") in models[check.model].dtypes
+        text, whole = ("NULL", check.value) if is_id else (check.value, "NULL")
+        return F.when(check.is_suspect(), F.expr(f"({number} AS check, string({text}) AS value, bigint({whole}) AS id)"))
 
     def of_model(model: str) -> DataFrame:
-        entries = {
-            check: F.when(check.is_suspect(), F.expr(f"({number} AS check, string({check.value}) AS value)"))
-            for number, check in enumerate(checks)
-            if check.model == model
-        }
+        entries = {check: entry(number, check) for number, check in enumerate(checks) if check.model == model}
         breaches = (check.is_suspect() for check in entries if not check.needs_other_rows)
-        always = [entry for check, entry in entries.items() if check.needs_other_rows]
+        always = [entries[check] for check in entries if check.needs_other_rows]
         # Most rows pass all the checks that look at them alone, and are then listed for the others only.
         listed = F.when(reduce(or_, breaches, F.lit(False)), F.array(*entries.values())).otherwise(F.array(*always))
         rows = models[model]
@@ -96,14 +101,14 @@ def find_violations(models: Mapping[str, DataFrame], checks: Sequence[Check]) ->
         for number, check in enumerate(checks)
         if check.parent
     ]
-    suspects = _suspects(models, checks).selectExpr("check", "value", "false AS is_parent")
+    suspects = _suspects(models, checks).selectExpr("check", "value", "id", "false AS is_parent")
     return materialise(
         union_all([suspects, *parents])
-        .groupBy("check", "value")
+        .groupBy("check", "value", "id")
         .agg(F.count("*").alias("row_count"), F.max("is_parent").alias("has_parent"))
         .join(F.broadcast(_labels(suspects.sparkSession, checks)), "check")
         .where(~F.col("has_parent") & ((F.col("check_name") != UNIQUE) | (F.col("row_count") > 1)))
-        .select("check", *CHECK_LABELS, "value", "row_count")
+        .selectExpr("check", *CHECK_LABELS, f"{_AS_TEXT} AS value", "row_count")
     )
 
 
@@ -129,7 +134,7 @@ def offending_rows(
     if any(check.needs_other_rows for check in checks):
         found = find_violations(models, checks) if violations is None else violations
         broken = broadcast_if_small(found.select(F.col("check").alias("_check"), F.col("value").alias("_value")))
-        suspects = suspects.join(broken, F.expr("check = _check AND value <=> _value"), "left_semi")
+        suspects = suspects.join(broken, F.expr(f"check = _check AND {_AS_TEXT} <=> _value"), "left_semi")
     return suspects.join(F.broadcast(_labels(suspects.sparkSession, checks)), "check").select(*CHECK_LABELS, "row")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeatlas.plans.graph import Models, SharedModels
+from chargeatlas.plans.graph import CheckedModels, Models, SharedModels
 from chargeatlas.quality import audits, repairs
 from chargeatlas.quality.checks import (
     ACCEPTED_VALUES,
@@ -30,7 +30,7 @@ from chargeatlas.sources.tables import STATION_CHANGES, STATIONS, VEHICLES, Sour
 def _checked_models(
     spark: SparkSession, source: str, checks: Sequence[Check], settings: Settings | None = None
 ) -> dict[str, DataFrame]:
-    return SharedModels.over(spark, source, settings).build(model for check in checks for model in check.models)
+    return CheckedModels.over(spark, source, settings).build(model for check in checks for model in check.models)
 
 
 def _offending_values(spark: SparkSession, source: str, kind: str, value_column: str) -> DataFrame:
@@ -50,7 +50,7 @@ def check_report(
 def missing_values(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Count the nulls in every required column, and store the rows that have them."""
     checks = checks_of_kind(NOT_NULL)
-    models = _checked_models(spark, source, checks)
+    models = SharedModels.over(spark, source).build(check.model for check in checks)
     offenders = TableStore.at(spark, target).write("rows_with_missing_values", offending_rows(models, checks))
     return count_offenders(models, checks, offenders).drop("check_name")
 
@@ -136,4 +136,4 @@ def source_month_coverage(spark: SparkSession, source: str) -> DataFrame:
 def conversion_losses(spark: SparkSession, source: str) -> DataFrame:
     """Count the source values that lenient staging silently turns into nulls."""
     sources = Sources.in_folder(spark, source)
-    return audits.conversion_losses(sources.vehicles, sources.stations)
+    return audits.conversion_losses(sources.vehicles, sources.stations, sources.boundaries)

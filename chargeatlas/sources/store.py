@@ -36,6 +36,9 @@ class TableStore:
         self.root = root.rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        # The one spelling of the root that means the same to every application.
+        self.location = self._files.makeQualified(self._path(self.root)).toString()
+        self._commits_seen: dict[str, int] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, target: str | None) -> TableStore:
@@ -50,9 +53,8 @@ class TableStore:
 
     def publish(self, version: Version, **notes: Any) -> DataFrame:
         """Make a version the current one in a single step, and return its rows."""
-        commits = f"{self.root}/{version.table}/_commits"
-        pending = self._path(f"{commits}/{uuid.uuid4().hex}.pending")
-        final = self._path(f"{commits}/{self._last_commit(version.table) + 1:012d}.json")
+        pending = self._path(f"{self.root}/{version.table}/_commits/{uuid.uuid4().hex}.pending")
+        final = self._commit(version.table, self._last_commit(version.table) + 1)
         stream = self._files.create(pending, False)
         try:
             stream.write(json.dumps(asdict(replace(version, notes=notes))).encode())
@@ -87,6 +89,10 @@ class TableStore:
     def paths(self, version: Version) -> list[str]:
         return [f"{self.root}/{version.table}/{folder}" for folder in version.folders]
 
+    def locations(self, version: Version) -> list[str]:
+        """The paths in full, with their file system."""
+        return [f"{self.location}/{version.table}/{folder}" for folder in version.folders]
+
     def exists(self, table: str) -> bool:
         return self._last_commit(table) > 0
 
@@ -99,7 +105,7 @@ class TableStore:
         number = self._last_commit(table)
         if not number:
             return None
-        stream = self._files.open(self._path(f"{self.root}/{table}/_commits/{number:012d}.json"))
+        stream = self._files.open(self._commit(table, number))
         try:
             return Version(**json.loads(stream.readAllBytes()))
         finally:
@@ -112,6 +118,16 @@ class TableStore:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(f"{self.root}/{table}")))
         return [f"{self.root}/{table}/{name}" for name in sorted(set(names) - in_use)]
 
+    def _commit(self, table: str, number: int) -> Any:
+        return self._path(f"{self.root}/{table}/_commits/{number:012d}.json")
+
     def _last_commit(self, table: str) -> int:
-        commits = self._files.globStatus(self._path(f"{self.root}/{table}/_commits/*.json"))
-        return int(commits[len(commits) - 1].getPath().getName().removesuffix(".json")) if commits else 0
+        """Commits are numbered without gaps, so a few probes beyond the last one seen replace a listing."""
+        last, stride = self._commits_seen.get(table, 0), 1
+        while stride:
+            if self._files.exists(self._commit(table, last + stride)):
+                last, stride = last + stride, 2 * stride
+            else:
+                stride //= 2
+        self._commits_seen[table] = last
+        return last

@@ -73,11 +73,11 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in SCHEMAS[table].items()))
 
 
-def table_path(spark: SparkSession, folder: str, table: str) -> str:
+def table_paths(spark: SparkSession, folder: str, table: str) -> list[str]:
     """Where a source table lies: as a file loader published it in the folder, or else at ``<table>.parquet``."""
     store = TableStore(spark, folder)
     loaded = store.current(table)
-    return store.paths(loaded)[0] if loaded else f"{store.root}/{table}.parquet"
+    return store.locations(loaded) if loaded else [f"{store.location}/{table}.parquet"]
 
 
 class Sources:
@@ -91,7 +91,7 @@ class Sources:
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """Parquet tables in a folder, each a file or a folder of files."""
-        return cls(spark, lambda table: spark.read.parquet(table_path(spark, folder, table)))
+        return cls(spark, lambda table: spark.read.parquet(*table_paths(spark, folder, table)))
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, database: str) -> Sources:

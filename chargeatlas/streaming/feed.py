@@ -9,35 +9,39 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from chargeatlas.sources.listing import files_by_stamp, read_files
 from chargeatlas.sources.store import TableStore
-from chargeatlas.sources.tables import Sources, declared_schema, table_path
+from chargeatlas.sources.tables import SCHEMAS, SourceError, declared_schema
 
 MAX_FILES_PER_BATCH = 1000
+# Spark would skip a file whose modification time is more than a week behind that of the newest.
+_ANY_FILE_AGE = "36500d"
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, in batches of bounded size."""
-    return spark.readStream.schema(declared_schema(table)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """Stream the Parquet files that arrive in a folder, however old they are, in batches of bounded size."""
+    reader = spark.readStream.schema(declared_schema(table))
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE).parquet(folder)
 
 
 def replay(store: TableStore, source: str, table: str, batches: int) -> DataFrame:
-    """Stream a whole stored table in about that many batches, for a backfill.
+    """Stream the files of a source table that no earlier run has taken in, in about that many batches.
 
-    A folder of enough files is read where it lies. A table of fewer files is first copied into the
-    store as smaller files in the same order, and a resumed run goes on with that copy.
+    They are first landed in the store in pieces, in one commit with their stamps. A rewritten file of a change
+    feed counts as new, since copies of a change are harmless. In any other table it would double rows, and is refused.
     """
-    copy = f"replayed_{table}"
-    if not store.exists(copy):
-        rows = Sources.in_folder(store.spark, source).table(table)
-        if (file_count := len(rows.inputFiles())) >= max(batches, 2):
-            return _in_batches(store.spark, table_path(store.spark, source, table), table, file_count / batches)
-        store.publish(store.draft(copy, rows, maxRecordsPerFile=math.ceil(rows.count() / batches)))
-    (folder,) = store.paths(store.current(copy))
-    return _in_batches(store.spark, folder, table, len(store.read(copy).inputFiles()) / batches)
-
-
-def _in_batches(spark: SparkSession, folder: str, table: str, files_per_batch: float) -> DataFrame:
-    return read_feed(spark, folder, table, min(math.ceil(files_per_batch), MAX_FILES_PER_BATCH))
+    landed = f"replayed_{table}"
+    notes, files = store.notes(landed), files_by_stamp(store.spark, source, table)
+    seen = set(notes.get("stamps", ()))
+    if (new := files.keys() - seen) or not notes:
+        if seen - files.keys() and "change_id" not in SCHEMAS[table]:
+            raise SourceError(f"files of {table} that were streamed have been replaced; use a new target")
+        rows = read_files(store.spark, (files[stamp] for stamp in new), table)
+        draft = store.draft(landed, rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
+        notes = {"stamps": sorted(seen | new), "pieces": len(store.rows(draft).inputFiles())}
+        store.extend(draft, **notes)
+    folders = f"{store.root}/{landed}/{{{','.join(store.current(landed).folders)}}}"
+    return read_feed(store.spark, folders, table, min(math.ceil(notes["pieces"] / batches), MAX_FILES_PER_BATCH))
 
 
 def without_copies(changes: DataFrame) -> DataFrame:

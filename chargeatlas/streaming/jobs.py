@@ -1,6 +1,6 @@
 """Jobs that stream a table of the folder ``source`` until they have caught up, and return the stored result.
 
-Running one again over the same ``target`` resumes from its checkpoint.
+Running one again over the same ``target`` resumes from its checkpoint, and takes in the files that have arrived.
 """
 
 from __future__ import annotations

@@ -97,10 +97,10 @@ def source_table(table: str, rows: Iterable[Mapping[str, object]]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema)
 
 
-def write_source(folder: Path, **tables: Iterable[Mapping[str, object]]) -> str:
-    """Write every source table to the folder; those not given are empty."""
+def write_source(folder: Path, without: str | None = None, **tables: Iterable[Mapping[str, object]]) -> str:
+    """Write every source table to the folder, or all but one; those not given are empty."""
     folder.mkdir(exist_ok=True)
-    for table in SCHEMAS:
+    for table in SCHEMAS.keys() - {without}:
         pq.write_table(source_table(table, tables.get(table, [])), folder / f"{table}.parquet")
     return str(folder)
 

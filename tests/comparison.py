@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import math
 from pathlib import Path
 
@@ -46,6 +44,5 @@ def assert_matches_sql(result: DataFrame, query: str, source: str) -> None:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as plan:
-        rows.explain("formatted")
-    return plan.getvalue()
+    """What ``explain`` prints. Capturing its output would mix up the plans of concurrent tests."""
+    return rows._jdf.queryExecution().executedPlan().toString()

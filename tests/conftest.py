@@ -22,6 +22,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests use one with daylight saving.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -35,6 +36,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def tables() -> Path:
     """The folder that holds the generated tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

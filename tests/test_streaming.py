@@ -1,5 +1,6 @@
 """Each streaming job gives the batch result, although its feed is shuffled and it is stopped mid-batch."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -11,15 +12,16 @@ from pyspark.errors import StreamingQueryException
 from chargeatlas.crosscheck import statement
 from chargeatlas.plans.graph import Models
 from chargeatlas.sources.store import TableStore
-from chargeatlas.sources.tables import STATION_CHANGES, Sources
+from chargeatlas.sources.tables import VEHICLES, SourceError
+from chargeatlas.streaming import jobs
 from chargeatlas.streaming.base import RevisingJob
-from chargeatlas.streaming.feed import read_feed
-from chargeatlas.streaming.jobs import STREAM_JOBS, station_bursts
+from chargeatlas.streaming.feed import read_feed, replay
+from chargeatlas.streaming.jobs import STREAM_JOBS
 from chargeatlas.streaming.register import LiveBalance, VehicleChangeLog
 from chargeatlas.streaming.stations import StationBursts, StationOutages
 from tests import random_feeds
-from tests.builders import source_table, write_source
-from tests.comparison import assert_matches_sql
+from tests.builders import change, source_table, tuples, vehicle, write_source
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 
 class StoreThatStops(TableStore):
@@ -78,12 +80,51 @@ def test_every_change_is_either_logged_or_quarantined_once(finished):
     assert sorted(seen) == sorted({change["change_id"] for change in random_feeds.TABLES[log.feed]})
 
 
-@pytest.mark.parametrize("file_count", [1, 6])
-def test_a_backfill_runs_in_batches_and_a_second_run_adds_nothing(spark, source, tmp_path, store, file_count):
-    feed = Sources.in_folder(spark, source).table(STATION_CHANGES)
-    feed.repartition(file_count).write.parquet(str(tmp_path / f"{STATION_CHANGES}.parquet"))
-    for _ in range(2):
-        bursts = station_bursts(spark, str(tmp_path), store.root, batches=2)
+GROWING = [(job, first_files) for job in STREAM_JOBS for first_files in (1, 2, 6)]
+
+
+def run_on_a_growing_source(spark, job, first_files, folder: Path):
+    source = write_source(folder / "source", **random_feeds.TABLES, without=job.feed)
+    feed, rows = Path(source, f"{job.feed}.parquet"), random_feeds.TABLES[job.feed]
+    feed.mkdir()
+    for numbers in (range(first_files), range(first_files, 8)):
+        for number in numbers:
+            pq.write_table(source_table(job.feed, rows[number::8]), feed / f"{number}.parquet")
+        result = getattr(jobs, job.name)(spark, source, str(folder / "store"), batches=1)
+    return result.toArrow()
+
+
+@pytest.fixture(scope="module")
+def grown(request, spark, tmp_path_factory):
+    cases = [item.callspec.params["case"] for item in request.session.items if "grown" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(run_on_a_growing_source, spark, *case, tmp_path_factory.mktemp("f")) for case in cases}
+
+
+@pytest.mark.parametrize("case", GROWING, ids=lambda case: f"{case[0].name}-from-{case[1]}")
+def test_files_added_between_runs_are_taken_in_exactly_once(grown, source, case):
+    query = statement("regional_balance" if case[0] is LiveBalance else case[0].name)
+    assert_same_rows(grown[case].result(), run_sql(query, source))
+
+
+def test_a_backfill_runs_in_batches_and_a_second_run_adds_nothing(spark, source, store):
+    for spelling in (source, f"{source}/"):
+        bursts = jobs.station_bursts(spark, spelling, store.root, batches=2)
         assert store.notes(StationBursts.name)["batch"] == 1
-    assert store.exists(f"replayed_{STATION_CHANGES}") == (file_count == 1)
     assert_matches_sql(bursts, statement("station_bursts"), source)
+
+
+def test_a_rewritten_register_is_refused_instead_of_being_counted_twice(spark, tmp_path, store):
+    replay(store, write_source(tmp_path, motor_vehicle_raw=[vehicle(1)]), VEHICLES, batches=1)
+    with pytest.raises(SourceError, match="replaced"):
+        replay(store, write_source(tmp_path, motor_vehicle_raw=[vehicle(1), vehicle(2)]), VEHICLES, batches=1)
+
+
+def test_a_file_that_arrives_with_an_old_date_is_not_skipped(spark, source, tmp_path, store):
+    job, feed = VehicleChangeLog(store, Models.over(spark, source)), tmp_path / "feed"
+    feed.mkdir()
+    for number, modified in enumerate([1_700_000_000, 1_000_000_000]):
+        pq.write_table(source_table(job.feed, [change(number, "2024-01-01", vehicle(1))]), feed / f"{number}.parquet")
+        os.utime(feed / f"{number}.parquet", (modified, modified))
+        logged = job.catch_up(read_feed(spark, str(feed), job.feed))
+    assert tuples(logged, "change_id") == [(0,), (1,)]

@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from chargeatlas.cli import main
+from chargeatlas.models.balance import RATIO
+from chargeatlas.models.register_views import plug_ins_sql, staged_vehicles_sql
 from chargeatlas.plans import jobs
-from chargeatlas.plans.graph import BALANCE, DIM_CONNECTOR, DIM_EV, FACT
+from chargeatlas.plans.graph import BALANCE, DIM_CONNECTOR, DIM_EV, FACT, Models
 from chargeatlas.plans.warehouse import STORED_TABLES, Warehouse
 from chargeatlas.sources.store import TableStore
 from tests import worked_example
@@ -26,10 +28,12 @@ def test_a_build_publishes_every_model_and_a_scenario_replaces_only_what_it_affe
         DIM_CONNECTOR: 6,
         BALANCE: 9,
     }
-    assert spark.table("stage_matched_stations").count() == counts["matched_stations"][1] == 3
+    assert spark.newSession().table("stage.matched_stations").count() == counts["matched_stations"][1] == 3
+    best_ratio = spark.newSession().table(FACT).first()[RATIO]
     assert set(spark.table(FACT).inputFiles()) >= set(store.read(BALANCE).inputFiles())
 
     before = versions(store)
+    Path(example, "charging_station.parquet").touch()
     summary = jobs.rebuild_under_scenario(spark, example, store.root, {"bev_battery_capacity_kwh": 90})
     assert tuples(summary, "tla_name", "ev_rows", "battery_capacity_kwh", "estimated_ev_demand_kwh") == [
         ("ALPHA", 2, 135, 300),
@@ -37,11 +41,25 @@ def test_a_build_publishes_every_model_and_a_scenario_replaces_only_what_it_affe
         ("OTAKI", 1, 90, 200),
     ]
     assert [table for table in STORED_TABLES if store.current(table) == before[table]] == [DIM_CONNECTOR]
+    for session in (spark, spark.newSession()):
+        assert session.table(FACT).first()[RATIO] == store.read(BALANCE).agg({RATIO: "max"}).first()[0] < best_ratio
+        for model in (DIM_EV, "int_ev_tla_monthly"):
+            assert tuples(session.table(model).select("assumed_bev_battery_capacity_kwh").distinct()) == [(90,)]
 
     assert main(["sql", "--source", example, "--target", store.root, "SELECT * FROM dim_month"]) == 0
     assert "built from other sources or settings" in caplog.text
 
 
+def test_the_register_views_equal_the_register_models(spark, tmp_path):
+    numbers = ["0012", " 6.5 ", "0", "13", "2022.0", "9999", "0e50", "1e400", "\t1", "", None, 2**63 - 1, 2**63]
+    register = [vehicle(year, " é ", " electric", year, month) for year in numbers for month in numbers]
+    register += [vehicle(1, " ", power) for power in ("PLUGIN PETROL HYBRID", "PETROL", "", None)]
+    models = Models.over(spark, write_source(tmp_path, motor_vehicle_raw=register))
+    staged = staged_vehicles_sql(f"parquet.`{tmp_path}/motor_vehicle_raw.parquet`")
+    for query, model in ((staged, models.vehicles), (plug_ins_sql(f"({staged})"), models.evs)):
+        assert (spark.sql(query).dtypes, tuples(spark.sql(query))) == (model.dtypes, tuples(model))
+
+
 def test_a_stopped_build_resumes_without_redoing_finished_tables(spark, tmp_path, store, monkeypatch):
     source = write_source(tmp_path, **worked_example.TABLES)
     publish = TableStore.publish
