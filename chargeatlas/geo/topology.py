@@ -9,7 +9,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,9 +17,7 @@ from pyspark.sql import functions as F
 from chargeatlas.functions.sphere import EARTH_RADIUS_KM, Vector
 from chargeatlas.geo import borders
 from chargeatlas.operators.components import with_component
-from chargeatlas.operators.covers import AreaIndex
 from chargeatlas.operators.frames import union_all
-from chargeatlas.operators.lineage import concurrently, materialise
 
 
 def audit(editions: Mapping[str, DataFrame]) -> DataFrame:
@@ -29,13 +26,7 @@ def audit(editions: Mapping[str, DataFrame]) -> DataFrame:
     shapes = union_all(rows.withColumn("edition", F.lit(name)) for name, rows in editions.items()).withColumn(
         "shape", F.struct(F.coalesce("tla_name_key", "tla_name", "tla_code").alias("region"), identity.alias("id"))
     )
-    index, (edges, side) = concurrently(
-        shapes.sparkSession,
-        lambda: AreaIndex.build(shapes, "boundary_wkt", ["edition", "shape"]),
-        lambda: borders.distinct_edges(shapes),
-    )
-    met = materialise(borders.meetings(edges, side))
-    network = materialise(borders.with_sides(borders.arcs(edges, met), index))
+    edges, met, network = borders.Network.of(shapes)
     invalid = shapes.where("NOT is_valid_tla_geography").selectExpr(
         "edition", "'INVALID_SHAPE' AS finding", "array(shape) AS shapes"
     )
@@ -51,11 +42,6 @@ def audit(editions: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _area_on_the_right(swept: Column) -> Column:
-    """Aggregate: the area enclosed by arcs that have it on their right; negative if they run around the outside."""
-    return F.pmod(F.sum(swept) + 2 * math.pi, F.lit(4 * math.pi)) - 2 * math.pi
-
-
 def _self_crossings(edges: DataFrame, met: DataFrame) -> DataFrame:
     crossings = met.where("crosses")
     for name in "ab":
@@ -68,24 +54,18 @@ def _self_crossings(edges: DataFrame, met: DataFrame) -> DataFrame:
 def _overlaps(network: DataFrame) -> DataFrame:
     """An arc bounds the overlap of two shapes where both cover one of its sides, but not the other."""
 
-    def pairs(side: str) -> Column:
+    def pairs(side: Column) -> Column:
         def with_later_ones(shape: Column, index: Column) -> Column:
             return F.transform(F.slice(side, index + 2, F.size(side)), lambda other: F.array(shape, other))
 
         return F.flatten(F.transform(side, with_later_ones))
 
-    outlines = (
-        network.select(
-            "*", F.lit(sign).alias("sign"), F.explode(F.array_except(pairs(inside), pairs(outside))).alias("shapes")
-        )
-        for inside, outside, sign in (("right", "left", 1), ("left", "right", -1))
-    )
     return (
-        union_all(outlines)
+        borders.outlines(network, pairs, "shapes")
         .groupBy("edition", "shapes")
         .agg(
             F.lit("OVERLAP").alias("finding"),
-            _area_on_the_right(F.col("swept") * F.col("sign")).alias("area"),
+            borders.enclosed_area().alias("area"),
             F.sum("length_km").alias("outline_km"),
             F.max_by("middle", "length_km").alias("place"),
         )
@@ -104,7 +84,7 @@ def _gaps(network: DataFrame) -> DataFrame:
         .agg(
             F.when(is_one_hole, "HOLE").otherwise("GAP").alias("finding"),
             F.array_distinct(F.flatten(F.collect_set(F.concat("left", "right")))).alias("shapes"),
-            _area_on_the_right(F.col("swept") * F.col("sign")).alias("area"),
+            borders.enclosed_area().alias("area"),
             F.sum("length_km").alias("outline_km"),
             F.max_by("middle", "length_km").alias("place"),
         )

@@ -15,6 +15,7 @@ VEHICLES = "motor_vehicle_raw"
 STATIONS = "charging_station"
 BOUNDARIES = "tla_boundaries_raw"
 REVISED_BOUNDARIES = "tla_boundaries_revised"
+BOUNDARY_EDITIONS = "tla_boundary_editions"
 VEHICLE_CHANGES = "motor_vehicle_changes"
 STATION_CHANGES = "charging_station_changes"
 CORRECTIONS = "station_corrections"
@@ -41,6 +42,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
     STATIONS: _DOCUMENT,
     BOUNDARIES: _BOUNDARY,
     REVISED_BOUNDARIES: _BOUNDARY,
+    BOUNDARY_EDITIONS: {"edition": "string"} | _BOUNDARY,
     VEHICLE_CHANGES: _CHANGE | _REGISTER,
     STATION_CHANGES: _CHANGE | _DOCUMENT,
     CORRECTIONS: {

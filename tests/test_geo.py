@@ -13,7 +13,7 @@ from chargeatlas.geo.sites import with_position
 from chargeatlas.operators import proximity
 from chargeatlas.operators.proximity import Effort, nearest, within_reach
 from tests import brute_force
-from tests.builders import boundary, box, frame, ring, station, tuples, vehicle, write_source
+from tests.builders import boundary, box, frame, group, ring, station, tuples, vehicle, write_source
 
 MILLIMETRE_KM = 1e-6
 KM_PER_DEGREE = math.radians(brute_force.EARTH_RADIUS_KM)
@@ -207,6 +207,41 @@ def test_areas_and_distances_to_borders(spark, tmp_path):
     ]
 
 
+def test_the_crosswalk_divides_areas_across_longitude_180_and_around_holes(spark, tmp_path):
+    def plot(west, south, east, north):
+        return box((360 + west / 100) % 360 - 180, south / 100, (360 + east / 100) % 360 - 180, north / 100)
+
+    kept = boundary("Kept", plot(2, 0, 4, 4))
+    old = [boundary("Split", plot(-2, 0, 2, 4), plot(-1.5, 1, -0.5, 3)), kept, kept, boundary("Kept", plot(3, 1, 4, 2))]
+    new = [boundary("West", plot(-2, 0, 1, 4)), boundary("East", plot(2, -4, 1, 4)), kept, boundary(None, plot(0, 0, 9, 9))]
+    editions = [kept | {"edition": "current"}, boundary("Half", plot(2, 0, 3, 4)) | {"edition": "proposed"}]
+    source = write_source(tmp_path, tla_boundaries_raw=old, tla_boundaries_revised=new, tla_boundary_editions=editions)
+    unit = (KM_PER_DEGREE / 100) ** 2
+    assert {row[:3]: row[3:] for row in jobs.boundary_crosswalk(spark, source).collect()} == {
+        ("official", "SPLIT", "WEST"): pytest.approx((10 * unit, 10 / 14, 10 / 12), rel=1e-5),
+        ("official", "SPLIT", "EAST"): pytest.approx((4 * unit, 4 / 14, 1 / 2), rel=1e-5),
+        ("official", "KEPT", "KEPT"): pytest.approx((8 * unit, 1, 1), rel=1e-5),
+        ("fine", "KEPT", "HALF"): pytest.approx((4 * unit, 1 / 2, 1), rel=1e-5),
+    }
+
+
+def test_coverage_is_that_of_discs_on_large_tiny_and_polar_regions(spark, tmp_path):
+    seam = boundary("Seam", box(179.5, -0.5, -179.5, 0.5))
+    regions = [
+        *(seam, seam, boundary("Line", ring((50, 0), (51, 1), (52, 3), (51, 1)))),
+        boundary("Holed", box(10, 0, 11, 1), box(10.5, 0.5, 10.9, 0.9)),
+        boundary("Tiny", box(10 - 25 / KM_PER_DEGREE - 3e-4, 0, 10 - 25 / KM_PER_DEGREE + 1e-4, 1e-4)),
+        boundary("Pole", ring(*((lon, 89.5) for lon in range(-180, 180, 5)))),
+    ]
+    stations = [station(1, 180, 0), station(2, -180, 0), station(3, 10, 0), station(4, 11, 1, groups=[group(22)])]
+    source = write_source(tmp_path, tla_boundaries_raw=regions, charging_station=[*stations, station(5, 0, 90)])
+    disc = math.pi * (25 / KM_PER_DEGREE) ** 2
+    near = {"SEAM": disc, "HOLED": disc / 4 / 0.84, "TINY": 0.25, "POLE": disc / (math.pi / 4)}
+    found = {row[:2]: row[2] for row in jobs.fast_charging_coverage(spark, source, [25, 200]).collect()}
+    expected = {(name, 25): share for name, share in near.items()} | {(name, 200): 1 for name in near}
+    assert found == pytest.approx(expected, abs=0.004)
+
+
 def test_the_topology_audit_finds_planted_faults_and_nothing_else(spark, tmp_path):
     def scaled(*vertices):
         return ring(*((lon / 100, lat / 100) for lon, lat in vertices))
