@@ -33,5 +33,5 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def literal_table(spark: SparkSession, records: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
     """A few records as a DataFrame. Unlike ``createDataFrame`` it needs no Python workers."""
-    rows = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{schema}>>")
+    rows = F.from_json(F.lit(json.dumps(list(records), default=str)), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(rows))

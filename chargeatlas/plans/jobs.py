@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from chargeatlas.changes.jobs import station_document_merge, vehicle_register_merge
 from chargeatlas.functions.energy import kwh_or_zero
 from chargeatlas.models.balance import DEMAND_KWH, RATIO
-from chargeatlas.operators.frames import union_all
+from chargeatlas.operators.frames import literal_table, union_all
+from chargeatlas.operators.lineage import concurrently
 from chargeatlas.operators.monthly import month_span
-from chargeatlas.plans.catalog import DEFAULT_SCHEMA
-from chargeatlas.plans.graph import BALANCE, DIM_EV
-from chargeatlas.plans.warehouse import STORED_TABLES, Warehouse
+from chargeatlas.plans.catalog import DEFAULT_SCHEMA, Schema
+from chargeatlas.plans.graph import BALANCE, DIM_CONNECTOR, DIM_EV, FACT, WAREHOUSE_MODELS, SharedModels
+from chargeatlas.plans.warehouse import DEMAND, ROW_KEYS, STORED_TABLES, Warehouse
+from chargeatlas.quality.profiling import differences
 from chargeatlas.settings import Assumptions, Settings
 from chargeatlas.sources.store import TableStore
+from chargeatlas.sources.tables import BOUNDARIES, STATIONS, VEHICLES, Sources
 
 # Larger batteries and longer trips, with most charging done at home.
 HOME_CHARGING_SCENARIO = {
@@ -26,6 +31,8 @@ HOME_CHARGING_SCENARIO = {
     "charging_efficiency": "0.88",
     "public_charging_share": "0.4",
 }
+# For each model that depends on the assumptions, a column whose total shows under which it was built.
+_MEASURES = {DIM_EV: "assumed_battery_capacity_kwh", DEMAND: DEMAND_KWH, BALANCE: DEMAND_KWH, FACT: RATIO}
 
 
 def build_warehouse(
@@ -89,6 +96,107 @@ def rebuild_under_scenario(
     return _latest_by_region(store.read(BALANCE), store.read(DIM_EV))
 
 
+def publish_in_catalog(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    schema: str = "chargeatlas",
+    settings: Settings | None = None,
+    overrides: Mapping[str, object] = HOME_CHARGING_SCENARIO,
+) -> DataFrame:
+    """Publish all models by name, rebuild them under other assumptions, and show what a new session sees each time."""
+    names = Schema(TableStore.at(spark, target), schema)
+    warehouse = Warehouse(spark, source, names.store, settings)
+    warehouse.rebuild()
+    warehouse.publish_views(schema)
+    first = _seen_by_name(spark.newSession(), names)
+    warehouse.next_run(Assumptions.from_overrides(overrides)).apply_assumptions()
+    columns = "schema_name string, in_stage boolean, stored_as string, row_count long, measure_total decimal(38,6)"
+    return _by_run(spark, [first, _seen_by_name(spark.newSession(), names)], columns)
+
+
+def publish_open_tables(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings | None = None,
+    overrides: Mapping[str, object] | None = HOME_CHARGING_SCENARIO,
+) -> DataFrame:
+    """Export the stored tables as plain Parquet folders, again under any overrides, and read them as outsiders do."""
+    store, models = TableStore.at(spark, target), SharedModels.over(spark, source, settings)
+
+    def export(built: SharedModels, table: str) -> Row:
+        rows = spark.read.parquet(store.export(table, built.named(table)))
+        return rows.agg(
+            F.lit(",".join(sorted(rows.columns))).alias("column_names"),
+            F.count_distinct(ROW_KEYS[table]).alias("distinct_keys"),
+            *_totals(table, "power_kw" if table == DIM_CONNECTOR else _MEASURES[table]),
+        ).first()
+
+    def run(built: SharedModels) -> list[Row]:
+        return concurrently(spark, *(partial(export, built, table) for table in STORED_TABLES))
+
+    runs = [run(models)]
+    if overrides:
+        runs.append(run(models.assuming(Assumptions.from_overrides(overrides))))
+    return _by_run(spark, runs, "column_names string, row_count long, distinct_keys long, measure_total decimal(38,2)")
+
+
+def preview_release(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
+) -> DataFrame:
+    """Build from the snapshots and from the merged feeds with revised boundaries, and list the rows that differ."""
+    root, sources = TableStore.at(spark, target).root, Sources.in_folder(spark, source)
+    renewed = {
+        VEHICLES: partial(vehicle_register_merge, spark, source, cuts=()),
+        STATIONS: partial(station_document_merge, spark, source, cuts=()),
+        BOUNDARIES: lambda: sources.revised_boundaries,
+    }
+    merged = Sources(spark, dict(zip(renewed, concurrently(spark, *renewed.values()))).__getitem__)
+    builds = {f"{root}/before": SharedModels(sources, settings), f"{root}/after": SharedModels(merged, settings)}
+
+    def store(folder: str, table: str) -> None:
+        TableStore(spark, folder).write(table, builds[folder].named(table))
+
+    concurrently(spark, *(partial(store, folder, table) for folder in builds for table in STORED_TABLES))
+    return compare_builds(spark, *builds, target=root)
+
+
+def compare_builds(spark: SparkSession, source: str, later: str, target: str | None = None) -> DataFrame:
+    """Store the keys whose rows differ between the build in ``source`` and the one in the folder ``later``."""
+    before, after = TableStore(spark, source), TableStore(spark, later)
+    changed = (
+        differences(before.read(table), after.read(table), key).select(F.lit(table).alias("model_name"), "*")
+        for table, key in ROW_KEYS.items()
+    )
+    return TableStore.at(spark, target).write("build_differences", union_all(changed))
+
+
+def _totals(model: str, measure: str | None) -> list[Column]:
+    total = F.zeroifnull(F.sum(F.col(measure).cast("decimal(38,6)"))) if measure else F.lit(None)
+    return [F.lit(model).alias("model_name"), F.count("*").alias("row_count"), total.alias("measure_total")]
+
+
+def _seen_by_name(session: SparkSession, names: Schema) -> list[Row]:
+    """One row per model. They are fetched at once, because the next run changes what the names show."""
+
+    def seen(model: str) -> DataFrame:
+        entry = session.catalog.getTable(names.name_of(model))
+        return session.table(names.name_of(model)).agg(
+            F.lit(entry.database).alias("schema_name"),
+            F.lit(entry.database == names.stage).alias("in_stage"),
+            F.lit("view" if entry.tableType == "VIEW" else "table").alias("stored_as"),
+            *_totals(model, _MEASURES.get(model)),
+        )
+
+    return union_all(map(seen, WAREHOUSE_MODELS)).collect()
+
+
+def _by_run(spark: SparkSession, runs: list[list[Row]], columns: str) -> DataFrame:
+    records = ({"run_number": number, **row.asDict()} for number, rows in enumerate(runs, 1) for row in rows)
+    return literal_table(spark, records, f"run_number long, model_name string, {columns}")
+
+
 def _latest_by_region(balance: DataFrame, evs: DataFrame) -> DataFrame:
     fleets = evs.groupBy("tla_name").agg(
         F.count("*").alias("ev_rows"), F.sum("assumed_battery_capacity_kwh").alias("battery_capacity_kwh")

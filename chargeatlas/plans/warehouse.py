@@ -23,7 +23,8 @@ from chargeatlas.sources.listing import file_listing
 from chargeatlas.sources.store import TableStore
 from chargeatlas.sources.tables import BOUNDARIES, REGISTER_COLUMNS, STATIONS, VEHICLES, table_paths
 
-STORED_TABLES = (DIM_EV, DIM_CONNECTOR, BALANCE)
+ROW_KEYS = {DIM_EV: "vehicle_id", DIM_CONNECTOR: "connector_key", BALANCE: "rate_sk"}
+STORED_TABLES = tuple(ROW_KEYS)
 DEMAND = "int_ev_tla_monthly"
 _REGISTER, _PLUG_INS, _BOUNDARIES = "stg_vehicle_register", "int_ev_select", "stg_tla_boundaries"
 _SNAPSHOTS = tuple(model for model in WAREHOUSE_MODELS if model not in (*STORED_TABLES, _REGISTER, _PLUG_INS, FACT))

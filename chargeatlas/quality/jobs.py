@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeatlas.plans.graph import CheckedModels, Models, SharedModels
-from chargeatlas.quality import audits, repairs
+from chargeatlas.plans.graph import BALANCE, DIM_CONNECTOR, DIM_EV, CheckedModels, Models, SharedModels
+from chargeatlas.quality import audits, profiling, repairs
 from chargeatlas.quality.checks import (
     ACCEPTED_VALUES,
     NOT_NULL,
@@ -137,3 +137,12 @@ def conversion_losses(spark: SparkSession, source: str) -> DataFrame:
     """Count the source values that lenient staging silently turns into nulls."""
     sources = Sources.in_folder(spark, source)
     return audits.conversion_losses(sources.vehicles, sources.stations, sources.boundaries)
+
+
+def column_profile(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
+) -> DataFrame:
+    """Store the missing and distinct values, range and commonest value of each staged and stored column."""
+    names = ("stg_vehicle_register", "stg_charging_stations", "stg_tla_boundaries", DIM_EV, DIM_CONNECTOR, BALANCE)
+    profile = profiling.profile_columns(SharedModels.over(spark, source, settings).build(names))
+    return TableStore.at(spark, target).write("column_profile", profile)

@@ -77,6 +77,21 @@ class TableStore:
         current = self.current(added.table)
         return self.publish(replace(current, folders=current.folders + added.folders) if current else added, **notes)
 
+    def export(self, table: str, rows: DataFrame) -> str:
+        """Put the rows in place of the plain Parquet folder ``table``, for tools that know only its path.
+
+        The rows are written aside and moved in whole. The former folder is kept under ``_former``. Unlike a
+        published table, the folder is missing for an instant in between, or until the next run after a stop.
+        """
+        if self.exists(table):
+            raise ValueError(f"{self.root} holds the versions of {table}; export to another folder")
+        folder, name = f"{self.root}/{table}", f"{table}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.root}/_pending/{name}")
+        if self._files.exists(self._path(folder)):
+            self._move(folder, f"{self.root}/_former/{name}")
+        self._move(f"{self.root}/_pending/{name}", folder)
+        return folder
+
     def read(self, table: str) -> DataFrame:
         version = self.current(table)
         if version is None:
@@ -118,6 +133,11 @@ class TableStore:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(f"{self.root}/{table}")))
         return [f"{self.root}/{table}/{name}" for name in sorted(set(names) - in_use)]
 
+    def _move(self, folder: str, destination: str) -> None:
+        self._files.mkdirs(self._path(destination).getParent())
+        if not self._files.rename(self._path(folder), self._path(destination)):
+            raise OSError(f"{folder} could not be moved to {destination}")
+
     def _commit(self, table: str, number: int) -> Any:
         return self._path(f"{self.root}/{table}/_commits/{number:012d}.json")
 
