@@ -54,8 +54,9 @@ class Similarity:
     """When two texts are near duplicates, and how such pairs are looked for.
 
     Shingles are ``shingle_words`` lower-cased words between white space; a shorter text is one shingle. Among N
-    distinct texts, a shingle weighs ``(1 + ln tf) * (1 + ln(N / df) / ln N)``. That IDF lies between 1 and 2: with
-    an unbounded one, a large family of near copies would make its own shingles weightless and so go unnoticed.
+    distinct texts, a shingle weighs ``(1 + ln tf) * (1 + ln(N / df) / ln N)``. Being copied must not make a text's
+    shingles weightless, or the copies would go unnoticed. So that IDF lies between 1 and 2, and df counts the
+    other texts with the shingle, one at least: what only a pair has is as rare as what only one of them has.
     With the default bands, a pair right at the threshold shares a bucket with a probability of 0.9996.
     """
 
@@ -126,7 +127,7 @@ def _profile_bundle(
 ) -> pa.Table:
     text_of, key_numbers, counts = shingles.counts()
     frequency = frequencies[key_numbers]
-    weights = (1 + np.log(counts)) * (2 - np.log(frequency) / np.log(corpus_size))
+    weights = (1 + np.log(counts)) * (2 - np.log(np.maximum(frequency - 1, 1)) / np.log(corpus_size))
     totals, shared = (np.bincount(text_of, part, len(rows)) for part in (weights, weights * (frequency > 1)))
     may_pair = (shared > 0) & (totals - shared <= similarity.slack * shared)
     bounds = np.searchsorted(text_of, np.arange(len(rows) + 1))

@@ -23,10 +23,8 @@ def by_all_pairs(rows):
         words = whitespace_words(text.lower())
         shingles[text] = Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words))))
     frequency, size = Counter(shingle for own in shingles.values() for shingle in own), max(len(shingles), 2)
-    weights = {
-        text: {key: (1 + math.log(count)) * (1 + math.log(size / frequency[key], size)) for key, count in own.items()}
-        for text, own in shingles.items()
-    }
+    idf = {key: 1 + math.log(size / max(count - 1, 1), size) for key, count in frequency.items()}
+    weights = {text: {key: (1 + math.log(own[key])) * idf[key] for key in own} for text, own in shingles.items()}
     totals, classes = {text: sum(own.values()) for text, own in weights.items()}, {text: {text} for text in weights}
     for a, b in combinations(weights, 2):
         common = sum(min(weights[a][key], weights[b][key]) for key in weights[a].keys() & weights[b].keys())
