@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from typing import Literal
+from typing import Any, Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,10 +41,38 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Beyond the limit the join shuffles both sides. Because this side is then a plain stored table rather
     than the tail of an aggregation, adaptive execution can split a hot key of the other side.
     """
+    stored, is_small, _ = _weighed(rows)
+    return stored.hint("broadcast" if is_small else "merge")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: Literal["inner", "left", "left_semi"], uses: str
+) -> DataFrame:
+    """Join to one lookup row per key, whose column ``uses`` tells how many of the rows have it, splitting hot keys.
+
+    A lookup of measured small size is broadcast. Otherwise each key gets lanes in proportion to its rows, as
+    do the rows without a key. A row's lane follows from the partition it is read in, so even equal rows spread.
+    """
+    stored, is_small, measured = _weighed(lookup, total=F.sum(uses))
+    if is_small:
+        return rows.join(F.broadcast(stored), key, how)
+    most_lanes = 4 * shuffle_width(rows.sparkSession)
+    lanes = F.ceil(F.col(uses) / (measured["total"] or 1) * most_lanes)
+    # Fewer than most_lanes keys can have more than that part of the rows, which bounds this broadcast.
+    hot_keys = F.broadcast(stored.where(lanes > 1).select(key, lanes.alias("_lanes")))
+    own_lanes = F.when(F.isnull(key), most_lanes).otherwise(F.coalesce("_lanes", F.lit(1)))
+    spread = rows.join(hot_keys, key, "left").withColumn("_lane", F.spark_partition_id() % own_lanes).drop("_lanes")
+    copied = stored.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return spread.join(copied.hint("merge"), [key, "_lane"], how).drop("_lane")
+
+
+def _weighed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, bool, dict[str, Any]]:
+    """The materialised rows, whether they may be broadcast, and any further aggregates of them."""
     row_bytes = " + ".join(_size_in_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
-    stored, measured = materialise_measured(rows, size=F.expr(f"coalesce(sum({_HASH_ENTRY_BYTES} + {row_bytes}), 0)"))
+    size = F.expr(f"coalesce(sum({_HASH_ENTRY_BYTES} + {row_bytes}), 0)")
+    stored, measured = materialise_measured(rows, size=size, **aggregates)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES)))
-    return stored.hint("broadcast" if measured["size"] <= limit else "merge")
+    return stored, measured["size"] <= limit, measured
 
 
 def salted_join(

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from collections import Counter
 from datetime import date
 from itertools import groupby, product
 
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from chargeatlas.functions.months import MonthRange, shift_month
 from chargeatlas.operators.components import with_component
-from chargeatlas.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, salted_join
+from chargeatlas.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, lookup_join, salted_join
 from chargeatlas.operators.monthly import running_totals
 from chargeatlas.operators.ordering import find_runs, number_rows
 from chargeatlas.operators.spelling import edit_distance, probe_keys, segment_keys
+from chargeatlas.session import default_settings
 from tests import brute_force
 from tests.builders import frame, tuples
 from tests.comparison import physical_plan
@@ -114,3 +116,12 @@ def test_spelling_keys_miss_no_pair_within_the_limit(spark):
         candidates = probes.join(filed, "key").select("a", "b", edit_distance("a", "b", limit).alias("edits"))
         found = candidates.dropna().distinct()
         assert tuples(found) == [pair for pair in distances if pair[2] <= limit]
+
+
+def test_a_lookup_too_large_to_broadcast_spreads_equal_rows_and_null_keys(spark, nothing_is_small):
+    rows = spark.range(6000, numPartitions=12).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    uses = rows.dropna().groupBy("key").count()
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = lookup_join(rows, uses, "key", "left", uses="count").select("*", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in joined) == Counter(map(tuple, rows.join(uses, "key", "left").collect()))
+    assert all(len({task for key, _, task in joined if key == hot}) > 1 for hot in (0, None))
