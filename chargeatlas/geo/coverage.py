@@ -48,7 +48,7 @@ def covered_shares(boundaries: DataFrame, stations: DataFrame, radii_km: Sequenc
 
 
 def equal_area_points(boundaries: DataFrame) -> DataFrame:
-    """Positions spread evenly over each region. Area is uniform in longitude and in ``height``, the sine of latitude."""
+    """Points spread evenly over each region. Area is uniform in longitude and ``height``, the sine of latitude."""
     height, length = F.col("height"), F.col("length")
     along = Window.partitionBy("tla_name_key", "meridian").orderBy("height")
     spacing = F.sum(length).over(Window.partitionBy("tla_name_key")) / _POINTS_PER_REGION

@@ -59,7 +59,7 @@ class StrictReading(NamedTuple):
 
 
 def _assessed(parsed: DataFrame, *keep: str) -> DataFrame:
-    """The typed values of each parsed ``document``, and the ``reason`` to reject it, which is empty if there is none."""
+    """The typed values of each parsed ``document``, and the ``reason`` to reject it; empty if there is none."""
     document = F.col("document")
     values, faults = {}, [F.when(document.isNull(), "not_an_object")]
     for name, (key, convert) in _PROFILE.items():

@@ -73,7 +73,8 @@ def _suspects(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
     def entry(number: int, check: Check) -> Column:
         is_id = check.kind == UNIQUE and (check.value, "bigint") in models[check.model].dtypes
         text, whole = ("NULL", check.value) if is_id else (check.value, "NULL")
-        return F.when(check.is_suspect(), F.expr(f"({number} AS check, string({text}) AS value, bigint({whole}) AS id)"))
+        fields = f"({number} AS check, string({text}) AS value, bigint({whole}) AS id)"
+        return F.when(check.is_suspect(), F.expr(fields))
 
     def of_model(model: str) -> DataFrame:
         entries = {check: entry(number, check) for number, check in enumerate(checks) if check.model == model}

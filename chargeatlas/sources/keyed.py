@@ -30,7 +30,7 @@ class KeyedTable:
 
     Reading hides the rows that a later marker has replaced. A load therefore writes only what changed,
     and takes effect in one commit. After ``max_revisions`` loads the hidden rows are compacted away.
-    Files are sorted by the key column ``sorted_by``, if one is given, so that a read of a few of its values skips the rest.
+    Files may be ``sorted_by`` a key column, so that a read of a few of its values skips the rest.
     """
 
     def __init__(

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+TESTED_JOB = "tested.job"
 
 
 def run_sql(query: str, source: str) -> pa.Table:
@@ -46,3 +52,21 @@ def assert_matches_sql(result: DataFrame, query: str, source: str) -> None:
 def physical_plan(rows: DataFrame) -> str:
     """What ``explain`` prints. Capturing its output would mix up the plans of concurrent tests."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[dict[str | None, list[str]]]:
+    """The plans of everything that is checkpointed or written meanwhile, by the local property ``TESTED_JOB``."""
+    plans, frames = defaultdict(list), type(spark.range(0))
+
+    def recording(method, rows_of):
+        def recorded(self, *arguments, **options):
+            plans[spark.sparkContext.getLocalProperty(TESTED_JOB)].append(physical_plan(rows_of(self)))
+            return method(self, *arguments, **options)
+
+        return recorded
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(frames, "checkpoint", recording(frames.checkpoint, lambda rows: rows))
+        patched.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
+        yield plans

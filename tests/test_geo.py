@@ -213,7 +213,8 @@ def test_the_crosswalk_divides_areas_across_longitude_180_and_around_holes(spark
 
     kept = boundary("Kept", plot(2, 0, 4, 4))
     old = [boundary("Split", plot(-2, 0, 2, 4), plot(-1.5, 1, -0.5, 3)), kept, kept, boundary("Kept", plot(3, 1, 4, 2))]
-    new = [boundary("West", plot(-2, 0, 1, 4)), boundary("East", plot(2, -4, 1, 4)), kept, boundary(None, plot(0, 0, 9, 9))]
+    new = [boundary("West", plot(-2, 0, 1, 4)), boundary("East", plot(2, -4, 1, 4)), kept]
+    new.append(boundary(None, plot(0, 0, 9, 9)))
     editions = [kept | {"edition": "current"}, boundary("Half", plot(2, 0, 3, 4)) | {"edition": "proposed"}]
     source = write_source(tmp_path, tla_boundaries_raw=old, tla_boundaries_revised=new, tla_boundary_editions=editions)
     unit = (KM_PER_DEGREE / 100) ** 2

@@ -121,4 +121,5 @@ def test_planted_anomalies_are_the_only_stations_up_for_review(spark, tmp_path):
         ],
     )
     flagged = jobs.station_anomaly_scores(spark, source).select("station_id", "review_reason").dropna()
-    assert dict(tuples(flagged)) == {0: "churn", 1: "movement", 200: "power", 201: "position", 202: "no_region", 203: "power"}
+    reasons = {0: "churn", 1: "movement", 200: "power", 201: "position", 202: "no_region", 203: "power"}
+    assert tuples(flagged) == list(reasons.items())

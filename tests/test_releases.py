@@ -15,10 +15,11 @@ LARGER_BATTERY = {"bev_battery_capacity_kwh": 90}
 
 
 def test_a_new_session_sees_every_model_and_its_rebuild(spark, example):
-    seen = {row[:2]: row[2:] for row in jobs.publish_in_catalog(spark, example, None, "lab", None, LARGER_BATTERY).collect()}
+    published = jobs.publish_in_catalog(spark, example, schema="lab", overrides=LARGER_BATTERY)
+    seen = {row[:2]: row[2:] for row in published.collect()}
     assert len(seen) == 2 * 17 and all(seen[1, model][:4] == seen[2, model][:4] for _, model in seen)
     assert seen[1, "stg_vehicle_register"] == ("lab_stage", True, "view", 5, None)
-    assert [seen[run, DIM_EV] for run in (1, 2)] == [("lab", False, "table", 4, kwh) for kwh in (Decimal("214.55"), 315)]
+    assert seen[1, DIM_EV] == ("lab", False, "table", 4, Decimal("214.55")) and seen[2, DIM_EV][-1] == 315
     assert seen[2, BALANCE][-1] == seen[2, "int_ev_tla_monthly"][-1] == 200 + 300 + 300 + 200
     assert seen[2, FACT][2:] == ("view", 9, Decimal("70.68") + Decimal("44.08") + Decimal("65.306667"))
 
@@ -41,8 +42,8 @@ def test_an_export_does_not_displace_a_versioned_table(spark, store):
 
 def test_a_release_lists_what_the_feeds_would_change(spark, tmp_path):
     changes = [change(1, "2024-02-01", vehicle(3), "DELETE"), change(2, "2024-02-01", vehicle(5, "ELSEWHERE"))]
-    revised = worked_example.TABLES["tla_boundaries_raw"]
-    source = write_source(tmp_path, **worked_example.TABLES, motor_vehicle_changes=changes, tla_boundaries_revised=revised)
+    tables = worked_example.TABLES | {"tla_boundaries_revised": worked_example.TABLES["tla_boundaries_raw"]}
+    source = write_source(tmp_path, **tables, motor_vehicle_changes=changes)
     assert tuples(jobs.preview_release(spark, source).drop("row_key")) == [
         (DIM_EV, "CHANGED", 1, 1, "tla_name"),
         (DIM_EV, "REMOVED", 1, 0, None),

@@ -18,10 +18,10 @@ from chargeatlas.streaming.base import RevisingJob
 from chargeatlas.streaming.feed import read_feed, replay
 from chargeatlas.streaming.jobs import STREAM_JOBS
 from chargeatlas.streaming.register import LiveBalance, VehicleChangeLog
-from chargeatlas.streaming.stations import StationBursts, StationOutages
+from chargeatlas.streaming.stations import RegionCapacity, StationBursts, StationOutages
 from tests import random_feeds
-from tests.builders import change, source_table, tuples, vehicle, write_source
-from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
+from tests.builders import change, source_table, station, tuples, vehicle, write_source
+from tests.comparison import assert_matches_sql, assert_same_rows, recorded_plans, run_sql
 
 
 class StoreThatStops(TableStore):
@@ -98,7 +98,9 @@ def run_on_a_growing_source(spark, job, first_files, folder: Path):
 def grown(request, spark, tmp_path_factory):
     cases = [item.callspec.params["case"] for item in request.session.items if "grown" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
-        return {case: pool.submit(run_on_a_growing_source, spark, *case, tmp_path_factory.mktemp("f")) for case in cases}
+        return {
+            case: pool.submit(run_on_a_growing_source, spark, *case, tmp_path_factory.mktemp("grown")) for case in cases
+        }
 
 
 @pytest.mark.parametrize("case", GROWING, ids=lambda case: f"{case[0].name}-from-{case[1]}")
@@ -114,6 +116,20 @@ def test_a_backfill_runs_in_batches_and_a_second_run_adds_nothing(spark, source,
     assert_matches_sql(bursts, statement("station_bursts"), source)
 
 
+@pytest.mark.parametrize("job", [RegionCapacity, StationOutages, StationBursts], ids=lambda job: job.name)
+def test_a_batch_of_one_station_pushes_that_station_into_every_scan_of_the_history(spark, source, tmp_path, store, job):
+    feed, running = tmp_path / "feed", job(store, Models.over(spark, source))
+    feed.mkdir()
+    for number in range(3):
+        delivery = source_table(job.feed, [change(number, f"2024-01-0{number + 1}", station(77))])
+        pq.write_table(delivery, feed / f"{number}.parquet")
+        with recorded_plans(spark) as plans:
+            running.start(read_feed(spark, str(feed), job.feed)).awaitTermination()
+    scans = [line for plan in plans[None] for line in plan.splitlines() if "FileScan" in line]
+    of_history = [scan for scan in scans if "(1 paths)" not in scan]
+    assert of_history and all("EqualTo(station_id,77)" in scan for scan in of_history)
+
+
 def test_a_rewritten_register_is_refused_instead_of_being_counted_twice(spark, tmp_path, store):
     replay(store, write_source(tmp_path, motor_vehicle_raw=[vehicle(1)]), VEHICLES, batches=1)
     with pytest.raises(SourceError, match="replaced"):

@@ -52,7 +52,8 @@ def test_a_reader_finds_the_last_of_many_commits(spark, store):
 
 def test_the_limit_on_demand_months_warns_and_can_be_lifted(spark, tmp_path, caplog):
     early = {"charging_station": [station(9, opened="1/1/1990")], VEHICLES: [vehicle(9, "ALPHA", "PETROL", 1985)]}
-    source = write_source(tmp_path, **{name: rows + early.get(name, []) for name, rows in worked_example.TABLES.items()})
+    tables = {name: rows + early.get(name, []) for name, rows in worked_example.TABLES.items()}
+    source = write_source(tmp_path, **tables)
     assert Models.over(spark, source, Settings(max_demand_months=400)).demand.count() == 2 * 363 and not caplog.text
     assert jobs.regional_demand(spark, source).count() == 2 * 240
     assert "stops at 2009-12-01 although the sources share 363 months" in caplog.text
@@ -67,7 +68,8 @@ def test_bare_numerals_keep_their_digits_and_no_document_can_close_the_frame(spa
     ]
     assert tuples(jobs.strict_station_profiles(spark, source), "station_id", "station_name") == [(2**53 + 1, "1.50")]
     (tmp_path / "lines.json").write_text("\n".join(documents))
-    assert dict(load_station_lines(store, str(tmp_path / "lines.json")).collect()) == dict(zip(documents, [True, False]))
+    loaded = load_station_lines(store, str(tmp_path / "lines.json"))
+    assert dict(loaded.collect()) == {LONG_NUMERALS: True, CLOSES_THE_FRAME: False}
 
 
 def test_conversion_losses_add_up_to_the_staged_nulls(spark, tmp_path):
