@@ -1,10 +1,13 @@
-"""Exact corpus-wide document frequencies of word n-grams, at about eight shuffled bytes per n-gram.
+"""Exact corpus-wide document frequencies of word n-grams.
 
 A row per n-gram, shuffled once to be counted and once more to meet its count, would take many times the space
 of the text. Instead the corpus is stored as compressed bundles of a few megabytes. Each bundle counts its own
 n-grams and sends one array of hashes to each range of the hash space, and each range answers with an array of
 totals in the same order. An n-gram thus travels once per bundle however often it occurs, and the number of
 ranges grows with the corpus, so neither a bundle nor a range outgrows a task.
+
+Up to some hundred gigabytes that shuffles about eight bytes per n-gram. Beyond, the arrays get short, and the
+cost approaches that of one row there and one back for each distinct n-gram of a bundle.
 """
 
 from __future__ import annotations
@@ -41,7 +44,9 @@ class Bundles:
         )
         self._ranges = max(shuffle_width(rows.sparkSession), (measured.get["text_bytes"] or 0) // _TEXT_BYTES_PER_RANGE)
 
-    def map_with(self, notes: DataFrame, step: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def map_with(
+        self, notes: DataFrame, step: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
         """Apply ``step`` to the rows of each bundle and the notes addressed to it. Its result gains ``bundle``."""
 
         def apply(stored: pa.Table, addressed: pa.Table) -> pa.Table:

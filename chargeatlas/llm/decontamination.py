@@ -34,8 +34,9 @@ def find_contamination(
         .groupBy("doc")
         .agg(F.count_distinct("position").alias("n_hit"))
     )
+    items = broadcast_if_small(windows.join(phrases, "terms").select("phrase", "item_id").distinct())
     hit_items = (
-        matches.join(broadcast_if_small(windows.join(phrases, "terms").select("phrase", "item_id").distinct()), "phrase")
+        matches.join(items, "phrase")
         .groupBy("doc", "item_id")
         .agg(F.min("gap").alias("gap"))
         .groupBy("doc")

@@ -104,7 +104,7 @@ class LanguageIdentifier:
         )
 
     def _scored(self, rows: DataFrame) -> DataFrame:
-        """In place of ``text``, its ``length`` and the ``bits`` per character under each model; null without a letter."""
+        """Replace ``text`` by its ``length`` and its ``bits`` per character under each model, if it has a letter."""
         shipped = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps((self.order, list(self.models.values()))))
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,16 +118,17 @@ class LanguageIdentifier:
                 scored = piece.drop_columns("text").append_column("length", pa.array(letters.lengths))
                 yield scored.append_column("bits", pa.array(means, pa.list_(pa.float64()), mask=~letters.has_letter))
 
-        return rows.mapInArrow(score, f"{rows.drop('text').schema.toNullable().toDDL()}, length long, bits array<double>")
+        others = rows.drop("text").schema.toNullable().toDDL()
+        return rows.mapInArrow(score, f"{others}, length long, bits array<double>")
 
     def _limits(self, held_back: DataFrame, false_rejections: float) -> dict[str, list[float | None]]:
         """Split-conformal quantiles of the held-back texts' cross-entropy under their own language."""
         own = F.col("bits")[F.array_position(literal(list(self.models), "array<string>"), F.col("lang")) - 1]
-        group = Window.partitionBy("lang", "band")
+        step, group = F.ceil(own * _STEPS_PER_BIT) / _STEPS_PER_BIT, Window.partitionBy("lang", "band")
         needed = (1 - false_rejections) * (F.sum("count").over(group) + 1)
         quantiles = (
             self._scored(held_back)
-            .groupBy("lang", _length_band().alias("band"), (F.ceil(own * _STEPS_PER_BIT) / _STEPS_PER_BIT).alias("step"))
+            .groupBy("lang", _length_band().alias("band"), step.alias("step"))
             .count()
             .withColumn("is_enough", F.sum("count").over(group.orderBy("step")) >= needed)
             .where("is_enough")

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 _CREATIVE_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
-_CREATIVE_COMMONS_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CREATIVE_COMMONS_KINDS = {
+    kind: "-".join(_CREATIVE_COMMONS_TERMS[term] for term in kind.split("-"))
+    for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+}
 _CREATIVE_COMMONS_EDITIONS = {"3.0": "Unported", "4.0": "International"}
 _GNU = {
     "GPL-2.0": ("GNU General Public License", "2"),
@@ -26,12 +29,9 @@ _NAMES = [
     *((f"{family}-only", f"the {name}, version {version}") for family, (name, version) in _GNU.items()),
     *(
         (f"CC-{kind}-{version}", name)
-        for kind in _CREATIVE_COMMONS_KINDS
+        for kind, terms in _CREATIVE_COMMONS_KINDS.items()
         for version, scope in _CREATIVE_COMMONS_EDITIONS.items()
-        for name in (
-            f"CC {kind} {version}",
-            f"a Creative Commons {'-'.join(map(_CREATIVE_COMMONS_TERMS.get, kind.split('-')))} {version} {scope} License",
-        )
+        for name in (f"CC {kind} {version}", f"a Creative Commons {terms} {version} {scope} License")
     ),
 ]
 

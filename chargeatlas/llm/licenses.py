@@ -65,7 +65,8 @@ def scan_licenses(
     passages = _passages(text, max((row.paragraphs for row in catalogue), default=1))
     suspects = F.when(has_telltale(text), F.filter(passages, has_telltale)).otherwise(F.array())
     matches = F.filter(F.transform(suspects, best_match), lambda match: match["dice"] >= threshold - _ROUNDING)
-    return docs.select("doc_id", evaluated_once(matches).alias("matches")).select(
+    scanned = docs.select("doc_id", evaluated_once(matches).alias("matches"))
+    return scanned.select(
         "doc_id",
         F.sort_array(F.array_distinct("matches.license")).alias("licenses"),
         *(F.array_min("matches")[field].alias(field) for field in ("license", "dice", "passage")),

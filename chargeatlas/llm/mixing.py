@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from chargeatlas.llm.columns import boxed, document_key, numbered_copies, one_row_per_key
 from chargeatlas.llm.staging import staged
 from chargeatlas.operators.frames import literal_table
-from chargeatlas.operators.joins import broadcast_if_small, shuffle_width
+from chargeatlas.operators.joins import broadcast_if_small, lookup_join, shuffle_width
 
 MAX_SOURCES = 10_000
 # Whole percentages and all fractions down to tenths are exact shares of this period.
@@ -110,8 +110,9 @@ def mix_sources(
     turns = turns.select(F.posexplode("slots").alias("number", "slots"))
     turns = turns.select("number", F.posexplode("slots").alias("turn", "slot_in_period"))
 
-    ranks = broadcast_if_small(_ranked(documents, max(sizes.values(), default=0), seed))
-    ranked = one_row_per_key(boxed(docs, key=key).join(ranks, "key"), "key", F.col("copies") > 1)
+    ranks = _ranked(documents, max(sizes.values(), default=0), seed)
+    ranked = lookup_join(boxed(docs, key=key), ranks, "key", "inner", uses="copies")
+    ranked = one_row_per_key(ranked, "key", F.col("copies") > 1)
     quoted = ranked.join(F.broadcast(sources), F.col("key.source").eqNullSafe(F.col("source")))
     placed = (
         numbered_copies(quoted, F.expr("(quota - rank + size - 1) DIV size"), "epoch")
@@ -136,6 +137,6 @@ def _ranked(documents: DataFrame, largest_source: int, seed: int) -> DataFrame:
     # Lanes are ranges of the draw, so the order does not depend on how many there are.
     dealt = dealt.withColumn("lane", F.shiftright(F.shiftright("draw", 32) * lanes, 32))
     before = F.sum("count").over(Window.partitionBy("origin").orderBy("lane")) - F.col("count")
-    offsets = broadcast_if_small(dealt.groupBy("origin", "lane").count().select("origin", "lane", before.alias("before")))
+    offsets = broadcast_if_small(dealt.groupBy("origin", "lane").count().withColumn("before", before))
     in_lane = F.row_number().over(Window.partitionBy("origin", "lane").orderBy("draw", "key")) - 1
     return dealt.join(offsets, ["origin", "lane"]).select("key", "copies", (F.col("before") + in_lane).alias("rank"))

@@ -28,7 +28,7 @@ from chargeatlas.llm.staging import staged
 from chargeatlas.llm.weighted_sampling import band_hashes
 from chargeatlas.llm.words import NGrams
 from chargeatlas.operators.components import with_component
-from chargeatlas.operators.joins import broadcast_if_small
+from chargeatlas.operators.joins import broadcast_if_small, lookup_join, shuffle_width
 from chargeatlas.operators.lineage import materialise_counted, materialise_measured
 
 _ROUNDING = 1e-9
@@ -89,7 +89,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each class, unchanged: that with the smallest id, nulls last, ties going by the text's hash."""
+    """Exactly one row of each class, unchanged: that with the smallest id, nulls last, then the least text hash."""
     is_first = (F.col("digest") == F.col("kept_digest")) & F.col("doc_id").eqNullSafe(F.col("class_id"))
     kept = _classified(docs, similarity).where(F.isnull("class_size") | is_first)
     return one_row_per_key(kept, "digest", F.coalesce("copies", F.lit(1)) > 1).select("row.*")
@@ -101,11 +101,14 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = staged(_with_class(texts.drop("profile"), texts.select("digest", "profile.*").dropna(), similarity))
     first = F.min(F.struct(F.isnull("first_id"), "first_id", "digest"))
     classes = members.groupBy("class").agg(
-        first["first_id"].alias("class_id"), first["digest"].alias("kept_digest"), F.sum("copies").alias("class_size")
+        first["first_id"].alias("class_id"),
+        first["digest"].alias("kept_digest"),
+        F.sum("copies").alias("class_size"),
+        F.count("*").alias("texts"),
     )
-    placed = members.select("digest", "copies", "class").join(broadcast_if_small(classes), "class").drop("class")
+    placed = lookup_join(members.select("digest", "copies", "class"), classes, "class", "inner", uses="texts")
     rows = boxed(docs, doc_id=F.col("doc_id").cast("long"), digest=sha256_bytes("text"))
-    return rows.join(broadcast_if_small(placed), "digest", "left")
+    return lookup_join(rows, placed.drop("class", "texts"), "digest", "left", uses="copies")
 
 
 def _profiled_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -126,7 +129,7 @@ def _profile_bundle(
     similarity: Similarity, corpus_size: int, rows: pa.RecordBatch, shingles: NGrams, frequencies: np.ndarray
 ) -> pa.Table:
     text_of, key_numbers, counts = shingles.counts()
-    frequency = frequencies[key_numbers]
+    keys, frequency = shingles.keys[key_numbers], frequencies[key_numbers]
     weights = (1 + np.log(counts)) * (2 - np.log(np.maximum(frequency - 1, 1)) / np.log(corpus_size))
     totals, shared = (np.bincount(text_of, part, len(rows)) for part in (weights, weights * (frequency > 1)))
     may_pair = (shared > 0) & (totals - shared <= similarity.slack * shared)
@@ -139,12 +142,12 @@ def _profile_bundle(
         ordered = ordered[frequency[ordered] > 1]
         # The slack that a pair has used up on this side if that shingle is the first one they share.
         slacks = totals[text] / np.cumsum(weights[ordered][::-1])[::-1] - 1
-        bands = band_hashes(shingles.keys[key_numbers[own]], weights[own], similarity.bands, similarity.samples_per_band)
+        bands = band_hashes(keys[own], weights[own], similarity.bands, similarity.samples_per_band)
         return {
             "total": totals[text],
             "rarity": -np.log(frequency[own]).mean(),
             "bands": bands.view(np.int64),
-            "shingles": shingles.keys[key_numbers[ordered]].view(np.int64),
+            "shingles": keys[ordered].view(np.int64),
             "weights": weights[ordered],
             "slacks": slacks[slacks <= similarity.slack],
         }
@@ -175,7 +178,7 @@ def _bucket_pairs(profiles: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("rarity", "digest"))["digest"].alias("b"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    pairs = entries.join(broadcast_if_small(pivots), "bucket").select(F.col("digest").alias("a"), "b")
+    pairs = lookup_join(entries, pivots, "bucket", "inner", uses="size").select(F.col("digest").alias("a"), "b")
     return staged(pairs.where("a != b").distinct())
 
 
@@ -194,12 +197,13 @@ def _pairs_across(labelled: DataFrame, failed: DataFrame, profiles: DataFrame, s
         entries.groupBy("shingle")
         .agg(
             lead.alias("lead"),
+            F.count("*").alias("texts"),
             F.ceil(F.count("*") / _TEXTS_PER_TILE).alias("tiles"),
             (F.min("component") != F.max("component")).alias("is_contested"),
         )
         .where("is_contested")
     )
-    live = entries.join(broadcast_if_small(contested), "shingle")
+    live = lookup_join(entries, contested, "shingle", "inner", uses="texts")
     live = staged(live.where(F.col("slack") + F.col("lead.slack") <= similarity.slack))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -223,15 +227,19 @@ def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """The pairs with their weighted Jaccard ``similarity``. Unshared shingles count through the totals."""
 
     def vectors(side: str) -> DataFrame:
-        return profiles.select(F.col("digest").alias(side), F.struct("total", "shingles", "weights").alias(f"of_{side}"))
+        return profiles.selectExpr(f"digest AS {side}", f"struct(total, shingles, weights) AS of_{side}")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similarities = pa.array(map(_weighted_jaccard, batch["of_a"], batch["of_b"]), pa.float64())
             yield batch.drop_columns(["of_a", "of_b"]).append_column("similarity", similarities)
 
-    joined = staged(pairs.join(vectors("a"), "a")).join(vectors("b"), "b").select(*pairs.columns, "of_a", "of_b")
-    return joined.mapInArrow(compare, f"{pairs.schema.toNullable().toDDL()}, similarity double")
+    joined = pairs.repartition(shuffle_width(pairs.sparkSession), "a", "b")
+    for side in "ab":
+        needed = vectors(side).join(pairs.groupBy(side).count(), side)
+        joined = lookup_join(joined, needed, side, "inner", uses="count").drop("count")
+    schema = f"{pairs.schema.toNullable().toDDL()}, similarity double"
+    return joined.select(*pairs.columns, "of_a", "of_b").mapInArrow(compare, schema)
 
 
 def _weighted_jaccard(a: pa.StructScalar, b: pa.StructScalar) -> float:

@@ -69,7 +69,8 @@ class PositionalIndex:
         plans = broadcast_if_small(_rarest_first(slots, relevant))
         rarest, runner_up = F.col("slots")[0], F.coalesce(F.get("slots", 1), F.col("slots")[0])
 
-        proposed = self.postings.join(plans, F.col("term") == rarest["term"]).select(
+        rarest_lists = self._lists_of(plans.select(rarest["term"].alias("term")))
+        proposed = rarest_lists.join(plans, F.col("term") == rarest["term"]).select(
             "doc",
             "phrase",
             (F.col("position") - rarest["offset"]).alias("origin"),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from chargeatlas.llm.bundles import BUNDLE_BYTES, Bundles
 from chargeatlas.llm.staging import staged
 from chargeatlas.llm.words import NGrams, Words, offsets_of, scramble
-from chargeatlas.operators.joins import broadcast_if_small
+from chargeatlas.operators.joins import lookup_join
 
 WINDOW = 13
 # Stands for the way through a node that one bundle alone shows to be a junction.
@@ -46,22 +46,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, bundle_bytes
     """
     if window < 2:
         raise ValueError("a window has at least two words")
-    bundles = Bundles(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text")), bundle_bytes)
+    bundles = Bundles(docs.selectExpr("bigint(doc_id) AS doc_id", "text AS text"), bundle_bytes)
     walks = staged(bundles.map_with_frequencies(window, False, partial(_walks, window), _WALKS))
 
     visits = walks.select("bundle", F.inline(F.arrays_zip("node", "way")))
     is_junction = (F.min("way") != F.max("way")) | (F.min("way") == _JUNCTION)
-    junctions = staged(visits.groupBy("node").agg(is_junction.alias("is_junction")).where("is_junction").select("node"))
+    nodes = visits.groupBy("node").agg(is_junction.alias("is_junction"), F.count("*").alias("bundles"))
+    junctions = staged(nodes.where("is_junction").drop("is_junction"))
     cuts = (
-        visits.join(broadcast_if_small(junctions), "node", "left_semi")
+        lookup_join(visits, junctions, "node", "left_semi", uses="bundles")
         .groupBy("bundle")
         .agg(F.collect_list("node").alias("junctions"))
         .join(walks.select("bundle", "is_repeated"), "bundle")
     )
     paths = staged(bundles.map_with(cuts, partial(_paths, window), _PATHS))
 
-    origins = broadcast_if_small(paths.groupBy("digest").agg(F.min("first_doc_id").alias("origin")))
-    verified = paths.join(origins, "digest").select("bundle", "length", "positions", "origin")
+    origins = paths.groupBy("digest").agg(F.min("first_doc_id").alias("origin"), F.count("*").alias("bundles"))
+    verified = lookup_join(paths, origins, "digest", "inner", uses="bundles").drop("digest", "first_doc_id", "bundles")
     return bundles.map_with(verified, _without_later_occurrences, _RESULT).drop("bundle")
 
 

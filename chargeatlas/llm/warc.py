@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from chargeatlas.llm.columns import numbered_copies, one_row_per_key, sha256_bytes
 from chargeatlas.llm.staging import staged
 from chargeatlas.llm.warc_format import begin_archive, decode_archive, decode_headers, encode_record
-from chargeatlas.operators.joins import broadcast_if_small, shuffle_width
+from chargeatlas.operators.joins import lookup_join, shuffle_width
 
 REVISIT_BYTES = 1000
 FILE_BYTES = 1 << 30
@@ -109,10 +109,9 @@ class WarcArchive:
     def inventory(self) -> DataFrame:
         """The records as read back, without payloads; ``refers_to`` is the page whose response a revisit names."""
         records = staged(self.records().drop("payload"))
-        named = broadcast_if_small(records.select(F.col("refers_to_id").alias("record_id")).dropna().distinct())
-        targets = records.join(named, "record_id").selectExpr("record_id AS refers_to_id", "page_id AS refers_to")
-        revisits = records.where(F.isnotnull("refers_to_id")).join(broadcast_if_small(targets), "refers_to_id", "left")
-        return records.where(F.isnull("refers_to_id")).unionByName(revisits, allowMissingColumns=True)
+        named = records.groupBy("refers_to_id").count()
+        targets = records.selectExpr("record_id AS refers_to_id", "page_id AS refers_to").join(named, "refers_to_id")
+        return lookup_join(records, targets, "refers_to_id", "left", uses="count").select(*records.columns, "refers_to")
 
 
 def _captures(pages: DataFrame, revisit_bytes: int) -> DataFrame:
@@ -120,18 +119,18 @@ def _captures(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(
         F.struct(F.col("page_id").cast("long").alias("id"), F.col("url").alias("url")).alias("page"),
-        F.struct(F.octet_length(payload).alias("size"), sha256_bytes(payload).alias("sha256")).alias("content"),
+        F.when(F.octet_length(payload) >= revisit_bytes, sha256_bytes(payload)).alias("sha256"),
         F.unhex(F.sha1(payload)).alias("sha1"),
+        F.octet_length(payload).alias("size"),
         payload.alias("payload"),
     )
-    large = staged(pages.where(F.col("content.size") >= revisit_bytes).drop("payload"))
-    shared = large.groupBy("content").agg(F.max("page").alias("original"), F.count("*").alias("uses")).where("uses > 1")
-    shared = broadcast_if_small(shared.drop("uses"))
-    is_original = F.col("page") == F.col("original")
-    responses = pages.join(shared, "content", "left").where(F.isnull("original") | is_original)
-    others = large.join(shared, "content").groupBy("content", "sha1", "page", "original").count()
+    large = staged(pages.where(F.col("size") >= revisit_bytes).drop("payload"))
+    shared = large.groupBy("sha256").agg(F.max("page").alias("original"), F.count("*").alias("uses"))
+    shared, is_original = staged(shared.where("uses > 1")), F.col("page") == F.col("original")
+    responses = lookup_join(pages, shared, "sha256", "left", uses="uses").where(F.isnull("original") | is_original)
+    others = lookup_join(large, shared, "sha256", "inner", uses="uses").groupBy(*large.columns, "original").count()
     revisits = numbered_copies(others, F.col("count") - is_original.cast("int"), "copy").drop("count", "copy")
-    return one_row_per_key(responses, "content", F.isnotnull("original")).unionByName(
+    return one_row_per_key(responses, "sha256", F.isnotnull("original")).unionByName(
         revisits.hint("rebalance"), allowMissingColumns=True
     )
 
@@ -166,7 +165,7 @@ class _Writer:
     def _record(self, capture: dict[str, Any]) -> bytes:
         original, is_revisit = capture["original"], capture["payload"] is None
         # The id of a shared response follows from its payload, so revisits in other tasks can name it.
-        shared_id = original and f"<{uuid.uuid5(self.archive_id, capture['content']['sha256']).urn}>"
+        shared_id = original and f"<{uuid.uuid5(self.archive_id, capture['sha256']).urn}>"
         headers = {
             "WARC-Type": "revisit" if is_revisit else "response",
             "WARC-Record-ID": shared_id if original and not is_revisit else f"<{uuid.uuid4().urn}>",
@@ -181,7 +180,7 @@ class _Writer:
             headers["WARC-Refers-To"] = shared_id
             headers["WARC-Refers-To-Target-URI"] = _as_uri(original["url"])
             headers["WARC-Refers-To-Date"] = self.date
-        head = _HTTP_HEAD.format(capture["content"]["size"]).encode()
+        head = _HTTP_HEAD.format(capture["size"]).encode()
         return encode_record(headers, head + (capture["payload"] or b""))
 
 

@@ -7,11 +7,10 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from tests.builders import frame
 
 # Names that the operators use for their own working columns.
 CLASHING_NAMES = ("row", "doc", "key", "digest", "count", "position", "words", "removed", "bundle", "class", "a.b")
@@ -34,11 +33,10 @@ def whitespace_words(text: str | None) -> list[str]:
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string") -> DataFrame:
     """The rows in several partitions."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)).repartition(3)
+    return frame(spark, rows, schema).repartition(3)
 
 
-def with_clashing_columns(rows: DataFrame) -> DataFrame:
+def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(name) for name in CLASHING_NAMES})
 
 

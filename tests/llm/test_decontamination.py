@@ -8,7 +8,7 @@ from chargeatlas.llm import jobs
 from chargeatlas.llm.decontamination import drop_contaminated, find_contamination
 from chargeatlas.llm.positional_index import PositionalIndex
 from tests.comparison import assert_matches_sql
-from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, bag, prose, table, text_of, with_clashing_columns
+from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, bag, prose, table, text_of, with_clashes
 
 ITEMS = "item_id long, text string"
 
@@ -55,8 +55,8 @@ def test_contamination_matches_brute_force(spark, tmp_path):
     rows = [(i, noisy(i, draw.randrange(80))) for i in range(120)] + ODD_ROWS
     items = [(i % 14, noisy(-i, draw.randrange(3, 10))) for i in range(1, 20)]
     items += [(None, text_of("repeated", 9)), (50, None), (51, "..."), (52, "École NAïVE"), (53, "école"), (54, "日本語")]
-    index = PositionalIndex.build(with_clashing_columns(table(spark, rows)), f"{tmp_path}/index")
-    found = find_contamination(index, with_clashing_columns(table(spark, items, ITEMS)), window=5, max_gap=2)
+    index = PositionalIndex.build(with_clashes(table(spark, rows)), f"{tmp_path}/index")
+    found = find_contamination(index, with_clashes(table(spark, items, ITEMS)), window=5, max_gap=2)
     assert bag(found) == bag(by_brute_force(rows, items, 5, 2))
 
 
@@ -72,7 +72,7 @@ def test_the_filter_drops_only_the_contaminated_text_of_a_reused_id(spark):
     item = prose("item", 25)
     clean = [(1, " ".join(item[:9])), (None, "harmless"), (2, None), (2, None)]
     leaks = [(1, " ".join(["intro", *item[5:15]])), (None, " ".join(item).upper())]
-    kept = drop_contaminated(with_clashing_columns(table(spark, clean + leaks)), table(spark, [(0, " ".join(item))], ITEMS))
+    kept = drop_contaminated(with_clashes(table(spark, clean + leaks)), table(spark, [(0, " ".join(item))], ITEMS))
     assert bag(kept) == bag((*row, *CLASHING_NAMES) for row in clean)
 
 

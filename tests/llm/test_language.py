@@ -8,7 +8,7 @@ import pytest
 from chargeatlas.llm import jobs
 from chargeatlas.llm.character_models import ALPHABET_SIZE, surprisals
 from chargeatlas.llm.language import LanguageIdentifier
-from tests.llm.corpora import ODD_ROWS, bag, table, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, bag, table, with_clashes
 
 LABELLED = "lang string, text string"
 # Syllables of languages that are made up for the test.
@@ -32,7 +32,8 @@ def textbook_cross_entropy(training, text, order, discount=0.75):
     def probability(gram):
         lower = probability(gram[1:]) if len(gram) > 1 else 1 / ALPHABET_SIZE
         seen = [count for other, count in counts[len(gram)].items() if other[:-1] == gram[:-1]]
-        return (max(counts[len(gram)][gram] - discount, 0) + discount * len(seen) * lower) / sum(seen) if seen else lower
+        own = max(counts[len(gram)][gram] - discount, 0)
+        return (own + discount * len(seen) * lower) / sum(seen) if seen else lower
 
     return np.mean([-math.log2(probability(gram)) for gram in grams(text)])
 
@@ -41,7 +42,7 @@ def textbook_cross_entropy(training, text, order, discount=0.75):
 def identifier(spark):
     rows = [(lang, speech(lang, i, 30)) for lang in ("ka", "lu", "zh") for i in range(1500)]
     rows += [(None, speech("qx", 0, 30)), ("ka", None), ("digits", "123")]
-    return LanguageIdentifier.train(with_clashing_columns(table(spark, rows, LABELLED)), false_rejections=0.05)
+    return LanguageIdentifier.train(with_clashes(table(spark, rows, LABELLED)), false_rejections=0.05)
 
 
 def test_cross_entropy_is_that_of_interpolated_kneser_ney(spark):
@@ -70,7 +71,7 @@ def test_the_whole_of_a_very_long_text_counts(spark, identifier):
 
 @pytest.mark.parametrize("rows", [[], [*ODD_ROWS, (1, "12 + 3 ́")]], ids=["empty", "odd"])
 def test_only_texts_without_a_letter_have_no_best_language(spark, identifier, rows):
-    found = identifier.identify(with_clashing_columns(table(spark, rows))).collect()
+    found = identifier.identify(with_clashes(table(spark, rows))).collect()
     expected = bag((doc_id, not any(map(str.isalpha, text or ""))) for doc_id, text in rows)
     assert bag((row.doc_id, row.best_lang == "und") for row in found) == expected
     assert all(0 <= row.probability <= 1 for row in found)

@@ -8,7 +8,7 @@ import pytest
 from chargeatlas.llm import jobs, license_templates
 from chargeatlas.llm.licenses import scan_licenses
 from tests.comparison import physical_plan
-from tests.llm.corpora import ODD_ROWS, bag, prose, table, text_of, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, bag, prose, table, text_of, with_clashes
 
 
 def commented(text):
@@ -49,8 +49,9 @@ def test_pruning_loses_no_match_of_a_comparison_with_every_template(spark, thres
     def best(words):
         own = set(pairwise(words))
         bigrams = {name: set(pairwise(wording)) for name, wording in templates.items()}
-        dice, _, name = min((-2 * len(own & its) / (len(own) + len(its)), -len(its), name) for name, its in bigrams.items())
-        return (name, -dice) if -dice >= threshold else (None, None)
+        dice = {name: 2 * len(own & its) / (len(own) + len(its)) for name, its in bigrams.items()}
+        name = min(dice, key=lambda name: (-dice[name], -len(bigrams[name]), name))
+        return (name, dice[name]) if dice[name] >= threshold else (None, None)
 
     catalogue = [(name, " ".join(wording)) for name, wording in templates.items()]
     found = scan_licenses(table(spark, enumerate(map(" ".join, texts))), catalogue, threshold)
@@ -59,7 +60,7 @@ def test_pruning_loses_no_match_of_a_comparison_with_every_template(spark, thres
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
 def test_odd_rows_have_no_licence(spark, rows):
-    found = scan_licenses(with_clashing_columns(table(spark, rows)))
+    found = scan_licenses(with_clashes(table(spark, rows)))
     assert bag(found) == bag((doc_id, [], None, None, None) for doc_id, _ in rows)
 
 

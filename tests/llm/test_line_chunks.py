@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargeatlas.llm.line_chunks import Chunking, remove_repeated_chunks, without_repeated_chunks
-from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, bag, table, text_of, whitespace_words, with_clashing_columns
+from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, bag, table, text_of, whitespace_words, with_clashes
 
 
 def lines_of(seed, count):
@@ -27,7 +27,7 @@ def test_chunks_cover_the_text_and_survive_a_shift(spark, chunking):
     assert sum(map(len, common)) > 180 and len(common) > 25
 
 
-def test_removal_matches_a_sequential_pass(spark):
+def test_removal_matches_a_sequential_pass(spark, nothing_is_small):
     draw, blocks = random.Random(3), [lines_of(seed, 14) for seed in range(4)] + [["", " ", "same", "", "same"] * 3]
     rows = [
         (draw.choice([None, *range(40)]), "\n".join(lines_of(i, i % 4) + draw.choice(blocks) + draw.choice(blocks)))
@@ -35,7 +35,8 @@ def test_removal_matches_a_sequential_pass(spark):
     ]
     rows += ODD_ROWS + rows[:5]
     seen, results = set(), {}
-    for doc_id, text, _, chunks in sorted(chunked(spark, set(rows)), key=lambda row: (row[0] is None, row[0] or 0, row[2])):
+    in_order = sorted(chunked(spark, set(rows)), key=lambda row: (row[0] is None, row[0] or 0, row[2]))
+    for doc_id, text, _, chunks in in_order:
         kept, removed = [], []
         for chunk in map(tuple, chunks or []):
             is_repeat = chunk in seen and sum(bool(whitespace_words(line)) for line in chunk) >= 2
@@ -44,7 +45,7 @@ def test_removal_matches_a_sequential_pass(spark):
         remaining = text and "\n".join(line for chunk in kept for line in chunk)
         results[doc_id, text] = doc_id, remaining, sum(map(len, kept + removed)), sum(map(len, removed)), len(removed)
     assert sum(result[-1] for result in results.values()) > 100
-    assert bag(remove_repeated_chunks(with_clashing_columns(table(spark, rows)))) == bag(results[row] for row in rows)
+    assert bag(remove_repeated_chunks(with_clashes(table(spark, rows)))) == bag(results[row] for row in rows)
 
 
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
@@ -57,7 +58,7 @@ def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
 def test_the_filter_drops_emptied_copies_and_keeps_single_lines_and_other_columns(spark):
     page = "\n".join(lines_of("page", 9))
     staying = [(1, page), (3, "one line"), (4, "one line"), (5, None), (6, "")]
-    kept = without_repeated_chunks(with_clashing_columns(table(spark, [*staying, (2, page)])))
+    kept = without_repeated_chunks(with_clashes(table(spark, [*staying, (2, page)])))
     assert bag(kept) == bag((*row, *CLASHING_NAMES) for row in staying)
 
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chargeatlas.llm.mixing import mix_sources, pfair_period, whole_shares
-from tests.llm.corpora import ODD_ROWS, bag, table, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, bag, table, with_clashes
 
 SCHEMA = "doc_id long, text string, source string"
 SIZES = {"web": 300, "books": 41, "code": 7, None: 12}
@@ -30,7 +30,7 @@ def test_simple_weights_are_exact_and_tiny_ones_are_not_lost():
 
 
 def test_the_order_keeps_the_weights_in_every_prefix_and_loses_no_document(spark):
-    placed = sorted(mix_sources(table(spark, ROWS, SCHEMA), WEIGHTS, block_documents=4).collect(), key=lambda r: r.position)
+    placed = mix_sources(table(spark, ROWS, SCHEMA), WEIGHTS, block_documents=4).orderBy("position").collect()
     assert [row.position for row in placed] == list(range(len(placed)))
     so_far = Counter()
     for row in placed:
@@ -43,7 +43,8 @@ def test_the_order_keeps_the_weights_in_every_prefix_and_loses_no_document(spark
 
 
 def test_a_budget_cuts_the_order_and_a_source_without_weight_is_left_out(spark):
-    mixed = mix_sources(table(spark, ROWS, SCHEMA), {"web": 3, "code": 1, "absent": 9}, block_documents=1, total_blocks=40)
+    weights = {"web": 3, "code": 1, "absent": 9}
+    mixed = mix_sources(table(spark, ROWS, SCHEMA), weights, block_documents=1, total_blocks=40)
     assert bag(mixed.select("source")) == {("web",): 30, ("code",): 10}
 
 
@@ -54,7 +55,8 @@ def test_the_order_depends_on_the_seed_but_not_on_the_partitions(spark):
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
 def test_each_distinct_row_of_a_single_source_is_placed_once(spark, rows):
-    docs = with_clashing_columns(table(spark, [(*row, None) for row in rows], SCHEMA))
+    docs = with_clashes(table(spark, [(*row, None) for row in rows], SCHEMA))
     mixed = mix_sources(docs, block_documents=1).collect()
     assert bag(row[:2] for row in mixed) == bag(set(rows))
-    assert sorted((row.position, row["a.b"], row.key) for row in mixed) == [(i, "a.b", "key") for i in range(len(mixed))]
+    assert sorted(row.position for row in mixed) == list(range(len(mixed)))
+    assert all((row["a.b"], row.key) == ("a.b", "key") for row in mixed)

@@ -9,7 +9,7 @@ import pytest
 from chargeatlas.llm import near_duplicates
 from chargeatlas.llm.near_duplicates import Similarity, duplicate_classes, keep_one_per_class
 from chargeatlas.llm.weighted_sampling import consistent_samples
-from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, bag, prose, table, text_of, whitespace_words, with_clashing_columns
+from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, bag, prose, table, text_of, whitespace_words, with_clashes
 
 
 def edited(words, seed, edits):
@@ -45,17 +45,17 @@ def families():
     return list(enumerate(map(" ".join, texts)))
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(bands=8, samples_per_band=1)], ids=["usual", "crowded"])
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(bands=8, samples_per_band=1)], ids=["usual", "mixed"])
 def test_classes_match_all_pairs(spark, similarity):
     rows = [*families(), *ODD_ROWS, (910, ""), (911, "Two  words"), (912, "two\nWORDS"), (913, "two"), (914, None)]
-    assert bag(duplicate_classes(with_clashing_columns(table(spark, rows)), similarity)) == bag(by_all_pairs(rows))
+    assert bag(duplicate_classes(with_clashes(table(spark, rows)), similarity)) == bag(by_all_pairs(rows))
 
 
-def test_exactly_one_whole_row_of_each_class_stays(spark):
+def test_exactly_one_whole_row_of_each_class_stays(spark, nothing_is_small):
     words = prose("original", 200)
     staying = [(1, " ".join(words)), (None, text_of("no id", 30)), (7, text_of("alone", 30)), (8, None), (8, None)]
     going = [staying[0], staying[1], (2, " ".join(edited(words, 2, 1))), (None, " ".join(words)), (3, " ".join(words))]
-    kept = keep_one_per_class(with_clashing_columns(table(spark, staying + going)))
+    kept = keep_one_per_class(with_clashes(table(spark, staying + going)))
     assert bag(kept) == bag((*row, *CLASHING_NAMES) for row in staying)
 
 

@@ -1,7 +1,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_ROWS, prose, table, text_of, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, prose, table, text_of, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM = text_of("item", 30)
@@ -19,7 +19,7 @@ PLANTED = [
 
 def write_source(spark, folder, rows):
     documents = [(doc_id, text, None, ["web", "books", None][len(text or "") % 3], None) for doc_id, text in rows]
-    with_clashing_columns(table(spark, documents, DOCUMENTS)).write.parquet(f"{folder}/documents.parquet")
+    with_clashes(table(spark, documents, DOCUMENTS)).write.parquet(f"{folder}/documents.parquet")
     table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from chargeatlas.llm import jobs, quality
 from tests.comparison import physical_plan
-from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, bag, prose, table, text_of, whitespace_words, with_clashing_columns
+from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, bag, prose, table, text_of, whitespace_words, with_clashes
 
 # Deliberately corrupted texts, made up for the test. Each fails the one rule that it is named after.
 JUNK = {
@@ -35,7 +35,7 @@ def test_counts_match_brute_force_on_random_and_odd_rows(spark):
     draw = random.Random(0)
     pieces = ["a ", "a ", "a ", "b\n", "\n", "<é>\t", "a\r\n", "\x0b"]
     rows = [(i, "".join(draw.choices(pieces, k=draw.randrange(90)))) for i in range(200)] + ODD_ROWS
-    found = quality.assess(with_clashing_columns(table(spark, rows))).collect()
+    found = quality.assess(with_clashes(table(spark, rows))).collect()
     assert bag(row[:7] for row in found) == bag(counted_by_hand(*row) for row in rows)
     assert not any(row.kept and row.base_failed for row in found)
 
@@ -48,7 +48,7 @@ def test_each_rule_rejects_its_junk_and_prose_is_kept(spark):
 
 def test_the_filter_keeps_whole_rows_whatever_the_sample_and_shuffles_nothing(spark, tmp_path):
     good = [(1, text_of(1, 50)), (1, text_of(1, 50)), (None, text_of(2, 50))]
-    with_clashing_columns(table(spark, [*good, (2, None), *enumerate(JUNK.values())])).write.parquet(f"{tmp_path}/docs")
+    with_clashes(table(spark, [*good, (2, None), *enumerate(JUNK.values())])).write.parquet(f"{tmp_path}/docs")
     for sample_rows in (0, 1000):
         kept = quality.keep_good(spark.read.parquet(f"{tmp_path}/docs"), sample_rows=sample_rows)
         assert bag(kept) == bag((*row, *CLASHING_NAMES) for row in good)

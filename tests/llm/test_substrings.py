@@ -13,7 +13,7 @@ from chargeatlas.llm.bundles import Bundles
 from chargeatlas.llm.substrings import remove_repeated_passages
 from chargeatlas.llm.words import Words
 from tests.comparison import assert_matches_sql
-from tests.llm.corpora import ODD_ROWS, bag, prose, table, text_of, whitespace_words, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, bag, prose, table, text_of, whitespace_words, with_clashes
 
 
 def by_brute_force(rows, width):
@@ -32,7 +32,7 @@ def by_brute_force(rows, width):
 
 
 def assert_matches_brute_force(spark, rows, width):
-    found = remove_repeated_passages(with_clashing_columns(table(spark, rows)), width, bundle_bytes=2000).collect()
+    found = remove_repeated_passages(with_clashes(table(spark, rows)), width, bundle_bytes=2000).collect()
     outcomes = ((row.doc_id, row.n_words, row.n_removed, whitespace_words(row.text)) for row in found)
     assert bag(outcomes) == bag(by_brute_force(rows, width))
     assert all(sum(span.length for span in row.removed) == row.n_removed for row in found)
@@ -71,7 +71,7 @@ def test_tables_without_a_window(spark, rows):
     assert_matches_brute_force(spark, rows, 13)
 
 
-def test_the_job_matches_its_sql(spark, tables):
+def test_the_job_matches_its_sql(spark, tables, nothing_is_small):
     source = str(tables / "sf0.001")
     assert_matches_sql(jobs.repeated_passages(spark, source), statement("repeated_passages"), source)
 

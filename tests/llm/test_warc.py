@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException, PythonException
 
 from chargeatlas.llm import jobs
 from chargeatlas.llm.warc import WarcArchive
-from tests.llm.corpora import bag, table, text_of, with_clashing_columns
+from tests.llm.corpora import bag, table, text_of, with_clashes
 
 PAGES = "page_id long, url string, html string"
 
@@ -34,13 +34,13 @@ def test_odd_pages_come_back_exactly(spark, tmp_path):
         *[(4, "http://example.org/twice", "small")] * 2,
     ]
     hostile = (5, "http://example.org/é \r\nWARC-Type: revisit", "x")
-    archive = WarcArchive.write(with_clashing_columns(table(spark, [*rows, hostile], PAGES)), f"{tmp_path}/warc")
+    archive = WarcArchive.write(with_clashes(table(spark, [*rows, hostile], PAGES)), f"{tmp_path}/warc")
     expected = [*rows, (5, "http://example.org/%C3%A9%20%0D%0AWARC-Type:%20revisit", "x")]
     found = archive.records().selectExpr("page_id", "url", "string(payload)", "record_type")
     assert bag(found) == bag((page_id, url, html or "", "response") for page_id, url, html in expected)
 
 
-def test_equal_large_payloads_revisit_the_page_with_the_largest_id(spark, tmp_path):
+def test_equal_large_payloads_revisit_the_page_with_the_largest_id(spark, tmp_path, nothing_is_small):
     large, other, small = "é" * 500, "y" * 2000, "x" * 999
     outcomes = [
         (1, large, "revisit", 9),
@@ -52,9 +52,11 @@ def test_equal_large_payloads_revisit_the_page_with_the_largest_id(spark, tmp_pa
         (3, small, "response", None),
         (4, small, "response", None),
     ]
-    table(spark, [(page_id, "u", html) for page_id, html, *_ in outcomes], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    pages = table(spark, [(page_id, "u", html) for page_id, html, *_ in outcomes], PAGES)
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
     assert bag(jobs.archived_pages(spark, str(tmp_path))) == bag(
-        (page_id, len(html.encode()), hashlib.sha1(html.encode()).hexdigest(), *rest) for page_id, html, *rest in outcomes
+        (page_id, len(html.encode()), hashlib.sha1(html.encode()).hexdigest(), *rest)
+        for page_id, html, *rest in outcomes
     )
 
 
