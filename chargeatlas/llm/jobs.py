@@ -1,4 +1,4 @@
-"""The text operators over a source folder with the tables ``documents``, ``benchmark`` and ``pages``."""
+"""The text operators over a source folder with ``documents``, ``benchmark``, ``pages`` and ``findings``."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from chargeatlas.llm import decontamination, licenses, line_chunks, mixing, near
 from chargeatlas.llm.columns import split_words
 from chargeatlas.llm.language import LanguageIdentifier
 from chargeatlas.llm.positional_index import PositionalIndex
+from chargeatlas.llm.secret_scan import SecretClassifier, scan_secrets
 from chargeatlas.llm.warc import WarcArchive
 from chargeatlas.session import scratch_folder
 
@@ -42,6 +43,12 @@ def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
     return near_duplicates.duplicate_classes(read_table(spark, source, "documents"))
 
 
+def document_secrets(spark: SparkSession, source: str, findings: DataFrame | None = None) -> DataFrame:
+    """Learn from labelled findings, and judge every possible credential. A document's source serves as its path."""
+    classifier = SecretClassifier.train(read_table(spark, source, "findings") if findings is None else findings)
+    return scan_secrets(read_table(spark, source, "documents"), classifier, path_column="source")
+
+
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict that of every document."""
     docs = read_table(spark, source, "documents")
@@ -85,3 +92,17 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     return substrings.remove_repeated_passages(read_table(spark, source, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
+
+
+JOBS = (
+    archived_pages,
+    document_licenses,
+    training_order,
+    near_duplicate_classes,
+    document_secrets,
+    document_languages,
+    benchmark_overlap,
+    quality_verdicts,
+    repeated_line_chunks,
+    repeated_passages,
+)

@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from chargeatlas.llm.__main__ import main
 from tests.llm.corpora import ODD_ROWS, prose, table, text_of, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -52,3 +53,8 @@ def test_a_whole_run_places_every_clean_document(spark, tmp_path, rows):
     placed = corpus_pipeline.run(spark, write_source(spark, tmp_path, rows)).collect()
     assert {(row.doc_id, row.text) for row in placed} == set(rows)
     assert sorted(row.position for row in placed) == list(range(len(placed)))
+
+
+def test_the_command_line_writes_the_result_of_a_job(spark, tmp_path):
+    main(["quality_verdicts", "--source", write_source(spark, tmp_path, PLANTED), "--output", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").where("NOT kept").first().doc_id == 100
