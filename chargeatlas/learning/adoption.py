@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import warnings
 
 import numpy as np
 import pandas as pd
@@ -87,4 +88,6 @@ def fit_logistic(times: np.ndarray, trials: np.ndarray, successes: np.ndarray) -
         fitted += step
         if np.abs(step).max() < _TOLERANCE:
             break
+    else:
+        warnings.warn(f"a curve was still moving after {_MAX_NEWTON_STEPS} steps; its last estimate is reported")
     return fitted[0] - fitted[1] * centre, fitted[1]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chargeatlas.functions.sphere import EARTH_RADIUS_KM, MILLIMETRE_KM, Vector, arc_normal, distance_to_arc_km
 from chargeatlas.functions.wkt import area_away_from_north, parse_rings, ring_edges
 from chargeatlas.operators.frames import evaluated_once
-from chargeatlas.operators.joins import broadcast_if_small
+from chargeatlas.operators.joins import materialise_weighed
 from chargeatlas.operators.lineage import concurrently
 
 STRIPS_PER_DEGREE = 32
@@ -25,14 +25,19 @@ BAND_DEGREES = 4
 _STRIP_COUNT = 360 * STRIPS_PER_DEGREE
 # An edge counts as slightly wider than it is, for the points that touch it from the side.
 _MARGIN_DEGREES = 1e-4
+_LANES_PER_CELL = 32
 _RING = ("area", "polygon_number", "ring_number", "holds_north")
 
 
 @dataclass(frozen=True, eq=False)
 class AreaIndex:
-    """Areas prepared for any number of batch or streaming lookups: one row per strip and latitude band."""
+    """Areas prepared for any number of batch or streaming lookups: one row per strip and latitude band.
+
+    An index too large to broadcast is joined in several ``lanes``, so that a town does not land on one task.
+    """
 
     cells: DataFrame
+    lanes: int
     covering_labels: Column
 
     @classmethod
@@ -47,7 +52,9 @@ class AreaIndex:
             .select(F.struct(F.xxhash64(wkt), "label", "copies").alias("area"), F.inline(parse_rings(F.col(wkt))))
         )
         cells = _gather_cells(_edges_by_strip(rings).repartition(cores, "_strip"))
-        return cls(*concurrently(areas.sparkSession, lambda: broadcast_if_small(cells), _covering_labels))
+        weighed, covering = concurrently(areas.sparkSession, lambda: materialise_weighed(cells), _covering_labels)
+        stored, is_small, _ = weighed
+        return cls(stored.hint("broadcast" if is_small else "merge"), 1 if is_small else _LANES_PER_CELL, covering)
 
     def with_covering(self, points: DataFrame, lon: str, lat: str, output: str = "covering") -> DataFrame:
         """Add to each row the array of labels of the areas that cover its point, repeated areas included.
@@ -65,7 +72,15 @@ class AreaIndex:
             latitude.alias("_lat"),
             (_in_strips(longitude) - strip).alias("_offset"),
             *Vector.from_degrees(longitude, latitude).aliased("_point_"),
-        ).join(self.cells, ["_strip", "_band"], "left")
+        )
+        cells, keys = self.cells, ["_strip", "_band"]
+        if self.lanes > 1:
+            # Rows without a point match nothing, so they keep a lane per partition.
+            origin = F.spark_partition_id()
+            located = located.withColumn("_lane", F.when(longitude.isNull(), origin).otherwise(origin % self.lanes))
+            cells = cells.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
+            keys.append("_lane")
+        located = located.join(cells, keys, "left")
         return located.select(*points.columns, evaluated_once(self.covering_labels).alias(output))
 
 

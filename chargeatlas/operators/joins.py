@@ -41,7 +41,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Beyond the limit the join shuffles both sides. Because this side is then a plain stored table rather
     than the tail of an aggregation, adaptive execution can split a hot key of the other side.
     """
-    stored, is_small, _ = _weighed(rows)
+    stored, is_small, _ = materialise_weighed(rows)
     return stored.hint("broadcast" if is_small else "merge")
 
 
@@ -53,7 +53,7 @@ def lookup_join(
     A lookup of measured small size is broadcast. Otherwise each key gets lanes in proportion to its rows, as
     do the rows without a key. A row's lane follows from the partition it is read in, so even equal rows spread.
     """
-    stored, is_small, measured = _weighed(lookup, total=F.sum(uses))
+    stored, is_small, measured = materialise_weighed(lookup, total=F.sum(uses))
     if is_small:
         return rows.join(F.broadcast(stored), key, how)
     most_lanes = 4 * shuffle_width(rows.sparkSession)
@@ -66,7 +66,7 @@ def lookup_join(
     return spread.join(copied.hint("merge"), [key, "_lane"], how).drop("_lane")
 
 
-def _weighed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, bool, dict[str, Any]]:
+def materialise_weighed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, bool, dict[str, Any]]:
     """The materialised rows, whether they may be broadcast, and any further aggregates of them."""
     row_bytes = " + ".join(_size_in_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
     size = F.expr(f"coalesce(sum({_HASH_ENTRY_BYTES} + {row_bytes}), 0)")

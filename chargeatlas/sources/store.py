@@ -2,13 +2,15 @@
 
 Rows always go to a new folder. They become part of a table when a small numbered commit file that
 names the folder is renamed into place. A run that stops leaves at most an unused folder, and
-nothing is ever overwritten or deleted, so a table can be rebuilt from its own former version.
+no published folder is ever overwritten or deleted, so a table can be rebuilt from its own former version.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -51,6 +53,15 @@ class TableStore:
         rows.write.options(**writer_options).parquet(f"{self.root}/{table}/{folder}")
         return Version(table, [folder], rows.schema.jsonValue())
 
+    @contextmanager
+    def passing_draft(self, table: str, rows: DataFrame) -> Iterator[Version]:
+        """A draft for one step. Unless the step publishes it, the folder that was just made for it is removed again."""
+        draft = self.draft(table, rows)
+        yield draft
+        current = self.current(table)
+        if not current or draft.folders[0] not in current.folders:
+            self._files.delete(self._path(self.paths(draft)[0]), True)
+
     def publish(self, version: Version, **notes: Any) -> DataFrame:
         """Make a version the current one in a single step, and return its rows."""
         pending = self._path(f"{self.root}/{version.table}/_commits/{uuid.uuid4().hex}.pending")

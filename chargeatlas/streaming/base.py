@@ -100,7 +100,8 @@ class RevisingJob(StreamJob):
         # Landing a batch evaluates its stateful operators exactly once, however often it is then read.
         def land(rows: DataFrame, batch_id: int) -> None:
             rows = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
-            self.apply(self.store.draft(self.batch_table, rows), batch_id)
+            with self.store.passing_draft(self.batch_table, rows) as batch:
+                self.apply(batch, batch_id)
 
         return writer.outputMode(self.output_mode).foreachBatch(land)
 

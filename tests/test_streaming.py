@@ -113,6 +113,7 @@ def test_a_backfill_runs_in_batches_and_a_second_run_adds_nothing(spark, source,
     for spelling in (source, f"{source}/"):
         bursts = jobs.station_bursts(spark, spelling, store.root, batches=2)
         assert store.notes(StationBursts.name)["batch"] == 1
+    assert store.unused_paths(f"{StationBursts.name}_batches") == []
     assert_matches_sql(bursts, statement("station_bursts"), source)
 
 
