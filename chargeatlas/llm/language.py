@@ -57,7 +57,7 @@ class LanguageIdentifier:
         """
         if order < 2 or not 0 < discount < 1:
             raise ValueError("the order is at least 2, and the discount lies between 0 and 1")
-        examples = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").alias("text"))
+        examples = labelled.select(F.col("lang").cast("string").alias("lang"), F.make_valid_utf8("text").alias("text"))
         examples = examples.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
         is_in_fold = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
         sizes = dict(examples.groupBy("lang").agg(F.count_if(~is_in_fold)).limit(MAX_LANGUAGES + 1).collect())
@@ -91,7 +91,7 @@ class LanguageIdentifier:
         limit = F.get(literal(self.limits, "map<string, array<double>>")[F.col("best")], _length_band())
         is_rejected = F.isnull("best") | F.coalesce(F.col("cross_entropy") > limit, F.lit(False))
         return (
-            self._scored(docs.select("doc_id", F.col("text").alias("text")))
+            self._scored(docs.select("doc_id", F.make_valid_utf8("text").alias("text")))
             .withColumns({"best": best, "cross_entropy": lowest})
             .select(
                 "doc_id",

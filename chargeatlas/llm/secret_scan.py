@@ -77,7 +77,7 @@ def find_candidates(docs: DataFrame, path_column: str = "path") -> DataFrame:
             found = [{**row, **candidate} for row in piece.to_pylist() for candidate in _candidates_in(row["text"])]
             yield pa.RecordBatch.from_pylist(found, _CANDIDATES)
 
-    columns = (F.col("doc_id").cast("long"), F.col("text"), F.col(path_column).cast("string"))
+    columns = (F.col("doc_id").cast("long"), F.make_valid_utf8("text"), F.col(path_column).cast("string"))
     return (
         docs.select(*columns)
         .toDF("doc_id", "text", "path")
