@@ -46,7 +46,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: Literal["inner", "left", "left_semi"], uses: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: Literal["inner", "left", "left_semi"],
+    uses: str,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join to one lookup row per key, whose column ``uses`` tells how many of the rows have it, splitting hot keys.
 
@@ -54,7 +59,7 @@ def lookup_join(
     do the rows without a key. A row's lane follows from the partition it is read in, so even equal rows spread.
     """
     stored, is_small, measured = materialise_weighed(lookup, total=F.sum(uses))
-    if is_small:
+    if is_small and may_broadcast:
         return rows.join(F.broadcast(stored), key, how)
     most_lanes = 4 * shuffle_width(rows.sparkSession)
     lanes = F.ceil(F.col(uses) / (measured["total"] or 1) * most_lanes)
