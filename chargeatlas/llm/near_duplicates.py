@@ -28,7 +28,7 @@ from chargeatlas.llm.staging import staged
 from chargeatlas.llm.weighted_sampling import band_hashes
 from chargeatlas.llm.words import NGrams
 from chargeatlas.operators.components import with_component
-from chargeatlas.operators.joins import broadcast_if_small, lookup_join, shuffle_width
+from chargeatlas.operators.joins import broadcast_if_small, lookup_join
 from chargeatlas.operators.lineage import materialise_counted, materialise_measured
 
 _ROUNDING = 1e-9
@@ -234,10 +234,10 @@ def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
             similarities = pa.array(map(_weighted_jaccard, batch["of_a"], batch["of_b"]), pa.float64())
             yield batch.drop_columns(["of_a", "of_b"]).append_column("similarity", similarities)
 
-    joined = pairs.repartition(shuffle_width(pairs.sparkSession), "a", "b")
+    joined = pairs
     for side in "ab":
         needed = vectors(side).join(pairs.groupBy(side).count(), side)
-        joined = lookup_join(joined, needed, side, "inner", uses="count").drop("count")
+        joined = lookup_join(joined, needed, side, "inner", uses="count", may_broadcast=False).drop("count")
     schema = f"{pairs.schema.toNullable().toDDL()}, similarity double"
     return joined.select(*pairs.columns, "of_a", "of_b").mapInArrow(compare, schema)
 
