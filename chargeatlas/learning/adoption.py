@@ -21,6 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_NEWTON_STEPS = 200
 _TOLERANCE = 1e-12
+_NOTICEABLE_STEP = 1e-6
 
 
 def adoption_curves(vehicles: DataFrame, regions: DataFrame, calendar: MonthRange, months_ahead: int) -> DataFrame:
@@ -88,6 +89,6 @@ def fit_logistic(times: np.ndarray, trials: np.ndarray, successes: np.ndarray) -
         fitted += step
         if np.abs(step).max() < _TOLERANCE:
             break
-    else:
+    if np.abs(step).max() > _NOTICEABLE_STEP:
         warnings.warn(f"a curve was still moving after {_MAX_NEWTON_STEPS} steps; its last estimate is reported")
     return fitted[0] - fitted[1] * centre, fitted[1]

@@ -74,7 +74,7 @@ def test_each_supply_correction_works_alone(models, rules, expected):
 def test_the_register_is_pruned_and_aggregated_before_its_only_shuffle(models):
     plan = physical_plan(count_registrations(demand_facts(models.vehicles)))
     assert "ReadSchema: struct<tla:string,motive_power:string,first_nz_registration_year:string,first_nz_reg" in plan
-    assert plan.count(") Exchange") == 1 and "partial_count" in plan
+    assert plan.count("- Exchange") == 1 and "partial_count" in plan
 
 
 def test_stations_are_parsed_once_and_located_without_a_shuffle_or_python(spark, models, store):
@@ -82,12 +82,12 @@ def test_stations_are_parsed_once_and_located_without_a_shuffle_or_python(spark,
     store.write(BOUNDARIES, models.sources.boundaries)
     plan = physical_plan(Models.over(spark, store.root).matched_stations)
     assert plan.count("from_json") == 1
-    assert not any(step in plan for step in (") Exchange", "Python", "NestedLoop", "Cartesian"))
+    assert not any(step in plan for step in ("- Exchange", "Python", "NestedLoop", "Cartesian"))
 
 
 def test_a_single_small_file_of_stations_is_spread_over_the_cores_first(models):
     plan = physical_plan(models.matched_stations)
-    assert plan.count("from_json") == plan.count(") Exchange") == plan.count("RoundRobinPartitioning") == 1
+    assert plan.count("from_json") == plan.count("- Exchange") == plan.count("RoundRobinPartitioning") == 1
 
 
 def test_supply_multiplies_repeated_ids_and_is_null_only_while_nothing_is_rated(spark, tmp_path):
