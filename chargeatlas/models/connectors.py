@@ -61,16 +61,17 @@ def status_flags(connectors: DataFrame) -> DataFrame:
     )
 
 
-def connector_dimension(located: DataFrame, is_stored: bool = False) -> DataFrame:
+def connector_dimension(located: DataFrame) -> DataFrame:
     """Pair each group with every placement of its station id, and give it a surrogate key.
 
     A station with an id of its own has its placements in its own row. Only documents that share an id are joined:
-    they pair with one another, and that product is spread by salting. ``located`` is read several times, so it is
-    materialised unless it ``is_stored`` already.
+    they pair with one another, and that product is spread by salting. ``located`` is read several times and needs
+    a stable ``row_id`` for the salt, so it is materialised with one unless it has been stored with one already.
     """
     needed = ["station_id", "station_global_id", "first_operational_month", "connector_list_raw"]
-    stations = located.select(*needed, F.col("covering.tla_name_key").alias("regions"))
-    stations = stations if is_stored else materialise(stations)
+    stations = located.withColumn("regions", F.col("covering.tla_name_key"))
+    if "row_id" not in located.columns:
+        stations = materialise(stations.select(*needed, "regions", F.monotonically_increasing_id().alias("row_id")))
     shared_ids = broadcast_if_small(stations.groupBy("station_id").count().where("count > 1").select("station_id"))
     region = F.explode_outer("regions").alias("tla_name_key")
 
@@ -80,7 +81,6 @@ def connector_dimension(located: DataFrame, is_stored: bool = False) -> DataFram
     direct = unpack_connectors(alone, keep=list(placement)).select("*", region).drop("regions")
 
     sharing = stations.join(shared_ids, "station_id", "left_semi")
-    sharing = materialise(sharing.withColumn("row_id", F.monotonically_increasing_id()))
     placements = sharing.select("station_id", "station_global_id", region)
     paired = salted_join(unpack_connectors(sharing, ["row_id"]), placements, "station_id", "inner", spread_by="row_id")
     rows = direct.unionByName(paired.drop("row_id"))

@@ -8,7 +8,9 @@ of stored snapshots; none of those is as large as the register.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import chain
 from threading import RLock
 from typing import Any
 
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from chargeatlas.models.balance import mismatch_fact_sql
+from chargeatlas.operators.lineage import concurrently
 from chargeatlas.plans.graph import BALANCE, FACT, STAGING_MODELS
 from chargeatlas.settings import Settings
 from chargeatlas.sources.store import TableStore, Version
@@ -23,7 +26,7 @@ from chargeatlas.sources.store import TableStore, Version
 DEFAULT_SCHEMA = "default"
 _OWNER = "chargeatlas.store"
 # Replacing a view is not atomic in Spark's own catalog, so the threads of one application take turns.
-CATALOG_IN_USE = RLock()
+_CATALOG_IN_USE = RLock()
 
 
 def quoted(text: str) -> str:
@@ -50,7 +53,7 @@ class Schema:
     def showing(cls, store: TableStore, table: str) -> list[Schema]:
         """The schemas in which a table of the store is registered."""
         spark = store.spark
-        with CATALOG_IN_USE:
+        with _CATALOG_IN_USE:
             names = [name for (name,) in spark.sql("SHOW SCHEMAS").collect()]
             return [
                 cls(store, name)
@@ -73,19 +76,26 @@ class Schema:
         """The fact as a view that reads the balance by name, and so follows it."""
         return {FACT: mismatch_fact_sql(self.name_of(BALANCE), boundaries, settings.calendar)}
 
-    def register(self, tables: Iterable[str], views: Mapping[str, str]) -> dict[str, DataFrame]:
-        """Point the tables at their current versions, define the views in order, and return all as read by name."""
-        spark, models = self.store.spark, [*tables, *views]
-        with CATALOG_IN_USE:
+    def register(self, tables: Sequence[str], *layers: Mapping[str, str]) -> dict[str, DataFrame]:
+        """Point the tables at their current versions, define the views, and return all as read by name.
+
+        The views of a layer may read the tables and earlier layers. They are defined side by side.
+        """
+        spark, models = self.store.spark, [*tables, *chain(*layers)]
+
+        def define(model: str, query: str) -> None:
+            spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(model)} AS {query}")
+
+        with _CATALOG_IN_USE:
             for schema in set(map(self.schema_of, models)):
                 home = quoted(f"{self.store.location}/_schemas/{schema}")
                 spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {home}")
-            for model in models:
-                if model in views:
-                    spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(model)} AS {views[model]}")
-                else:
-                    self._point(model)
-            return {model: spark.table(self.name_of(model)) for model in models}
+            for table in tables:
+                self._point(table)
+            for views in layers:
+                concurrently(spark, *(partial(define, *view) for view in views.items()))
+            opened = concurrently(spark, *(partial(spark.table, self.name_of(model)) for model in models))
+        return dict(zip(models, opened))
 
     def _point(self, table: str) -> None:
         spark, name, version = self.store.spark, self.name_of(table), self.store.current(table)
@@ -103,7 +113,8 @@ class Schema:
 
 def publish_table(store: TableStore, draft: Version, **notes: Any) -> DataFrame:
     """Make a draft the current version, also under every name that the catalog has for its table."""
+    schemas = Schema.showing(store, draft.table) if store.exists(draft.table) else []
     rows = store.publish(draft, **notes)
-    for schema in Schema.showing(store, draft.table):
-        schema.register([draft.table], {})
+    for schema in schemas:
+        schema.register([draft.table])
     return rows

@@ -246,15 +246,16 @@ class SharedModels(Models):
     @built_once
     def _parsed_stations(self) -> DataFrame:
         parsed = read_documents(self.sources.stations)
-        return materialise_table(self._locate(lambda: stage_stations(parsed, keep=["document"])))
+        located = self._locate(lambda: stage_stations(parsed, keep=["document"]))
+        return materialise_table(located.withColumn("row_id", F.monotonically_increasing_id()))
 
     @built_once
     def located_stations(self) -> DataFrame:
-        return self._parsed_stations.drop("document")
+        return self._parsed_stations.drop("document", "row_id")
 
     @built_once
     def connector_dimension(self) -> DataFrame:
-        return connector_dimension(self.located_stations, is_stored=True)
+        return connector_dimension(self._parsed_stations)
 
     @built_once
     def stations(self) -> DataFrame:

@@ -91,13 +91,13 @@ class Warehouse:
         names = Schema(self.store, schema)
         columns = ", ".join(f"string({name}) AS {name}" for name in REGISTER_COLUMNS)
         register = select_files(table_paths(self.spark, self.source, VEHICLES), columns)
-        views = {
-            **{model: names.snapshot(model) for model in _SNAPSHOTS},
-            _REGISTER: staged_vehicles_sql(f"({register})"),
-            _PLUG_INS: plug_ins_sql(names.name_of(_REGISTER)),
-            **names.fact(names.name_of(_BOUNDARIES), self.models.settings),
-        }
-        return names.register(STORED_TABLES, views)
+        over_files = {model: names.snapshot(model) for model in _SNAPSHOTS}
+        return names.register(
+            STORED_TABLES,
+            over_files | {_REGISTER: staged_vehicles_sql(f"({register})")},
+            {_PLUG_INS: plug_ins_sql(names.name_of(_REGISTER))}
+            | names.fact(names.name_of(_BOUNDARIES), self.models.settings),
+        )
 
     def apply_assumptions(self) -> None:
         """Rebuild only what depends on the assumptions: two tables and, where it is published, the demand view."""
