@@ -51,6 +51,7 @@ class Bundles:
 
         def apply(stored: pa.Table, addressed: pa.Table) -> pa.Table:
             result = step(_unpacked(stored["packed"][0]), addressed)
+            _release_memory()
             return result.append_column("bundle", pa.repeat(stored["bundle"][0], len(result)))
 
         grouped = self._stored.groupBy("bundle").cogroup(notes.groupBy("bundle"))
@@ -69,6 +70,7 @@ class Bundles:
             for batch in batches:
                 for bundle, packed in zip(batch["bundle"], batch["packed"]):
                     yield _counts_by_range(bundle, ngrams_of(_unpacked(packed)), ranges)
+            _release_memory()
 
         def apply(rows: pa.RecordBatch, answers: pa.Table) -> pa.Table:
             return step(rows, ngrams_of(rows), pc.list_flatten(answers.sort_by("range")["totals"]).to_numpy())
@@ -81,6 +83,12 @@ class Bundles:
         return self.map_with(answers, apply, schema)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps an idle worker alive while later stages need the room."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _packed(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:

@@ -1,7 +1,8 @@
 """A positional inverted index with phrase and proximity search, in built-in functions only.
 
-The index is a Parquet table of postings. Each file covers the documents of one input split and is sorted by
-term, so building it shuffles nothing and the list of a frequent term is spread over all files.
+The index is a Parquet table of postings, partitioned into shards by term. Each input split adds a file to every
+shard, in the order of its documents and positions. Building it thus needs neither a shuffle nor a sort, the list
+of a frequent term is spread over many files, and a search opens only the shards of its terms.
 """
 
 from __future__ import annotations
@@ -13,12 +14,17 @@ from pyspark.sql import functions as F
 
 from chargeatlas.llm.columns import document_key, split_words
 from chargeatlas.llm.staging import staged
-from chargeatlas.operators.joins import broadcast_if_small
+from chargeatlas.operators.joins import broadcast_if_small, materialise_weighed
+from chargeatlas.session import default_settings
 
 # Every ASCII character but letters and digits.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Lists are joined within stretches of this many positions, so that a long text is never one join key.
 _STRETCH = 32
+_TERM_SHARDS = 16
+_LENGTHS_SHARD = -1
+_POSTINGS = "term string, doc_id long, text_hash long, position int, shard int"
+_ALL_SHARDS_AT_ONCE = {"spark.sql.maxConcurrentOutputFileWriters": str(2 * _TERM_SHARDS)}
 
 
 def terms_of(text: Column) -> Column:
@@ -31,30 +37,36 @@ def _term(word: Column) -> Column:
     return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def _shard() -> Column:
+    return F.when(F.isnull("term"), _LENGTHS_SHARD).otherwise(F.pmod(F.hash("term"), _TERM_SHARDS))
+
+
 class PositionalIndex:
     """Stored postings. After its last word each document has one posting without a term, which gives its length."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         doc = F.struct("doc_id", "text_hash").alias("doc")
-        self.postings = spark.read.parquet(path).select("term", doc, "position")
+        self.postings = spark.read.schema(_POSTINGS).parquet(path).select("shard", "term", doc, "position")
 
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> PositionalIndex:
         """Index every word of every row into the new folder ``path``."""
         words = F.concat(split_words(F.col("text"), _SEPARATORS), F.array(F.lit(None).cast("string")))
-        (
+        postings = (
             docs.select(document_key().alias("doc"), "text")
             .select("doc.*", "text")
             .select("doc_id", "text_hash", F.posexplode(words).alias("position", "word"))
             .select(_term(F.col("word")).alias("term"), "doc_id", "text_hash", "position")
-            .sortWithinPartitions("term")
-            .write.parquet(path, compression="zstd")
+            .withColumn("shard", _shard())
         )
+        with default_settings(docs.sparkSession, _ALL_SHARDS_AT_ONCE):
+            postings.write.parquet(path, partitionBy="shard", compression="zstd")
         return cls(docs.sparkSession, path)
 
     def documents(self) -> DataFrame:
         """``doc`` and ``n_words`` of each indexed row."""
-        return self.postings.where(F.isnull("term")).select("doc", F.col("position").cast("long").alias("n_words"))
+        ends = self.postings.where(F.col("shard") == _LENGTHS_SHARD)
+        return ends.select("doc", F.col("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, max_gap: int = 0) -> DataFrame:
         """Find the ``terms`` of each uniquely numbered ``phrase`` in order, with up to ``max_gap`` words among them.
@@ -89,7 +101,9 @@ class PositionalIndex:
         return _tightest_matches(_intersect(wanted, nearby, max_gap)).where(F.col("gap") <= max_gap)
 
     def _lists_of(self, terms: DataFrame) -> DataFrame:
-        return self.postings.join(broadcast_if_small(terms.distinct()), "term", "left_semi")
+        wanted, is_small, found = materialise_weighed(terms.distinct(), shards=F.collect_set(_shard()))
+        opened = self.postings.where(F.col("shard").isin(found["shards"])).drop("shard")
+        return opened.join(F.broadcast(wanted) if is_small else wanted, "term", "left_semi")
 
 
 def _rarest_first(slots: DataFrame, postings: DataFrame) -> DataFrame:
