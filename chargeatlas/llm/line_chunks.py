@@ -2,7 +2,7 @@
 
 A text is cut after each line whose rolling hash is lower than that of its neighbours. A cut depends only on the
 few lines around it, so a block that is pasted into several texts is cut alike in all of them, wherever it stands.
-Only hashes are shuffled for the whole corpus. The chunks whose hash repeats are then compared byte by byte.
+Chunks are first counted by their hashes. Those whose hash repeats are then grouped and compared by their bytes.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chargeatlas.llm.columns import NOT_BLANK, boxed, document_key, indexes, let
 from chargeatlas.llm.staging import staged
 from chargeatlas.operators.frames import evaluated_once
-from chargeatlas.operators.joins import broadcast_if_small
+from chargeatlas.operators.joins import lookup_join
 
 
 @dataclass(frozen=True)
@@ -105,11 +105,8 @@ def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
     original = F.col("row.text")
     text = F.when(F.isnull("removed"), original).otherwise(let(chunking.chunks(original), remaining))
-    return (
-        boxed(docs, doc=document_key())
-        .join(broadcast_if_small(_later_occurrences(docs, chunking)), "doc", "left")
-        .withColumn("text", evaluated_once(text))
-    )
+    rows = lookup_join(boxed(docs, doc=document_key()), _later_occurrences(docs, chunking), "doc", "left", uses="rows")
+    return rows.withColumn("text", evaluated_once(text))
 
 
 def _later_occurrences(docs: DataFrame, chunking: Chunking) -> DataFrame:
@@ -120,15 +117,17 @@ def _later_occurrences(docs: DataFrame, chunking: Chunking) -> DataFrame:
         .where(F.size(F.filter("lines", lambda line: line.rlike(NOT_BLANK))) >= 2)
         .withColumn("hash", F.xxhash64("lines"))
     )
-    repeated = broadcast_if_small(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = staged(chunks.join(repeated, "hash", "left_semi"))
+    repeated = chunks.groupBy("hash").count().where("count > 1")
+    suspects = staged(lookup_join(chunks, repeated, "hash", "left_semi", uses="count").drop("hash"))
     place = F.struct(F.isnull("doc.doc_id").alias("lacks_id"), "doc", "number")
-    firsts = broadcast_if_small(suspects.groupBy("hash", "lines").agg(F.min(place).alias("first")))
+    # Every occurrence but the first goes, so a document needs to hear only which of its suspects are firsts.
+    firsts = suspects.groupBy("lines").agg(F.min(place).alias("first")).select("first.doc", "first.number")
     return (
-        suspects.join(firsts, ["hash", "lines"])
-        .where(place != F.col("first"))
-        .select("doc", "number", F.size("lines").alias("n_lines"))
-        .distinct()
-        .groupBy("doc")
+        suspects.select("doc", "number", F.size("lines").alias("n_lines"))
+        .unionByName(firsts.withColumn("is_first", F.lit(True)), allowMissingColumns=True)
+        .groupBy("doc", "number")
+        .agg(F.max("n_lines").alias("n_lines"), F.count("n_lines").alias("rows"), F.max("is_first").alias("is_first"))
+        .where(F.isnull("is_first"))
+        .groupBy("doc", "rows")
         .agg(F.collect_list("number").alias("removed"), F.sum("n_lines").alias("n_removed_lines"))
     )
