@@ -116,9 +116,11 @@ class SecretClassifier:
         """
         labelled = findings.select("value", "before", "after", "path", F.col("is_secret").cast("double").alias("label"))
         usable = labelled.where(F.isnotnull("label") & (F.col("value") != ""))
+        # A limit alone would send that many findings from every partition to one task, so they are thinned first.
+        draw, stride = F.xxhash64(*usable.columns), max(usable.count() // (2 * max_findings), 1)
+        chosen = usable.where(F.pmod(draw, stride) == 0).orderBy(draw).limit(max_findings)
         sample, seen = materialise_measured(
-            _with_features(usable.orderBy(F.xxhash64(*usable.columns)).limit(max_findings)).select("features", "label"),
-            has_both=F.min("label") < F.max("label"),
+            _with_features(chosen).select("features", "label"), has_both=F.min("label") < F.max("label")
         )
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=0)
         # A copy leaves behind the training summary, which holds the session and so cannot be sent to tasks.
