@@ -3,6 +3,7 @@
 Areas are cut into narrow north-south strips. A ray from a point towards the north pole stays inside the
 point's strip, so only the few edges of that strip decide whether the point is covered. Points are
 equi-joined to one index row each: they are neither multiplied nor, while the index is small, shuffled.
+Of a larger index only the cells that hold points are joined, and a crowded cell is split over many tasks.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from chargeatlas.functions.sphere import EARTH_RADIUS_KM, MILLIMETRE_KM, Vector, arc_normal, distance_to_arc_km
 from chargeatlas.functions.wkt import area_away_from_north, parse_rings, ring_edges
 from chargeatlas.operators.frames import evaluated_once
-from chargeatlas.operators.joins import broadcast_if_small
-from chargeatlas.operators.lineage import concurrently
+from chargeatlas.operators.joins import lookup_join, materialise_weighed
+from chargeatlas.operators.lineage import concurrently, materialise
 
 STRIPS_PER_DEGREE = 32
 BAND_DEGREES = 4
@@ -33,6 +34,7 @@ class AreaIndex:
     """Areas prepared for any number of batch or streaming lookups: one row per strip and latitude band."""
 
     cells: DataFrame
+    is_small: bool
     covering_labels: Column
 
     @classmethod
@@ -47,7 +49,10 @@ class AreaIndex:
             .select(F.struct(F.xxhash64(wkt), "label", "copies").alias("area"), F.inline(parse_rings(F.col(wkt))))
         )
         cells = _gather_cells(_edges_by_strip(rings).repartition(cores, "_strip"))
-        return cls(*concurrently(areas.sparkSession, lambda: broadcast_if_small(cells), _covering_labels))
+        (stored, is_small, _), covering = concurrently(
+            areas.sparkSession, lambda: materialise_weighed(cells), _covering_labels
+        )
+        return cls(stored, is_small, covering)
 
     def with_covering(self, points: DataFrame, lon: str, lat: str, output: str = "covering") -> DataFrame:
         """Add to each row the array of labels of the areas that cover its point, repeated areas included.
@@ -57,16 +62,23 @@ class AreaIndex:
         """
         longitude, latitude = F.col(lon), F.col(lat)
         strip = F.floor(_in_strips(longitude))
-        located = points.select(
+        probes = points.select(
             "*",
-            _wrapped(strip).alias("_strip"),
-            _band(latitude).alias("_band"),
+            _cell(_wrapped(strip), _band(latitude)).alias("_cell"),
             longitude.alias("_lon"),
             latitude.alias("_lat"),
             (_in_strips(longitude) - strip).alias("_offset"),
             *Vector.from_degrees(longitude, latitude).aliased("_point_"),
-        ).join(self.cells, ["_strip", "_band"], "left")
-        return located.select(*points.columns, evaluated_once(self.covering_labels).alias(output))
+        )
+        return self._with_rings(probes).select(*points.columns, evaluated_once(self.covering_labels).alias(output))
+
+    def _with_rings(self, probes: DataFrame) -> DataFrame:
+        """A stream cannot be counted ahead, so its cells are not split; the size of its batches bounds them."""
+        if self.is_small or probes.isStreaming:
+            return probes.join(self.cells.hint("broadcast" if self.is_small else "merge"), "_cell", "left")
+        probes = materialise(probes)
+        visited = probes.groupBy("_cell").agg(F.count("*").alias("_probes")).join(self.cells, "_cell", "left")
+        return lookup_join(probes, visited, "_cell", "left", uses="_probes")
 
 
 def _in_strips(degrees: Column) -> Column:
@@ -81,6 +93,10 @@ def _band(lat: Column) -> Column:
     return F.floor(lat / BAND_DEGREES)
 
 
+def _cell(strip: Column, band: Column) -> Column:
+    return band * _STRIP_COUNT + strip
+
+
 def _spans(edge: Column, lon: Column) -> Column:
     """Whether the meridian meets the edge. Only the western end counts, so a shared vertex is met once."""
     west, east = edge.west, edge.east
@@ -143,6 +159,7 @@ def _gather_cells(edges: DataFrame) -> DataFrame:
         .withColumn("_band", F.explode(F.sequence(_band(F.col("south")), _band(F.col("north")))))
         .groupBy("_strip", "_band")
         .agg(F.collect_list(F.struct(*_RING, "south", "north", "edges")).alias("_rings"))
+        .select(_cell(F.col("_strip"), F.col("_band")).alias("_cell"), "_rings")
     )
 
 

@@ -2,12 +2,14 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chargeatlas.operators.covers import AreaIndex
+from chargeatlas.session import default_settings
 from tests.brute_force import unit_vectors
 from tests.builders import box, frame, ring
 
@@ -113,3 +115,13 @@ def test_jagged_shapes_agree_with_winding_numbers_when_the_index_is_too_large_to
     points = [near_the_seam(draw.uniform(-4, 4), draw.uniform(-4, 4)) for _ in range(1500)]
     found = covering_names(spark, [(name, f"POLYGON({ring(*outline)})") for name, outline in outlines.items()], points)
     assert found == [[name for name, outline in outlines.items() if winds_around(outline, point)] for point in points]
+
+
+def test_crowds_in_a_town_at_sea_and_without_a_point_are_spread_when_the_index_is_large(spark, nothing_is_small):
+    index = AreaIndex.build(frame(spark, AREAS[:2], "name string, wkt string"), "wkt", ["name"])
+    points = spark.range(3000, numPartitions=12).selectExpr("array(10.2D, 0D, NULL)[int(id % 3)] AS lon", "0.2D AS lat")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = index.with_covering(points, "lon", "lat").select("lon", "covering.name", F.spark_partition_id())
+        rows = found.collect()
+    assert Counter((lon, *names) for lon, names, _ in rows) == {(10.2, "west"): 1000, (0,): 1000, (None,): 1000}
+    assert all(len({task for lon, _, task in rows if lon == crowd}) > 1 for crowd in (10.2, 0, None))
