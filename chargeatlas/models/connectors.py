@@ -72,7 +72,9 @@ def connector_dimension(located: DataFrame) -> DataFrame:
     stations = located.withColumn("regions", F.col("covering.tla_name_key"))
     if "row_id" not in located.columns:
         stations = materialise(stations.select(*needed, "regions", F.monotonically_increasing_id().alias("row_id")))
-    shared_ids = broadcast_if_small(stations.groupBy("station_id").count().where("count > 1").select("station_id"))
+    placement_count = F.sum(F.greatest(F.size("regions"), F.lit(1))).alias("count")
+    by_id = stations.groupBy("station_id").agg(placement_count, F.count("*").alias("documents"))
+    shared_ids = broadcast_if_small(by_id.where("documents > 1").drop("documents"))
     region = F.explode_outer("regions").alias("tla_name_key")
 
     # A station without an id matches no placement, not even its own.
@@ -82,6 +84,7 @@ def connector_dimension(located: DataFrame) -> DataFrame:
 
     sharing = stations.join(shared_ids, "station_id", "left_semi")
     placements = sharing.select("station_id", "station_global_id", region)
-    paired = salted_join(unpack_connectors(sharing, ["row_id"]), placements, "station_id", "inner", spread_by="row_id")
+    groups = unpack_connectors(sharing, ["row_id"])
+    paired = salted_join(groups, placements, "station_id", "inner", spread_by="row_id", repeated_keys=shared_ids)
     rows = direct.unionByName(paired.drop("row_id"))
     return rows.select(surrogate_key("connector_config_id").alias("connector_key"), "*")

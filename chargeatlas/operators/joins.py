@@ -35,6 +35,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
+def most_broadcast_rows(spark: SparkSession, numbers_per_row: int) -> int:
+    """How many rows of that many numbers fit within the broadcast limit."""
+    return _broadcast_limit(spark) // (_HASH_ENTRY_BYTES + numbers_per_row * _SLOT_BYTES)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES)))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialise the lookup side of a join, and broadcast it only if its measured size is within the limit.
 
@@ -76,25 +85,30 @@ def materialise_weighed(rows: DataFrame, **aggregates: Column) -> tuple[DataFram
     row_bytes = " + ".join(_size_in_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
     size = F.expr(f"coalesce(sum({_HASH_ENTRY_BYTES} + {row_bytes}), 0)")
     stored, measured = materialise_measured(rows, size=size, **aggregates)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES)))
-    return stored, measured["size"] <= limit, measured
+    return stored, measured["size"] <= _broadcast_limit(rows.sparkSession), measured
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: Literal["inner", "left"], spread_by: str, rows_per_lane: int = 128
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: Literal["inner", "left"],
+    spread_by: str,
+    rows_per_lane: int = 128,
+    repeated_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join on a key that may repeat on both sides, spreading the product of a hot key over many tasks.
 
     A key gets one lane per ``rows_per_lane`` right rows. Each left row takes one lane, chosen by its
     ``spread_by`` column, and the right rows are copied into all lanes, so the result is that of a plain
-    join. ``right`` is read twice and should be materialised.
+    join. ``right`` is read twice and should be materialised, unless the caller has the ``count`` of its
+    ``repeated_keys`` already, from ``broadcast_if_small``.
     """
-    tasks = shuffle_width(left.sparkSession)
-    hot_keys = broadcast_if_small(
-        right.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.least(F.ceil(F.count("*") / rows_per_lane), F.lit(4 * tasks)).alias("_lanes"))
-        .where(F.col("_lanes") > 1)
+    tasks, is_hot = shuffle_width(left.sparkSession), F.isnotnull(key) & (F.col("count") > rows_per_lane)
+    if repeated_keys is None:
+        repeated_keys = broadcast_if_small(right.groupBy(key).count().where(is_hot))
+    hot_keys = repeated_keys.where(is_hot).select(
+        key, F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(4 * tasks)).alias("_lanes")
     )
     lanes = F.coalesce("_lanes", F.lit(1))
     # Rows without a key match nothing, so any lane will do for them.
