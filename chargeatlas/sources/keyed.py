@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chargeatlas.operators.frames import union_all
-from chargeatlas.operators.joins import broadcast_if_small
+from chargeatlas.operators.joins import broadcast_if_small, most_broadcast_rows
 from chargeatlas.operators.lineage import materialise, materialise_counted
 from chargeatlas.sources.store import TableStore
 
-
 _LISTED_KEYS = 1000
+# An early compaction rewrites at most this many rows for each key that was replaced since the last one.
+_REWRITES_PER_MARKER = 10
 
 
 def among(rows: DataFrame, key: str) -> Column:
@@ -29,7 +30,8 @@ class KeyedTable:
     """Each load appends a revision: a marker for every key that it replaces, and those keys' new rows.
 
     Reading hides the rows that a later marker has replaced. A load therefore writes only what changed,
-    and takes effect in one commit. After ``max_revisions`` loads the hidden rows are compacted away.
+    and takes effect in one commit. After ``max_revisions`` loads the hidden rows are compacted away, or sooner
+    if the markers are too many to broadcast, so that every read shuffles, and enough to be worth a rewrite.
     Files may be ``sorted_by`` a key column, so that a read of a few of its values skips the rest.
     """
 
@@ -57,11 +59,14 @@ class KeyedTable:
 
     def replace(self, markers: DataFrame, rows: DataFrame, **notes: Any) -> None:
         """Remove all rows of the keys in ``markers``, one row each, and add ``rows``."""
-        if self.notes["revision"] - self.notes["compacted_at"] >= self.max_revisions:
+        if self._is_due_for_compaction():
             self.compact()
-        revision = self.notes["revision"] + 1
+        former, written = self.notes, Observation()
+        revision = former["revision"] + 1
         load = union_all([_tagged(rows, revision, is_marker=False), _tagged(markers, revision, is_marker=True)])
-        self.store.append(self.name, self._in_order(load), **(self.notes | notes | {"revision": revision}))
+        draft = self.store.draft(self.name, self._in_order(load.observe(written, F.count_if("_is_marker").alias("n"))))
+        progress = {"revision": revision, "new_markers": former.get("new_markers", 0) + written.get["n"]}
+        self.store.extend(draft, **(former | notes | progress))
 
     def synchronise(self, wanted: DataFrame) -> None:
         """Make a table of unique keys equal to ``wanted``, writing only the rows that differ."""
@@ -90,7 +95,8 @@ class KeyedTable:
         markers = self.markers()
         latest = markers.groupBy(self.keys).agg(F.max_by(F.struct(*markers.columns), "_revision").alias("marker"))
         kept = union_all([self._live_rows(), latest.select("marker.*")])
-        self.store.write(self.name, self._in_order(kept), **(self.notes | {"compacted_at": self.notes["revision"]}))
+        progress = {"compacted_at": self.notes["revision"], "new_markers": 0}
+        self.store.write(self.name, self._in_order(kept), **(self.notes | progress))
 
     def refresh_totals(
         self, name: str, summarise: Callable[[DataFrame], DataFrame], groups: Sequence[str]
@@ -120,6 +126,15 @@ class KeyedTable:
         """A condition that narrows a scan of this table to the keys of some rows, as far as its order allows."""
         return among(rows, self.sorted_by) if self.sorted_by else F.lit(True)
 
+    def _is_due_for_compaction(self) -> bool:
+        notes = self.notes
+        if notes["revision"] - notes["compacted_at"] >= self.max_revisions:
+            return True
+        markers = notes.get("new_markers", 0)
+        if not markers or markers <= most_broadcast_rows(self.store.spark, len(self.keys) + 1):
+            return False
+        return self.store.read(self.name).count() <= _REWRITES_PER_MARKER * markers
+
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
 

@@ -8,7 +8,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from chargeatlas.session import scratch_folder, shared_folder
+from chargeatlas.operators.joins import BROADCAST_LIMIT_SETTING
+from chargeatlas.session import default_settings, scratch_folder, shared_folder
 from chargeatlas.sources.files import UNREADABLE_LINES, load_csv, load_station_lines, write_csv
 from chargeatlas.sources.keyed import KeyedTable
 from chargeatlas.sources.tables import (
@@ -117,6 +118,23 @@ def test_a_keyed_table_and_its_totals_follow_every_load_through_compaction(spark
     assert len(store.current("items").folders) == 2
 
 
+@pytest.mark.parametrize(
+    ("table_rows", "broadcast_bytes", "compacted_at"),
+    [(100, 1000, 2), (100, 10_000, 0), (1000, 1000, 0)],
+    ids=["many markers", "few enough to broadcast", "few for the table"],
+)
+def test_a_keyed_table_is_compacted_by_the_volume_of_its_markers(
+    spark, store, table_rows, broadcast_bytes, compacted_at
+):
+    table = KeyedTable(store, "items", ["id"])
+    table.create(spark.range(table_rows))
+    with default_settings(spark, {BROADCAST_LIMIT_SETTING: str(broadcast_bytes)}):
+        for first, end in ((0, 20), (20, 40), (40, 40), (40, 41)):
+            table.replace(spark.range(first, end), spark.range(0))
+    assert table.notes["compacted_at"] == compacted_at
+    assert sorted(row.id for row in table.read().collect()) == list(range(41, table_rows))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
