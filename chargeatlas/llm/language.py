@@ -9,7 +9,7 @@ nearly all held-back texts of that language and of similar length have.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -51,32 +51,21 @@ class LanguageIdentifier:
     ) -> LanguageIdentifier:
         """Learn from the whole ``text`` of every row that has a letter and a ``lang``.
 
-        A tenth of the texts, with all of their copies, is held back to set the limits at which a share
-        ``false_rejections`` of genuine texts is rejected. Where there are too few for that, nothing is rejected.
+        The limits at which a share ``false_rejections`` of genuine texts is rejected come from trial models,
+        from which a tenth of the texts, with all of their copies, is held back. Where those are too few, nothing
+        is rejected. The final models count every text; they fit a little better, so the limits err towards keeping.
         The models keep at most ``max_grams`` n-grams in all; the rarest leave their probability to lower orders.
         """
         if order < 2 or not 0 < discount < 1:
             raise ValueError("the order is at least 2, and the discount lies between 0 and 1")
         examples = labelled.select(F.col("lang").cast("string").alias("lang"), F.make_valid_utf8("text").alias("text"))
         examples = examples.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-        is_in_fold = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
-        sizes = dict(examples.groupBy("lang").agg(F.count_if(~is_in_fold)).limit(MAX_LANGUAGES + 1).collect())
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-        if not sizes:
-            return cls(order, {})
-        plentiful = [lang for lang, size in sizes.items() if size >= _LEAST_TEXTS_TO_CALIBRATE]
-        is_held_back = is_in_fold & F.col("lang").isin(plentiful)
-
-        estimates = staged(_kneser_ney(_gram_counts(examples.where(~is_held_back), order), order, discount))
-        kept = _most_frequent(estimates, max_grams // len(sizes)).toArrow()
-        tables = {lang: kept.filter(pc.field("lang") == lang) for lang in sorted(sizes)}
-        models = {
-            lang: CharacterModel.of(table["gram"].to_pylist(), table["probability"].to_numpy(), order)
-            for lang, table in tables.items()
-        }
-        uncalibrated = cls(order, models)
-        return replace(uncalibrated, limits=uncalibrated._limits(examples.where(is_held_back), false_rejections))
+        is_held_back = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
+        most, rest = (staged(_gram_counts(examples.where(part), order)) for part in (~is_held_back, is_held_back))
+        counts = most.unionByName(rest).groupBy("lang", "gram").agg(F.sum("occurrences").alias("occurrences"))
+        trial = cls(order, _fitted_models(most, order, discount, max_grams))
+        limits = trial._limits(examples.where(is_held_back), false_rejections) if trial.models else {}
+        return cls(order, _fitted_models(counts, order, discount, max_grams), limits)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Judge each row by its whole text alone, also where ids are null or repeated.
@@ -127,7 +116,7 @@ class LanguageIdentifier:
         step, group = F.ceil(own * _STEPS_PER_BIT) / _STEPS_PER_BIT, Window.partitionBy("lang", "band")
         needed = (1 - false_rejections) * (F.sum("count").over(group) + 1)
         quantiles = (
-            self._scored(held_back)
+            self._scored(held_back.where(F.col("lang").isin(list(self.models))))
             .groupBy("lang", _length_band().alias("band"), step.alias("step"))
             .count()
             .withColumn("is_enough", F.sum("count").over(group.orderBy("step")) >= needed)
@@ -158,6 +147,21 @@ def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
     return counted.groupBy("lang", "gram").agg(F.sum("count").alias("occurrences"))
 
 
+def _fitted_models(counts: DataFrame, order: int, discount: float, max_grams: int) -> dict[str, CharacterModel]:
+    """One model for each language that has counts, in the order of their names."""
+    languages = sorted(lang for (lang,) in counts.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+    if not languages:
+        return {}
+    kept = _most_frequent(staged(_kneser_ney(counts, order, discount)), max_grams // len(languages)).toArrow()
+    tables = ((lang, kept.filter(pc.field("lang") == lang)) for lang in languages)
+    return {
+        lang: CharacterModel.of(table["gram"].to_pylist(), table["probability"].to_numpy(), order)
+        for lang, table in tables
+    }
+
+
 def _kneser_ney(longest: DataFrame, order: int, discount: float) -> DataFrame:
     """The discounted probability of every n-gram up to ``order``.
 
