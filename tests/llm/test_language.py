@@ -45,8 +45,9 @@ def identifier(spark):
     return LanguageIdentifier.train(with_clashes(table(spark, rows, LABELLED)), false_rejections=0.05)
 
 
-def test_cross_entropy_is_that_of_interpolated_kneser_ney(spark):
-    training = [speech("lu", i, 25) for i in range(5)]
+@pytest.mark.parametrize("count", [5, 100])
+def test_cross_entropy_is_that_of_interpolated_kneser_ney_over_every_text(spark, count):
+    training = [speech("lu", i, 25) for i in range(count)]
     texts = [speech("lu", "new", 10), speech("ka", "new", 10), "жa"]
     learnt = LanguageIdentifier.train(table(spark, [("lu", text) for text in training], LABELLED))
     noisy = [(i, f"  {text.upper().replace(' ', ', 1 ')}!") for i, text in enumerate(texts)]
