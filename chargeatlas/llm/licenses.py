@@ -1,15 +1,17 @@
 """Finding licence texts and notices by their Dice coefficient with templates, in built-in functions only.
 
-A licence may be a whole file, a block in it or one line of a page, so the text, its runs of paragraphs, its lines
-and its sentences are all compared. Two exact bounds spare nearly all of that work. For a coefficient of at least
-t, the smaller set of bigrams must have ``t / (2 - t)`` of the size of the larger, which prunes the templates for
-a passage. And a passage can lack only so many of a template's bigrams, so it must contain one of its long words.
+A licence may be a whole file, a block in it or one line of a page, so the text is cut into pieces at the ends of
+lines and sentences, and every run of consecutive pieces is a passage. Exact bounds spare nearly all comparisons.
+For a coefficient of at least t, the shared bigrams must be ``t / (2 - t)`` of either set. That prunes the templates
+for a text and for a passage, and ends a run once it is too large for all of them. And as a match can lack only so
+many of a template's bigrams, the text must contain one of its long words.
 Each row is scanned where it is read; nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -17,14 +19,21 @@ from pyspark.sql import functions as F
 
 from chargeatlas.llm.columns import indexes, let, literal, split_words
 from chargeatlas.llm.license_templates import TEMPLATES
-from chargeatlas.operators.frames import evaluated_once, literal_table
+from chargeatlas.operators.frames import evaluated_once, literal_table, named
 
 THRESHOLD = 0.8
 MAX_CATALOGUE_CHARACTERS = 4_000_000
 _CATALOGUE = "array<struct<license: string, bigrams: array<string>>>"
 _ROUNDING = 1e-9
 _SEPARATORS = r"[^\p{L}\p{N}]+"
-_PARAGRAPH_BREAK, _SENTENCE_BREAK = r"\n(?:[^\p{L}\p{N}\n]*+\n)++", r"(?<=[.!?])\s+"
+_PIECE_END = r"(?<=\n)|(?<=[.!?]\s)"
+_OPENING_WORDS = 4
+# ``first`` and ``last`` count pieces, ``start`` and ``end`` count words. ``before`` is a run's size one piece earlier.
+_SCAN = """struct<
+    runs: array<struct<first: int, start: int, before: int, bigrams: array<string>>>,
+    last: int, end: int, last_word: array<string>,
+    matches: array<struct<rank: array<double>, license: string, dice: double, passage: string, start: int, end: int>>
+>"""
 # What differs between copies of one licence: the holder's copyright statement, and the markers of list items.
 _VARIABLE_PARTS = r"(?:copyright|\(c\)|©)[ (c)©]{0,8}\d{4}[^\n.]*|(?m:^)[ \t*#/]*+(?:\d{1,2}|[a-z])[.)](?=[ \t])"
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "licences": "licenses", "https": "http", "v": "version"}
@@ -37,6 +46,7 @@ def scan_licenses(
 
     Returns one row per input row, also where ids are null or repeated: ``doc_id``, ``licenses`` (the sorted
     names that are the best match of some passage), and the best ``license`` with its ``dice`` and ``passage``.
+    Of passages that are mostly the same words only the best counts, since part of one licence may resemble another.
     Ties go to the longer template, then to the first name. Without a match, as for a null or empty text, the
     list is empty and the rest is null. Case, punctuation, copyright statements and list markers are ignored.
     """
@@ -47,56 +57,129 @@ def scan_licenses(
     records = ({"license": name, "text": wording} for name, wording in templates)
     catalogue = (
         literal_table(docs.sparkSession, records, "license string, text string")
-        .select("license", word_bigrams(F.col("text")), F.size(F.split("text", _PARAGRAPH_BREAK)))
-        .toDF("license", "bigrams", "paragraphs")
+        .select("license", word_bigrams(F.col("text")).alias("bigrams"))
         .collect()
     )
     size_ratio = threshold / (2 - threshold) - _ROUNDING
     known = literal([row.asDict() for row in catalogue if row.bigrams], _CATALOGUE)
     telltales = _telltale_words(catalogue, size_ratio)
+    vocabulary = literal(sorted({bigram for row in catalogue for bigram in row.bigrams}), "array<string>")
 
     def has_telltale(text: Column) -> Column:
         return F.exists(F.split(F.lower(text), _SEPARATORS), lambda word: word.isin(telltales))
 
-    def best_match(passage: Column) -> Column:
-        return let(word_bigrams(passage), lambda bigrams: _best_template(passage, bigrams, known, size_ratio))
+    def within_reach(shared: Column) -> Column:
+        def is_shared_enough(template: Column) -> Column:
+            return F.size(F.array_intersect(shared, template["bigrams"])) >= size_ratio * F.size(template["bigrams"])
+
+        return F.filter(known, is_shared_enough)
+
+    def matches_in(pieces: Column) -> Column:
+        def scan(worded: Column) -> Column:
+            candidates = let(F.array_intersect(vocabulary, _pairs(F.flatten(worded["words"]))), within_reach)
+            return let(candidates, lambda some: _matching_runs(pieces, worded, some, threshold, size_ratio))
+
+        return let(_worded(pieces), scan)
 
     text = F.col("text")
-    passages = _passages(text, max((row.paragraphs for row in catalogue), default=1))
-    suspects = F.when(has_telltale(text), F.filter(passages, has_telltale)).otherwise(F.array())
-    matches = F.filter(F.transform(suspects, best_match), lambda match: match["dice"] >= threshold - _ROUNDING)
-    scanned = docs.select("doc_id", evaluated_once(matches).alias("matches"))
+    matches = F.when(has_telltale(text), F.sort_array(let(F.split(text, _cuts(templates)), matches_in)))
+    scanned = docs.select("doc_id", evaluated_once(F.coalesce(matches, F.array())).alias("matches"))
     return scanned.select(
         "doc_id",
-        F.sort_array(F.array_distinct("matches.license")).alias("licenses"),
-        *(F.array_min("matches")[field].alias(field) for field in ("license", "dice", "passage")),
+        _names(F.col("matches")).alias("licenses"),
+        *(F.get("matches", 0)[field].alias(field) for field in ("license", "dice", "passage")),
     )
 
 
 def word_bigrams(text: Column) -> Column:
     """The distinct pairs of neighbouring words of the normalised text."""
+    return _pairs(_words(text))
+
+
+def _words(text: Column) -> Column:
     spellings = literal(_SPELLINGS, "map<string, string>")
     written = split_words(F.regexp_replace(F.lower(text), _VARIABLE_PARTS, " "), _SEPARATORS)
+    return F.transform(written, lambda word: F.coalesce(spellings[word], word))
+
+
+def _pairs(words: Column) -> Column:
+    def pairs(bound: Column) -> Column:
+        return F.transform(indexes(F.size(bound) - 1), lambda i: F.concat_ws(" ", bound[i], bound[i + 1]))
+
+    return F.array_distinct(let(words, pairs))
+
+
+def _cuts(templates: Sequence[tuple[str, str]]) -> str:
+    """Where lines and sentences end, and where a template of several opens: the text before it may lack a full stop."""
+    longer = (wording for _, wording in templates if re.search(_PIECE_END, wording.strip()))
+    openings = {_SEPARATORS.join(re.findall(r"[^\W_]+", wording)[:_OPENING_WORDS]) for wording in longer}
+    return "|".join([_PIECE_END, *(rf"(?<=\s)(?=(?iu:{opening}))" for opening in sorted(openings) if opening)])
 
-    def pairs(words: Column) -> Column:
-        return F.transform(indexes(F.size(words) - 1), lambda i: F.concat_ws(" ", words[i], words[i + 1]))
 
-    return F.array_distinct(let(F.transform(written, lambda word: F.coalesce(spellings[word], word)), pairs))
+def _worded(pieces: Column) -> Column:
+    """The ``number`` and the ``words`` of each piece that has any."""
 
+    def numbered(piece: Column, i: Column) -> Column:
+        # Without its space, a lone number inside a line, as in "v. 3. ", is not taken for a list marker.
+        written = F.when(~F.get(pieces, i - 1).endswith("\n"), F.rtrim(piece)).otherwise(piece)
+        return F.struct(i.alias("number"), _words(written).alias("words"))
 
-def _passages(text: Column, most_paragraphs: int) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def runs_from(first: Column) -> Column:
-            further = indexes(F.least(F.size(paragraphs) - first, F.lit(most_paragraphs)))
-            return F.transform(further, lambda count: F.array_join(F.slice(paragraphs, first + 1, count + 1), "\n\n"))
+    return F.filter(F.transform(pieces, numbered), lambda piece: F.size(piece["words"]) > 0)
 
-        return F.flatten(F.transform(indexes(F.size(paragraphs)), runs_from))
 
-    blocks = let(F.split(text, _PARAGRAPH_BREAK), runs)
-    return F.array_distinct(F.concat(F.array(text), blocks, F.split(text, "\n"), F.split(text, _SENTENCE_BREAK)))
+def _matching_runs(pieces: Column, worded: Column, templates: Column, threshold: float, size_ratio: float) -> Column:
+    """The runs that reach the threshold, from one pass that adds each piece to all open runs; null without templates.
 
+    Of nested runs with the same bigrams only the shortest is kept, so repetition cannot pile up open runs.
+    """
+    largest = F.array_max(F.transform(templates, lambda template: F.size(template["bigrams"])))
+
+    def still_open(runs: Column) -> Column:
+        def is_open(run: Column, i: Column) -> Column:
+            size = F.size(run["bigrams"])
+            return (size_ratio * size <= largest) & ~size.eqNullSafe(F.array_size(F.get(runs, i + 1)["bigrams"]))
+
+        return F.filter(runs, is_open)
+
+    def matches_so_far(scan: Column) -> Column:
+        def match(run: Column) -> Column:
+            def located(best: Column) -> Column:
+                written = F.array_join(F.slice(pieces, run["first"] + 1, scan["last"] - run["first"] + 1), "")
+                found = best.withField("passage", F.btrim(written, F.lit(" \t\r\n")))
+                found = found.withField("start", run["start"]).withField("end", scan["end"])
+                return F.when(best["dice"] >= threshold - _ROUNDING, found)
+
+            return let(_best_template(run["bigrams"], templates, size_ratio), located)
+
+        grown = F.filter(scan["runs"], lambda run: F.size(run["bigrams"]) > run["before"])
+        return F.concat(scan["matches"], F.filter(F.transform(grown, match), lambda found: found.isNotNull()))
+
+    def advance(scan: Column, piece: Column) -> Column:
+        def run_of(first: Column, start: Column, before: Column, bigrams: Column) -> Column:
+            return F.struct(*named({"first": first, "start": start, "before": before, "bigrams": bigrams}))
+
+        def extended(added: Column) -> Column:
+            def longer(run: Column) -> Column:
+                return run_of(run["first"], run["start"], F.size(run["bigrams"]), F.array_union(run["bigrams"], added))
+
+            return F.transform(scan["runs"], longer)
+
+        words = piece["words"]
+        older = let(_pairs(F.concat(scan["last_word"], words)), extended)
+        newest = run_of(piece["number"], scan["end"], F.lit(0), _pairs(words))
+        return F.struct(
+            let(F.concat(older, F.array(newest)), still_open).alias("runs"),
+            piece["number"].alias("last"),
+            (scan["end"] + F.size(words)).alias("end"),
+            F.slice(words, -1, 1).alias("last_word"),
+            matches_so_far(scan).alias("matches"),
+        )
+
+    empty = literal({"runs": [], "last": 0, "end": 0, "last_word": [], "matches": []}, _SCAN)
+    return F.when(F.size(templates) > 0, F.aggregate(worded, empty, advance, matches_so_far))
 
-def _best_template(passage: Column, bigrams: Column, templates: Column, size_ratio: float) -> Column:
+
+def _best_template(bigrams: Column, templates: Column, size_ratio: float) -> Column:
     """The closest of the templates whose size allows a match, in a struct that sorts best first."""
 
     def fits(template: Column) -> Column:
@@ -111,13 +194,29 @@ def _best_template(passage: Column, bigrams: Column, templates: Column, size_rat
                 F.array(-dice, -size).alias("rank"),
                 template["license"].alias("license"),
                 dice.alias("dice"),
-                passage.alias("passage"),
             ),
         )
 
     return F.array_min(F.transform(F.filter(templates, fits), scored))
 
 
+def _names(matches: Column) -> Column:
+    """The licences of the matches that no better one displaces, by sharing more than half of the words of both."""
+
+    def stands(match: Column) -> Column:
+        def displaces(other: Column) -> Column:
+            shared = F.least(match["end"], other["end"]) - F.greatest(match["start"], other["start"])
+            longer = F.greatest(match["end"] - match["start"], other["end"] - other["start"])
+            return (2 * shared > longer) & (other["rank"] < match["rank"])
+
+        return ~F.exists(matches, displaces)
+
+    def is_found(name: Column) -> Column:
+        return F.exists(matches, lambda match: (match["license"] == name) & stands(match))
+
+    return F.sort_array(F.filter(F.array_distinct(matches["license"]), is_found))
+
+
 def _telltale_words(catalogue: Sequence[Row], size_ratio: float) -> list[str]:
     """Words of which every match has one: a word from each of more bigrams than a match can lack."""
     words = set()

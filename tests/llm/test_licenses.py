@@ -58,6 +58,49 @@ def test_pruning_loses_no_match_of_a_comparison_with_every_template(spark, thres
     assert bag(found.select("doc_id", "license", "dice")) == bag((i, *best(words)) for i, words in enumerate(texts))
 
 
+def test_a_licence_inside_a_long_text_without_blank_lines_is_named_alone(spark):
+    wordings = {
+        "MIT": license_templates.MIT,
+        "ISC": license_templates.ISC,
+        "BSD-2-Clause": license_templates.BSD_2_CLAUSE,
+        "BSD-3-Clause": license_templates.BSD_3_CLAUSE,
+        "GPL-3.0-or-later": license_templates.GNU_HEADER.format("GNU General Public License", 3),
+    }
+    # The surrounding text is made up for the test.
+    around = [text_of(i, 40) for i in range(20)]
+    cases = [
+        (joint.join([*around[:10], textwrap.fill(wording, width), *around[10:]]), [name])
+        for name, wording in wordings.items()
+        for joint in ("\n", ". ", " ")
+        for width in (20, 70, 10_000)
+    ]
+    cases.append(("\n".join([*around, *map(textwrap.fill, wordings.values()), *around]), sorted(wordings)))
+    cases.append(("All rights reserved.\n" * 5000, ["LicenseRef-All-Rights-Reserved"]))
+    found = sorted(scan_licenses(table(spark, [(i, text) for i, (text, _) in enumerate(cases)])).collect())
+    assert [row.licenses for row in found] == [names for _, names in cases]
+    assert all(row.dice > 0.96 and row.passage in cases[row.doc_id][0] for row in found)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_pruning_loses_no_match_of_a_comparison_with_every_run(spark, threshold):
+    draw = random.Random(7)
+    templates = {f"terms{i}": prose(i, 5 + 6 * i, vocabulary=30) for i in range(6)}
+    texts, expected = [], []
+    for i in range(150):
+        copy = [word for word in draw.choice(list(templates.values())) if draw.random() > 0.08]
+        words = prose(("before", i), 15, vocabulary=30) + copy + prose(("after", i), 15, vocabulary=30)
+        cuts = [0, *sorted(draw.sample(range(1, len(words)), 9)), len(words)]
+        pieces = [words[start:end] for start, end in pairwise(cuts) for _ in range(draw.choice([1, 1, 1, 4]))]
+        texts.append("".join(" ".join(piece) + draw.choice(["\n", ". ", "!\n\n"]) for piece in pieces))
+        runs = [set(pairwise(sum(pieces[start:end], []))) for end in range(len(pieces) + 1) for start in range(end)]
+        known = [set(pairwise(wording)) for wording in templates.values()]
+        dice = max(2 * len(run & its) / (len(run) + len(its)) for run in runs for its in known)
+        expected.append((i, dice if dice >= threshold else None))
+    catalogue = [(name, " ".join(wording)) for name, wording in templates.items()]
+    found = scan_licenses(table(spark, enumerate(texts)), catalogue, threshold)
+    assert bag(found.select("doc_id", "dice")) == bag(expected)
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
 def test_odd_rows_have_no_licence(spark, rows):
     found = scan_licenses(with_clashes(table(spark, rows)))
