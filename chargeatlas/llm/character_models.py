@@ -55,6 +55,11 @@ class Letters:
             yield self._windows[part][examples], self._text_of[part][predicted], numbers
 
 
+def spelling(grams: np.ndarray) -> pa.Array:
+    """Each row of code points as a string."""
+    return pa.array(np.ascontiguousarray(grams).view(f"<U{grams.shape[1]}").ravel().tolist(), pa.string())
+
+
 def gram_hashes(grams: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of code points."""
     hashes = np.full(len(grams), GOLDEN)

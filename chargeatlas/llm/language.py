@@ -1,9 +1,10 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
 Spark counts the n-grams of all labelled text and derives the continuation counts and discounted probabilities.
-The models are then packed into sorted hash arrays of bounded size and sent to the tasks. A text gets the
-language under which it has the lowest cross-entropy per character, and is rejected if that is higher than
-nearly all held-back texts of that language and of similar length have.
+Models that fit are then packed into sorted hash arrays and sent to the tasks; larger ones stay in tables, to which
+the n-grams of the texts are joined. A text gets the language under which it has the lowest cross-entropy per
+character, and is rejected if that is higher than nearly all held-back texts of that language and of similar
+length have.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargeatlas.llm.character_models import CharacterModel, Letters, surprisals
+from chargeatlas.llm.character_models import CharacterModel, Letters, spelling, surprisals
 from chargeatlas.llm.columns import literal
 from chargeatlas.llm.staging import staged
+from chargeatlas.llm.stored_models import StoredModels
 from chargeatlas.llm.words import in_pieces
+from chargeatlas.operators.joins import most_broadcast_rows
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
@@ -37,7 +40,7 @@ class LanguageIdentifier:
     """Trained models by language, and the highest accepted cross-entropy by language and band of length."""
 
     order: int
-    models: dict[str, CharacterModel]
+    models: dict[str, CharacterModel] | StoredModels
     limits: dict[str, list[float | None]] = field(default_factory=dict)
 
     @classmethod
@@ -47,14 +50,15 @@ class LanguageIdentifier:
         order: int = 4,
         discount: float = 0.75,
         false_rejections: float = 0.01,
-        max_grams: int = 2_000_000,
+        max_grams: int | None = None,
     ) -> LanguageIdentifier:
         """Learn from the whole ``text`` of every row that has a letter and a ``lang``.
 
         The limits at which a share ``false_rejections`` of genuine texts is rejected come from trial models,
         from which a tenth of the texts, with all of their copies, is held back. Where those are too few, nothing
         is rejected. The final models count every text; they fit a little better, so the limits err towards keeping.
-        The models keep at most ``max_grams`` n-grams in all; the rarest leave their probability to lower orders.
+        Every n-gram is kept, however many there are. Only a caller who wants smaller, less exact models gives
+        ``max_grams``: they then keep at most that many in all, and the rarest leave their probability to lower orders.
         """
         if order < 2 or not 0 < discount < 1:
             raise ValueError("the order is at least 2, and the discount lies between 0 and 1")
@@ -94,6 +98,8 @@ class LanguageIdentifier:
 
     def _scored(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` by its ``length`` and its ``bits`` per character under each model, if it has a letter."""
+        if isinstance(self.models, StoredModels):
+            return self.models.scored(rows, self.order)
         shipped = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps((self.order, list(self.models.values()))))
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +145,7 @@ def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
             for lang in batch["lang"].unique():
                 for piece in in_pieces([batch.filter(pc.equal(batch["lang"], lang))], _PIECE_BYTES):
                     for grams, _, gram_at in Letters(piece["text"], order).grams():
-                        spelt = pa.array(np.ascontiguousarray(grams).view(f"<U{order}").ravel(), pa.string())
+                        spelt = spelling(grams)
                         columns = {"lang": pa.repeat(lang, len(spelt)), "gram": spelt, "count": np.bincount(gram_at)}
                         yield pa.record_batch(columns)
 
@@ -147,14 +153,21 @@ def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
     return counted.groupBy("lang", "gram").agg(F.sum("count").alias("occurrences"))
 
 
-def _fitted_models(counts: DataFrame, order: int, discount: float, max_grams: int) -> dict[str, CharacterModel]:
-    """One model for each language that has counts, in the order of their names."""
+def _fitted_models(
+    counts: DataFrame, order: int, discount: float, max_grams: int | None
+) -> dict[str, CharacterModel] | StoredModels:
+    """One model for each language that has counts, in the order of their names; stored if too large to broadcast."""
     languages = sorted(lang for (lang,) in counts.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     if not languages:
         return {}
-    kept = _most_frequent(staged(_kneser_ney(counts, order, discount)), max_grams // len(languages)).toArrow()
+    estimates = staged(_kneser_ney(counts, order, discount))
+    if max_grams is not None:
+        estimates = _most_frequent(estimates, max_grams // len(languages))
+    if estimates.count() > most_broadcast_rows(counts.sparkSession, numbers_per_row=1):
+        return StoredModels.of(languages, estimates)
+    kept = estimates.select("lang", "gram", "probability").toArrow()
     tables = ((lang, kept.filter(pc.field("lang") == lang)) for lang in languages)
     return {
         lang: CharacterModel.of(table["gram"].to_pylist(), table["probability"].to_numpy(), order)

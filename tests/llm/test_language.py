@@ -8,6 +8,7 @@ import pytest
 from chargeatlas.llm import jobs
 from chargeatlas.llm.character_models import ALPHABET_SIZE, surprisals
 from chargeatlas.llm.language import LanguageIdentifier
+from chargeatlas.llm.stored_models import StoredModels
 from tests.llm.corpora import ODD_ROWS, bag, table, with_clashes
 
 LABELLED = "lang string, text string"
@@ -85,6 +86,34 @@ def test_ties_go_to_the_first_name_and_no_labels_give_no_language(spark):
     assert (tied.lang, tied.probability, unlearnt.lang, unlearnt.probability) == ("a", 0.5, "und", 0)
 
 
+def test_many_rare_labels_take_no_n_gram_from_a_large_language(spark):
+    # A text of random Chinese characters and a thousand labels, all made up for the test.
+    text = "".join(random.Random(1).choices([chr(0x4E00 + i) for i in range(50)], k=3000))
+    rows = [("large", text), *((f"rare{i}", "abc") for i in range(1000))]
+    found = LanguageIdentifier.train(table(spark, rows, LABELLED)).identify(table(spark, [(1, text[:20])])).first()
+    assert found.best_lang == "large"
+    assert found.cross_entropy == pytest.approx(textbook_cross_entropy([text], text[:20], 4))
+
+
+def test_models_too_large_to_broadcast_give_the_same_results(spark, request):
+    rows = [(lang, speech(lang, i, 30)) for lang in ("ka", "lu", "zh") for i in range(400)]
+    labelled = table(spark, rows + [("twin", text) for lang, text in rows if lang == "ka"], LABELLED)
+    texts = [speech(lang, -count, count) for lang in SYLLABLES for count in (1, 5, 30)]
+    docs = with_clashes(table(spark, [*enumerate(texts), *ODD_ROWS, (50, "12 + 3"), (51, speech("lu", 0, 1000) * 200)]))
+
+    def judged(learnt):
+        return sorted(learnt.identify(docs).collect(), key=lambda row: (str(row.doc_id), row.cross_entropy or 0))
+
+    shipped = LanguageIdentifier.train(labelled, false_rejections=0.1)
+    request.getfixturevalue("nothing_is_small")
+    stored = LanguageIdentifier.train(labelled, false_rejections=0.1)
+    assert isinstance(shipped.models, dict) and isinstance(stored.models, StoredModels)
+    assert stored.limits == shipped.limits and any(stored.limits["ka"])
+    for row, expected in zip(judged(stored), judged(shipped), strict=True):
+        assert list(row) == [pytest.approx(part, rel=1e-9) if isinstance(part, float) else part for part in expected]
+    assert stored.identify(table(spark, [])).collect() == []
+
+
 def test_a_pruned_model_is_bounded_and_still_a_distribution(spark):
     pruned = LanguageIdentifier.train(table(spark, [("ka", speech("ka", 0, 2000))], LABELLED), max_grams=100)
     continuations = np.array([[*map(ord, "kat"), last] for last in range(1, ALPHABET_SIZE + 1)], np.uint32)
