@@ -4,52 +4,72 @@ Each source is shuffled and cut into blocks of equally many documents. With weig
 released at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Each slot goes to the released block
 with the earliest deadline. After any number t of slots, every source is then less than one block from ``w * t``.
 
-Weights are whole shares of a period, after which the schedule repeats. Only that period is worked out in the
-application; Spark ranks the documents and finds the slot of every block from it by arithmetic.
+The weights are not rounded. The schedule can be taken up at any slot, so tasks work out its stretches side by side.
+Spark ranks the documents and joins their blocks to it.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargeatlas.llm.columns import boxed, document_key, numbered_copies, one_row_per_key
 from chargeatlas.llm.staging import staged
 from chargeatlas.operators.frames import literal_table
-from chargeatlas.operators.joins import broadcast_if_small, lookup_join, shuffle_width
+from chargeatlas.operators.joins import broadcast_if_small, lookup_join, materialise_weighed, shuffle_width
 
 MAX_SOURCES = 10_000
-# Whole percentages and all fractions down to tenths are exact shares of this period.
-_PERIOD = 25_200
-_SLOTS_PER_SOURCE = 100
+_SLOTS_PER_STRETCH = 25_000
 _DOCUMENTS_PER_LANE = 100_000
+_TURN = ("slot", "number", "block", "release", "deadline")
 _PLACEMENT = ("position", "slot", "block", "epoch", "release", "deadline", "target_weight")
 
 
+def pfair_turns(shares: Sequence[int], start: int, end: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """Each slot from ``start`` up to ``end``, with the source, block, release and deadline that it goes to.
+
+    Ties go to the earlier source. The blocks that are due by ``start`` go before all others, so to those others it
+    matters only how many of them wait, not which. It is therefore exact to begin at the first release of such
+    another block, with any sources ahead. That is at most the inverse of the smallest weight before ``start``.
+    """
+    period = sum(shares)
+    first = min(start * share // period * period // share for share in shares)
+    blocks = [first * share // period for share in shares]
+    may_be_ahead = [source for source, share in enumerate(shares) if first * share % period]
+    for source in may_be_ahead[: first - sum(blocks)]:
+        blocks[source] += 1
+    unreleased, released = sorted((blocks[source] * period // share, source) for source, share in enumerate(shares)), []
+    for slot in range(first, end):
+        while unreleased and unreleased[0][0] <= slot:
+            release, source = heapq.heappop(unreleased)
+            heapq.heappush(released, (-(-(blocks[source] + 1) * period // shares[source]), source, release))
+        deadline, source, release = heapq.heappop(released)
+        if slot >= start:
+            yield slot, source, blocks[source], release, deadline
+        blocks[source] += 1
+        heapq.heappush(unreleased, (blocks[source] * period // shares[source], source))
+
+
 def pfair_period(shares: Sequence[int]) -> list[list[int]]:
     """The slots that earliest-deadline-first gives each source in one period. Ties go to the earlier source."""
-    period, slots = sum(shares), [[] for _ in shares]
-    unreleased, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source = heapq.heappop(unreleased)
-            heapq.heappush(released, (-(-(len(slots[source]) + 1) * period // shares[source]), source))
-        _, source = heapq.heappop(released)
+    slots = [[] for _ in shares]
+    for slot, source, *_ in pfair_turns(shares, 0, sum(shares)) if shares else ():
         slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // shares[source], source))
     return slots
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Round positive weights to the smallest whole shares, none of them zero, of a period of bounded length."""
-    scale = max(_PERIOD, _SLOTS_PER_SOURCE * len(weights)) / (sum(weights) or 1)
-    shares = [max(round(weight * scale), 1) for weight in weights]
+    """The smallest whole numbers in exactly the ratio of the positive weights, as these are written."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    shares = [int(weight * scale) for weight in exact]
     divisor = math.gcd(*shares)
     return [share // divisor for share in shares]
 
@@ -68,10 +88,11 @@ def mix_sources(
     Weights are shares of documents, and by default a source's size to the power ``size_exponent``. They are
     normalised over the sources that have documents; a source without a positive weight is left out. A source
     that runs out starts a new epoch. The order ends after ``total_blocks``, or by default as soon as every
-    document has had a place, so that the weights are met without losing any.
+    document has had a place, so that the weights are met without losing any. A source of weight w has one block
+    in ``1 / w``, so a tiny weight makes that order very long.
 
     Returns one row per place: the input columns, then ``position`` (0, 1, 2, ... without gaps), ``slot``, the
-    source's ``block`` and ``epoch``, the block's ``release`` and ``deadline``, and the rounded ``target_weight``.
+    source's ``block`` and ``epoch``, the block's ``release`` and ``deadline``, and its ``target_weight``.
     These replace input columns of the same names. A null source is a source of its own, null ids and texts are
     placed like any other, and rows that agree in source, id and text are one document. No rows give no places.
     """
@@ -85,30 +106,23 @@ def mix_sources(
     if weights is None:
         weights = {source: size**size_exponent for source, size in sizes.items()}
     sizes = {source: size for source, size in sizes.items() if weights.get(source, 0) > 0}
-    schedule = dict(zip(sizes, pfair_period(whole_shares([weights[source] for source in sizes]))))
-    period = max(sum(map(len, schedule.values())), 1)
-
-    def blocks_to_finish(source: str | None) -> int:
-        periods, turn = divmod((sizes[source] - 1) // block_documents, len(schedule[source]))
-        return periods * period + schedule[source][turn] + 1
-
-    length = max(map(blocks_to_finish, sizes), default=0) if total_blocks is None else total_blocks
+    shares = whole_shares([weights[source] for source in sizes])
+    last_blocks = [(size - 1) // block_documents for size in sizes.values()]
+    length = _slots_to_finish(shares, last_blocks) if total_blocks is None else total_blocks
+    turns, is_small, _ = materialise_weighed(_schedule(docs.sparkSession, shares, length))
+    period, blocks = sum(shares), dict(turns.groupBy("number").count().collect())
     quotas = (
         {
             "source": source,
             "number": number,
-            "size": sizes[source],
-            "share": len(slots),
-            "quota": block_documents * (length // period * len(slots) + bisect_left(slots, length % period)),
+            "size": size,
+            "weight": shares[number] / period,
+            "quota": block_documents * blocks.get(number, 0),
         }
-        for number, (source, slots) in enumerate(schedule.items())
+        for number, (source, size) in enumerate(sizes.items())
     )
-    sources = literal_table(docs.sparkSession, quotas, "source string, number int, size long, share long, quota long")
-    turns = docs.sparkSession.createDataFrame(
-        pa.table({"slots": pa.array([list(schedule.values())], pa.list_(pa.list_(pa.int64())))})
-    )
-    turns = turns.select(F.posexplode("slots").alias("number", "slots"))
-    turns = turns.select("number", F.posexplode("slots").alias("turn", "slot_in_period"))
+    schema = "source string, number long, size long, weight double, quota long"
+    sources = literal_table(docs.sparkSession, quotas, schema)
 
     ranks = _ranked(documents, max(sizes.values(), default=0), seed)
     ranked = lookup_join(boxed(docs, key=key), ranks, "key", "inner", uses="copies")
@@ -118,18 +132,38 @@ def mix_sources(
         numbered_copies(quoted, F.expr("(quota - rank + size - 1) DIV size"), "epoch")
         .withColumn("drawn", F.expr("epoch * size + rank"))
         .withColumn("block", F.expr(f"drawn DIV {block_documents}"))
-        .withColumn("turn", F.expr("block % share"))
-        .join(F.broadcast(turns), ["number", "turn"])
-        .withColumn("slot", F.expr(f"block DIV share * {period} + slot_in_period"))
+        .join(turns.hint("broadcast" if is_small else "merge"), ["number", "block"])
         .withColumn("position", F.expr(f"slot * {block_documents} + drawn % {block_documents}"))
-        .withColumn("release", F.expr(f"block * {period} DIV share"))
-        .withColumn("deadline", F.expr(f"((block + 1) * {period} + share - 1) DIV share"))
-        .withColumn("target_weight", F.col("share") / period)
+        .withColumn("target_weight", F.col("weight"))
     )
     own = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in _PLACEMENT)
     return placed.select(*own, *_PLACEMENT)
 
 
+def _slots_to_finish(shares: Sequence[int], last_blocks: Sequence[int]) -> int:
+    """The number of slots after which every source has placed its last block."""
+    if not shares:
+        return 0
+    period = sum(shares)
+    start = max(block * period // share for block, share in zip(last_blocks, shares))
+    end = max(-(-(block + 1) * period // share) for block, share in zip(last_blocks, shares))
+    return 1 + max(slot for slot, source, block, *_ in pfair_turns(shares, start, end) if block == last_blocks[source])
+
+
+def _schedule(spark: SparkSession, shares: Sequence[int], length: int) -> DataFrame:
+    """The turns of the first ``length`` slots. No stretch is shorter than the run-up that it may need."""
+    stretch = max(_SLOTS_PER_STRETCH, sum(shares) // min(shares, default=1))
+    starts = range(0, length if shares else 0, stretch)
+
+    def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start in (starts[number] for batch in batches for number in batch["id"].to_pylist()):
+            for turns in batched(pfair_turns(shares, start, min(start + stretch, length)), _SLOTS_PER_STRETCH):
+                yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*turns)], list(_TURN))
+
+    stretches = spark.range(len(starts), numPartitions=min(len(starts), 4 * shuffle_width(spark)) or 1)
+    return stretches.mapInArrow(work_out, ", ".join(f"{name} long" for name in _TURN))
+
+
 def _ranked(documents: DataFrame, largest_source: int, seed: int) -> DataFrame:
     """Number each source's documents from 0 in a random order, lane by lane, so that no task sorts a whole source."""
     lanes = max(4 * shuffle_width(documents.sparkSession), largest_source // _DOCUMENTS_PER_LANE)

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chargeatlas.llm.mixing import mix_sources, pfair_period, whole_shares
+from chargeatlas.llm.mixing import mix_sources, pfair_period, pfair_turns, whole_shares
 from tests.llm.corpora import ODD_ROWS, bag, table, with_clashes
 
 SCHEMA = "doc_id long, text string, source string"
@@ -23,10 +23,16 @@ def test_every_source_stays_within_one_block_of_its_share(shares):
         assert all(abs(sum(slot < time for slot in own) * period - share * time) < period for time in range(period + 1))
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.integers(1, 40) | st.integers(1, 1000), min_size=1, max_size=9), st.integers(0, 2000))
+def test_the_schedule_is_the_same_wherever_it_is_taken_up(shares, start):
+    assert list(pfair_turns(shares, start, start + 100)) == list(pfair_turns(shares, 0, start + 100))[start:]
+
+
 def test_simple_weights_are_exact_and_tiny_ones_are_not_lost():
     assert whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2]
     assert whole_shares(list(WEIGHTS.values())) == [21, 14, 6, 1]
-    assert whole_shares([1, 1e-12]) == [25_200, 1]
+    assert whole_shares([1, 1e-12]) == [10**12, 1]
 
 
 def test_the_order_keeps_the_weights_in_every_prefix_and_loses_no_document(spark):
@@ -42,6 +48,20 @@ def test_the_order_keeps_the_weights_in_every_prefix_and_loses_no_document(spark
     assert max(bag((row.doc_id, row.source, row.epoch) for row in placed).values()) == 1
 
 
+@pytest.mark.parametrize("smallest", [1e-5, 0.3])
+def test_a_long_order_does_not_drift_from_the_stated_weights(spark, nothing_is_small, smallest):
+    weights = {"web": 300**0.7, "books": 41**0.7, "code": 7**0.7, None: smallest}
+    targets = {source: weight / sum(weights.values()) for source, weight in weights.items()}
+    mixed = mix_sources(table(spark, ROWS, SCHEMA), weights, block_documents=1, total_blocks=120_000)
+    placed = sorted(mixed.select("position", "source", "target_weight").collect())
+    assert [row.position for row in placed] == list(range(120_000))
+    so_far = Counter()
+    for position, source, target_weight in placed:
+        so_far[source] += 1
+        assert all(abs(so_far[name] - target * (position + 1)) < 1 for name, target in targets.items())
+        assert abs(target_weight - targets[source]) < 1e-15
+
+
 def test_a_budget_cuts_the_order_and_a_source_without_weight_is_left_out(spark):
     weights = {"web": 3, "code": 1, "absent": 9}
     mixed = mix_sources(table(spark, ROWS, SCHEMA), weights, block_documents=1, total_blocks=40)
