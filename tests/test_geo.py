@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from chargeatlas.geo import fast_network, jobs, neighbours
+from chargeatlas.geo import borders, fast_network, jobs, neighbours
 from chargeatlas.geo.sites import with_position
 from chargeatlas.operators import proximity
 from chargeatlas.operators.proximity import Effort, nearest, within_reach
@@ -226,6 +226,28 @@ def test_the_crosswalk_divides_areas_across_longitude_180_and_around_holes(spark
     }
 
 
+def test_a_crosswalk_shuffles_few_copies_of_an_edge_and_finds_crossings_in_a_crowd(spark, tmp_path, monkeypatch):
+    join, filed = borders.salted_join, []
+
+    def counted_join(left, *arguments, **options):
+        filed.append(left.count())
+        return join(left, *arguments, **options)
+
+    monkeypatch.setattr(borders, "salted_join", counted_join)
+    angles = [(step + 0.5) * math.tau / 400 for step in range(400)]
+    town = ring(*((2 + math.cos(angle) / 1000, 0.5 + math.sin(angle) / 1000) for angle in angles))
+    source = write_source(
+        tmp_path,
+        tla_boundaries_raw=[boundary("Land", box(0, 0, 1, 0.8)), boundary("Town", town)],
+        tla_boundaries_revised=[boundary("West", box(0, 0, 2, 1))],
+    )
+    assert tuples(jobs.boundary_crosswalk(spark, source), "old_key", "new_key", "old_share") == [
+        ("LAND", "WEST", pytest.approx(1)),
+        ("TOWN", "WEST", pytest.approx(0.5)),
+    ]
+    assert 408 <= sum(filed) < 3 * 408
+
+
 def test_coverage_is_that_of_discs_on_large_tiny_and_polar_regions(spark, tmp_path):
     seam = boundary("Seam", box(179.5, -0.5, -179.5, 0.5))
     regions = [
