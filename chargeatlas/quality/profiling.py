@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargeatlas.operators.counting import column_frequencies
 from chargeatlas.operators.frames import literal_table, union_all
 
 
 def profile_columns(models: Mapping[str, DataFrame]) -> DataFrame:
     """Per model and column: its rows, nulls and exact distinct values, its extremes and its commonest value.
 
-    Each model is read once. Values are counted where they are read, so a frequent one is not a hot key.
+    The values of each model are read once, after a count of its rows that decides how many tasks share them.
     """
     fields = [(model, field) for model, rows in models.items() for field in rows.schema]
     labels = literal_table(
@@ -25,16 +26,11 @@ def profile_columns(models: Mapping[str, DataFrame]) -> DataFrame:
         ),
         "number int, model_name string, column_name string, is_numeric boolean",
     )
-
-    def cells(model: str) -> DataFrame:
-        own = ((number, field) for number, (owner, field) in enumerate(fields) if owner == model)
-        entries = (F.struct(F.lit(number).alias("number"), _shown(field).alias("value")) for number, field in own)
-        return models[model].select(F.inline(F.array(*entries)))
-
     value, count = F.col("value"), F.col("count")
     in_own_order = F.struct(F.when(F.col("is_numeric"), value.try_cast("decimal(38,10)")), value)
     by_size, by_rarity = (F.when(value.isNotNull(), order) for order in (in_own_order, F.struct(-count, in_own_order)))
-    counted = union_all(map(cells, models)).groupBy("number", "value").count()
+    shown = [rows.select(*(_shown(field).alias(field.name) for field in rows.schema)) for rows in models.values()]
+    counted = column_frequencies(shown)
     return (
         union_all([counted, labels.select("number", F.lit(0).alias("count"))])
         .join(F.broadcast(labels), "number")

@@ -1,15 +1,18 @@
 """What outsiders see of a warehouse: its names, its open folders, its column profile and its next release."""
 
+import re
 from decimal import Decimal
 
 import pyarrow.dataset as ds
 import pytest
 
+from chargeatlas.operators import counting
 from chargeatlas.plans import jobs
 from chargeatlas.plans.graph import BALANCE, DIM_CONNECTOR, DIM_EV, FACT
 from chargeatlas.quality.profiling import differences, profile_columns
 from tests import worked_example
 from tests.builders import change, frame, tuples, vehicle, write_source
+from tests.comparison import physical_plan
 
 LARGER_BATTERY = {"bev_battery_capacity_kwh": 90}
 
@@ -72,3 +75,22 @@ def test_a_profile_orders_each_column_in_its_own_way(spark):
         ("full", "real", 4, 2, 2, "-2.500000", "0.000100", "-2.500000", 1),
         ("full", "text", 4, 0, 3, "", "b", "b", 2),
     ]
+
+
+@pytest.mark.parametrize("rows, tasks", [(300, 3), (1200, 12)])
+def test_a_larger_profile_takes_more_tasks_instead_of_larger_ones(spark, monkeypatch, rows, tasks):
+    monkeypatch.setattr(counting, "CELLS_PER_TASK", 200)
+    profile = profile_columns({"model": spark.range(rows, numPartitions=3).selectExpr("id", "'same' AS text")})
+    assert re.search(rf"hashpartitioning\(number#\d+, value#\d+, {tasks}\)", physical_plan(profile))
+    assert tuples(profile.drop("model_name")) == [
+        ("id", rows, 0, rows, "0", str(rows - 1), "0", 1),
+        ("text", rows, 0, 1, "same", "same", "same", rows),
+    ]
+
+
+def test_a_frequent_value_is_shuffled_once_per_chunk(spark, monkeypatch):
+    monkeypatch.setattr(counting, "_CHUNK_BYTES", 100_000)
+    values = spark.range(50_000, numPartitions=1).selectExpr("nullif(id % 2, 0) AS value")
+    assert tuples(counting.partial_counts(values, ["value"], 2)) == [
+        (value, count) for value in (1, None) for count in (5000, 10_000, 10_000)
+    ]
