@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chargeatlas.operators.frames import union_all
-from chargeatlas.operators.joins import broadcast_if_small, most_broadcast_rows
+from chargeatlas.operators.joins import materialise_weighed, most_broadcast_rows
 from chargeatlas.operators.lineage import materialise, materialise_counted
+from chargeatlas.operators.screening import KeyScreen
 from chargeatlas.sources.store import TableStore
 
 _LISTED_KEYS = 1000
@@ -31,7 +32,7 @@ class KeyedTable:
 
     Reading hides the rows that a later marker has replaced. A load therefore writes only what changed,
     and takes effect in one commit. After ``max_revisions`` loads the hidden rows are compacted away, or sooner
-    if the markers are too many to broadcast, so that every read shuffles, and enough to be worth a rewrite.
+    if the markers are too many to broadcast, so that reads shuffle the marked rows, and are worth a rewrite.
     Files may be ``sorted_by`` a key column, so that a read of a few of its values skips the rest.
     """
 
@@ -142,13 +143,27 @@ class KeyedTable:
         rows, notes = self.store.read(self.name).where(keys).where("NOT _is_marker"), self.notes
         if notes["revision"] == notes["compacted_at"]:
             return rows
-        marks = broadcast_if_small(self._marks(keys).where(F.col("_marked_at") > notes["compacted_at"]))
-        return rows.join(marks, self._is_marked() & F.expr("_marked_at > _revision"), "left_anti")
+        marks, screen = self._lookup(self._marks(keys).where(F.col("_marked_at") > notes["compacted_at"]))
+        is_hidden = self._is_marked() & F.expr("_marked_at > _revision")
+        if screen is None:
+            return rows.join(marks, is_hidden, "left_anti")
+        screened = screen.with_verdict(rows, self.keys, "_may_be_marked")
+        in_doubt = F.col("_may_be_marked") & (F.col("_revision") < notes["revision"])
+        settled = screened.where(in_doubt).join(marks, is_hidden, "left_anti")
+        return union_all([screened.where(~in_doubt), settled]).drop("_may_be_marked")
+
+    def _lookup(self, marks: DataFrame) -> tuple[DataFrame, KeyScreen | None]:
+        """The marks, ready for a join. Too many to broadcast come with a screen that spares other rows the shuffle."""
+        stored, is_small, measured = materialise_weighed(marks, marks=F.count("*"))
+        if is_small:
+            return stored.hint("broadcast"), None
+        marked = stored.select(*(f"_marked_{key}" for key in self.keys))
+        return stored.hint("merge"), KeyScreen.of(marked, measured["marks"])
 
     def _changes_since(self, seen: int) -> tuple[DataFrame, DataFrame]:
         """The rows that have appeared, and those that have gone, since a revision."""
         keys = self.keys_of(self.store.read(self.name).where(F.col("_revision") > seen))
-        marks = broadcast_if_small(
+        marks, screen = self._lookup(
             self._marks(keys)
             .groupBy(*(f"_marked_{key}" for key in self.keys))
             .agg(
@@ -160,6 +175,9 @@ class KeyedTable:
         appeared = f"_revision > {seen} AND _revision >= coalesce(_last, 0)"
         gone = f"_revision BETWEEN _last_seen AND {seen}"
         rows = self.store.read(self.name).where(keys).where("NOT _is_marker")
+        if screen is not None:
+            screened = screen.with_verdict(rows, self.keys, "_may_be_marked")
+            rows = screened.where(f"_may_be_marked OR _revision > {seen}").drop("_may_be_marked")
         changed = materialise(rows.join(marks, self._is_marked(), "left").where(f"({appeared}) OR ({gone})"))
         return changed.where(appeared), changed.where(gone)
 

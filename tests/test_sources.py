@@ -135,6 +135,34 @@ def test_a_keyed_table_is_compacted_by_the_volume_of_its_markers(
     assert sorted(row.id for row in table.read().collect()) == list(range(41, table_rows))
 
 
+def shuffled_rows(plan) -> int:
+    """The rows that the shuffles of a finished plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(shuffled_rows(children.apply(number)) for number in range(children.size()))
+
+
+def test_untouched_rows_are_not_shuffled_when_the_markers_are_too_many_to_broadcast(spark, store):
+    def summarise(items):
+        return items.groupBy("kind").count()
+
+    table = KeyedTable(store, "items", ["id"])
+    table.create(spark.range(20_000).selectExpr("if(id < 18000, id, NULL) AS id", "'old' AS kind"))
+    table.refresh_totals("totals", summarise, ["kind"])
+    with default_settings(spark, {BROADCAST_LIMIT_SETTING: "4000"}):
+        table.replace(spark.range(500), spark.range(200).selectExpr("id", "'new' AS kind"))
+        table.replace(spark.range(150, 250), spark.range(240, 250).selectExpr("id", "'newer' AS kind"))
+        rows, totals = table.read(), table.refresh_totals("totals", summarise, ["kind"])
+    kept = (("new", range(150)), ("newer", range(240, 250)), ("old", range(500, 18_000)), ("old", [None] * 2000))
+    assert tuples(rows) == [(key, kind) for kind, keys in kept for key in keys]
+    assert tuples(totals) == [("new", 150), ("newer", 10), ("old", 19_500)]
+    assert 0 < shuffled_rows(rows._jdf.queryExecution().executedPlan()) < 2000
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
