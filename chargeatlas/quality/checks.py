@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -10,6 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargeatlas.operators.counting import count_values, partial_counts
 from chargeatlas.operators.frames import literal_table, union_all
 from chargeatlas.operators.joins import broadcast_if_small
 from chargeatlas.operators.lineage import materialise
@@ -94,6 +96,7 @@ def find_violations(models: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     """One materialised row per check and offending ``value``, with the ``row_count`` that holds it.
 
     The parent values of a relationship are stacked with the child's, so finding orphans needs no join.
+    The models' rows are counted first, so that the number of tasks can follow the number of keys.
     """
     parents = [
         models[check.parent[0]].selectExpr(
@@ -103,10 +106,13 @@ def find_violations(models: Mapping[str, DataFrame], checks: Sequence[Check]) ->
         if check.parent
     ]
     suspects = _suspects(models, checks).selectExpr("check", "value", "id", "false AS is_parent")
+    widths = Counter(model for check in checks if check.kind != NOT_NULL for model in check.models)
+    most_values = count_values((models[model], width) for model, width in widths.items()) if widths else 0
+    keys = ["check", "value", "id"]
     return materialise(
-        union_all([suspects, *parents])
-        .groupBy("check", "value", "id")
-        .agg(F.count("*").alias("row_count"), F.max("is_parent").alias("has_parent"))
+        partial_counts(union_all([suspects, *parents]), keys, most_values)
+        .groupBy(keys)
+        .agg(F.sum("count").alias("row_count"), F.max("is_parent").alias("has_parent"))
         .join(F.broadcast(_labels(suspects.sparkSession, checks)), "check")
         .where(~F.col("has_parent") & ((F.col("check_name") != UNIQUE) | (F.col("row_count") > 1)))
         .selectExpr("check", *CHECK_LABELS, f"{_AS_TEXT} AS value", "row_count")
