@@ -54,6 +54,20 @@ def test_more_keys_are_checked_by_more_tasks_instead_of_larger_ones(spark, monke
     assert tuples(summarise(violations, checks), "check_name", "failures") == [(NOT_NULL, 2), (UNIQUE, 4)]
 
 
+def test_the_search_for_repeated_keys_takes_more_tasks_for_a_large_register(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(counting, "VALUES_PER_TASK", 1000)
+    register = [*map(vehicle, range(3000)), vehicle("007"), *[vehicle(8, power="PETROL")] * 500, *[vehicle(None)] * 2]
+    source = write_source(tmp_path, motor_vehicle_raw=register, tla_boundaries_raw=ALPHA)
+    repeated = jobs.repeated_keys(spark, source)
+    assert repeated.rdd.getNumPartitions() >= 10
+    assert tuples(repeated.drop("column_name")) == [
+        ("dim_ev", "7", 2),
+        ("int_ev_select", "7", 2),
+        ("stg_vehicle_register", "7", 2),
+        ("stg_vehicle_register", "8", 501),
+    ]
+
+
 def test_every_vehicle_is_either_accepted_or_quarantined(spark, tmp_path, store, nothing_is_small):
     register = [
         vehicle(1),
