@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeatlas.operators.frames import union_all
 from chargeatlas.operators.joins import tasks_for
+from chargeatlas.operators.lineage import materialise_table
+from chargeatlas.session import default_settings
 
 VALUES_PER_TASK = 500_000
 CELLS_PER_TASK = 1_500_000
 _CHUNK_BYTES = 8 * 1024 * 1024
+_ROW_GROUPS_PER_TASK = 5
 
 
 def count_values(tables: Iterable[tuple[DataFrame, int]]) -> int:
@@ -23,12 +27,31 @@ def count_values(tables: Iterable[tuple[DataFrame, int]]) -> int:
     return widths.agg(F.sum("width")).first()[0] or 0
 
 
+def materialise_divisible(rows: DataFrame) -> DataFrame:
+    """Materialise the rows as a table that ``small_splits`` can divide finely, even at several values per row."""
+    return materialise_table(rows, rows_per_group=VALUES_PER_TASK // _ROW_GROUPS_PER_TASK)
+
+
+def small_splits(spark: SparkSession, most_values: int) -> AbstractContextManager[None]:
+    """For one step, let the number of tasks that read each table follow ``most_values`` instead of its bytes.
+
+    A task buffers all that it sends into a wide shuffle, and an ordinary split of a narrow table has tens of
+    millions of values. Spark still divides no row group, and makes no split smaller than the cost of opening a file.
+    """
+    tasks = tasks_for(spark, most_values, VALUES_PER_TASK)
+    if tasks == spark.sparkContext.defaultParallelism:
+        return nullcontext()
+    # Splits are cut by bytes, and some parts of a file hold more values per byte than others.
+    return default_settings(spark, {"spark.sql.files.minPartitionNum": str(2 * tasks)})
+
+
 def partial_counts(rows: DataFrame, keys: Sequence[str], most_values: int) -> DataFrame:
     """The rows with a ``count`` that is still to be summed, partitioned for a grouping by ``keys``.
 
     A plain grouping holds every distinct value of an input split, and then of a fixed share of the shuffle.
     Here equal rows are counted a chunk at a time, which is enough to keep a frequent one from being a hot key,
-    and the number of tasks follows ``most_values``, an upper bound on the distinct keys.
+    and the number of tasks follows ``most_values``, an upper bound on the distinct keys. Compute the result
+    under ``small_splits`` to bound the tasks that read the rows as well.
     """
     names = rows.columns
 

@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeatlas.operators.counting import count_values, partial_counts
+from chargeatlas.operators.counting import count_values, partial_counts, small_splits
 from chargeatlas.operators.frames import literal_table, union_all
 from chargeatlas.operators.joins import broadcast_if_small
 from chargeatlas.operators.lineage import materialise
@@ -109,7 +109,7 @@ def find_violations(models: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     widths = Counter(model for check in checks if check.kind != NOT_NULL for model in check.models)
     most_values = count_values((models[model], width) for model, width in widths.items()) if widths else 0
     keys = ["check", "value", "id"]
-    return materialise(
+    violations = (
         partial_counts(union_all([suspects, *parents]), keys, most_values)
         .groupBy(keys)
         .agg(F.sum("count").alias("row_count"), F.max("is_parent").alias("has_parent"))
@@ -117,6 +117,8 @@ def find_violations(models: Mapping[str, DataFrame], checks: Sequence[Check]) ->
         .where(~F.col("has_parent") & ((F.col("check_name") != UNIQUE) | (F.col("row_count") > 1)))
         .selectExpr("check", *CHECK_LABELS, f"{_AS_TEXT} AS value", "row_count")
     )
+    with small_splits(suspects.sparkSession, most_values):
+        return materialise(violations)
 
 
 def summarise(violations: DataFrame, checks: Sequence[Check]) -> DataFrame:
