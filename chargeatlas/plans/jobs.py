@@ -15,7 +15,7 @@ from chargeatlas.operators.frames import literal_table, union_all
 from chargeatlas.operators.lineage import concurrently
 from chargeatlas.operators.monthly import month_span
 from chargeatlas.plans.catalog import DEFAULT_SCHEMA, Schema
-from chargeatlas.plans.graph import BALANCE, DIM_CONNECTOR, DIM_EV, FACT, WAREHOUSE_MODELS, SharedModels
+from chargeatlas.plans.graph import BALANCE, DIM_CONNECTOR, DIM_EV, FACT, WAREHOUSE_MODELS, ReleaseModels, SharedModels
 from chargeatlas.plans.warehouse import DEMAND, ROW_KEYS, STORED_TABLES, Warehouse
 from chargeatlas.quality.profiling import differences
 from chargeatlas.settings import Assumptions, Settings
@@ -153,7 +153,7 @@ def preview_release(
         BOUNDARIES: lambda: sources.revised_boundaries,
     }
     merged = Sources(spark, dict(zip(renewed, concurrently(spark, *renewed.values()))).__getitem__)
-    builds = {f"{root}/before": SharedModels(sources, settings), f"{root}/after": SharedModels(merged, settings)}
+    builds = {f"{root}/before": ReleaseModels(sources, settings), f"{root}/after": ReleaseModels(merged, settings)}
 
     def store(folder: str, table: str) -> None:
         TableStore(spark, folder).write(table, builds[folder].named(table))

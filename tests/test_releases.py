@@ -8,11 +8,11 @@ import pytest
 
 from chargeatlas.operators import counting
 from chargeatlas.plans import jobs
-from chargeatlas.plans.graph import BALANCE, DIM_CONNECTOR, DIM_EV, FACT
+from chargeatlas.plans.graph import BALANCE, DIM_CONNECTOR, DIM_EV, FACT, Models, ReleaseModels
 from chargeatlas.quality.profiling import differences, profile_columns
 from tests import worked_example
 from tests.builders import change, frame, tuples, vehicle, write_source
-from tests.comparison import physical_plan
+from tests.comparison import physical_plan, recorded_plans
 
 LARGER_BATTERY = {"bev_battery_capacity_kwh": 90}
 
@@ -54,6 +54,33 @@ def test_a_release_lists_what_the_feeds_would_change(spark, tmp_path):
     ]
 
 
+def test_each_build_of_a_release_stages_its_register_once(spark, example):
+    with recorded_plans(spark) as plans:
+        jobs.preview_release(spark, example)
+    staging = [plan for plan in plans[None] if "trim(motive_power" in plan]
+    assert sorted("current_register" in plan for plan in staging) == [False, True]
+
+
+# Made-up register rows with missing, repeated and unreadable values.
+ODD_PLUG_INS = [
+    *(vehicle(number, month=2) for number in (None, "none", 7, 7, "007")),
+    vehicle(8, tla=None, month=2),
+    vehicle(9, year=None),
+    vehicle(10, " alpha ", " plugin petrol hybrid", month=2),
+]
+NO_PLUG_INS = [vehicle(1, power="PETROL", year=2019), vehicle(None, power=None, month=3), {}]
+
+
+@pytest.mark.parametrize("register", [ODD_PLUG_INS + NO_PLUG_INS, NO_PLUG_INS, []], ids=["odd", "no plug-in", "empty"])
+def test_one_pass_over_the_register_gives_the_ordinary_tables(spark, tmp_path, register):
+    source = write_source(tmp_path, **worked_example.TABLES | {"motor_vehicle_raw": register})
+    release, ordinary = ReleaseModels.over(spark, source), Models.over(spark, source)
+    assert release.register_months == ordinary.register_months
+    for table in (DIM_EV, BALANCE):
+        assert release.named(table).dtypes == ordinary.named(table).dtypes
+        assert tuples(release.named(table)) == tuples(ordinary.named(table))
+
+
 def test_rows_differ_as_multisets_and_null_keys_form_one_group(spark):
     same = [(1, "a"), (1, None), (None, "x")]
     before, after = same + [(2, "b"), (3, None), (None, "y")], same + [(2, "b"), (2, "b"), (3, ""), (4, "d")]
