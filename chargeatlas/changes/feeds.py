balance_incremental_refresh: parse each station delivery once

Symptom: A large delivery of station changes was scanned and its JSON parsed three times: twice to find its ids for the lookup of earlier changes, and once to merge it.
Evidence: At ten times sf0.1 two deliveries made six scans of the 200,000-row station feed, which took a quarter of the executors' CPU time.
Fix: A table that has had no load skips the lookup, as it has no earlier changes; a later station delivery is checkpointed with its ids, and both the lookup and the merge use that. The other tables that follow a feed share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1149 -> 1091 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.48 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4487 -> 3336 s, shuffle 9.72 -> 9.70 GB, spill 0.00 -> 0.00 GB, read 19.48 -> 14.87 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1214 -> 1082 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.47 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chargeatlas.functions.months import month_of
 from chargeatlas.models.vehicles import vehicle_id
 from chargeatlas.operators.frames import union_all
-from chargeatlas.operators.lineage import materialise_counted
+from chargeatlas.operators.lineage import materialise, materialise_counted
 from chargeatlas.sources.keyed import KeyedTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -105,19 +105,22 @@ class FeedTable:
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply the changes that are newer than what the table reflects. If there are none, nothing is written."""
+        usable = self._identify(delivery).dropna(subset=[self._key, "changed_at"])
+        has_history = self.table.notes["revision"] > 0
+        if has_history and self.table.sorted_by:
+            # The keys are read ahead to narrow the scan of the history, and finding a key means parsing its record.
+            usable = materialise(usable)
         latest = (
-            self._identify(delivery)
-            .dropna(subset=[self._key, "changed_at"])
-            .groupBy(self._key)
+            usable.groupBy(self._key)
             .agg(F.max_by(F.struct(*delivery.columns), feed_position()).alias("change"))
             .select(self._key, "change.*")
             .withColumn("_position", feed_position())
         )
-        markers = self.table.markers().where(self.table.keys_of(self._identify(delivery)))
-        applied = markers.selectExpr(f"{self._key} AS _applied_id", "_position AS _applied")
-        deciding, count = materialise_counted(
-            latest.join(applied, F.expr(f"{self._key} = _applied_id AND _position <= _applied"), "left_anti")
-        )
+        if has_history:
+            markers = self.table.markers().where(self.table.keys_of(usable))
+            applied = markers.selectExpr(f"{self._key} AS _applied_id", "_position AS _applied")
+            latest = latest.join(applied, F.expr(f"{self._key} = _applied_id AND _position <= _applied"), "left_anti")
+        deciding, count = materialise_counted(latest)
         if count:
             records = deciding.where(~is_deletion()).select(delivery.columns)
             self.table.replace(deciding.select(self._key, "_position"), self._derive(records))

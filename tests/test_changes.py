@@ -12,7 +12,7 @@ from chargeatlas.settings import Assumptions
 from chargeatlas.sources.tables import BOUNDARIES, Sources
 from tests import random_feeds, worked_example
 from tests.builders import change, station, tuples, vehicle, write_source
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, recorded_plans
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,51 @@ def test_deliveries_may_come_in_reverse_and_again(spark, source, store, nothing_
     assert_matches_sql(register.read().drop("vehicle_id"), statement("vehicle_register_merge"), source)
 
 
+def test_each_delivery_of_station_documents_is_read_once(spark, source, store):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    sources = Sources.in_folder(spark, source)
+    documents = tables.current_documents(store)
+    documents.start_from(lambda: sources.stations)
+    for delivery in deliveries(sources.station_changes, jobs.HALF_YEARS):
+        documents.merge(delivery.mapInArrow(counted, delivery.schema))
+    assert rows_read.value == sources.station_changes.count()
+    assert_matches_sql(documents.read(), statement("station_document_merge"), source)
+
+
+def test_a_first_delivery_does_not_search_the_table_for_earlier_changes(spark, source, store):
+    sources = Sources.in_folder(spark, source)
+    register = tables.current_register(store)
+    register.start_from(lambda: sources.vehicles)
+    with recorded_plans(spark) as plans:
+        register.merge(sources.vehicle_changes)
+    assert plans[None] and not any(register.table.name in plan for plan in plans[None])
+
+
+@pytest.mark.parametrize("months", [(), (1, 7, 12)], ids=["one delivery", "empty first and last"])
+def test_unusable_repeated_and_late_changes_decide_nothing(spark, tmp_path, months):
+    # The damaged documents are made up for the test.
+    without_id = [{"station_cols": text} for text in (None, "", '{"OBJECTID": 1', "{}")]
+    moved = change(2, "2024-03-01", station(1, lon=175))
+    changes = [
+        moved,
+        moved,
+        change(1, "2024-02-01", station(1), "DELETE", published="2024-09-01"),
+        change(3, None, station(2), "DELETE", published="2024-09-01"),
+        change(4, "2024-08-01", station(3)),
+        *(change(10 + number, f"2024-0{5 + number}-01", row) for number, row in enumerate(without_id)),
+    ]
+    snapshot = [station(1), station("001"), station(2), station(2), *without_id]
+    source = write_source(tmp_path, charging_station=snapshot, charging_station_changes=changes)
+    merged = jobs.station_document_merge(spark, source, cuts=[date(2024, month, 1) for month in months])
+    assert tuples(merged, "station_id", "last_change_id") == [(1, 2), (2, None), (2, None), (3, 4), *[(None, None)] * 4]
+
+
 def test_a_late_older_change_does_not_revive_a_vehicle_even_after_compaction(spark, tmp_path, store):
     changes = [
         change(2, "2024-03-01", vehicle(7), "DELETE"),
